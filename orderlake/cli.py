@@ -1,0 +1,282 @@
+"""The command line: one command per job. The exit status is 0 on success, so any scheduler can run them."""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from orderlake.lake import Lake
+from orderlake.models import queries as model_queries
+from orderlake.plans import landing, replay, runs, silver, silver_store
+from orderlake.plans import queries as layer_queries
+from orderlake.plans.bronze import TARGET_FILE_BYTES, compact_bronze, read_bronze
+from orderlake.plans.gold import Star, dim_product
+from orderlake.quality import gate
+from orderlake.quality import queries as quality_queries
+from orderlake.quality.checks import RowCount, tally
+from orderlake.reports import buyers, fulfilment, products, progress, revenue
+from orderlake.reports import queries as report_queries
+from orderlake.schemas import EXPORTS, EXTRACTS, REPLAY_SOURCE
+from orderlake.session import start_session
+from orderlake.snapshot import Snapshot
+from orderlake.sources.database import SETTINGS_PREFIX, Database
+from orderlake.sources.exports import CsvExports
+from orderlake.sources.tables import Table
+from orderlake.sources.topics import FileTopic, KafkaTopic, Topic
+from orderlake.streaming import queries as stream_queries
+from orderlake.streaming.ingest import BronzeIngest, DistinctIngest
+from orderlake.streaming.items import LiveCategoryRevenue, LiveLines, OrderItemPairs
+from orderlake.streaming.monitors import HourlyStatusCounts, QualityMonitor
+from orderlake.streaming.orders import LiveOrders, OverdueOrders
+from orderlake.warehouse import queries as warehouse_queries
+from orderlake.warehouse.load import StarLoad
+from orderlake.warehouse.targets import DatabaseWarehouse, LakeWarehouse, Warehouse, list_tables
+
+Arguments = argparse.Namespace
+
+QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    name: function
+    for module in (layer_queries, warehouse_queries, quality_queries, stream_queries, report_queries, model_queries)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
+
+REPORTS: dict[str, Callable[[Star], DataFrame]] = {
+    "daily-revenue": revenue.daily_revenue,
+    "revenue-by-state-and-category": revenue.revenue_by_state_and_category,
+    "top-products": revenue.top_products_per_category,
+    "seller-scorecard": fulfilment.seller_scorecard,
+    "delivery-performance": fulfilment.delivery_performance,
+    "freight-lanes": fulfilment.freight_lanes,
+    "order-funnel": progress.order_funnel,
+    "backlog": progress.open_order_backlog,
+    "cohort-retention": buyers.cohort_retention,
+    "buyer-scores": lambda star: buyers.value_scores(star, date.today()),
+    "bought-together": lambda star: products.bought_together(star.fact_order_items),
+    "copurchase-rank": lambda star: products.copurchase_rank(star.fact_order_items),
+}
+
+# The streams that need one topic and a folder of their own.
+STREAMS = {
+    "live-orders": LiveOrders,
+    "overdue-orders": OverdueOrders,
+    "hourly-counts": HourlyStatusCounts,
+    "quality-monitor": QualityMonitor,
+    "live-lines": LiveLines,
+}
+
+_TOPIC = "a folder of Parquet messages, or with --kafka a topic name"
+_OPTIONS: dict[str, dict] = {
+    "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of: %(choices)s"},
+    "report": {"choices": REPORTS},
+    "stream": {"choices": STREAMS},
+    "--snapshot": {"required": True, "help": "a folder with one Parquet table per topic and export"},
+    "--lake": {"required": True, "help": "the root folder of a lake"},
+    "--exports": {"required": True, "help": "the folder of the CSV exports"},
+    "--export": {"nargs": 2, "action": "append", "metavar": ("NAME", "PATH"), "help": "an export that lies elsewhere"},
+    "--single-line": {"action": "store_true", "help": "no cell has a line break, so large files may be split"},
+    "--files": {"required": True, "help": "CSV files, each with its own header"},
+    "--topic": {"required": True, "help": _TOPIC},
+    "--item-topic": {"required": True, "help": _TOPIC},
+    "--kafka": {"metavar": "SERVERS", "help": "Kafka bootstrap servers"},
+    "--batch-limit": {"type": int, "help": "the most files, or Kafka messages, per micro-batch"},
+    "--every": {"metavar": "INTERVAL", "help": "keep running, such as '30 seconds'; by default catch up and stop"},
+    "--bronze": {"required": True, "help": "the bronze table"},
+    "--progress": {"required": True, "help": "where the stream saves its progress"},
+    "--source-system": {"default": REPLAY_SOURCE, "help": "the tag for landed rows (default: %(default)s)"},
+    "--drop-resends": {"action": "store_true", "help": "land each distinct payload only once"},
+    "--file-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "the file size to aim at"},
+    "--silver": {"required": True, "help": "the silver table"},
+    "--as-of": {"type": datetime.fromisoformat, "help": "use only the messages stamped before this UTC time"},
+    "--warehouse": {"required": True, "help": f"a folder, or 'database' for the one in {SETTINGS_PREFIX}*"},
+    "--database": {"action": "store_true", "help": f"publish to the database in {SETTINGS_PREFIX}*, not the lake"},
+    "--quarantine": {"required": True, "help": "where refused rows are kept"},
+    "--load-id": {"help": "a name for the load; giving it again resumes that load"},
+    "--min-rows": {"type": int, "default": gate.USUAL_SIZE.at_least, "help": "default: %(default)s"},
+    "--max-rows": {"type": int, "default": gate.USUAL_SIZE.at_most, "help": "default: %(default)s"},
+    "--set-aside": {"action": "store_true", "help": "quarantine the rows that would fail a check"},
+    "--retry-wait": {"type": float, "default": runs.RETRY_WAIT_SECONDS, "help": "seconds (default: %(default)s)"},
+    "--strict": {"action": "store_true", "help": "stop if an order has an unreadable purchase time"},
+    "--output": {"required": True, "help": "the folder to write to"},
+}
+
+_COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], int | None], tuple[str, ...]]] = {}
+_CSV = ("--exports", "--export", "--single-line")
+_STREAMING = ("--kafka", "--batch-limit", "--every")
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    parser = argparse.ArgumentParser(prog="orderlake", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, (run, options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run, batch_limit=None)
+        for option in options:
+            command.add_argument(option, **_OPTIONS[option])
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("orderlake").setLevel(logging.INFO)
+    return args.run(start_session(f"orderlake {args.command}"), args) or 0
+
+
+def _command(name: str, *options: str) -> Callable[[Callable], Callable]:
+    def register(run: Callable) -> Callable:
+        _COMMANDS[name] = run, options
+        return run
+
+    return register
+
+
+@_command("land", "--snapshot", "--exports")
+def _land(spark: SparkSession, args: Arguments) -> None:
+    """Deliver a snapshot's exports and extracts to a landing folder as CSV."""
+    Snapshot(spark, args.snapshot).land(CsvExports(spark, args.exports), EXPORTS | EXTRACTS)
+
+
+@_command("read-customer-files", "--files", "--output", "--quarantine")
+def _read_customer_files(spark: SparkSession, args: Arguments) -> None:
+    """Read customer files of varying layout by their headers, and set malformed lines aside."""
+    customers = landing.read_landed(landing.read_lines(spark, args.files), Table(spark, args.quarantine))
+    customers.where("NOT malformed").drop("malformed").write.parquet(args.output)
+
+
+@_command("replay", *_CSV, "--topic", "--item-topic", "--kafka", "--strict")
+def _replay(spark: SparkSession, args: Arguments) -> None:
+    """Publish the order and item exports to their topics."""
+    exports, topics = _exports(spark, args), (_topic(spark, args, args.topic), _topic(spark, args, args.item_topic))
+    replay.replay(exports.read("raw_orders"), exports.read("raw_order_items"), *topics, args.strict)
+
+
+@_command("bronze", "--topic", "--bronze", "--progress", *_STREAMING, "--source-system", "--drop-resends")
+def _bronze(spark: SparkSession, args: Arguments) -> None:
+    """Land a topic in a bronze table."""
+    ingest = DistinctIngest if args.drop_resends else BronzeIngest
+    job = ingest(_topic(spark, args, args.topic), args.bronze, args.progress, args.source_system)
+    job.start(args.every).awaitTermination()
+
+
+@_command("compact", "--bronze", "--output", "--file-bytes")
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite bronze into large files, one folder per month."""
+    compact_bronze(args.bronze, Table(spark, args.output), args.file_bytes)
+
+
+@_command("silver", "--bronze", "--silver", "--as-of")
+def _silver(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild the silver table from bronze."""
+    silver_store.build_silver(read_bronze(spark, args.bronze), args.silver, args.as_of)
+
+
+@_command("silver-refresh", "--bronze", "--silver")
+def _silver_refresh(spark: SparkSession, args: Arguments) -> None:
+    """Merge into silver only what has landed in bronze since it was last written."""
+    silver_store.refresh_silver(read_bronze(spark, args.bronze), args.silver)
+
+
+@_command("silver-rejects", "--bronze", "--quarantine")
+def _silver_rejects(spark: SparkSession, args: Arguments) -> None:
+    """Store the messages that silver drops, each with its reason."""
+    Table(spark, args.quarantine).overwrite(silver.rejects(silver.parse_orders(read_bronze(spark, args.bronze))))
+
+
+@_command("create-tables", "--warehouse")
+def _create_tables(spark: SparkSession, args: Arguments) -> None:
+    """Create the missing warehouse tables and list all."""
+    warehouse = _warehouse(spark, args.warehouse)
+    warehouse.create_tables()
+    list_tables(warehouse).show(truncate=False)
+
+
+@_command("gold", "--silver", *_CSV, "--warehouse", "--quarantine", "--load-id")
+def _gold(spark: SparkSession, args: Arguments) -> None:
+    """Build the star schema from silver and the exports, and load it."""
+    star = Star(silver_store.read_silver(spark, args.silver), _exports(spark, args).read)
+    StarLoad(star, _warehouse(spark, args.warehouse), args.quarantine, args.load_id).publish()
+
+
+@_command("check", "--warehouse", "--output", "--min-rows", "--max-rows")
+def _check(spark: SparkSession, args: Arguments) -> int:
+    """Run the ten checks on the warehouse; the status is 1 if any fails."""
+    warehouse, size = _warehouse(spark, args.warehouse), RowCount(args.min_rows, args.max_rows)
+    results = gate.gold_report(warehouse.read("fact_orders"), warehouse.read("dim_customer"), size, size)
+    report = Table(spark, args.output)
+    failed = gate.keep_report(results, report)
+    report.read().show(truncate=False)
+    tally(report.read()).orderBy("scope").show()
+    return int(failed > 0)
+
+
+@_command("daily", "--lake", "--database", "--min-rows", "--max-rows", "--set-aside", "--retry-wait")
+def _daily(spark: SparkSession, args: Arguments) -> int:
+    """Run silver, the checks and gold, each with one retry; the status is 1 unless all succeed."""
+    lake, warehouse = Lake(spark, args.lake), _database(spark) if args.database else None
+    run = runs.DailyRun(lake, lake, warehouse, RowCount(args.min_rows, args.max_rows), args.set_aside)
+    return int(any(task.state != "succeeded" for task in run.run(retry_wait=args.retry_wait)))
+
+
+@_command("backfill", "--lake", "--database", "--strict")
+def _backfill(spark: SparkSession, args: Arguments) -> None:
+    """Take the lake's landed exports through topics, bronze and silver into the warehouse."""
+    runs.backfill(Lake(spark, args.lake), _database(spark) if args.database else None, args.strict)
+
+
+@_command("stream", "stream", "--topic", "--output", *_STREAMING)
+def _stream(spark: SparkSession, args: Arguments) -> None:
+    """Keep a live table from one topic."""
+    STREAMS[args.stream](_topic(spark, args, args.topic), args.output).start(args.every).awaitTermination()
+
+
+@_command("stream-pairs", "--topic", "--item-topic", "--output", *_STREAMING)
+def _stream_pairs(spark: SparkSession, args: Arguments) -> None:
+    """Pair each new order with the lines sent around it."""
+    job = OrderItemPairs(_topic(spark, args, args.topic), _topic(spark, args, args.item_topic), args.output)
+    job.start(args.every).awaitTermination()
+
+
+@_command("stream-revenue", "--item-topic", *_CSV, "--output", *_STREAMING)
+def _stream_revenue(spark: SparkSession, args: Arguments) -> None:
+    """Keep live revenue per day and category."""
+    exports = _exports(spark, args)
+
+    def current_products() -> DataFrame:
+        return dim_product(exports.read("raw_products"), exports.read("raw_categories"))
+
+    job = LiveCategoryRevenue(_topic(spark, args, args.item_topic), args.output, current_products)
+    job.start(args.every).awaitTermination()
+
+
+@_command("report", "report", "--lake", "--output")
+def _report(spark: SparkSession, args: Arguments) -> None:
+    """Write a report over a lake's silver table and exports to a new Parquet folder."""
+    REPORTS[args.report](Lake(spark, args.lake).star()).write.parquet(args.output)
+
+
+@_command("query", "query", "--snapshot", "--output")
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Write the result of any named query over a snapshot to a new Parquet folder."""
+    QUERIES[args.query](spark, args.snapshot).write.parquet(args.output)
+
+
+def _exports(spark: SparkSession, args: Arguments) -> CsvExports:
+    return CsvExports(spark, args.exports, dict(args.export or ()), multiline=not args.single_line)
+
+
+def _topic(spark: SparkSession, args: Arguments, name: str) -> Topic:
+    if args.kafka:
+        return KafkaTopic(spark, args.kafka, name, args.batch_limit)
+    return FileTopic(spark, name, args.batch_limit)
+
+
+def _warehouse(spark: SparkSession, target: str) -> Warehouse:
+    return _database(spark) if target == "database" else LakeWarehouse(spark, target)
+
+
+def _database(spark: SparkSession) -> DatabaseWarehouse:
+    database = Database.from_settings(spark)
+    if database is None:
+        raise SystemExit(f"No database is configured: set {SETTINGS_PREFIX}url.")
+    return DatabaseWarehouse(database)

@@ -54,6 +54,17 @@ def read_silver(spark: SparkSession, path: str, statuses: Collection[str] | None
     return stored.withColumn("order_status", F.coalesce("status_text", "order_status")).select(*SILVER.names)
 
 
+def refresh_silver(bronze: DataFrame, path: str) -> DataFrame:
+    """Merge in the bronze batches that landed after the last one from which silver has an order.
+
+    A batch has one ingestion time, so the statistics of bronze's files let Spark skip all earlier ones.
+    """
+    seen = _read_stored(bronze.sparkSession, path).agg(F.max("ingestion_timestamp").cast("string")).first()[0]
+    if seen is not None:
+        bronze = bronze.where(F.col("ingestion_timestamp") > F.lit(seen).cast("timestamp_ntz"))
+    return merge_into_silver(bronze, path)
+
+
 def merge_into_silver(new_bronze: DataFrame, path: str) -> DataFrame:
     """Bring stored silver up to date from newly landed messages alone.
 

@@ -7,10 +7,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.lake import Lake
 from orderlake.plans.bronze import bronze_rows
 from orderlake.plans.gold import Star
 from orderlake.plans.silver import current_orders
-from orderlake.schemas import CSV_LINES, export_schema
+from orderlake.plans.silver_store import build_silver
+from orderlake.schemas import CSV_LINES, EXPORTS, export_schema
 from orderlake.session import side_by_side
 from orderlake.sources.exports import CsvExports, empty_cells_to_null
 from orderlake.sources.files import Location
@@ -63,6 +65,15 @@ class Snapshot:
         """Silver and gold computed on the fly, from all messages or from those stamped before a moment."""
         return Star(current_orders(self.bronze(), as_of), self.export)
 
+    def stored_star(self, lake: Lake) -> Star:
+        """Gold as built from a lake, after storing silver there and landing the exports that gold reads."""
+        steps = [
+            lambda: build_silver(self.bronze(), lake.silver_path),
+            lambda: self.land(lake.exports, EXPORTS.keys() - {"raw_orders"}),
+        ]
+        side_by_side(self.spark, steps)
+        return lake.star()
+
     def land(self, exports: CsvExports, names: Iterable[str]) -> None:
         """Deliver exports to a lake's landing area as header CSV files."""
         side_by_side(self.spark, [partial(exports.land, name, self.export(name)) for name in names])

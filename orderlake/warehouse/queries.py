@@ -11,9 +11,7 @@ from orderlake.lake import Lake
 from orderlake.operators.frames import labelled, union_all
 from orderlake.operators.joins import lookup
 from orderlake.plans import gold
-from orderlake.plans.silver_store import build_silver
-from orderlake.schemas import EXPORTS, ORDER_TIMES, PRODUCT_MEASURES
-from orderlake.session import side_by_side
+from orderlake.schemas import ORDER_TIMES, PRODUCT_MEASURES
 from orderlake.snapshot import FIRST_LOAD_END, Snapshot
 from orderlake.sources.database import Database, embedded_database
 from orderlake.sources.scratch import materialize
@@ -49,13 +47,8 @@ LINKS = (
 
 def gold_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows built, refused and loaded per table, after loading the star from stored silver and CSV exports."""
-    snapshot, lake = Snapshot(spark, data_dir), Lake.scratch(spark)
-    preparations = [
-        lambda: build_silver(snapshot.bronze(), lake.silver_path),
-        lambda: snapshot.land(lake.exports, EXPORTS.keys() - {"raw_orders"}),
-    ]
-    side_by_side(spark, preparations)
-    load = StarLoad(lake.star(), lake.warehouse, lake.quarantine_path)
+    lake = Lake.scratch(spark)
+    load = StarLoad(Snapshot(spark, data_dir).stored_star(lake), lake.warehouse, lake.quarantine_path)
     load.publish()
     return load.summary()
 
