@@ -25,34 +25,27 @@ def write_payload(*fields: Column | str) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).cast("binary")
 
 
-def payload_fields(payload: Column, verbatim: Sequence[str], typed: Sequence[str] = ()) -> Column:
-    """Generator for ``select``: ``readable``, then the named top-level fields of a payload as text.
+def read_payload(payload: Column, verbatim: Sequence[str], typed: Sequence[str] = ()) -> Column:
+    """Generator for ``select``: a struct of the named top-level fields as text; null unless the payload is an object.
 
-    ``readable`` says whether the payload is one whole JSON object; the fields mean nothing otherwise.
-    Missing, null and bare ``NaN`` fields are null. In ``verbatim`` fields, such as ids, a JSON number
-    keeps its exact spelling. ``typed`` fields are meant to be converted, so only their value is kept.
+    In ``verbatim`` fields, such as ids, a JSON number keeps its exact spelling and a bare ``NaN`` is null.
+    ``typed`` fields are meant for the readers of :mod:`orderlake.functions.values`, so only their value is kept.
 
     It is a generator of exactly one row because Catalyst pushes no filter through a generator. With a
     plain projection it would parse the payload once more for every field that a later filter names.
     """
     schema = text_schema(*verbatim, *typed, _UNPARSED)
-    options = {**_OPTIONS, "columnNameOfCorruptRecord": _UNPARSED}
 
-    def fields(record: Column, may_hold_nan: bool) -> Column:
-        readable = record.isNotNull() & record[_UNPARSED].isNull()
-        texts = {name: record[name] for name in (*verbatim, *typed)}
-        if may_hold_nan:
-            texts |= {name: F.when(texts[name] != _PARSED_NAN, texts[name]) for name in typed}
-        return F.struct(readable.alias("readable"), *(text.alias(name) for name, text in texts.items()))
+    def parse(text: Column) -> Column:
+        return F.from_json(text, schema, {**_OPTIONS, "columnNameOfCorruptRecord": _UNPARSED})
 
-    def fields_as_written(record: Column) -> Column:
+    def as_written(record: Column) -> Column:
         # Rewriting a payload costs twice as much as parsing it, so only the rare doubtful ones pay for it.
         doubtful = any_of(_may_be_respelt(record[name]) for name in verbatim)
-        rewritten = F.array(F.from_json(_without_bare_values(payload), schema, options))
-        exact = F.transform(rewritten, lambda again: fields(again, may_hold_nan=False))[0]
-        return F.when(doubtful, exact).otherwise(fields(record, may_hold_nan=True))
+        exact = F.when(doubtful, parse(_without_bare_values(payload))).otherwise(record)
+        return F.when(record[_UNPARSED].isNull(), exact)
 
-    return F.inline(F.transform(F.array(F.from_json(payload, schema, options)), fields_as_written))
+    return F.explode(F.transform(F.array(parse(payload)), as_written))
 
 
 def payload_field_names(payload: Column) -> Column:

@@ -50,6 +50,29 @@ class Lake:
     def warehouse(self) -> LakeWarehouse:
         return LakeWarehouse(self.spark, f"{self.root}/gold")
 
+    @property
+    def customers(self) -> Table:
+        """The customer dimension as kept current from the daily extracts."""
+        return self.table("dimensions/customers")
+
+    @property
+    def customer_history(self) -> Table:
+        return self.table("dimensions/customer_history")
+
+    @property
+    def products(self) -> Table:
+        """The product dimension as kept current from full exports."""
+        return self.table("dimensions/products")
+
+    @property
+    def product_changes(self) -> Table:
+        return self.table("dimensions/product_changes")
+
+    @property
+    def waiting_orders(self) -> Table:
+        """The orders that are held back until their customer arrives."""
+        return self.quarantine("waiting_orders")
+
     @property
     def check_report(self) -> Table:
         return self.table("quality/report")

@@ -37,7 +37,8 @@ def order_signals(star: Star) -> DataFrame:
     lines, log_price = star.fact_order_items, F.log("price")
     usual_prices = lines.groupBy("product_id").agg(F.avg(log_price).alias("usual_price"))
     products = usual_prices.join(star.dim_product.select("product_id", "product_weight_g"), "product_id", "left")
-    baskets = lookup(lines, products, "product_id").groupBy("order_id").agg(
+    lines = lookup(lines, products, "product_id")
+    baskets = lines.groupBy("order_id").agg(
         F.count("*").alias("lines"),
         money_sum("price").alias("amount"),
         money_sum("freight_value").alias("freight"),
@@ -55,7 +56,8 @@ def order_signals(star: Star) -> DataFrame:
     orders = materialize(timed.join(baskets, "order_id", "left"))
     habits = orders.groupBy(BUYER).agg(F.avg(F.log("amount")).alias("usual_amount"))
     for_buyer = F.expm1(F.abs(F.log("amount") - F.col("usual_amount")))
-    return materialize(lookup(orders, habits, BUYER).withColumn("amount_for_buyer", for_buyer).select("order_id", *SIGNALS))
+    signals = lookup(orders, habits, BUYER).withColumn("amount_for_buyer", for_buyer)
+    return materialize(signals.select("order_id", *SIGNALS))
 
 
 def learn_histograms(signals: DataFrame) -> DataFrame:
@@ -70,21 +72,14 @@ def score_orders(signals: DataFrame, histograms: DataFrame) -> DataFrame:
     A signal adds the logarithm of how much rarer the order's bin is than the fullest. So an order that is usual in
     every way scores 0 and has no main signal, and a bin that the model has never seen counts as half an order.
     """
-    bins = F.struct("bin", "orders")
-    by_signal = [F.map_from_entries(F.collect_list(F.when(F.col("signal") == name, bins))).alias(name) for name in SIGNALS]
-    model = histograms.agg(F.struct(*by_signal)).scalar()
-
-    def surprise(name: str) -> Column:
-        histogram = F.col("model")[name]
-        rarity = F.array_max(F.map_values(histogram)) / F.coalesce(F.try_element_at(histogram, _bin(name)), F.lit(0.5))
-        return F.zeroifnull(F.when(F.isnotnull(name), F.log(rarity)))
-
-    surprises = {f"{name}_surprise": surprise(name) for name in SIGNALS}
-    main = F.greatest(
-        *(F.struct(F.col(f"{n}_surprise").alias("size"), F.lit(n).alias("name"), F.col(n).cast("double").alias("value")) for n in SIGNALS)
-    )
-    scored = signals.withColumn("model", model).withColumns(surprises).withColumn("main", F.when(main["size"] > 0, main))
-    return scored.select(
+    surprises = {f"{name}_surprise": _surprise(name) for name in SIGNALS}
+    causes = [
+        F.struct(F.col(surprise).alias("size"), F.lit(name).alias("name"), F.col(name).cast("double").alias("value"))
+        for name, surprise in zip(SIGNALS, surprises, strict=True)
+    ]
+    main = F.greatest(*causes)
+    scored = signals.withColumn("model", _as_one_value(histograms)).withColumns(surprises)
+    return scored.withColumn("main", F.when(main["size"] > 0, main)).select(
         "order_id",
         sum(map(F.col, surprises)).alias("anomaly_score"),
         F.col("main.name").alias("main_signal"),
@@ -92,5 +87,20 @@ def score_orders(signals: DataFrame, histograms: DataFrame) -> DataFrame:
     )
 
 
+def _as_one_value(histograms: DataFrame) -> Column:
+    """A struct with a map from bin to orders for each signal. The number of bins bounds its size."""
+
+    def histogram(signal: str) -> Column:
+        return F.map_from_entries(F.collect_list(F.when(F.col("signal") == signal, F.struct("bin", "orders"))))
+
+    return histograms.agg(F.struct(*(histogram(name).alias(name) for name in SIGNALS))).scalar()
+
+
+def _surprise(signal: str) -> Column:
+    histogram = F.col("model")[signal]
+    rarity = F.array_max(F.map_values(histogram)) / F.coalesce(F.try_element_at(histogram, _bin(signal)), F.lit(0.5))
+    return F.zeroifnull(F.when(F.isnotnull(signal), F.log(rarity)))
+
+
 def _bin(signal: str) -> Column:
     return F.floor(F.asinh(signal) * _BINS_PER_UNIT)

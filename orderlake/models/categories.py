@@ -26,28 +26,32 @@ def suggest_categories(dim_product: DataFrame, folds: int = FOLDS) -> DataFrame:
     known = F.col("product_category_name_english").alias("known_category")
     products = materialize(dim_product.select("product_id", known, fold, *logarithms))
     labelled = products.where(F.isnotnull("known_category"))
-
-    def rated(category: Column) -> Column:
-        misfit = sum(
-            F.zeroifnull((F.col(name) - F.coalesce(category[name], F.col(f"{name}_mean"))) ** 2 / F.col(f"{name}_variance"))
-            for name in PRODUCT_MEASURES
-        )
-        return F.struct((misfit / 2 - F.log(category["products"])).alias("cost"), category["name"].alias("name"))
-
-    best = F.array_min(F.transform("categories", rated))["name"]
     judged = lookup(products, materialize(_models(labelled, folds)), "fold")
-    return judged.select("product_id", "known_category", F.coalesce(best, _label_of_another(labelled)).alias("suggested_category"))
+    suggestion = F.coalesce(F.array_min(F.transform("categories", _with_cost))["name"], _label_of_another(labelled))
+    return judged.select("product_id", "known_category", suggestion.alias("suggested_category"))
 
 
 def measure_suggestions(suggestions: DataFrame) -> Measure:
     """The share of labelled products whose label was suggested, against always naming the commonest category."""
-    per_category = suggestions.where(F.isnotnull("known_category")).groupBy("known_category").agg(
-        F.count("*").alias("products"), F.count_if(F.col("suggested_category") == F.col("known_category")).alias("right")
+    is_right = F.col("suggested_category") == F.col("known_category")
+    shares = (
+        suggestions.where(F.isnotnull("known_category"))
+        .groupBy("known_category")
+        .agg(F.count("*").alias("products"), F.count_if(is_right).alias("right"))
+        .agg(F.sum("right") / F.sum("products"), F.max("products") / F.sum("products"))
     )
-    shares = per_category.agg(F.sum("right") / F.sum("products"), F.max("products") / F.sum("products"))
     return Measure("Product category, accuracy", *shares.first())
 
 
+def _with_cost(category: Column) -> Column:
+    """A category's name behind its negative log-probability for the product, up to a constant."""
+    cost = -F.log(category["products"])
+    for name in PRODUCT_MEASURES:
+        deviation = F.col(name) - F.coalesce(category[name], F.col(f"{name}_mean"))
+        cost += F.zeroifnull(deviation * deviation / (2 * F.col(f"{name}_variance")))
+    return F.struct(cost.alias("cost"), category["name"].alias("name"))
+
+
 def _models(labelled: DataFrame, folds: int) -> DataFrame:
     """One row per fold: the size and mean measures of each category in the other folds, and each measure's spread."""
     sums = {"products": F.count("*")}
@@ -77,5 +81,9 @@ def _models(labelled: DataFrame, folds: int) -> DataFrame:
 def _label_of_another(labelled: DataFrame) -> Column:
     """For the product whose own fold holds every label there is."""
     product = F.struct("product_id", "known_category")
-    two = labelled.agg(F.array(F.min(product), F.max(product))).scalar()
-    return F.coalesce(*(F.when(two[i]["product_id"] != F.col("product_id"), two[i]["known_category"]) for i in range(2)))
+    ends = labelled.agg(F.struct(F.min(product).alias("first"), F.max(product).alias("last"))).scalar()
+
+    def label_unless_own(other: Column) -> Column:
+        return F.when(other["product_id"] != F.col("product_id"), other["known_category"])
+
+    return F.coalesce(label_unless_own(ends["first"]), label_unless_own(ends["last"]))

@@ -1,108 +1,52 @@
 """Predicting, at the moment of purchase, how long an order will take and whether it will be late.
 
-Both models are linear in the same few predictors: the promised time, the weight, whether the parcel stays in its
-state, and the track records of its seller and of its route. They learn from the orders that were delivered before a
-cut-off, and score those purchased from then on.
+Both are generalised linear models, which are fitted in a handful of passes however many orders there are. They take
+the ``facts`` of :func:`orderlake.models.delivery_features.order_facts`, learn from its past orders and score the rest.
 """
 
 import math
-from datetime import date
-from functools import partial
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.times import days_between, wall_clock
+from orderlake.models.delivery_features import MOST_DAYS, PREDICTORS, save_track_records, with_features
 from orderlake.models.measure import Measure
-from orderlake.operators.joins import lookup
 from orderlake.operators.quantiles import value_ranks
-from orderlake.plans.gold import Star
-from orderlake.reports.fulfilment import delivery_days, was_late
-from orderlake.session import side_by_side
 from orderlake.sources.scratch import materialize
 
-# Longer spans and heavier parcels are taken for typing errors or placeholder dates, and count as this much.
-_MOST_DAYS = 120.0
-_MOST_KILOGRAMS = 50.0
-
-# A track record is pulled towards the overall mean as if it also held this many average orders.
-_PRIOR_ORDERS = 3.0
-
-# What is tracked, and for whom: a seller's days to hand a parcel over, and a route's pace against the promise.
-_RECORDS = {"handling": "seller_id", "pace": "route"}
-
-_PREDICTORS = 9
-
-
-def order_facts(star: Star, cutoff: date) -> DataFrame:
-    """What was known of each order at its purchase and how it ended, with ``is_past`` for those to learn from.
-
-    Orders purchased before the cut-off but not delivered by then are neither learnt from nor scored.
-    """
-    lines = star.fact_order_items.groupBy("order_id").agg(
-        F.min(F.struct(F.isnull("item_sequence"), "item_sequence", "seller_id", "product_id")).alias("first")
-    )
-    orders = star.orders_with("customer_state").join(lines.select("order_id", "first.seller_id", "first.product_id"), "order_id", "left")
-    orders = lookup(orders, star.dim_seller.select("seller_id", "seller_state"), "seller_id")
-    orders = lookup(orders, star.dim_product.select("product_id", "product_weight_g"), "product_id")
-
-    start, purchased = wall_clock(cutoff), F.col("order_purchase_timestamp")
-    is_new = F.coalesce(purchased >= start, F.lit(False))
-    is_past = ~is_new & (F.col("order_delivered_customer_date") < start)
-    handed_over = F.when(F.col("order_delivered_carrier_date") < start, F.col("order_delivered_carrier_date"))
-    promised = _plausible(days_between(purchased, "order_estimated_delivery_date"))
-    transit = _plausible(days_between(handed_over, "order_delivered_customer_date"))
-    origin, destination = (F.upper(F.trim(name)) for name in ("seller_state", "customer_state"))
-    return materialize(
-        orders.where(is_new | is_past).select(
-            "order_id",
-            "seller_id",
-            F.struct(origin.alias("origin"), destination.alias("destination")).alias("route"),
-            promised.alias("promised_days"),
-            F.when(F.col("product_weight_g") > 0, F.col("product_weight_g") / 1_000).alias("kilograms"),
-            is_past.alias("is_past"),
-            F.when(is_past, _plausible(days_between(purchased, handed_over))).alias("handling"),
-            F.when(is_past, F.log1p(transit) - F.log1p(promised)).alias("pace"),
-            delivery_days().alias("actual_days"),
-            was_late().alias("was_late"),
-        )
-    )
-
 
 def train_delivery_time(facts: DataFrame, path: str) -> None:
     """Fit a regression on the logarithm of the days, which aims at their median, and save it to a new folder."""
-    label = F.when(F.isnotnull("actual_days"), F.log1p(F.least("actual_days", F.lit(_MOST_DAYS))))
-    estimator = LinearRegression(weightCol="weight", solver="normal", regParam=1e-4)
-    estimator.fit(_examples(facts, label, path)).save(f"{path}/estimator")
+    label = F.when(F.isnotnull("actual_days"), F.log1p(F.least("actual_days", F.lit(MOST_DAYS))))
+    _train(facts, label, "gaussian", path)
 
 
 def predict_delivery_time(facts: DataFrame, path: str) -> DataFrame:
     """``predicted_days`` for the new orders from the saved model, beside ``actual_days`` where those are known."""
-    scored = LinearRegressionModel.load(f"{path}/estimator").transform(_with_features(facts.where("NOT is_past"), path))
-    days = F.expm1(F.greatest(F.least("prediction", F.lit(math.log1p(_MOST_DAYS))), F.lit(0.0)))
-    return scored.select("order_id", "actual_days", days.alias("predicted_days"))
+    days = F.expm1(F.greatest(F.least("prediction", F.lit(math.log1p(MOST_DAYS))), F.lit(0.0)))
+    return _predict(facts, path).select("order_id", "actual_days", days.alias("predicted_days"))
 
 
 def measure_delivery_time(facts: DataFrame, predictions: DataFrame) -> Measure:
     """The mean absolute error in days, against always predicting the median of the past."""
     median = facts.where("is_past").agg(F.percentile_approx("actual_days", 0.5)).scalar()
-    errors = predictions.select(*(F.abs(F.col("actual_days") - guess) for guess in (F.col("predicted_days"), median)))
-    return Measure("Delivery time, mean absolute error", *errors.toDF("model", "baseline").groupBy().avg().first())
+    errors = predictions.select(
+        F.abs(F.col("actual_days") - F.col("predicted_days")).alias("model"),
+        F.abs(F.col("actual_days") - median).alias("baseline"),
+    )
+    return Measure("Delivery time, mean absolute error", *errors.agg(F.avg("model"), F.avg("baseline")).first())
 
 
 def train_late_risk(facts: DataFrame, path: str) -> None:
     """Fit a logistic regression on whether past orders missed their promised day, and save it to a new folder."""
-    estimator = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=50, tol=1e-4)
-    estimator.fit(_examples(facts, F.col("was_late").cast("double"), path)).save(f"{path}/estimator")
+    _train(facts, F.col("was_late").cast("double"), "binomial", path)
 
 
 def predict_late_risk(facts: DataFrame, path: str) -> DataFrame:
     """``late_probability`` for the new orders from the saved model, beside ``was_late`` where that is known."""
-    scored = LogisticRegressionModel.load(f"{path}/estimator").transform(_with_features(facts.where("NOT is_past"), path))
-    return scored.select("order_id", "was_late", vector_to_array(F.col("probability"))[1].alias("late_probability"))
+    return _predict(facts, path).select("order_id", "was_late", F.col("prediction").alias("late_probability"))
 
 
 def measure_late_risk(predictions: DataFrame) -> Measure:
@@ -116,47 +60,19 @@ def measure_late_risk(predictions: DataFrame) -> Measure:
     return Measure("Late delivery, area under the ROC curve", ranked.agg(area).first()[0], 0.5)
 
 
-def _plausible(days: Column) -> Column:
-    return F.when(days.between(0, _MOST_DAYS), days)
-
-
-def _examples(facts: DataFrame, label: Column, path: str) -> DataFrame:
-    """Save the track records of the past, and return its labelled orders for an estimator.
-
-    Two all but weightless examples, one of each label, keep the fit defined for a past that is empty or one-sided.
-    """
-    spark, past = facts.sparkSession, facts.where("is_past")
-    side_by_side(spark, [partial(_save_record, past, name, path) for name in _RECORDS])
-    examples = _with_features(past, path).select("features", label.alias("label"), F.lit(1.0).alias("weight"))
-    blank = array_to_vector(F.array_repeat(F.lit(0.0), _PREDICTORS))
-    prior = spark.range(2, numPartitions=1).select(blank, F.col("id").cast("double"), F.lit(1e-6))
-    return materialize(examples.where(F.isnotnull("label")).union(prior))
-
-
-def _save_record(past: DataFrame, name: str, path: str) -> None:
-    overall = past.agg(F.avg(name)).scalar()
-    record = past.groupBy(_RECORDS[name]).agg(F.sum(name).alias(f"{name}_sum"), F.count(name).alias(f"{name}_orders"))
-    record.withColumn(f"{name}_overall", overall).write.parquet(f"{path}/{name}")
-
-
-def _with_features(orders: DataFrame, path: str) -> DataFrame:
-    """A past order is taken out of its own track records, or the fit would trust them too much."""
-    above_mean = {}
-    for name, holder in _RECORDS.items():
-        orders = lookup(orders, orders.sparkSession.read.parquet(f"{path}/{name}"), holder)
-        others = F.col(f"{name}_orders") - F.isnotnull(name).cast("int")
-        excess = F.col(f"{name}_sum") - F.zeroifnull(name) - others * F.col(f"{name}_overall")
-        above_mean[name] = excess / (others + _PRIOR_ORDERS)
-    stays_in_state = (F.col("route.origin") == F.col("route.destination")).cast("double")
-    predictors = [
-        F.log1p("promised_days"),
-        F.isnull("promised_days"),
-        stays_in_state,
-        stays_in_state.isNull(),
-        stays_in_state * F.log1p("promised_days"),
-        F.least(F.zeroifnull("kilograms"), F.lit(_MOST_KILOGRAMS)),
-        above_mean["pace"],
-        above_mean["handling"],
-        above_mean["handling"] * stays_in_state,
-    ]
-    return orders.withColumn("features", array_to_vector(F.array(*(F.zeroifnull(p.cast("double")) for p in predictors))))
+def _train(facts: DataFrame, label: Column, family: str, path: str) -> None:
+    past = facts.where("is_past")
+    save_track_records(past, path)
+    examples = with_features(past, path).select("features", label.alias("label"), F.lit(1.0).alias("weight"))
+
+    # Two all but weightless examples, one of each label, keep the fit defined for a past that is empty or one-sided.
+    blank = array_to_vector(F.array_repeat(F.lit(0.0), len(PREDICTORS)))
+    prior = facts.sparkSession.range(2, numPartitions=1).select(blank, F.col("id").cast("double"), F.lit(1e-6))
+
+    estimator = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=1e-4, tol=1e-3)
+    estimator.fit(materialize(examples.where(F.isnotnull("label")).union(prior))).save(f"{path}/estimator")
+
+
+def _predict(facts: DataFrame, path: str) -> DataFrame:
+    model = GeneralizedLinearRegressionModel.load(f"{path}/estimator")
+    return model.transform(with_features(facts.where("NOT is_past"), path))

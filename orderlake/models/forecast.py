@@ -22,7 +22,8 @@ _WEEK = 7
 
 def daily_orders(star: Star) -> DataFrame:
     """The number of ``orders`` per ``customer_state`` and purchase ``day``, where both are known."""
-    placed = star.orders_with("customer_state").select("customer_state", date_of("order_purchase_timestamp").alias("day"))
+    day = date_of("order_purchase_timestamp").alias("day")
+    placed = star.orders_with("customer_state").select("customer_state", day)
     return materialize(placed.dropna().groupBy("customer_state", "day").agg(F.count("*").alias("orders")))
 
 
@@ -49,7 +50,10 @@ def forecast_orders(counts: DataFrame, start: date, days: int = HORIZON_DAYS, we
         )
     )
     return forecast.join(counts, ["customer_state", "day"], "left").select(
-        "customer_state", F.col("day").alias("forecast_date"), F.zeroifnull("orders").alias("actual_orders"), "forecast_orders"
+        "customer_state",
+        F.col("day").alias("forecast_date"),
+        F.zeroifnull("orders").alias("actual_orders"),
+        "forecast_orders",
     )
 
 
@@ -66,7 +70,10 @@ def measure_forecast(counts: DataFrame, forecast: DataFrame, start: date) -> Mea
 
 
 def _weekday_trends(history: DataFrame, weeks: int) -> DataFrame:
-    """Per weekday, its mean ``level`` of orders at the step ``centre``, and the relative ``growth`` per day of all."""
+    """Per weekday, its mean ``level`` of orders at the step ``centre``, and the relative ``growth`` per day of all.
+
+    A day is ordinary if it lies within half of its weekday's median, plus three standard deviations of chance.
+    """
     first_step = history.agg(F.greatest(F.min("step"), F.lit(-weeks * _WEEK)).alias("first"))
     calendar = first_step.select(F.explode(F.sequence("first", F.lit(-1))).alias("step"))
     totals = calendar.join(history, "step", "left").groupBy("step").agg(F.zeroifnull(F.sum("orders")).alias("orders"))

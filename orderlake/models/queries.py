@@ -7,19 +7,21 @@ from pyspark.sql import functions as F
 
 from orderlake.lake import Lake
 from orderlake.models import anomalies, categories, delivery, forecast, segments
+from orderlake.models.delivery_features import order_facts
 from orderlake.models.recommendations import Recommender
 from orderlake.plans.gold import dim_product
 from orderlake.reports.buyers import buyer_activity
 from orderlake.snapshot import REPORT_DATE, Snapshot
 from orderlake.sources.scratch import materialize, scratch_path
 
+# Defaults of the queries: models learn from before these days and are measured on what follows.
 TRAINING_END = date(2025, 6, 1)
 FORECAST_START = date(2025, 9, 1)
 
 
 def delivery_time_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_END) -> DataFrame:
     """The predicted and actual days to delivery of the orders purchased from the cut-off on."""
-    facts, path = delivery.order_facts(Snapshot(spark, data_dir).star(), cutoff), scratch_path(spark, "model")
+    facts, path = order_facts(Snapshot(spark, data_dir).star(), cutoff), scratch_path(spark, "model")
     delivery.train_delivery_time(facts, path)
     predictions = materialize(delivery.predict_delivery_time(facts, path))
     delivery.measure_delivery_time(facts, predictions).report()
@@ -28,7 +30,7 @@ def delivery_time_model(spark: SparkSession, data_dir: str, cutoff: date = TRAIN
 
 def late_delivery_risk(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_END) -> DataFrame:
     """The chance of missing the promised day, and whether it was missed, for the orders from the cut-off on."""
-    facts, path = delivery.order_facts(Snapshot(spark, data_dir).star(), cutoff), scratch_path(spark, "model")
+    facts, path = order_facts(Snapshot(spark, data_dir).star(), cutoff), scratch_path(spark, "model")
     delivery.train_late_risk(facts, path)
     predictions = materialize(delivery.predict_late_risk(facts, path))
     delivery.measure_late_risk(predictions).report()
@@ -37,7 +39,7 @@ def late_delivery_risk(spark: SparkSession, data_dir: str, cutoff: date = TRAINI
 
 def buyer_segments(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Every buyer's recency, orders and spend, and which of five segments they put the buyer in."""
-    buyers = materialize(buyer_activity(Snapshot(spark, data_dir).star(), report_date))
+    buyers = buyer_activity(Snapshot(spark, data_dir).star(), report_date)
     if buyers.isEmpty():
         return buyers.withColumn("segment", F.lit(0))
     return segments.assign_segments(buyers, segments.train_segments(buyers, scratch_path(spark, "model")))
@@ -45,7 +47,8 @@ def buyer_segments(spark: SparkSession, data_dir: str, report_date: date = REPOR
 
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_END) -> DataFrame:
     """The stored table of ten new products for each buyer who bought something before the cut-off."""
-    recommender, table = Recommender(Snapshot(spark, data_dir).star(), cutoff), Lake.scratch(spark).table("recommendations")
+    recommender = Recommender(Snapshot(spark, data_dir).star(), cutoff)
+    table = Lake.scratch(spark).table("recommendations")
     table.overwrite(recommender.recommend())
     recommender.measure(table.read()).report()
     return table.read()

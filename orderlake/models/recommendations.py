@@ -35,11 +35,7 @@ class Recommender:
 
     def __init__(self, star: Star, cutoff: date, slots: int = SLOTS) -> None:
         self._slots = slots
-        earlier = F.col("order_purchase_timestamp") < wall_clock(cutoff)
-        lines = lookup(star.fact_order_items.dropna(subset="product_id"), buyer_orders(star, star.orders), "order_id", "inner")
-        bought = lines.groupBy(BUYER, "product_id").agg(F.bool_or(earlier).alias("earlier"), F.bool_or(~earlier).alias("later"))
-        shelf = F.concat(F.lit("category:"), F.min(F.lower(F.trim("product_category_name")))).alias("shelf")
-        purchases = materialize(lookup(bought, star.export("raw_products").groupBy("product_id").agg(shelf), "product_id"))
+        purchases = materialize(_purchases(star, cutoff))
         self._history, self._later = purchases.where("earlier"), purchases.where("later")
         self._shelved = self._history.withColumn("shelf", F.explode(F.array("shelf", F.lit(_WHOLE_SHOP)))).dropna()
         self._shelves = materialize(self._in_shelf_order())
@@ -54,7 +50,8 @@ class Recommender:
 
     def best_sellers(self) -> DataFrame:
         """The baseline: for each buyer, the new products that had the most buyers."""
-        return self._best_new_products(self._visits().where(F.col("shelf") == _WHOLE_SHOP).withColumn("liking", F.lit(1)))
+        visits = self._visits().where(F.col("shelf") == _WHOLE_SHOP)
+        return self._best_new_products(visits.withColumn("liking", F.lit(1)))
 
     def measure(self, recommendations: DataFrame) -> Measure:
         """How many buyers later bought something that was recommended to them, and how many with the baseline."""
@@ -68,7 +65,8 @@ class Recommender:
         order = ["unpopularity", "product_id"]
         counts = self._shelved.groupBy("shelf", "product_id").agg((-F.count("*")).alias("unpopularity"))
         placed = with_running(in_even_slices(counts, ["shelf"], order), ["shelf"], order, ahead=sum_before(F.lit(1)))
-        return placed.select("shelf", (F.col("ahead") + 1).alias("place"), "product_id", (-F.col("unpopularity")).alias("buyers"))
+        place, buyers = F.col("ahead") + 1, -F.col("unpopularity")
+        return placed.select("shelf", place.alias("place"), "product_id", buyers.alias("buyers"))
 
     def _visits(self) -> DataFrame:
         return self._shelved.groupBy(BUYER, "shelf").agg(F.count("*").alias("owned"))
@@ -83,3 +81,15 @@ class Recommender:
         )
         best = top_per_group(candidates, [BUYER], [F.desc("score"), F.asc("product_id")], self._slots, "slot")
         return best.select(BUYER, "slot", "product_id")
+
+
+def _purchases(star: Star, cutoff: date) -> DataFrame:
+    """Per buyer and product: whether it was bought ``earlier`` than the cut-off, or ``later``, and its ``shelf``."""
+    earlier = F.col("order_purchase_timestamp") < wall_clock(cutoff)
+    bought = (
+        lookup(star.fact_order_items.dropna(subset="product_id"), buyer_orders(star, star.orders), "order_id", "inner")
+        .groupBy(BUYER, "product_id")
+        .agg(F.bool_or(earlier).alias("earlier"), F.bool_or(~earlier).alias("later"))
+    )
+    shelf = F.concat(F.lit("category:"), F.min(F.lower(F.trim("product_category_name")))).alias("shelf")
+    return lookup(bought, star.export("raw_products").groupBy("product_id").agg(shelf), "product_id")

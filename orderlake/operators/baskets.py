@@ -4,7 +4,7 @@ A basket of n items holds n * (n - 1) / 2 pairs, so one bulk order can outweigh
 operator here takes rows of ``basket`` and ``item``, counts baskets of every size, and avoids that in its own way.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.dedup import top_per_group
@@ -40,7 +40,7 @@ def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
 
     pair = ("item_a", "item_b", "baskets_a", "baskets_b")
     candidates = (
-        _side_by_side(remaining, remaining)
+        _basket_mates(remaining, remaining)
         .where(F.col("item_a") < F.col("item_b"))
         .groupBy(*pair, "set_aside_a", "set_aside_b")
         .agg(F.count("*").alias("seen"))
@@ -64,10 +64,10 @@ def partner_counts(members: DataFrame) -> DataFrame:
     sized = materialize(_in_shared_baskets(members))
     largest = sized.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("largest"))
     elsewhere = lookup(sized, largest, "item", "inner").where(F.col("basket") != F.col("largest.basket"))
-    listed = _side_by_side(elsewhere, sized).select("item_a", "largest_a.basket", F.col("item_b").alias("item"))
+    listed = _basket_mates(elsewhere, sized).select("item_a", "largest_a.basket", F.col("item_b").alias("item"))
     further = lookup(listed.distinct(), sized, ["basket", "item"], "left_anti")
-    counts = largest.select("item", (F.col("largest.size") - 1).alias("partners")).union(further.select("item_a", F.lit(1)))
-    return counts.groupBy("item").agg(F.sum("partners").alias("partners"))
+    in_largest = largest.select("item", (F.col("largest.size") - 1).alias("partners"))
+    return in_largest.union(further.select("item_a", F.lit(1))).groupBy("item").agg(F.sum("partners").alias("partners"))
 
 
 def page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -77,8 +77,8 @@ def page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
     an iteration is linear in the memberships. What an item draws of its own score is cancelled by a private basket
     with a negative weight.
     """
-    shared = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    linked = lookup(members, materialize(shared.withColumn("basket_no", F.monotonically_increasing_id())), "basket", "inner")
+    baskets = materialize(_shared_baskets(members).withColumn("basket_no", F.monotonically_increasing_id()))
+    linked = lookup(members, baskets, "basket", "inner")
     items = materialize(
         linked.groupBy("item")
         .agg((1 / F.sum(F.col("size") - 1)).alias("poured"), F.count("*").alias("baskets"))
@@ -118,12 +118,13 @@ class _Flow:
         self._received = F.sum(F.col("value") * F.col(weight)).alias("value")
         if self._hubs is not None:
             links = self._with_shard_count(links).withColumn("shard", F.pmod(F.xxhash64(target), F.col("shards")))
-        self._links = links.select(*self._keys, target, weight).repartition(*self._keys).sortWithinPartitions(*self._keys)
-        self._links.persist()
+        by_source = links.select(*self._keys, target, weight).repartition(*self._keys)
+        self._links = by_source.sortWithinPartitions(*self._keys).persist()
 
     def __call__(self, values: DataFrame) -> DataFrame:
         if self._hubs is not None:
-            values = self._with_shard_count(values).withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+            every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+            values = self._with_shard_count(values).withColumn("shard", every_shard)
         return self._links.join(values, self._keys).groupBy(self._target).agg(self._received)
 
     def release(self) -> None:
@@ -133,13 +134,16 @@ class _Flow:
         return lookup(rows, self._hubs, self._keys[0]).fillna({"shards": 1})
 
 
+def _shared_baskets(members: DataFrame) -> DataFrame:
+    """The baskets with two or more items, and their ``size``."""
+    return members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+
+
 def _in_shared_baskets(members: DataFrame) -> DataFrame:
-    """The memberships of baskets with two or more items, with the basket's ``size``."""
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    return lookup(members, sizes, "basket", "inner")
+    return lookup(members, _shared_baskets(members), "basket", "inner")
 
 
-def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
+def _basket_mates(left: DataFrame, right: DataFrame) -> DataFrame:
     """Each left row beside each right row of its basket, with ``_a`` and ``_b`` after their column names.
 
     The left rows of a large basket are dealt into tiles, so that its pairs are made by many tasks.
@@ -150,5 +154,5 @@ def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
     return dealt.join(copied, ["basket", "tile"])
 
 
-def _suffixed(rows: DataFrame, suffix: str) -> list:
+def _suffixed(rows: DataFrame, suffix: str) -> list[Column]:
     return [F.col(name).alias(name + suffix) for name in rows.columns if name != "basket"]

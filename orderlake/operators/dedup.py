@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], rank_by: Sequence[str]) -> DataFrame:
-    """Of each key, the whole row that is greatest in the ``rank_by`` columns."""
-    return _one_per_key(rows, keys, F.max_by(_others(rows, keys), F.struct(*rank_by)))
+    """Of each key, the whole row that is greatest in the ``rank_by`` columns. The other columns break ties."""
+    others = [name for name in rows.columns if name not in (*keys, *rank_by)]
+    return _one_per_key(rows, keys, F.max(F.struct(*rank_by, *others)))
 
 
 def smallest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Of each key, the smallest whole row, comparing columns from left to right with nulls last."""
-    nulls_last = [part for name in rows.columns if name not in keys for part in (F.isnull(name), F.col(name))]
-    return _one_per_key(rows, keys, F.min_by(_others(rows, keys), F.struct(*nulls_last)))
+    nulls_last = []
+    for name in rows.columns:
+        if name not in keys:
+            nulls_last += [F.isnull(name).alias(f"_no_{name}"), name]
+    return _one_per_key(rows, keys, F.min(F.struct(*nulls_last)))
 
 
 def top_per_group(
@@ -33,10 +37,6 @@ def top_per_group(
     return rows.withColumn(rank, number).where(F.col(rank) <= limit)
 
 
-def _others(rows: DataFrame, keys: Sequence[str]) -> Column:
-    return F.struct(*(name for name in rows.columns if name not in keys))
-
-
 def _one_per_key(rows: DataFrame, keys: Sequence[str], survivor: Column) -> DataFrame:
     kept = rows.groupBy(*keys).agg(survivor.alias("_kept"))
     return kept.select(*(name if name in keys else f"_kept.{name}" for name in rows.columns))

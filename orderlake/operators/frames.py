@@ -31,7 +31,11 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
 
 
 class RowCounter:
-    """Counts rows on their way into a write, so that reporting them needs no second job."""
+    """Counts rows on their way into a write, so that reporting them needs no second job.
+
+    The count is exact if no shuffle lies between the counter and the write. Before a shuffle, rows that are
+    computed again after the loss of an executor count again, so such a figure is only good for a log.
+    """
 
     def __init__(self) -> None:
         self._observation = Observation()

@@ -5,13 +5,17 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SMALLEST_SHARE = Decimal("0.0002")
+
 
 def heavy_hitters(rows: DataFrame, column: str, share: Decimal) -> DataFrame:
-    """Every non-null ``value`` that holds at least ``share`` of the ``total_rows`` with a value, and its exact ``rows``.
+    """Every ``value`` that holds at least ``share`` of the non-null ``total_rows``, with its exact ``rows``.
 
     A first pass keeps a Misra-Gries summary of 2 / share counters, which cannot miss such a value. A second
-    counts just those candidates. The share is at least 0.0002, so no more than 10,000 of them are broadcast.
+    counts just those candidates, of which there are at most 10,000, so they can be broadcast.
     """
+    if not SMALLEST_SHARE <= share <= 1:
+        raise ValueError(f"share must be between {SMALLEST_SHARE} and 1")
     values = rows.select(F.col(column).alias("value")).dropna()
     summary = values.freqItems(["value"], support=float(share) / 2)
     candidates = summary.select(F.explode("value_freqItems").alias("candidate"))
@@ -20,6 +24,8 @@ def heavy_hitters(rows: DataFrame, column: str, share: Decimal) -> DataFrame:
         .groupBy(F.col("candidate").alias("value"))
         .agg(F.count("*").alias("rows"))
     )
-    with_total = counts.agg(F.collect_list(F.struct("value", "rows")).alias("counts"), F.sum("rows").alias("total_rows"))
+    with_total = counts.agg(
+        F.collect_list(F.struct("value", "rows")).alias("counts"), F.sum("rows").alias("total_rows")
+    )
     is_heavy = F.isnotnull("value") & (F.col("rows") >= F.col("total_rows") * share)
     return with_total.select(F.inline("counts"), "total_rows").where(is_heavy)

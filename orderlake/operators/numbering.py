@@ -21,7 +21,8 @@ def number_rows(rows: DataFrame, name: str, first: int = 0) -> DataFrame:
     tasks = marked.groupBy("_task").agg(F.count("*").alias("rows"), F.min("_local").alias("lowest"))
     rows_before = F.sum("rows").over(Window.orderBy("_task")) - F.col("rows")
     shifts = tasks.select("_task", (rows_before - F.col("lowest") + first).alias("_shift"))
-    return marked.join(F.broadcast(shifts), "_task").select((F.col("_local") + F.col("_shift")).alias(name), *rows.columns)
+    number = (F.col("_local") + F.col("_shift")).alias(name)
+    return marked.join(F.broadcast(shifts), "_task").select(number, *rows.columns)
 
 
 def number_in_order(rows: DataFrame, order_by: Sequence[Column], name: str, first: int = 0) -> DataFrame:

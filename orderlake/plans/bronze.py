@@ -31,6 +31,8 @@ class CompactionMismatch(RuntimeError):
 
 @dataclass(frozen=True)
 class FileCounts:
+    """The data files of a table before and after compaction."""
+
     before: int
     after: int
 
@@ -76,13 +78,16 @@ def growth_by_run(states: Sequence[DataFrame]) -> DataFrame:
     )
     every_run = F.explode(F.sequence(F.lit(1), F.lit(len(states)))).alias("run_no")
     blanks = states[-1].select("partition").distinct().select(every_run, "partition")
-    stored = runs.unionByName(blanks, allowMissingColumns=True).groupBy("run_no", "partition").agg(
+    groups = runs.unionByName(blanks, allowMissingColumns=True).groupBy("run_no", "partition")
+    stored = groups.agg(
         F.count("offset").alias("rows_stored"),
         F.count_distinct("offset").alias("distinct_offsets"),
         F.max("offset").alias("last_offset"),
     )
     added = F.col("rows_stored") - F.lag("rows_stored", 1, 0).over(Window.partitionBy("partition").orderBy("run_no"))
-    return stored.select("run_no", "partition", added.alias("rows_added"), "rows_stored", "distinct_offsets", "last_offset")
+    return stored.select(
+        "run_no", "partition", added.alias("rows_added"), "rows_stored", "distinct_offsets", "last_offset"
+    )
 
 
 def compact_bronze(bronze_path: str, target: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> FileCounts:

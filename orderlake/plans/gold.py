@@ -1,6 +1,5 @@
 """Gold: the star schema of four dimensions and two facts, built from silver orders and the exports."""
 
-from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -13,17 +12,15 @@ from orderlake.operators.dedup import smallest_per_key
 from orderlake.operators.joins import lookup
 from orderlake.plans.silver import LINE_COLUMNS, with_line_numbers
 from orderlake.schemas import CATEGORY_COLUMNS, ORDER_COLUMNS, PRODUCT_MEASURES
+from orderlake.sources.exports import ExportReader
 
 _SUNDAY, _SATURDAY = 1, 7
 
 
 class Star:
-    """The gold tables as built, before any load refuses rows. Each is planned when it is first asked for.
+    """The gold tables built from silver orders, before any load refuses rows. Each is planned on first use."""
 
-    ``orders`` are silver rows, and ``export`` returns the export of a given name.
-    """
-
-    def __init__(self, orders: DataFrame, export: Callable[[str], DataFrame]) -> None:
+    def __init__(self, orders: DataFrame, export: ExportReader) -> None:
         self.orders = orders
         self.export = export
 

@@ -12,7 +12,7 @@ from orderlake.schemas import CSV_LINES, CUSTOMER_COLUMNS
 from orderlake.sources.scratch import materialize
 from orderlake.sources.tables import Table
 
-_BYTE_ORDER_MARK = r"\A﻿"
+_BYTE_ORDER_MARK = r"\A\uFEFF"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

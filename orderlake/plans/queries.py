@@ -29,7 +29,7 @@ def replay_items_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item topic, read back after a replay has published both topics."""
     snapshot, lake = Snapshot(spark, data_dir), Lake.scratch(spark)
     items = lake.topic(ITEM_TOPIC)
-    replay.replay(snapshot.export("raw_orders"), snapshot.export("raw_order_items"), lake.topic(ORDER_TOPIC), items)
+    replay.replay_exports(snapshot.export, lake.topic(ORDER_TOPIC), items)
     return replay.decode(items.read(), ITEM_COLUMNS).drop("offset")
 
 
@@ -148,6 +148,6 @@ def daily_run_quarantine(spark: SparkSession, data_dir: str, retry_wait: float =
 def replay_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored order fact after taking the exports from CSV files through every layer."""
     lake = Lake.scratch(spark)
-    Snapshot(spark, data_dir).land(lake.exports, EXPORTS)
+    lake.exports.land_all(Snapshot(spark, data_dir).export, EXPORTS)
     runs.backfill(lake)
     return lake.warehouse.read("fact_orders").drop("ingestion_timestamp", "created_at")

@@ -13,6 +13,7 @@ from orderlake.operators.joins import lookup
 from orderlake.operators.numbering import count_up_to, number_in_order
 from orderlake.schemas import ITEM_COLUMNS, ITEM_TOPIC, ORDER_COLUMNS, ORDER_TOPIC, REPLAY_SOURCE, text_schema
 from orderlake.session import side_by_side
+from orderlake.sources.exports import ExportReader
 from orderlake.sources.topics import Topic
 
 log = logging.getLogger(__name__)
@@ -22,15 +23,11 @@ class UnreadablePurchaseTime(ValueError):
     """A strict replay met orders that it cannot place in time."""
 
 
-def replay(
-    orders: DataFrame,
-    items: DataFrame,
-    order_topic: Topic,
-    item_topic: Topic,
-    strict: bool = False,
-    source: str = REPLAY_SOURCE,
+def replay_exports(
+    export: ExportReader, order_topic: Topic, item_topic: Topic, strict: bool = False, source: str = REPLAY_SOURCE
 ) -> int:
     """Publish both topics and return how many order rows were left out. If ``strict``, any such row stops the run."""
+    orders, items = export("raw_orders"), export("raw_order_items")
     left_out = report_unplaceable(orders, strict)
     publications = [
         lambda: order_topic.publish(order_records(orders, source)),
@@ -78,7 +75,8 @@ def item_records(orders: DataFrame, items: DataFrame, source: str = REPLAY_SOURC
 def decode(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Replayed messages as text again: ``offset``, ``topic``, ``message_key``, the fields and ``source``."""
     payload = F.from_json(F.col("value").cast("string"), text_schema(*fields, "source"))
-    return messages.select("offset", "topic", F.col("key").cast("string").alias("message_key"), F.inline(F.array(payload)))
+    key = F.col("key").cast("string").alias("message_key")
+    return messages.select("offset", "topic", key, F.inline(F.array(payload)))
 
 
 def _is_unplaceable() -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from orderlake.lake import Lake
 from orderlake.plans.gold import Star
-from orderlake.plans.replay import replay
+from orderlake.plans.replay import replay_exports
 from orderlake.plans.silver_store import build_silver
 from orderlake.quality import gate
 from orderlake.quality.checks import RowCount
@@ -107,7 +107,7 @@ def backfill(lake: Lake, warehouse: Warehouse | None = None, strict: bool = Fals
     Running it again replays the orders again and ends with the same rows. Returns the rows written per table.
     """
     orders = lake.topic(ORDER_TOPIC)
-    replay(lake.export("raw_orders"), lake.export("raw_order_items"), orders, lake.topic(ITEM_TOPIC), strict)
+    replay_exports(lake.export, orders, lake.topic(ITEM_TOPIC), strict)
     build_silver(BronzeIngest(orders, lake.bronze_path, lake.bronze_progress_path).catch_up(), lake.silver_path)
     return StarLoad(lake.star(), warehouse or lake.warehouse, lake.quarantine_path).publish()
 

@@ -3,13 +3,14 @@
 These are the rules; :mod:`orderlake.plans.silver_store` keeps their result on disk.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.logic import first_label
-from orderlake.functions.payloads import payload_fields
+from orderlake.functions.payloads import read_payload
 from orderlake.functions.times import wall_clock
 from orderlake.functions.values import empty_to_null, read_number, read_time, read_whole_number
 from orderlake.operators.dedup import greatest_per_key
@@ -24,7 +25,7 @@ def parse_orders(bronze: DataFrame) -> DataFrame:
 
     The message key becomes ``message_key``; only the payload says which order a message is about.
     """
-    parsed = _with_payload(bronze, payload_fields(F.col("raw_payload"), ORDER_TEXTS, ORDER_TIMES))
+    parsed = _with_fields(bronze, ORDER_TEXTS, ORDER_TIMES)
     reason = _reason(no_order_id=F.isnull("order_id"), no_customer_id=F.isnull("customer_id"))
     return parsed.withColumns({"order_status": empty_to_null("order_status"), "reason": reason})
 
@@ -32,7 +33,7 @@ def parse_orders(bronze: DataFrame) -> DataFrame:
 def parse_items(bronze: DataFrame) -> DataFrame:
     """Every bronze row of the item topic with its typed line, and the ``reason`` why it is unusable, if it is."""
     ids, numbers = ("order_id", "product_id", "seller_id"), ("order_item_id", "price", "freight_value")
-    parsed = with_line_numbers(_with_payload(bronze, payload_fields(F.col("raw_payload"), ids, numbers)))
+    parsed = with_line_numbers(_with_fields(bronze, ids, numbers))
     reason = _reason(no_order_id=F.isnull("order_id"), no_line_number=F.isnull("item_sequence"))
     return parsed.withColumn("reason", reason)
 
@@ -53,6 +54,11 @@ def usable_orders(bronze: DataFrame) -> DataFrame:
     return usable(parse_orders(bronze))
 
 
+def usable_items(bronze: DataFrame) -> DataFrame:
+    """The item messages that have a readable payload with an order and a line number."""
+    return usable(parse_items(bronze))
+
+
 def newest_orders(messages: DataFrame) -> DataFrame:
     """The silver row of each order among usable messages, with the ``partition`` and ``offset`` it came from.
 
@@ -109,10 +115,12 @@ def run_counts(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _with_payload(bronze: DataFrame, fields: Column) -> DataFrame:
-    return bronze.withColumnRenamed("order_id", "message_key").select("*", fields)
+def _with_fields(bronze: DataFrame, verbatim: Sequence[str], typed: Sequence[str]) -> DataFrame:
+    payload = read_payload(F.col("raw_payload"), verbatim, typed).alias("payload")
+    parsed = bronze.withColumnRenamed("order_id", "message_key").select("*", payload)
+    return parsed.select("*", *(f"payload.{name}" for name in (*verbatim, *typed)))
 
 
 def _reason(**incomplete: Column) -> Column:
     empty = F.isnull("raw_payload") | (F.col("raw_payload") == "")
-    return first_label({"empty": empty, "malformed": ~F.col("readable"), **incomplete})
+    return first_label({"empty": empty, "malformed": F.isnull("payload"), **incomplete})

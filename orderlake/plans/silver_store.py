@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlake.functions.logic import any_of
 from orderlake.operators.frames import RowCounter
 from orderlake.plans.silver import newest_orders, stamped_before, usable_orders
 from orderlake.schemas import BRONZE, RECENCY, SILVER
@@ -25,10 +24,16 @@ log = logging.getLogger(__name__)
 # newer, and hold the text of any status that cannot be a folder name.
 _STORED = StructType([*SILVER, BRONZE["partition"], BRONZE["offset"]]).add("status_text", "string")
 _FOLDER_NAME = r"\A(?!__HIVE_DEFAULT_PARTITION__)[ -~]{1,64}\z"
+_OWN_ENTRIES = ("order_status=", "_SUCCESS", "_temporary", ".spark")
+
+# Stands for the folder of the orders without a status. No status is empty, so it cannot clash with one.
+_NO_STATUS = ""
 
 
 @dataclass(frozen=True)
 class SilverCounts:
+    """The rows of a silver run before and after deduplication."""
+
     usable_messages: int
     orders: int
 
@@ -38,12 +43,11 @@ def build_silver(bronze: DataFrame, path: str, as_of: datetime | None = None) ->
 
     Bronze is read once: the rows before and after deduplication are counted on their way into the write.
     """
-    before, after = RowCounter(), RowCounter()
-    messages = before.attach(usable_orders(stamped_before(bronze, as_of)))
-    _overwrite(after.attach(_filed(newest_orders(messages))), path)
-    counts = SilverCounts(before.rows, after.rows)
-    log.info("Silver: %d usable messages gave %d orders", counts.usable_messages, counts.orders)
-    return counts
+    usable = RowCounter()
+    messages = usable.attach(usable_orders(stamped_before(bronze, as_of)))
+    written = _overwrite(_filed(newest_orders(messages)), path)
+    log.info("Silver: %d usable messages gave %d orders", usable.rows, written)
+    return SilverCounts(usable.rows, written)
 
 
 def read_silver(spark: SparkSession, path: str, statuses: Collection[str] | None = None) -> DataFrame:
@@ -72,19 +76,19 @@ def merge_into_silver(new_bronze: DataFrame, path: str) -> DataFrame:
     that gain or lose an order are rewritten. Returns ``order_id`` and ``merge_action`` of the changed orders.
     """
     stored = _read_stored(new_bronze.sparkSession, path)
-    known = stored.select("order_id", F.struct(*RECENCY).alias("old_recency"), F.col("order_status").alias("old_folder"))
+    known = stored.select("order_id", F.struct(*RECENCY), "order_status").toDF("order_id", "old_recency", "old_folder")
     is_new = F.isnull("old_recency")
     changes = materialize(
         _filed(newest_orders(usable_orders(new_bronze)))
         .join(known, "order_id", "left")
         .where(is_new | (F.struct(*RECENCY) > F.col("old_recency")))
     )
-    entered, left = _folders(changes, "order_status"), _folders(changes.where(~is_new), "old_folder")
+    came_from = F.when(is_new, F.col("order_status")).otherwise(F.col("old_folder"))
+    entered, left = _folders(changes.select("order_status", came_from.alias("came_from")))
     if entered:
         unchanged = stored.join(changes, "order_id", "left_anti")
         merged = unchanged.unionByName(changes.select(*_STORED.names))
-        only_left = left - entered
-        if only_left and only_left != _folders(unchanged.where(_in_folders(only_left)), "order_status"):
+        if _any_is_empty(unchanged, left - entered):
             # Replacing single folders cannot empty one, and a full overwrite clears the table before it reads.
             _overwrite(materialize(merged), path)
         else:
@@ -102,24 +106,32 @@ def _filed(orders: DataFrame) -> DataFrame:
     return orders.withColumns({"status_text": F.when(folder != status, status), "order_status": folder})
 
 
-def _folders(rows: DataFrame, column: str) -> set[str | None]:
-    """One name per folder, which is no more than Spark lists to read the table."""
-    return {name for (name,) in rows.select(column).distinct().collect()}
+def _folders(names: DataFrame) -> list[set[str]]:
+    """The distinct folder names in each column, which are no more than Spark lists to read the table."""
+    return [set(found) for found in names.fillna(_NO_STATUS).agg(*map(F.collect_set, names.columns)).first()]
+
+
+def _in_folders(names: Collection[str]) -> Column:
+    return F.coalesce("order_status", F.lit(_NO_STATUS)).isin(*names)
 
 
-def _in_folders(names: Collection[str | None]) -> Column:
-    folder = F.col("order_status")
-    return any_of([folder.isin([name for name in names if name]), folder.isNull() & (None in names)])
+def _any_is_empty(orders: DataFrame, folders: Collection[str]) -> bool:
+    if not folders:
+        return False
+    return orders.where(_in_folders(folders)).select("order_status").distinct().count() < len(folders)
 
 
 def _read_stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_STORED).parquet(path)
 
 
-def _overwrite(rows: DataFrame, path: str, partition_mode: str = "static") -> None:
-    entries = Location(rows.sparkSession, path).names()
-    if foreign := [name for name in entries if not name.startswith(("order_status=", "_SUCCESS", "_temporary", ".spark"))]:
-        raise ValueError(f"Refusing to overwrite {path}: it holds {foreign[0]!r}, which is no part of a silver table")
+def _overwrite(rows: DataFrame, path: str, partition_mode: str = "static") -> int:
+    """Write the rows and return their number. A folder that holds anything but a silver table is left alone."""
+    for name in Location(rows.sparkSession, path).names():
+        if not name.startswith(_OWN_ENTRIES):
+            raise ValueError(f"Refusing to overwrite {path}: it holds {name!r}, which is no part of a silver table")
+    written = RowCounter()
     # Most orders are delivered. Rebalancing splits that status over many tasks and gathers the rare ones.
-    writer = rows.hint("rebalance", "order_status").write.partitionBy("order_status")
+    writer = written.attach(rows.hint("rebalance", "order_status")).write.partitionBy("order_status")
     writer.mode("overwrite").option("partitionOverwriteMode", partition_mode).parquet(path)
+    return written.rows

@@ -1,11 +1,14 @@
 """The ten checks that gold has to pass, and the decision that follows from them."""
 
 import logging
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 
-from orderlake.quality.checks import InSet, NotNull, RowCount, Unique, run_checks, tally
+from orderlake.operators.frames import union_all
+from orderlake.quality.checks import InSet, NotNull, RowCount, Unique, failing_values, run_checks
 from orderlake.schemas import ORDER_STATUSES
+from orderlake.sources.exports import ExportReader
 from orderlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -35,12 +38,20 @@ def gold_report(
 def keep_report(report: DataFrame, table: Table) -> int:
     """Run the checks of a report, store and log their results, and return how many failed."""
     table.overwrite(report)
-    for check in table.read().where("NOT success").collect():
-        log.warning("Check %s failed on %s.%s", check.check_name, check.table_name, check.column_name)
-    tallies = {row.scope: row for row in tally(table.read()).collect()}
-    for scope, row in sorted(tallies.items()):
-        log.info("Checks, %s: %d passed, %d failed", scope, row.passed, row.failed)
-    return tallies["overall"].failed
+    passed, failed = Counter(), Counter()
+    for check in table.read().collect():
+        (passed if check.success else failed).update([check.table_name, "overall"])
+        if not check.success:
+            log.warning("Check %s failed on %s.%s", check.check_name, check.table_name, check.column_name)
+    for scope in sorted(passed | failed):
+        log.info("Checks, %s: %d passed, %d failed", scope, passed[scope], failed[scope])
+    return failed["overall"]
+
+
+def failing_export_values(export: ExportReader) -> DataFrame:
+    """The values that break a row check already in the order and customer exports, to be repaired at the source."""
+    suites = {"raw_orders": ORDER_CHECKS, "raw_customers": CUSTOMER_CHECKS}
+    return union_all(failing_values(name, export(name), checks) for name, checks in suites.items())
 
 
 def quarantine_rules() -> dict[str, dict[str, Column]]:

@@ -46,6 +46,7 @@ def volume_check(orders: DataFrame, low_factor: float = 0.5, high_factor: float
     counts = materialize(purchases.groupBy("purchase_date").agg(F.count("*").alias("orders")))
     days = every_day_of(counts, "purchase_date").join(counts, "purchase_date", "left").fillna(0)
 
+    # Each day offers its count to itself and to the four later days that are compared with it.
     shift, orders, expected = F.col("shift"), F.col("orders"), F.col("expected")
     earlier = F.when(shift > 0, orders)
     compared = (
@@ -57,15 +58,23 @@ def volume_check(orders: DataFrame, low_factor: float = 0.5, high_factor: float
         )
         .where(orders.isNotNull())
     )
-    verdicts = {"unknown": expected.isNull(), "low": orders < expected * low_factor, "high": orders > expected * high_factor}
+    verdicts = {
+        "unknown": expected.isNull(),
+        "low": orders < expected * low_factor,
+        "high": orders > expected * high_factor,
+    }
     return compared.withColumn("verdict", first_label(verdicts, otherwise="ok"))
 
 
 def price_outliers(lines: DataFrame, factor: float = 4.0, min_lines: int = 5) -> DataFrame:
     """The lines priced more than ``factor`` times above or below the median of a product with enough priced lines."""
     price, median = F.col("price"), F.col("median_price")
-    priced = lines.where(F.isnotnull("product_id") & (price > 0)).select("order_id", "item_sequence", "product_id", "price")
+    priced = lines.where(F.isnotnull("product_id") & (price > 0))
     medians = exact_percentiles(priced, ["product_id"], "price", median_price=50)
-    usual = medians.where(F.col("group_rows") >= min_lines).drop("group_rows")
+    usual = medians.where(F.col("group_rows") >= min_lines)
     direction = first_label({"high": price > median * factor, "low": price < median / factor})
-    return lookup(priced, usual, "product_id", "inner").withColumn("direction", direction).where(F.isnotnull("direction"))
+    return (
+        lookup(priced, usual, "product_id", "inner")
+        .select("order_id", "item_sequence", "product_id", price, median, direction.alias("direction"))
+        .where(F.isnotnull("direction"))
+    )

@@ -30,5 +30,5 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 def _cells(table: DataFrame) -> DataFrame:
     """One row per cell, and a weightless null per column, so that an empty table has a profile too."""
     cells = table.unpivot([], table.columns, "column_name", "value").withColumn("rows", F.lit(1))
-    columns = table.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(table.columns)), F.lit(None), F.lit(0))
-    return cells.union(columns)
+    one_row = table.sparkSession.range(1, numPartitions=1)
+    return cells.union(one_row.select(F.explode(F.lit(table.columns)), F.lit(None), F.lit(0)))

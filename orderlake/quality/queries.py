@@ -35,8 +35,7 @@ def quality_gate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_failing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values in the raw order and customer exports that break a check, and how often."""
-    snapshot, suites = Snapshot(spark, data_dir), {"raw_orders": gate.ORDER_CHECKS, "raw_customers": gate.CUSTOMER_CHECKS}
-    return union_all(checks.failing_values(name, snapshot.export(name), suite) for name, suite in suites.items())
+    return gate.failing_export_values(Snapshot(spark, data_dir).export)
 
 
 def export_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +77,7 @@ def orders_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def items_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders on whose lines the item topic and the item export disagree."""
     snapshot = Snapshot(spark, data_dir)
-    topic_lines = silver.newest_lines(silver.usable(silver.parse_items(snapshot.bronze(ITEM_MESSAGES))))
+    topic_lines = silver.newest_lines(silver.usable_items(snapshot.bronze(ITEM_MESSAGES)))
     return reconciliation.reconcile_lines(topic_lines, gold.fact_order_items(snapshot.export("raw_order_items")))
 
 

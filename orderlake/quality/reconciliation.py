@@ -18,7 +18,8 @@ AMOUNT_TOLERANCE = 0.005
 def reconcile_orders(silver_orders: DataFrame, exported_orders: DataFrame) -> DataFrame:
     """The orders that only one side has, or of which no exported row equals the silver row."""
     exported, streamed = F.col("export_rows") > 0, F.col("streamed")
-    states = _stacked(with_order_times(exported_orders), silver_orders, ORDER_COLUMNS).groupBy(*ORDER_COLUMNS).agg(
+    rows = _stacked(with_order_times(exported_orders), silver_orders, ORDER_COLUMNS)
+    states = rows.groupBy(*ORDER_COLUMNS).agg(
         F.count_if("in_export").alias("export_rows"), F.bool_or(~F.col("in_export")).alias("streamed")
     )
     orders = states.groupBy("order_id").agg(
@@ -34,7 +35,8 @@ def reconcile_orders(silver_orders: DataFrame, exported_orders: DataFrame) -> Da
 def reconcile_lines(topic_lines: DataFrame, export_lines: DataFrame, tolerance: float = AMOUNT_TOLERANCE) -> DataFrame:
     """The orders whose number of lines differs between the sides, or whose summed prices differ beyond a tolerance."""
     in_export, price = F.col("in_export"), F.col("price")
-    orders = _stacked(export_lines, topic_lines, ("order_id", "price")).groupBy("order_id").agg(
+    lines = _stacked(export_lines, topic_lines, ("order_id", "price"))
+    orders = lines.groupBy("order_id").agg(
         F.count_if(in_export).alias("export_lines"),
         F.count_if(~in_export).alias("topic_lines"),
         money_total(F.when(in_export, price)).alias("export_amount"),

@@ -66,7 +66,9 @@ def duplicate_audit(bronze: DataFrame) -> DataFrame:
         .agg(facet.alias("facet"), F.count("*").alias("messages"), F.max("kafka_timestamp").alias("last_sent"))
     )
     is_a = {name: F.col("facet") == name for name in facets}
-    by_last_status = values.groupBy("order_id", F.when(is_a["order_status"], F.col("last_sent")).alias("last_sent")).agg(
+    # Statuses are counted per time of their last message: those of the greatest time are the ones that tie.
+    status_sent = F.when(is_a["order_status"], F.col("last_sent")).alias("last_sent")
+    by_last_status = values.groupBy("order_id", status_sent).agg(
         F.sum(F.when(is_a["payload"], F.col("messages"))).alias("messages"),
         *(F.count_if(is_a[name]).alias(name) for name in facets),
     )

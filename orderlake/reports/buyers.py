@@ -1,8 +1,9 @@
 """Buyers, each of whom may have many accounts: who they are, whether they return and what they are worth."""
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import money_total
@@ -38,32 +39,39 @@ def cohort_retention(star: Star) -> DataFrame:
         .agg(F.count("*").alias("active_buyers"), F.sum("orders").alias("orders"))
     )
     size = F.min_by("active_buyers", "months_since").over(Window.partitionBy("cohort_month"))
-    retention = (F.col("active_buyers") / size).alias("retention")
-    return cohorts.select("cohort_month", "months_since", size.alias("cohort_size"), "active_buyers", "orders", retention)
+    return cohorts.select(
+        "cohort_month",
+        "months_since",
+        size.alias("cohort_size"),
+        "active_buyers",
+        "orders",
+        (F.col("active_buyers") / size).alias("retention"),
+    )
 
 
 def buyer_activity(star: Star, report_date: date) -> DataFrame:
-    """Per buyer: the days since the last purchase, the number of orders, and the spend to the cent."""
-    return buyer_orders(star, star.fact_orders).groupBy(BUYER).agg(
+    """Per buyer: the days since the last purchase, the number of orders, and the spend to the cent.
+
+    The result is stored, because both scoring and clustering read it several times.
+    """
+    orders = buyer_orders(star, star.fact_orders)
+    activity = orders.groupBy(BUYER).agg(
         F.datediff(F.lit(report_date), date_of(F.max("order_purchase_timestamp"))).alias("recency_days"),
         F.count("*").alias("orders"),
         F.round(money_total("total_amount"), 2).alias("spend"),
     )
+    return materialize(activity)
 
 
 def value_scores(star: Star, report_date: date) -> DataFrame:
-    """Each buyer's activity, scored from 1 to 5 per measure by the fifth of all buyers that is strictly worse.
-
-    Exact ranks give the value at which each score begins. Those are twelve numbers, so scoring needs no join.
-    """
-    buyers = materialize(buyer_activity(star, report_date))
-    merits = {"recency_score": -F.col("recency_days"), "frequency_score": F.col("orders"), "spend_score": F.col("spend")}
-    values = buyers.select(one_row_each(*({"score": F.lit(s), "merit": m.cast("double")} for s, m in merits.items())))
-    steps = [
-        F.min(F.when(F.col("rows_below") * BEST_SCORE >= F.col("group_rows") * step, F.col("merit")))
-        for step in range(1, BEST_SCORE)
-    ]
-    thresholds = dict(value_ranks(values, ["score"], "merit").groupBy("score").agg(F.array_compact(F.array(*steps))).collect())
+    """Each buyer's activity, scored from 1 to 5 per measure by the fifth of all buyers that is strictly worse."""
+    buyers = buyer_activity(star, report_date)
+    merits = {
+        "recency_score": -F.col("recency_days"),
+        "frequency_score": F.col("orders"),
+        "spend_score": F.col("spend"),
+    }
+    thresholds = _score_thresholds(buyers, merits)
     scores = {
         score: sum(((merit >= threshold).cast("int") for threshold in thresholds.get(score, ())), F.lit(1))
         for score, merit in merits.items()
@@ -79,14 +87,31 @@ def identity_groups(customers: DataFrame, extracts: DataFrame) -> DataFrame:
     """
     rows = customers.select("customer_id", BUYER).union(extracts.select("customer_id", BUYER))
     links = rows.where(F.isnotnull("customer_id"))
-    accounts = materialize(links.groupBy("customer_id").agg(F.min(BUYER).alias("node")))
-    components = materialize(connected_components(lookup(links.dropna(), accounts, "customer_id", "inner").select("node", BUYER)))
+    accounts = materialize(
+        links.groupBy("customer_id").agg(F.min(BUYER).alias("node"), (F.min(BUYER) != F.max(BUYER)).alias("connects"))
+    )
+    edges = lookup(links.dropna(), accounts.where("connects"), "customer_id", "inner").select("node", BUYER)
+    components = materialize(connected_components(edges))
 
     # An account is in the component of its buyer id, else in a group of that id alone, else in one by itself.
-    group = F.struct(F.coalesce("component", "node").alias("component"), F.when(F.isnull("node"), F.col("customer_id")).alias("alone"))
+    group = F.struct(
+        F.coalesce("component", "node").alias("component"),
+        F.when(F.isnull("node"), F.col("customer_id")).alias("alone"),
+    )
     members = lookup(accounts, components, "node").select("customer_id", group.alias("group"))
     groups = members.groupBy("group").agg(F.min("customer_id").alias("group_id"), F.count("*").alias("accounts"))
     sizes = components.groupBy("component").agg(F.count("*").alias("nodes"))
     buyer_ids = F.coalesce("nodes", F.isnotnull("component").cast("bigint")).alias("buyer_ids")
     described = lookup(groups.select("*", "group.component"), sizes, "component").select(*groups.columns, buyer_ids)
     return lookup(members, described, "group").drop("group")
+
+
+def _score_thresholds(buyers: DataFrame, merits: Mapping[str, Column]) -> dict[str, list[float]]:
+    """Per score, the least merit that earns each step above 1, from exact ranks. That is four numbers at most."""
+    rows = [{"score": F.lit(score), "merit": merit.cast("double")} for score, merit in merits.items()]
+    ranked = value_ranks(buyers.select(one_row_each(*rows)), ["score"], "merit")
+    steps = [
+        F.min(F.when(F.col("rows_below") * BEST_SCORE >= F.col("group_rows") * step, F.col("merit")))
+        for step in range(1, BEST_SCORE)
+    ]
+    return dict(ranked.groupBy("score").agg(F.array_compact(F.array(*steps))).collect())

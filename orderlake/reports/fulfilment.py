@@ -38,7 +38,8 @@ def seller_scorecard(star: Star) -> DataFrame:
         "delivered_orders": F.count("order_delivered_customer_date"),
         "late_orders": F.count_if(was_late()),
     }
-    scores = lookup(sales, star.orders, "order_id", "inner").groupBy("seller_id").agg(
+    known_sales = lookup(sales, star.orders, "order_id", "inner")
+    scores = known_sales.groupBy("seller_id").agg(
         *(total.alias(name) for name, total in totals.items()),
         F.avg(F.when(handling >= 0, handling)).alias("mean_handling_hours"),
     )
@@ -46,12 +47,14 @@ def seller_scorecard(star: Star) -> DataFrame:
 
 
 def delivery_performance(star: Star) -> DataFrame:
-    """Per purchase month and customer state: deliveries, late ones, and the mean, median and 90th percentile of days."""
+    """Per purchase month and customer state: deliveries, late ones, and mean, median and 90th percentile of days."""
     cell = F.struct(month_of("order_purchase_timestamp").alias("month"), "customer_state").alias("cell")
     orders = star.orders_with("customer_state").select(cell, delivery_days().alias("days"), was_late().alias("late"))
     delivered = materialize(orders.where(F.isnotnull("days")))
     totals = delivered.groupBy("cell").agg(
-        F.count("*").alias("delivered_orders"), F.count_if("late").alias("late_orders"), F.avg("days").alias("mean_days")
+        F.count("*").alias("delivered_orders"),
+        F.count_if("late").alias("late_orders"),
+        F.avg("days").alias("mean_days"),
     )
     percentiles = exact_percentiles(delivered, ["cell"], "days", median_days=50, p90_days=90)
     return totals.join(percentiles, "cell").select("cell.*", *totals.columns[1:], "median_days", "p90_days")
@@ -62,7 +65,8 @@ def freight_lanes(star: Star) -> DataFrame:
     lines = star.fact_order_items.where(F.isnotnull("freight_value"))
     lines = lookup(lines, star.dim_seller.select("seller_id", "seller_state"), "seller_id")
     weights = star.dim_product.where(F.col("product_weight_g") > 0).select("product_id", "product_weight_g")
-    shipments = lookup(lines, weights, "product_id").groupBy("order_id", "seller_state").agg(
+    lines = lookup(lines, weights, "product_id")
+    shipments = lines.groupBy("order_id", "seller_state").agg(
         F.count("*").alias("line_count"),
         money_sum("freight_value").alias("freight"),
         F.sum("product_weight_g").alias("grams"),

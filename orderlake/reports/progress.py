@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.times import date_of, month_of
 from orderlake.operators.calendar import every_day_of
 from orderlake.operators.frames import one_row_each
-from orderlake.operators.running import SLICE, in_even_slices, max_before, min_after, sum_after, sum_before, with_running
+from orderlake.operators.running import in_even_slices, max_before, min_after, sum_after, sum_before, with_running
 from orderlake.plans.gold import Star
 from orderlake.plans.silver import usable_orders
 from orderlake.plans.silver_store import read_silver
@@ -99,7 +99,6 @@ def status_history(bronze: DataFrame) -> DataFrame:
         materialize(placed.where(starts_period).drop("previous")),
         order,
         RECENCY,
-        SLICE,
         earlier_periods=sum_before(F.lit(1)),
         next=min_after(F.struct(*RECENCY, "order_status", "later_messages")),
     )

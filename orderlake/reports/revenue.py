@@ -57,15 +57,20 @@ def revenue_by_state_and_category(star: Star) -> DataFrame:
         lookup(per_order, star.orders_with("customer_state").select("order_id", "customer_state"), "order_id", "inner")
         .withColumn("by_state", F.explode(F.lit([True, False])))
         .groupBy(level.alias("level"), F.when(by_state, F.col("customer_state")).alias("customer_state"), "category")
-        .agg(F.sum("line_count").alias("line_count"), F.count("*").alias("orders"), money_total("revenue").alias("revenue"))
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            F.count("*").alias("orders"),
+            money_total("revenue").alias("revenue"),
+        )
     )
 
 
 def top_products_per_category(star: Star, limit: int = 10) -> DataFrame:
     """The products with the highest revenue in each category, ties going to the smaller id."""
-    sales = lookup(star.fact_order_items, star.orders, "order_id", "left_semi").groupBy("product_id").agg(
+    lines = lookup(star.fact_order_items, star.orders, "order_id", "left_semi")
+    sales = lines.groupBy("product_id").agg(
         F.count("*").alias("units"), F.round(money_total("price"), 2).alias("revenue")
     )
-    products = sales.join(star.dim_product, "product_id")
-    ranked = top_per_group(products, ["product_category_name"], [F.desc("revenue"), F.asc("product_id")], limit, "product_rank")
+    products, best_first = sales.join(star.dim_product, "product_id"), [F.desc("revenue"), F.asc("product_id")]
+    ranked = top_per_group(products, ["product_category_name"], best_first, limit, "product_rank")
     return ranked.select("product_category_name", "product_rank", "product_id", "units", "revenue")

@@ -11,9 +11,9 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 
-def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+def start_session(name: str) -> SparkSession:
     """A session for a job. Master, memory, connectors and credentials are left to ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
+    return SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
 
 
 @contextmanager

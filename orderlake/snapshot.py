@@ -1,9 +1,7 @@
 """A Parquet snapshot of the shop's raw data, which is what the functions in the ``queries`` modules run on."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +12,7 @@ from orderlake.plans.silver import current_orders
 from orderlake.plans.silver_store import build_silver
 from orderlake.schemas import CSV_LINES, EXPORTS, export_schema
 from orderlake.session import side_by_side
-from orderlake.sources.exports import CsvExports, empty_cells_to_null
+from orderlake.sources.exports import empty_cells_to_null
 from orderlake.sources.files import Location
 from orderlake.sources.topics import FileTopic
 
@@ -69,14 +67,10 @@ class Snapshot:
         """Gold as built from a lake, after storing silver there and landing the exports that gold reads."""
         steps = [
             lambda: build_silver(self.bronze(), lake.silver_path),
-            lambda: self.land(lake.exports, EXPORTS.keys() - {"raw_orders"}),
+            lambda: lake.exports.land_all(self.export, EXPORTS.keys() - {"raw_orders"}),
         ]
         side_by_side(self.spark, steps)
         return lake.star()
 
-    def land(self, exports: CsvExports, names: Iterable[str]) -> None:
-        """Deliver exports to a lake's landing area as header CSV files."""
-        side_by_side(self.spark, [partial(exports.land, name, self.export(name)) for name in names])
-
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -31,8 +31,11 @@ class Database:
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Database | None":
         """The database named by the session's ``spark.orderlake.jdbc.*`` settings, if there is one."""
-        everything = spark.conf.getAll.items()
-        settings = {key.removeprefix(SETTINGS_PREFIX): value for key, value in everything if key.startswith(SETTINGS_PREFIX)}
+        settings = {
+            key.removeprefix(SETTINGS_PREFIX): value
+            for key, value in spark.conf.getAll.items()
+            if key.startswith(SETTINGS_PREFIX)
+        }
         if "url" not in settings:
             return None
         url, connections = settings.pop("url"), int(settings.pop("connections", cls.connections))

@@ -1,12 +1,17 @@
 """The shop's CSV exports in the landing area of the lake."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.functions.values import empty_to_null
 from orderlake.schemas import export_schema
+from orderlake.session import side_by_side
+
+# Returns the rows of the export or extract of a given name.
+ExportReader = Callable[[str], DataFrame]
 
 # RFC 4180 files: a header line, quotes doubled inside quoted fields, and spaces that belong to the value.
 _DIALECT = {
@@ -46,5 +51,9 @@ class CsvExports:
         """Write an export that has not been landed before."""
         rows.select(*export_schema(name).names).write.options(**_DIALECT).csv(self._path(name))
 
+    def land_all(self, source: ExportReader, names: Iterable[str]) -> None:
+        """Land several exports at once."""
+        side_by_side(self.spark, [partial(self.land, name, source(name)) for name in names])
+
     def _path(self, name: str) -> str:
         return self.paths.get(name, f"{self.folder}/{name}")

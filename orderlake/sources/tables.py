@@ -3,11 +3,12 @@
 Every write goes to a new folder below ``data/``. It takes effect when a small numbered file that lists the
 table's folders appears in ``commits/``. Readers therefore see a table before or after a write and never
 between, a job may read the table that it replaces, and a failed write leaves nothing to repair. A table has
-one writer at a time. Nothing is ever deleted here: folders that no recent commit lists can be expired.
+one writer at a time. Nothing is ever deleted here: :meth:`Table.unused_folders` lists what a retention job may remove.
 """
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -64,6 +65,12 @@ class Table:
         latest = self._existing()
         return self._scan(latest.schema, latest.folders)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier versions and of writes that failed or are still running."""
+        used = {folder.name for folder in self._latest().folders}
+        names = Location(self.spark, f"{self.path}/data").names()
+        return [f"{self.path}/data/{name}" for name in names if name not in used]
+
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, matching columns by name. Stored files stay untouched."""
         if not self.last_written_as(label):
@@ -154,10 +161,12 @@ class UpsertTable(Table):
             return
         latest = self._latest()
         schema = latest.schema or rows.schema
-        kept, size_class = latest.folders, 0
-        while len(peers := [folder for folder in kept if folder.times_combined == size_class]) >= self._fan_in - 1:
-            rows = rows.unionByName(self._scan(schema, peers))
-            kept = [folder for folder in kept if folder not in peers]
+        folders_per_class = Counter(folder.times_combined for folder in latest.folders)
+        size_class = 0
+        while folders_per_class[size_class] >= self._fan_in - 1:
             size_class += 1
-        name = self._write(self._combine(rows) if size_class else rows, schema)
-        self._commit(latest, label, schema, [*kept, _Folder(name, size_class)])
+        smaller = [folder for folder in latest.folders if folder.times_combined < size_class]
+        if smaller:
+            rows = self._combine(rows.unionByName(self._scan(schema, smaller)))
+        kept = [folder for folder in latest.folders if folder not in smaller]
+        self._commit(latest, label, schema, [*kept, _Folder(self._write(rows, schema), size_class)])

@@ -3,7 +3,7 @@
 import math
 import posixpath
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,12 +67,15 @@ class FileTopic:
 
         A batch is made of whole files, so a topic with too few files is first copied into more.
         """
-        messages = self.read()
-        files, path = len(messages.inputFiles()), self.path
-        if files < batches:
-            files, path = batches * max(1, messages.rdd.getNumPartitions()), scratch_path(self.spark, "topic")
-            FileTopic(self.spark, path).append(messages.repartition(files, "partition", "offset"))
-        return FileTopic(self.spark, path, math.ceil(files / batches), self.partitions)
+        topic = self if len(self.read().inputFiles()) >= batches else self._in_smaller_files(batches)
+        return replace(topic, batch_limit=math.ceil(len(topic.read().inputFiles()) / batches))
+
+    def _in_smaller_files(self, batches: int) -> "FileTopic":
+        """A copy in working storage, made without a shuffle, that gives each batch a file for every split."""
+        messages, path = self.read(), scratch_path(self.spark, "topic")
+        files = batches * max(1, messages.rdd.getNumPartitions())
+        messages.write.option("maxRecordsPerFile", math.ceil(messages.count() / files)).parquet(path)
+        return replace(self, path=path)
 
     def _next_offset(self) -> int:
         if not Location(self.spark, self.path).exists():

@@ -3,9 +3,8 @@
 import math
 from collections.abc import Callable
 from datetime import timedelta
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -75,8 +74,8 @@ class LiveCategoryRevenue(StreamJob):
         self._totals = UpsertTable(self.spark, f"{folder}/totals", self._added_up)
 
     def writer(self) -> DataStreamWriter:
-        parsed = silver.parse_items(bronze_rows(self._topic.stream()))
-        messages = silver.usable(parsed).select(*silver.LINE_COLUMNS, *RECENCY).drop("seller_id")
+        usable = silver.usable_items(bronze_rows(self._topic.stream()))
+        messages = usable.select(*silver.LINE_COLUMNS, *RECENCY).drop("seller_id")
         lines = messages.withColumn("category", F.lit(None).cast("string")).drop("product_id")
         self._booked.create(lines.schema)
         self._totals.create(self._entries(lines, 1).schema)
@@ -133,23 +132,11 @@ class OrderItemPairs(StreamJob):
         self._within = within
 
     def writer(self) -> DataStreamWriter:
-        sent = F.col("kafka_timestamp")
-        earliest, latest = sent - self._within, sent + self._within
-        period = partial(period_number, seconds=max(1, math.ceil(_WINDOWS_PER_PERIOD * self._within.total_seconds())))
-        created = silver.usable_orders(bronze_rows(self._orders.stream())).where(F.col("order_status") == "created")
-        orders = created.select(
-            F.col("partition").alias("order_partition"), F.col("offset").alias("order_offset"), "order_id", "customer_id", sent
-        )
-        items = silver.usable(silver.parse_items(bronze_rows(self._items.stream()))).select(
-            F.col("partition").alias("item_partition"),
-            F.col("offset").alias("item_offset"),
-            *("order_id", "item_sequence", "product_id", "price"),
-            sent.alias("item_sent"),
-            period(sent).alias("period"),
-        )
+        orders, items = self._new_orders(), self._lines()
+        earliest, latest = F.col("order_sent") - self._within, F.col("order_sent") + self._within
         pairs = (
-            orders.withColumn("period", F.explode(F.sequence(period(earliest), period(latest))))
-            .join(items, ["order_id", "period"])
+            orders.withColumn("period", F.explode(F.sequence(self._period(earliest), self._period(latest))))
+            .join(items.withColumn("period", self._period(F.col("item_sent"))), ["order_id", "period"])
             .where(F.col("item_sent").between(earliest, latest))
         )
         rows = pairs.unionByName(orders, allowMissingColumns=True).select(*StructType.fromDDL(_PAIRS).names)
@@ -161,3 +148,27 @@ class OrderItemPairs(StreamJob):
         pairs = rows.where(F.isnotnull("item_offset"))
         alone = rows.where(F.isnull("item_offset")).join(pairs.select(*message).distinct(), message, "left_anti")
         return pairs.unionByName(alone)
+
+    def _new_orders(self) -> DataFrame:
+        messages = silver.usable_orders(bronze_rows(self._orders.stream()))
+        return messages.where(F.col("order_status") == "created").select(
+            F.col("partition").alias("order_partition"),
+            F.col("offset").alias("order_offset"),
+            F.col("kafka_timestamp").alias("order_sent"),
+            "order_id",
+            "customer_id",
+        )
+
+    def _lines(self) -> DataFrame:
+        return silver.usable_items(bronze_rows(self._items.stream())).select(
+            F.col("partition").alias("item_partition"),
+            F.col("offset").alias("item_offset"),
+            F.col("kafka_timestamp").alias("item_sent"),
+            "order_id",
+            "item_sequence",
+            "product_id",
+            "price",
+        )
+
+    def _period(self, time: Column) -> Column:
+        return period_number(time, seconds=max(1, math.ceil(_WINDOWS_PER_PERIOD * self._within.total_seconds())))

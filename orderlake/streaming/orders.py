@@ -1,25 +1,20 @@
-"""Streams that follow each order: its current state, and whether it is taking too long."""
-
-from datetime import timedelta
+"""The current state of each order, kept straight from the order topic."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderlake.operators.dedup import greatest_per_key
-from orderlake.operators.joins import lookup
 from orderlake.plans.bronze import bronze_rows
 from orderlake.plans.silver import usable_orders, with_order_times
-from orderlake.schemas import CLOSED_STATUSES, ORDER_TIMES, RECENCY
-from orderlake.sources.tables import Table, UpsertTable
+from orderlake.schemas import ORDER_TIMES, RECENCY
+from orderlake.sources.tables import UpsertTable
 from orderlake.sources.topics import Topic
-from orderlake.streaming.job import StreamJob, batch_label, reused, upserting
-
-TIME_TO_FINISH = timedelta(days=21)
+from orderlake.streaming.job import StreamJob, upserting
 
 
 class LiveOrders(StreamJob):
-    """Keep the current state of each order straight from the topic, with when it was first seen and how often.
+    """Keep silver current without waiting for the daily rebuild, with when each order was first seen and how often.
 
     The state store remembers each order's newest message, so a late one is counted but changes nothing else.
     A batch writes only the orders that it touched.
@@ -31,8 +26,9 @@ class LiveOrders(StreamJob):
         self._orders = UpsertTable(self.spark, f"{folder}/orders", self._most_informed)
 
     def writer(self) -> DataStreamWriter:
+        messages = usable_orders(bronze_rows(self._topic.stream()))
         state = F.struct("customer_id", "order_status", *ORDER_TIMES, "kafka_timestamp")
-        followed = usable_orders(bronze_rows(self._topic.stream())).groupBy("order_id").agg(
+        followed = messages.groupBy("order_id").agg(
             F.max_by(state, F.struct(*RECENCY)).alias("newest"),
             F.min("kafka_timestamp").alias("first_seen"),
             F.count("*").alias("messages"),
@@ -46,59 +42,3 @@ class LiveOrders(StreamJob):
     @staticmethod
     def _most_informed(rows: DataFrame) -> DataFrame:
         return greatest_per_key(rows, ["order_id"], ["messages"])
-
-
-class OverdueOrders(StreamJob):
-    """Raise an alert for each order that the topic does not show as finished in time.
-
-    Time is the topic's own: the greatest timestamp seen. So silent orders become overdue as others move the
-    clock, and a replay raises the same alerts. A late message can move a deadline or withdraw an alert, which is
-    why a narrow log of all status messages is kept and the orders of a batch are judged again from it. The watch
-    list holds only orders that are open or were finished late, and is all that the clock has to be compared with.
-    """
-
-    def __init__(self, topic: Topic, folder: str, time_to_finish: timedelta = TIME_TO_FINISH) -> None:
-        super().__init__(topic.spark, f"{folder}/progress")
-        self._topic = topic
-        self._time_to_finish = time_to_finish
-        self._log = UpsertTable(self.spark, f"{folder}/status_log", combine=lambda rows: rows)
-        self._watch_list = Table(self.spark, f"{folder}/watch_list")
-
-    def writer(self) -> DataStreamWriter:
-        statuses = usable_orders(bronze_rows(self._topic.stream())).select("order_id", "order_status", *RECENCY)
-        self._log.create(statuses.schema)
-        self._watch_list.create(self._with_alerts(self._not_finished_in_time(self._log.read())).schema)
-        return statuses.writeStream.foreachBatch(self._apply)
-
-    def result(self) -> DataFrame:
-        return self._watch_list.read().where("alert").drop("alert")
-
-    def _apply(self, statuses: DataFrame, batch_id: int) -> None:
-        with reused(statuses):
-            self._log.upsert(statuses, batch_label(batch_id))
-            touched = statuses.select("order_id").distinct()
-            judged = self._not_finished_in_time(lookup(self._log.read(), touched, "order_id", "left_semi"))
-            watched = self._watch_list.read().drop("alert").join(touched, "order_id", "left_anti").unionByName(judged)
-            self._watch_list.overwrite(self._with_alerts(watched), batch_label(batch_id))
-
-    def _not_finished_in_time(self, statuses: DataFrame) -> DataFrame:
-        sent, deadline = F.col("kafka_timestamp"), F.col("deadline")
-        spans = statuses.groupBy("order_id").agg(
-            F.min(sent).alias("first_seen"),
-            (F.min(sent) + self._time_to_finish).alias("deadline"),
-            F.min(F.when(F.col("order_status").isin(*CLOSED_STATUSES), sent)).alias("closed_at"),
-        )
-        unfinished = spans.where(F.isnull("closed_at") | (F.col("closed_at") > deadline))
-        return (
-            lookup(statuses, unfinished, "order_id", "inner")
-            .where(sent <= deadline)
-            .groupBy("order_id", "first_seen", "deadline")
-            .agg(
-                F.max_by("order_status", F.struct(*RECENCY)).alias("status_at_deadline"),
-                F.min("closed_at").alias("closed_at"),
-            )
-        )
-
-    def _with_alerts(self, watched: DataFrame) -> DataFrame:
-        clock = self._log.read().agg(F.max("kafka_timestamp")).scalar()
-        return watched.withColumn("alert", F.col("deadline") < clock)

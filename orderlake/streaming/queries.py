@@ -13,8 +13,10 @@ from orderlake.sources.topics import FileTopic
 from orderlake.streaming.ingest import BronzeIngest, DistinctIngest
 from orderlake.streaming.items import LiveCategoryRevenue, LiveLines, OrderItemPairs
 from orderlake.streaming.monitors import HourlyStatusCounts, QualityMonitor
-from orderlake.streaming.orders import LiveOrders, OverdueOrders
+from orderlake.streaming.orders import LiveOrders
+from orderlake.streaming.overdue import OverdueOrders
 
+# A snapshot holds a whole topic at once. These say how it is cut into micro-batches where that matters.
 BATCHES = 3
 FILES_PER_BATCH = 1_000
 

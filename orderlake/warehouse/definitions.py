@@ -46,6 +46,8 @@ class ColumnDefinition:
 
 @dataclass(frozen=True)
 class TableDefinition:
+    """A warehouse table, from which its Spark schema, its SQL and the checks before a load are all derived."""
+
     name: str
     primary_key: str
     columns: tuple[ColumnDefinition, ...]
@@ -55,6 +57,10 @@ class TableDefinition:
         """The columns that a load has to bring."""
         return [column for column in self.columns if column.default is None]
 
+    @property
+    def texts(self) -> list[ColumnDefinition]:
+        return [column for column in self.columns if column.max_length]
+
     @property
     def foreign_keys(self) -> list[ColumnDefinition]:
         return [column for column in self.columns if column.parent]

@@ -27,8 +27,9 @@ def apply_customer_extracts(table: Table, extracts: DataFrame) -> None:
     """
     extracted = customer_rows(extracts).withColumnRenamed("extract_date", "last_extract_date")
     age = (-F.unix_date("last_extract_date")).alias("age")
-    contenders = table.read().unionByName(extracted).select("customer_id", age, *CUSTOMER_ATTRIBUTES, "last_extract_date")
-    table.overwrite(smallest_per_key(contenders, ["customer_id"]).drop("age"))
+    contenders = table.read().unionByName(extracted)
+    ranked = contenders.select("customer_id", age, *CUSTOMER_ATTRIBUTES, "last_extract_date")
+    table.overwrite(smallest_per_key(ranked, ["customer_id"]).drop("age"))
 
 
 def customer_history(customers: DataFrame, extracts: DataFrame) -> DataFrame:

@@ -76,9 +76,10 @@ class StarLoad:
         self._screen_all(TABLES.values())
         names = literal_rows(self._spark, [(name,) for name in TABLES], "table_name string")
         marks = union_all(self._marked_rows(table) for table in TABLES.values())
+        load_order = F.array_position(F.lit(list(TABLES)), F.col("table_name")).cast("int")
         return (
             marks.unionByName(names, allowMissingColumns=True)
-            .groupBy("table_name", F.array_position(F.lit(list(TABLES)), F.col("table_name")).cast("int").alias("load_order"))
+            .groupBy("table_name", load_order.alias("load_order"))
             .agg(
                 F.count("built").alias("rows_built"),
                 F.count("reason").alias("rows_refused"),

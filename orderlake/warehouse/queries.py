@@ -8,42 +8,16 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.times import wall_clock
 from orderlake.lake import Lake
-from orderlake.operators.frames import labelled, union_all
 from orderlake.operators.joins import lookup
 from orderlake.plans import gold
-from orderlake.schemas import ORDER_TIMES, PRODUCT_MEASURES
 from orderlake.snapshot import FIRST_LOAD_END, Snapshot
 from orderlake.sources.database import Database, embedded_database
 from orderlake.sources.scratch import materialize
-from orderlake.warehouse import constraints, dimensions, late_customers, writes
-from orderlake.warehouse.definitions import DIM_CUSTOMER, DIM_DATE, DIM_SELLER, FACT_ORDER_ITEMS, FACT_ORDERS, TABLES
+from orderlake.warehouse import constraints, dimensions, late_customers, preflight, writes
+from orderlake.warehouse.definitions import DIM_CUSTOMER, DIM_SELLER, FACT_ORDER_ITEMS, FACT_ORDERS
 from orderlake.warehouse.load import StarLoad
 from orderlake.warehouse.targets import DatabaseWarehouse, list_tables
 
-# What identifies a row of each export.
-EXPORT_KEYS = {
-    "raw_orders": ("order_id",),
-    "raw_customers": ("customer_id",),
-    "raw_products": ("product_id",),
-    "raw_sellers": ("seller_id",),
-    "raw_order_items": ("order_id", "order_item_id"),
-}
-
-# The export columns that are converted on their way into the warehouse, and into what.
-CONVERSIONS = {
-    "raw_orders": dict.fromkeys(ORDER_TIMES, "timestamp"),
-    "raw_order_items": {"order_item_id": "int", "price": "double", "freight_value": "double"},
-    "raw_products": dict.fromkeys(PRODUCT_MEASURES, "double"),
-}
-
-# Child and parent table of every link in the star. The warehouse enforces only those that it declares.
-LINKS = (
-    ("fact_orders", "dim_customer"),
-    ("fact_order_items", "fact_orders"),
-    ("fact_order_items", "dim_product"),
-    ("fact_order_items", "dim_seller"),
-)
-
 
 def gold_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows built, refused and loaded per table, after loading the star from stored silver and CSV exports."""
@@ -75,7 +49,7 @@ def warehouse_database_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_serial_append(spark: SparkSession, data_dir: str, split_at: datetime = FIRST_LOAD_END) -> DataFrame:
-    """The line fact with its serial ids, after one load of the orders bought before ``split_at`` and one of the rest."""
+    """The line fact with serial ids, after a load of the orders bought before ``split_at`` and one of the rest."""
     star, table = Snapshot(spark, data_dir).star(), Lake.scratch(spark).warehouse.table("fact_order_items")
     early = star.orders.where(F.col("order_purchase_timestamp") < wall_clock(split_at))
     first_load = early.select("order_id", F.lit(1).alias("load_no"))
@@ -89,7 +63,8 @@ def gold_rerun_insert_new(spark: SparkSession, data_dir: str, first_run: datetim
     """The order fact after an appending load at ``first_run`` and a rerun now, which adds only new orders."""
     snapshot, table = Snapshot(spark, data_dir), Lake.scratch(spark).warehouse.table("fact_orders")
     for run_no, as_of in enumerate((first_run, None), start=1):
-        writes.insert_new(table, FACT_ORDERS, snapshot.star(as_of).fact_orders.withColumn("loaded_in_run", F.lit(run_no)))
+        orders = snapshot.star(as_of).fact_orders
+        writes.insert_new(table, FACT_ORDERS, orders.withColumn("loaded_in_run", F.lit(run_no)))
     return table.read().drop("ingestion_timestamp", "created_at")
 
 
@@ -105,14 +80,14 @@ def fact_orders_upsert(spark: SparkSession, data_dir: str, first_run: datetime =
 def fact_orders_late_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that were held back for an unknown customer, and whether a later extract released them."""
     snapshot, lake = Snapshot(spark, data_dir), Lake.scratch(spark)
-    facts, holding = lake.warehouse.table("fact_orders"), lake.quarantine("waiting_orders")
+    facts, holding = lake.warehouse.table("fact_orders"), lake.waiting_orders
     late_customers.load_or_hold(snapshot.star().orders, snapshot.export("raw_customers"), facts, holding)
     return late_customers.release_held(snapshot.export("raw_customer_deltas"), facts, holding)
 
 
 def dim_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored customer dimension after all daily extracts have been merged into it."""
-    snapshot, table = Snapshot(spark, data_dir), Lake.scratch(spark).table("dimensions/customers")
+    snapshot, table = Snapshot(spark, data_dir), Lake.scratch(spark).customers
     dimensions.start_customers(table, gold.dim_customer(snapshot.export("raw_customers")))
     dimensions.apply_customer_extracts(table, snapshot.export("raw_customer_deltas"))
     return table.read()
@@ -120,8 +95,9 @@ def dim_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of the customer dimension: every version with the dates between which it held."""
-    snapshot, table = Snapshot(spark, data_dir), Lake.scratch(spark).table("dimensions/customer_history")
-    table.overwrite(dimensions.customer_history(snapshot.export("raw_customers"), snapshot.export("raw_customer_deltas")))
+    snapshot, table = Snapshot(spark, data_dir), Lake.scratch(spark).customer_history
+    customers, extracts = snapshot.export("raw_customers"), snapshot.export("raw_customer_deltas")
+    table.overwrite(dimensions.customer_history(customers, extracts))
     return table.read()
 
 
@@ -135,55 +111,31 @@ def orders_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes that took the stored product dimension to the next full export."""
     snapshot, lake = Snapshot(spark, data_dir), Lake.scratch(spark)
-    table, change_set = lake.table("dimensions/products"), lake.table("dimensions/product_changes")
     categories = snapshot.export("raw_categories")
-    table.overwrite(gold.dim_product(snapshot.export("raw_products"), categories))
-    dimensions.apply_product_export(table, gold.dim_product(snapshot.export("raw_products_next"), categories), change_set)
-    return change_set.read()
+    old, new = (gold.dim_product(snapshot.export(name), categories) for name in ("raw_products", "raw_products_next"))
+    lake.products.overwrite(old)
+    dimensions.apply_product_export(lake.products, new, lake.product_changes)
+    return lake.product_changes.read()
 
 
 def constraint_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated keys of the exports."""
-
-    def violations(name: str, key: tuple[str, ...]) -> DataFrame:
-        parts = F.array(*key)
-        found = constraints.key_violations(Snapshot(spark, data_dir).export(name), key)
-        values = F.get(parts, 0).alias("key_value"), F.get(parts, 1).alias("second_key_value")
-        return labelled(found.select(*values, "problem", "row_count", "distinct_rows"), table_name=name)
-
-    return union_all(violations(name, key) for name, key in EXPORT_KEYS.items())
+    return preflight.primary_keys(Snapshot(spark, data_dir).export)
 
 
 def constraint_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids in the facts that have no parent row, and whether the warehouse would refuse them."""
-    star = Snapshot(spark, data_dir).star()
-
-    def violations(child: str, parent: str) -> DataFrame:
-        key = TABLES[parent].primary_key
-        found = constraints.orphans(star.table(child), key, star.table(parent), key)
-        enforced = any(column.parent == parent for column in TABLES[child].columns)
-        return labelled(found, table_name=child, column_name=key).withColumn("enforced", F.lit(enforced))
-
-    return union_all(violations(child, parent) for child, parent in LINKS)
+    return preflight.foreign_keys(Snapshot(spark, data_dir).star())
 
 
 def constraint_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts in the gold tables that are too long for their warehouse columns."""
-    star = Snapshot(spark, data_dir).star()
-    return union_all(
-        labelled(constraints.overlong_texts(star.table(name), table), table_name=name)
-        for name, table in TABLES.items()
-        if table is not DIM_DATE
-    )
+    return preflight.text_lengths(Snapshot(spark, data_dir).star())
 
 
 def constraint_type_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export cells that conversion to warehouse types turns into nulls."""
-    snapshot = Snapshot(spark, data_dir)
-    return union_all(
-        labelled(constraints.conversion_failures(snapshot.export(name), target_types), table_name=name)
-        for name, target_types in CONVERSIONS.items()
-    )
+    return preflight.type_conversion(Snapshot(spark, data_dir).export)
 
 
 def _database(spark: SparkSession) -> AbstractContextManager[Database]:

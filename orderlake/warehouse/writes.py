@@ -28,16 +28,22 @@ class InsertCounts:
 
 
 def replace(table: Table, definition: TableDefinition, rows: DataFrame, load_id: str | None = None) -> None:
-    """Make the rows the table's whole content. Serial ids start again at 1."""
-    table.overwrite(_with_defaults(definition, rows, first_id=1), load_id)
+    """Make the rows the table's whole content.
+
+    Serial ids are unique but have gaps: each task draws from a range of its own, which saves a pass over the rows.
+    """
+    if definition.has_serial_key:
+        rows = rows.select((F.monotonically_increasing_id() + 1).alias(definition.primary_key), "*")
+    table.overwrite(_with_load_time(definition, rows), load_id)
 
 
 def append(table: Table, definition: TableDefinition, rows: DataFrame, load_id: str | None = None) -> None:
-    """Add the rows without checking any constraint. Serial ids go on from the greatest stored one."""
-    last_id = 0
-    if definition.has_serial_key and table.exists():
-        last_id = table.read().agg(F.zeroifnull(F.max(definition.primary_key))).first()[0]
-    table.append(_with_defaults(definition, rows, last_id + 1), load_id)
+    """Add the rows without checking any constraint. Serial ids go on without gaps from the greatest stored one."""
+    if definition.has_serial_key:
+        key = definition.primary_key
+        last_id = table.read().agg(F.zeroifnull(F.max(key))).first()[0] if table.exists() else 0
+        rows = number_rows(rows, key, first=last_id + 1)
+    table.append(_with_load_time(definition, rows), load_id)
 
 
 def insert_new(table: Table, definition: TableDefinition, rows: DataFrame) -> InsertCounts:
@@ -71,7 +77,5 @@ def _clocks(definition: TableDefinition) -> list[str]:
     return [column.name for column in definition.columns if column.default is Default.LOAD_TIME]
 
 
-def _with_defaults(definition: TableDefinition, rows: DataFrame, first_id: int) -> DataFrame:
-    if definition.has_serial_key:
-        rows = number_rows(rows, definition.primary_key, first_id)
+def _with_load_time(definition: TableDefinition, rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: utc_now() for name in _clocks(definition)})
