@@ -146,12 +146,13 @@ def _in_shared_baskets(members: DataFrame) -> DataFrame:
 def _basket_mates(left: DataFrame, right: DataFrame) -> DataFrame:
     """Each left row beside each right row of its basket, with ``_a`` and ``_b`` after their column names.
 
-    The left rows of a large basket are dealt into tiles, so that its pairs are made by many tasks.
+    The right rows of a large basket are dealt into tiles and each left row visits all of them, so that many tasks
+    share the work and a basket without left rows costs no more than its size.
     """
     tiles = F.ceil(F.col("size") / _ITEMS_PER_TILE)
-    dealt = left.select("basket", F.pmod(F.xxhash64("item"), tiles).alias("tile"), *_suffixed(left, "_a"))
-    copied = right.select("basket", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), *_suffixed(right, "_b"))
-    return dealt.join(copied, ["basket", "tile"])
+    visiting = left.select("basket", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), *_suffixed(left, "_a"))
+    dealt = right.select("basket", F.pmod(F.xxhash64("item"), tiles).alias("tile"), *_suffixed(right, "_b"))
+    return visiting.join(dealt, ["basket", "tile"])
 
 
 def _suffixed(rows: DataFrame, suffix: str) -> list[Column]:

@@ -20,9 +20,14 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def shared_folder(spark: SparkSession) -> str | None:
+    """The folder that the cluster provides for checkpoints, if it names one."""
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that does not exist yet, in working storage that every executor can reach."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = shared_folder(spark)
     if not shared:
         if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
