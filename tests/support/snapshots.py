@@ -7,6 +7,7 @@ import csv
 import io
 import json
 import random
+from collections import namedtuple
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -54,9 +55,15 @@ def run_sql(statement, snapshot):
         return result.columns, result.fetchall()
 
 
+def sql_result(name, snapshot):
+    """The column names and rows of one of the library's statements."""
+    return run_sql(sql_files.statement(name), snapshot)
+
+
 def sql_rows(name, snapshot):
-    """The rows of one of the library's statements."""
-    return run_sql(sql_files.statement(name), snapshot)[1]
+    """The rows of one of the library's statements, as named tuples."""
+    columns, rows = sql_result(name, snapshot)
+    return list(map(namedtuple(name, columns)._make, rows))
 
 
 def odd_tables(seed):

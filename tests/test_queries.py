@@ -7,7 +7,7 @@ import pytest
 from orderlake import sql_files
 from orderlake.catalog import QUERIES
 from tests.support.frames import assert_same_rows
-from tests.support.snapshots import run_sql
+from tests.support.snapshots import sql_result
 
 WITH_SQL = sorted(QUERIES.keys() & set(sql_files.names()))
 WITHOUT_SQL = sorted(QUERIES.keys() - set(WITH_SQL))
@@ -39,7 +39,7 @@ def runs(request, cases):
 @pytest.mark.parametrize("case", ["sample", "odd", "empty"])
 def test_query_matches_its_sql(runs, cases, case):
     name, started = runs
-    expected_columns, expected_rows = run_sql(sql_files.statement(name), cases[case][1])
+    expected_columns, expected_rows = sql_result(name, cases[case][1])
     columns, rows, plan = started[case].result()
     assert columns == expected_columns
     assert_same_rows(rows, expected_rows)
