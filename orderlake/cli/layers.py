@@ -35,7 +35,8 @@ def read_customer_files(spark: SparkSession, args: Namespace) -> None:
 
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Publish the order and item exports to their topics."""
-    orders, items = options.topic(spark, args, args.topic), options.topic(spark, args, args.item_topic)
+    orders = options.topic(spark, args, args.topic)
+    items = options.topic(spark, args, args.item_topic)
     replay_exports(options.exports(spark, args).read, orders, items, args.strict, args.source_system)
 
 
@@ -68,7 +69,8 @@ def silver_rejects(spark: SparkSession, args: Namespace) -> None:
 
 def daily(spark: SparkSession, args: Namespace) -> int:
     """Run silver, the checks and gold, each with one retry; the status is 1 unless all succeed."""
-    lake, size = Lake(spark, args.lake), RowCount(args.min_rows, args.max_rows)
+    lake = Lake(spark, args.lake)
+    size = RowCount(args.min_rows, args.max_rows)
     run = runs.DailyRun(lake, lake, options.database(spark) if args.database else None, size, args.set_aside)
     return int(any(task.state != "succeeded" for task in run.run(retry_wait=args.retry_wait)))
 

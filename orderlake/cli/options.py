@@ -28,7 +28,7 @@ OPTIONS: dict[str, dict] = {
     "--lake": {"required": True, "help": "the root folder of a lake"},
     "--exports": {"required": True, "help": "the folder of the CSV exports"},
     "--export": {"nargs": 2, "action": "append", "metavar": ("NAME", "PATH"), "help": "an export that lies elsewhere"},
-    "--single-line": {"action": "store_true", "help": "no cell has a line break, so large files may be split"},
+    "--multiline": {"action": "store_true", "help": "cells may hold line breaks, so files cannot be split"},
     "--files": {"required": True, "help": "CSV files, each with its own header"},
     "--topic": {"required": True, "help": _TOPIC},
     "--item-topic": {"required": True, "help": _TOPIC},
@@ -56,13 +56,13 @@ OPTIONS: dict[str, dict] = {
     "--output": {"required": True, "help": "the folder to write to"},
 }
 
-CSV = ("--exports", "--export", "--single-line")
+CSV = ("--exports", "--export", "--multiline")
 STREAMING = ("--kafka", "--batch-limit", "--every")
 ROW_BOUNDS = ("--min-rows", "--max-rows")
 
 
 def exports(spark: SparkSession, args: Namespace) -> CsvExports:
-    return CsvExports(spark, args.exports, dict(args.export or ()), multiline=not args.single_line)
+    return CsvExports(spark, args.exports, dict(args.export or ()), args.multiline)
 
 
 def topic(spark: SparkSession, args: Namespace, name: str) -> Topic:

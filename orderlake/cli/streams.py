@@ -18,7 +18,8 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def stream_pairs(spark: SparkSession, args: Namespace) -> None:
     """Pair each new order with the lines sent around it."""
-    orders, items = options.topic(spark, args, args.topic), options.topic(spark, args, args.item_topic)
+    orders = options.topic(spark, args, args.topic)
+    items = options.topic(spark, args, args.item_topic)
     OrderItemPairs(orders, items, args.output).start(args.every).awaitTermination()
 
 

@@ -2,7 +2,7 @@
 
 from argparse import Namespace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from orderlake.cli import options
 from orderlake.lake import Lake
@@ -11,9 +11,7 @@ from orderlake.plans.silver_store import read_silver
 from orderlake.quality import gate
 from orderlake.quality.checks import RowCount, tally
 from orderlake.sources.tables import Table
-from orderlake.warehouse import dimensions, late_customers, writes
-from orderlake.warehouse.constraints import is_too_long
-from orderlake.warehouse.definitions import FACT_ORDERS
+from orderlake.warehouse import dimensions, late_customers
 from orderlake.warehouse.load import StarLoad
 from orderlake.warehouse.targets import list_tables
 
@@ -33,7 +31,8 @@ def gold(spark: SparkSession, args: Namespace) -> None:
 
 def check(spark: SparkSession, args: Namespace) -> int:
     """Run the ten checks on the warehouse; the status is 1 if any fails."""
-    warehouse, size = options.warehouse(spark, args), RowCount(args.min_rows, args.max_rows)
+    warehouse = options.warehouse(spark, args)
+    size = RowCount(args.min_rows, args.max_rows)
     results = gate.gold_report(warehouse.read("fact_orders"), warehouse.read("dim_customer"), size, size)
     report = Table(spark, args.output)
     failed = gate.keep_report(results, report)
@@ -45,7 +44,8 @@ def check(spark: SparkSession, args: Namespace) -> int:
 def update_customers(spark: SparkSession, args: Namespace) -> None:
     """Apply the landed customer extracts to the current customer dimension, and rebuild its history."""
     lake = Lake(spark, args.lake)
-    registered, extracts = lake.export("raw_customers"), lake.export("raw_customer_deltas")
+    registered = lake.export("raw_customers")
+    extracts = lake.export("raw_customer_deltas")
     if not lake.customers.exists():
         dimensions.start_customers(lake.customers, dim_customer(registered))
     dimensions.apply_customer_extracts(lake.customers, extracts)
@@ -64,15 +64,9 @@ def update_products(spark: SparkSession, args: Namespace) -> None:
 
 def update_orders(spark: SparkSession, args: Namespace) -> None:
     """Upsert silver into an order fact, holding back orders whose customer is not in the current dimension."""
-    lake, facts = Lake(spark, args.lake), Table(spark, args.output)
-    orders = lake.star().fact_orders.where(~is_too_long(FACT_ORDERS))
-    if facts.exists():
-        writes.upsert(facts, FACT_ORDERS, _already_loaded(orders, facts), ignore=["ingestion_timestamp"])
-    late_customers.load_or_hold(orders, lake.customers.read(), facts, lake.waiting_orders)
-
-
-def _already_loaded(orders: DataFrame, facts: Table) -> DataFrame:
-    return orders.join(facts.read(), "order_id", "left_semi")
+    lake = Lake(spark, args.lake)
+    orders = lake.star().fact_orders
+    late_customers.upsert_or_hold(orders, lake.customers.read(), Table(spark, args.output), lake.waiting_orders)
 
 
 COMMANDS = {

@@ -34,7 +34,8 @@ _BINS_PER_UNIT = 2
 
 def order_signals(star: Star) -> DataFrame:
     """Each order with the values of the :data:`SIGNALS`, null where they don't apply."""
-    lines, log_price = star.fact_order_items, F.log("price")
+    lines = star.fact_order_items
+    log_price = F.log("price")
     usual_prices = lines.groupBy("product_id").agg(F.avg(log_price).alias("usual_price"))
     products = usual_prices.join(star.dim_product.select("product_id", "product_weight_g"), "product_id", "left")
     lines = lookup(lines, products, "product_id")
@@ -45,7 +46,8 @@ def order_signals(star: Star) -> DataFrame:
         F.try_divide(money_sum("freight_value") * 1_000, F.sum("product_weight_g")).alias("freight_per_kg"),
         F.expm1(F.max(F.abs(log_price - F.col("usual_price")))).alias("price_for_product"),
     )
-    purchased, handed_over = "order_purchase_timestamp", "order_delivered_carrier_date"
+    purchased = "order_purchase_timestamp"
+    handed_over = "order_delivered_carrier_date"
     timing = {
         "days_promised": days_between(purchased, "order_estimated_delivery_date"),
         "days_to_approval": days_between(purchased, "order_approved_at"),

@@ -66,11 +66,13 @@ def _models(labelled: DataFrame, folds: int) -> DataFrame:
         .agg(*(F.sum(name).alias(name) for name in sums))
     )
 
-    means, spreads = [], []
+    means = []
+    spreads = []
     for name in PRODUCT_MEASURES:
         n, total = F.col(f"{name}_n"), F.col(f"{name}_sum")
         mean = F.try_divide(total, n)
-        scatter, freedom = F.sum(F.col(f"{name}_squares") - total * mean), F.sum(n) - F.count(total)
+        scatter = F.sum(F.col(f"{name}_squares") - total * mean)
+        freedom = F.sum(n) - F.count(total)
         means.append(mean.alias(name))
         spreads.append(F.try_divide(F.sum(total), F.sum(n)).alias(f"{name}_mean"))
         spreads.append(((F.abs(scatter) + _PRIOR_VARIANCE) / (freedom + 1)).alias(f"{name}_variance"))

@@ -46,7 +46,8 @@ def order_facts(star: Star, cutoff: date) -> DataFrame:
 
     Orders purchased before the cut-off but not delivered by then are neither learnt from nor scored.
     """
-    start, purchased = wall_clock(cutoff), F.col("order_purchase_timestamp")
+    start = wall_clock(cutoff)
+    purchased = F.col("order_purchase_timestamp")
     is_new = F.coalesce(purchased >= start, F.lit(False))
     is_past = ~is_new & (F.col("order_delivered_customer_date") < start)
     handed_over = F.when(F.col("order_delivered_carrier_date") < start, F.col("order_delivered_carrier_date"))

@@ -78,7 +78,9 @@ def _weekday_trends(history: DataFrame, weeks: int) -> DataFrame:
     calendar = first_step.select(F.explode(F.sequence("first", F.lit(-1))).alias("step"))
     totals = calendar.join(history, "step", "left").groupBy("step").agg(F.zeroifnull(F.sum("orders")).alias("orders"))
 
-    same_weekday, orders, usual = Window.partitionBy("weekday"), F.col("orders"), F.col("usual")
+    same_weekday = Window.partitionBy("weekday")
+    orders = F.col("orders")
+    usual = F.col("usual")
     ordinary = (
         totals.withColumn("weekday", F.pmod("step", F.lit(_WEEK)))
         .withColumn("usual", F.median(orders).over(same_weekday))

@@ -21,7 +21,8 @@ FORECAST_START = date(2025, 9, 1)
 
 def delivery_time_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_END) -> DataFrame:
     """The predicted and actual days to delivery of the orders purchased from the cut-off on."""
-    facts, path = order_facts(Snapshot(spark, data_dir).star(), cutoff), scratch_path(spark, "model")
+    facts = order_facts(Snapshot(spark, data_dir).star(), cutoff)
+    path = scratch_path(spark, "model")
     delivery.train_delivery_time(facts, path)
     predictions = materialize(delivery.predict_delivery_time(facts, path))
     delivery.measure_delivery_time(facts, predictions).report()
@@ -30,7 +31,8 @@ def delivery_time_model(spark: SparkSession, data_dir: str, cutoff: date = TRAIN
 
 def late_delivery_risk(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_END) -> DataFrame:
     """The chance of missing the promised day, and whether it was missed, for the orders from the cut-off on."""
-    facts, path = order_facts(Snapshot(spark, data_dir).star(), cutoff), scratch_path(spark, "model")
+    facts = order_facts(Snapshot(spark, data_dir).star(), cutoff)
+    path = scratch_path(spark, "model")
     delivery.train_late_risk(facts, path)
     predictions = materialize(delivery.predict_late_risk(facts, path))
     delivery.measure_late_risk(predictions).report()
@@ -73,6 +75,7 @@ def product_category_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each order's amounts, basket and timing are, and what stands out most."""
-    signals, model = anomalies.order_signals(Snapshot(spark, data_dir).star()), Lake.scratch(spark).table("histograms")
+    signals = anomalies.order_signals(Snapshot(spark, data_dir).star())
+    model = Lake.scratch(spark).table("histograms")
     model.overwrite(anomalies.learn_histograms(signals))
     return anomalies.score_orders(signals, model.read())

@@ -36,7 +36,8 @@ class Recommender:
     def __init__(self, star: Star, cutoff: date, slots: int = SLOTS) -> None:
         self._slots = slots
         purchases = materialize(_purchases(star, cutoff))
-        self._history, self._later = purchases.where("earlier"), purchases.where("later")
+        self._history = purchases.where("earlier")
+        self._later = purchases.where("later")
         self._shelved = self._history.withColumn("shelf", F.explode(F.array("shelf", F.lit(_WHOLE_SHOP)))).dropna()
         self._shelves = materialize(self._in_shelf_order())
 
@@ -65,7 +66,8 @@ class Recommender:
         order = ["unpopularity", "product_id"]
         counts = self._shelved.groupBy("shelf", "product_id").agg((-F.count("*")).alias("unpopularity"))
         placed = with_running(in_even_slices(counts, ["shelf"], order), ["shelf"], order, ahead=sum_before(F.lit(1)))
-        place, buyers = F.col("ahead") + 1, -F.col("unpopularity")
+        place = F.col("ahead") + 1
+        buyers = -F.col("unpopularity")
         return placed.select("shelf", place.alias("place"), "product_id", buyers.alias("buyers"))
 
     def _visits(self) -> DataFrame:

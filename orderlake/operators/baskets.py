@@ -89,7 +89,8 @@ def page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
     links = materialize(real.union(private))
 
     even_score = 1 / max(1, items.count())
-    pour, draw = _Flow(links, "item_no", "basket_no", "poured"), _Flow(links, "basket_no", "item_no", "drawn")
+    pour = _Flow(links, "item_no", "basket_no", "poured")
+    draw = _Flow(links, "basket_no", "item_no", "drawn")
     scores = items.select("item_no", F.lit(even_score).alias("value"))
     try:
         for iteration in range(1, iterations + 1):
@@ -125,7 +126,7 @@ class _Flow:
         if self._hubs is not None:
             every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
             values = self._with_shard_count(values).withColumn("shard", every_shard)
-        return self._links.join(values, self._keys).groupBy(self._target).agg(self._received)
+        return self._links.join(values.hint("merge"), self._keys).groupBy(self._target).agg(self._received)
 
     def release(self) -> None:
         self._links.unpersist()

@@ -69,7 +69,8 @@ def with_running(
     """
     rows = rows.withColumn("_part", F.struct(*group_by, as_column(slice_by).alias(SLICE)))
     summaries = rows.groupBy("_part").agg(*(r.aggregate(r.value).alias(name) for name, r in columns.items()))
-    group, slices = [f"_part.{name}" for name in group_by], [f"_part.{SLICE}"]
+    group = [f"_part.{name}" for name in group_by]
+    slices = [f"_part.{SLICE}"]
     carried = {
         f"_carried_{name}": r.aggregate(F.col(name)).over(_others(group, slices, r.backwards))
         for name, r in columns.items()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.logic import any_of
 from orderlake.functions.times import month_of, utc_now, wall_clock
-from orderlake.operators.frames import union_all
+from orderlake.operators.frames import literal_rows, union_all
 from orderlake.operators.joins import lookup
 from orderlake.schemas import BRONZE, RECENCY, REPLAY_SOURCE
 from orderlake.sources.files import Location
@@ -93,14 +93,12 @@ def growth_by_run(states: Sequence[DataFrame]) -> DataFrame:
 def compact_bronze(bronze_path: str, target: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> FileCounts:
     """Rewrite bronze's many small files into ``target``, with one folder per month and files near the given size.
 
-    Files are equal ranges of message time, so a busy month gets more of them and a filter on time skips most.
     Readers of ``target`` see the new files only once they have been verified. The original stays as it is.
     """
     original = read_bronze(target.spark, bronze_path)
-    files = max(1, math.ceil(Location(target.spark, bronze_path).size() / target_file_bytes))
     by_month = original.withColumn("month", month_of("kafka_timestamp"))
     target.overwrite(
-        by_month.repartitionByRange(files, *RECENCY).sortWithinPartitions("month", *RECENCY),
+        _one_task_per_file(by_month, full_files=Location(target.spark, bronze_path).size() / target_file_bytes),
         partition_by=["month"],
         verify=lambda stored: require_same_rows(original, stored),
     )
@@ -132,3 +130,19 @@ def monthly_summary(compacted: DataFrame) -> DataFrame:
         F.min("kafka_timestamp").alias("first_timestamp"),
         F.max("kafka_timestamp").alias("last_timestamp"),
     )
+
+
+def _one_task_per_file(rows: DataFrame, full_files: float) -> DataFrame:
+    """Give each month its share of the files, at least one, and deal its rows evenly among them in time order."""
+    months = rows.groupBy("month").count().collect()
+    all_rows = sum(count for _, count in months)
+    shares = []
+    files = 0
+    for month, count in months:
+        own_files = math.ceil(full_files * count / all_rows)
+        shares.append((month, files, own_files))
+        files += own_files
+    plan = literal_rows(rows.sparkSession, shares, "month date, first_file int, own_files int")
+    file_no = F.col("first_file") + F.pmod(F.hash("partition", "offset"), F.col("own_files"))
+    dealt = lookup(rows, plan, "month").repartitionById(max(1, files), file_no)
+    return dealt.sortWithinPartitions("month", *RECENCY).select(*rows.columns)

@@ -19,7 +19,8 @@ _TASKS = "task_no int, task_name string, state string, attempts int, rows_writte
 
 def replay_orders_topic(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The order export as published to the order topic and read back, with each message's place in the replay."""
-    orders, topic = Snapshot(spark, data_dir).export("raw_orders"), Lake.scratch(spark).topic(ORDER_TOPIC)
+    orders = Snapshot(spark, data_dir).export("raw_orders")
+    topic = Lake.scratch(spark).topic(ORDER_TOPIC)
     replay.report_unplaceable(orders, strict)
     topic.publish(replay.order_records(orders))
     return replay.decode(topic.read(), ORDER_COLUMNS).withColumnRenamed("offset", "replay_position")
@@ -27,7 +28,8 @@ def replay_orders_topic(spark: SparkSession, data_dir: str, strict: bool = False
 
 def replay_items_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item topic, read back after a replay has published both topics."""
-    snapshot, lake = Snapshot(spark, data_dir), Lake.scratch(spark)
+    snapshot = Snapshot(spark, data_dir)
+    lake = Lake.scratch(spark)
     items = lake.topic(ITEM_TOPIC)
     replay.replay_exports(snapshot.export, lake.topic(ORDER_TOPIC), items)
     return replay.decode(items.read(), ITEM_COLUMNS).drop("offset")
@@ -44,12 +46,15 @@ def landing_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.read_landed(Snapshot(spark, data_dir).landed_lines(), quarantine)
 
 
-def bronze_compaction(spark: SparkSession, data_dir: str, appends: int = 3) -> DataFrame:
+def bronze_compaction(
+    spark: SparkSession, data_dir: str, appends: int = 3, target_file_bytes: int = bronze.TARGET_FILE_BYTES
+) -> DataFrame:
     """What each month holds after bronze, landed in several appends, has been rewritten into large files."""
-    lake, topic = Lake.scratch(spark), Snapshot(spark, data_dir).topic().in_batches(appends)
+    lake = Lake.scratch(spark)
+    topic = Snapshot(spark, data_dir).topic().in_batches(appends)
     BronzeIngest(topic, lake.bronze_path, lake.bronze_progress_path).catch_up()
     compacted = lake.table("bronze/by_month")
-    bronze.compact_bronze(lake.bronze_path, compacted)
+    bronze.compact_bronze(lake.bronze_path, compacted, target_file_bytes)
     return bronze.monthly_summary(compacted.read())
 
 

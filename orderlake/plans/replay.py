@@ -27,7 +27,8 @@ def replay_exports(
     export: ExportReader, order_topic: Topic, item_topic: Topic, strict: bool = False, source: str = REPLAY_SOURCE
 ) -> int:
     """Publish both topics and return how many order rows were left out. If ``strict``, any such row stops the run."""
-    orders, items = export("raw_orders"), export("raw_order_items")
+    orders = export("raw_orders")
+    items = export("raw_order_items")
     left_out = report_unplaceable(orders, strict)
     publications = [
         lambda: order_topic.publish(order_records(orders, source)),

@@ -15,10 +15,13 @@ from orderlake.functions.times import wall_clock
 from orderlake.functions.values import empty_to_null, read_number, read_time, read_whole_number
 from orderlake.operators.dedup import greatest_per_key
 from orderlake.schemas import ORDER_TEXTS, ORDER_TIMES, RECENCY, SILVER
+from orderlake.sources.scratch import materialize
 
 LINE_KEY = ("order_id", "item_sequence")
 LINE_COLUMNS = ("order_id", "product_id", "seller_id", "item_sequence", "price", "freight_value")
 
+_ORDER_STATE = (*ORDER_TEXTS, *ORDER_TIMES, *RECENCY, "ingestion_timestamp")
+
 
 def parse_orders(bronze: DataFrame) -> DataFrame:
     """Every bronze row with the order's fields as text, and the ``reason`` why it is unusable, if it is.
@@ -32,7 +35,8 @@ def parse_orders(bronze: DataFrame) -> DataFrame:
 
 def parse_items(bronze: DataFrame) -> DataFrame:
     """Every bronze row of the item topic with its typed line, and the ``reason`` why it is unusable, if it is."""
-    ids, numbers = ("order_id", "product_id", "seller_id"), ("order_item_id", "price", "freight_value")
+    ids = ("order_id", "product_id", "seller_id")
+    numbers = ("order_item_id", "price", "freight_value")
     parsed = with_line_numbers(_with_fields(bronze, ids, numbers))
     reason = _reason(no_order_id=F.isnull("order_id"), no_line_number=F.isnull("item_sequence"))
     return parsed.withColumn("reason", reason)
@@ -65,14 +69,22 @@ def newest_orders(messages: DataFrame) -> DataFrame:
     Unusable messages are dropped before this step, so that a broken newest message cannot hide an order.
     Times are read after it, once per order instead of once per message.
     """
-    states = messages.select(*ORDER_TEXTS, *ORDER_TIMES, *RECENCY, "ingestion_timestamp")
-    newest = with_order_times(greatest_per_key(states, ["order_id"], RECENCY))
-    return newest.withColumn("layer", F.lit("silver")).select(*SILVER.names, "partition", "offset")
+    newest = greatest_per_key(messages.select(*_ORDER_STATE), ["order_id"], RECENCY)
+    return with_order_times(newest).withColumn("layer", F.lit("silver")).select(*SILVER.names, "partition", "offset")
+
+
+def current_orders(bronze: DataFrame) -> DataFrame:
+    """The silver rows of a bronze table."""
+    return newest_orders(usable_orders(bronze)).select(*SILVER.names)
 
 
-def current_orders(bronze: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """The silver rows of a bronze table; with ``as_of``, from the messages stamped before that moment only."""
-    return newest_orders(usable_orders(stamped_before(bronze, as_of))).select(*SILVER.names)
+def orders_then_and_now(bronze: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
+    """The silver rows of the messages stamped before a moment and those of all messages, from one pass over bronze."""
+    messages = usable_orders(bronze).select(*_ORDER_STATE, _is_before(moment).alias("is_before"))
+    contenders = materialize(greatest_per_key(messages, ["order_id", "is_before"], RECENCY))
+    then = newest_orders(contenders.where("is_before"))
+    now = newest_orders(contenders)
+    return then.select(*SILVER.names), now.select(*SILVER.names)
 
 
 def newest_lines(messages: DataFrame) -> DataFrame:
@@ -82,7 +94,7 @@ def newest_lines(messages: DataFrame) -> DataFrame:
 
 def stamped_before(bronze: DataFrame, moment: datetime | None) -> DataFrame:
     """The messages sent before a moment, however late they arrived; all of them without a moment."""
-    return bronze if moment is None else bronze.where(F.col("kafka_timestamp") < wall_clock(moment))
+    return bronze if moment is None else bronze.where(_is_before(moment))
 
 
 def with_order_times(orders: DataFrame) -> DataFrame:
@@ -115,6 +127,10 @@ def run_counts(bronze: DataFrame) -> DataFrame:
     )
 
 
+def _is_before(moment: datetime) -> Column:
+    return F.col("kafka_timestamp") < wall_clock(moment)
+
+
 def _with_fields(bronze: DataFrame, verbatim: Sequence[str], typed: Sequence[str]) -> DataFrame:
     payload = read_payload(F.col("raw_payload"), verbatim, typed).alias("payload")
     parsed = bronze.withColumnRenamed("order_id", "message_key").select("*", payload)

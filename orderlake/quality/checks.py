@@ -112,12 +112,16 @@ def failing_values(table_name: str, rows: DataFrame, checks: Sequence[Check]) ->
 def _one_pass(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Count per value of the unique column, if there is one, and then add the counts up."""
     key = [check.column for check in checks if isinstance(check, Unique)]
-    per_value, totals, verdicts = [F.count("*").alias("_rows")], [F.zeroifnull(F.sum("_rows")).alias("_rows")], []
+    per_value = [F.count("*").alias("_rows")]
+    totals = [F.zeroifnull(F.sum("_rows")).alias("_rows")]
+    verdicts = []
     for number, check in enumerate(checks):
         counter = f"_unexpected_{number}"
-        unexpected, success = F.col(counter), F.col(counter) == 0
+        unexpected = F.col(counter)
+        success = F.col(counter) == 0
         if isinstance(check, RowCount):
-            unexpected, success = F.lit(None).cast("bigint"), check.allows(F.col("_rows"))
+            unexpected = F.lit(None).cast("bigint")
+            success = check.allows(F.col("_rows"))
         elif isinstance(check, Unique):
             repeated = F.when(F.isnotnull(check.column) & (F.col("_rows") > 1), F.col("_rows"))
             totals.append(F.zeroifnull(F.sum(repeated)).alias(counter))

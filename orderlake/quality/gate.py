@@ -38,7 +38,8 @@ def gold_report(
 def keep_report(report: DataFrame, table: Table) -> int:
     """Run the checks of a report, store and log their results, and return how many failed."""
     table.overwrite(report)
-    passed, failed = Counter(), Counter()
+    passed = Counter()
+    failed = Counter()
     for check in table.read().collect():
         (passed if check.success else failed).update([check.table_name, "overall"])
         if not check.success:

@@ -15,7 +15,8 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     cells = union_all(labelled(_cells(table), table_name=name) for name, table in tables.items())
     counts = cells.groupBy("table_name", "column_name", "value").agg(F.sum("rows").alias("rows"))
-    rows, filled = F.col("rows"), F.isnotnull("value")
+    rows = F.col("rows")
+    filled = F.isnotnull("value")
     return counts.groupBy("table_name", "column_name").agg(
         F.sum(rows).alias("row_count"),
         F.sum(F.when(~filled, rows)).alias("null_count"),

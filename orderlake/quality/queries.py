@@ -18,7 +18,8 @@ from orderlake.snapshot import ITEM_MESSAGES, ORDER_MESSAGES, Snapshot
 
 def quality_suite(spark: SparkSession, data_dir: str, size: RowCount = gate.USUAL_SIZE) -> DataFrame:
     """The results of the ten checks on the stored order fact and customer dimension."""
-    star, lake = Snapshot(spark, data_dir).star(), Lake.scratch(spark)
+    star = Snapshot(spark, data_dir).star()
+    lake = Lake.scratch(spark)
     names = ("fact_orders", "dim_customer")
     side_by_side(spark, [partial(lake.warehouse.table(name).overwrite, star.table(name)) for name in names])
     gate.keep_report(gate.gold_report(*map(lake.warehouse.read, names), size, size), lake.check_report)
@@ -28,7 +29,8 @@ def quality_suite(spark: SparkSession, data_dir: str, size: RowCount = gate.USUA
 def quality_gate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten checks tallied per table and overall, with row counts held to within 10% of what the inputs suggest."""
     snapshot = Snapshot(spark, data_dir)
-    star, message_keys = snapshot.star(), snapshot.topic().read().select("key").dropna().distinct()
+    star = snapshot.star()
+    message_keys = snapshot.topic().read().select("key").dropna().distinct()
     expected = side_by_side(spark, [message_keys.count, snapshot.export("raw_customers").count])
     return checks.tally(gate.gold_report(star.fact_orders, star.dim_customer, *map(RowCount.around, expected)))
 

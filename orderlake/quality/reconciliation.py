@@ -17,7 +17,8 @@ AMOUNT_TOLERANCE = 0.005
 
 def reconcile_orders(silver_orders: DataFrame, exported_orders: DataFrame) -> DataFrame:
     """The orders that only one side has, or of which no exported row equals the silver row."""
-    exported, streamed = F.col("export_rows") > 0, F.col("streamed")
+    exported = F.col("export_rows") > 0
+    streamed = F.col("streamed")
     rows = _stacked(with_order_times(exported_orders), silver_orders, ORDER_COLUMNS)
     states = rows.groupBy(*ORDER_COLUMNS).agg(
         F.count_if("in_export").alias("export_rows"), F.bool_or(~F.col("in_export")).alias("streamed")

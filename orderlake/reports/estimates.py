@@ -34,7 +34,8 @@ def buyer_sketches(star: Star) -> DataFrame:
 
 def distinct_buyers(sketches: DataFrame) -> DataFrame:
     """From the sketches alone: orders and estimated distinct buyers per month and state, month, state and in total."""
-    by_month, by_state = F.grouping("month") == 0, F.grouping("customer_state") == 0
+    by_month = F.grouping("month") == 0
+    by_state = F.grouping("customer_state") == 0
     level = first_label({"month_state": by_month & by_state, "month": by_month, "state": by_state}, "total")
     levels = sketches.cube("month", "customer_state").agg(
         level.alias("level"),

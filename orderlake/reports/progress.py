@@ -66,7 +66,8 @@ def open_order_backlog(star: Star) -> DataFrame:
     counts = materialize(events.groupBy("report_date").agg(*(F.count_if(F.col("event") == e).alias(e) for e in dates)))
     days = every_day_of(counts.where(F.col("opened") > 0), "report_date").join(counts, "report_date", "left").fillna(0)
 
-    more_open, more_overdue = F.col("opened") - F.col("closed"), F.col("fell_due") - F.col("closed_overdue")
+    more_open = F.col("opened") - F.col("closed")
+    more_overdue = F.col("fell_due") - F.col("closed_overdue")
     running = with_running(
         days, [], ["report_date"], F.year("report_date"), open=sum_before(more_open), overdue=sum_before(more_overdue)
     )

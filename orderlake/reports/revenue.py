@@ -71,6 +71,7 @@ def top_products_per_category(star: Star, limit: int = 10) -> DataFrame:
     sales = lines.groupBy("product_id").agg(
         F.count("*").alias("units"), F.round(money_total("price"), 2).alias("revenue")
     )
-    products, best_first = sales.join(star.dim_product, "product_id"), [F.desc("revenue"), F.asc("product_id")]
+    products = sales.join(star.dim_product, "product_id")
+    best_first = [F.desc("revenue"), F.asc("product_id")]
     ranked = top_per_group(products, ["product_category_name"], best_first, limit, "product_rank")
     return ranked.select("product_category_name", "product_rank", "product_id", "units", "revenue")

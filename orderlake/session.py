@@ -10,10 +10,19 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+SETTINGS = {
+    # Beyond 2,000 shuffle partitions Spark reports only the mean size of most blocks, which hides a hot key from
+    # adaptive execution. With this, a block five times larger than the median is reported as it is.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.ui.enabled": "false",
+}
+
 
 def start_session(name: str) -> SparkSession:
     """A session for a job. Master, memory, connectors and credentials are left to ``spark-submit``."""
-    return SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+    return SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
 
 
 @contextmanager

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.lake import Lake
 from orderlake.plans.bronze import bronze_rows
 from orderlake.plans.gold import Star
-from orderlake.plans.silver import current_orders
+from orderlake.plans.silver import current_orders, orders_then_and_now
 from orderlake.plans.silver_store import build_silver
 from orderlake.schemas import CSV_LINES, EXPORTS, export_schema
 from orderlake.session import side_by_side
@@ -42,7 +42,8 @@ class Snapshot:
 
         Payloads compress well and are dear to parse, so a topic too small for a split per core is spread first.
         """
-        messages, cores = self.topic(name).read(), self.spark.sparkContext.defaultParallelism
+        messages = self.topic(name).read()
+        cores = self.spark.sparkContext.defaultParallelism
         if Location(self.spark, self._path(name)).size() < cores * _SMALLEST_SPLIT_BYTES // 2:
             return messages.repartition(cores, "partition", "offset")
         return messages
@@ -59,9 +60,13 @@ class Snapshot:
         """The lines of customer files that have not been parsed yet."""
         return self.spark.read.schema(CSV_LINES).parquet(self._path("customer_csv_lines"))
 
-    def star(self, as_of: datetime | None = None) -> Star:
-        """Silver and gold computed on the fly, from all messages or from those stamped before a moment."""
-        return Star(current_orders(self.bronze(), as_of), self.export)
+    def star(self) -> Star:
+        """Silver and gold computed on the fly."""
+        return Star(current_orders(self.bronze()), self.export)
+
+    def star_then_and_now(self, moment: datetime) -> list[Star]:
+        """Silver and gold from the messages stamped before a moment, and from all."""
+        return [Star(orders, self.export) for orders in orders_then_and_now(self.bronze(), moment)]
 
     def stored_star(self, lake: Lake) -> Star:
         """Gold as built from a lake, after storing silver there and landing the exports that gold reads."""

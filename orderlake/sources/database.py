@@ -38,7 +38,8 @@ class Database:
         }
         if "url" not in settings:
             return None
-        url, connections = settings.pop("url"), int(settings.pop("connections", cls.connections))
+        url = settings.pop("url")
+        connections = int(settings.pop("connections", cls.connections))
         return cls(spark, url, settings, connections)
 
     @property
@@ -113,7 +114,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """An empty in-memory Derby database for the length of the block. It opens no port, so only this JVM sees it."""
     if not is_local(spark):
         raise RuntimeError(f"Executors cannot reach an embedded database: set {SETTINGS_PREFIX}url.")
-    jvm, url = spark._jvm, f"jdbc:derby:memory:{uuid.uuid4().hex}"
+    jvm = spark._jvm
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     jvm.java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:

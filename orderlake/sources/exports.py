@@ -4,11 +4,13 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.functions.values import empty_to_null
 from orderlake.schemas import export_schema
 from orderlake.session import side_by_side
+from orderlake.sources.files import Location
 
 # Returns the rows of the export or extract of a given name.
 ExportReader = Callable[[str], DataFrame]
@@ -21,6 +23,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Characters that do not survive reading line by line. The parser takes a NUL for the end of its input.
+_LINE_ENDS = r"[\r\n\x00]"
+
 
 def empty_cells_to_null(export: DataFrame) -> DataFrame:
     """The export with null in place of empty text, which CSV cannot tell apart."""
@@ -31,25 +36,31 @@ def empty_cells_to_null(export: DataFrame) -> DataFrame:
 class CsvExports:
     """Header CSV files, by default at ``<folder>/<export name>``, which may be a file or a folder of files.
 
-    ``paths`` names other places for single exports. ``multiline`` allows line breaks inside quoted cells. Spark
-    cannot split such a file between tasks, so turn it off for exports that come as a few huge files.
+    ``paths`` names other places for single exports. Large files are split between tasks, which is only possible
+    while no cell holds a line break. Set ``multiline`` if one does; for exports landed here that is found out.
     """
 
     spark: SparkSession
     folder: str
     paths: Mapping[str, str] = field(default_factory=dict)
-    multiline: bool = True
+    multiline: bool = False
 
     def read(self, name: str) -> DataFrame:
         """The declared columns of an export, found by header name. Text stays text, so zip codes keep zeros."""
-        reader = self.spark.read.options(**_DIALECT, multiLine=self.multiline, enforceSchema=False)
-        cells = reader.csv(self._path(name))
+        multiline = self.multiline or self._multiline_marker(name).exists()
+        cells = self.spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(self._path(name))
         declared = [cells[column.name].cast(column.dataType) for column in export_schema(name)]
         return empty_cells_to_null(cells.select(*declared))
 
     def land(self, name: str, rows: DataFrame) -> None:
         """Write an export that has not been landed before."""
-        rows.select(*export_schema(name).names).write.options(**_DIALECT).csv(self._path(name))
+        columns = export_schema(name).names
+        spoils_a_line = F.concat_ws("", *columns).rlike(_LINE_ENDS)
+        seen = Observation()
+        cells = rows.select(*columns).observe(seen, F.count_if(spoils_a_line).alias("spoilt_lines"))
+        cells.write.options(**_DIALECT).csv(self._path(name))
+        if seen.get["spoilt_lines"]:
+            self._multiline_marker(name).create_text("")
 
     def land_all(self, source: ExportReader, names: Iterable[str]) -> None:
         """Land several exports at once."""
@@ -57,3 +68,6 @@ class CsvExports:
 
     def _path(self, name: str) -> str:
         return self.paths.get(name, f"{self.folder}/{name}")
+
+    def _multiline_marker(self, name: str) -> Location:
+        return Location(self.spark, f"{self._path(name)}/_MULTILINE")

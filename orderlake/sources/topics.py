@@ -14,6 +14,8 @@ from orderlake.schemas import ENVELOPE
 from orderlake.sources.files import Location
 from orderlake.sources.scratch import scratch_path
 
+KAFKA_FORMAT = "kafka"
+
 
 class Topic(Protocol):
     """What the jobs need of a topic."""
@@ -72,7 +74,8 @@ class FileTopic:
 
     def _in_smaller_files(self, batches: int) -> "FileTopic":
         """A copy in working storage, made without a shuffle, that gives each batch a file for every split."""
-        messages, path = self.read(), scratch_path(self.spark, "topic")
+        messages = self.read()
+        path = scratch_path(self.spark, "topic")
         files = batches * max(1, messages.rdd.getNumPartitions())
         messages.write.option("maxRecordsPerFile", math.ceil(messages.count() / files)).parquet(path)
         return replace(self, path=path)
@@ -97,16 +100,16 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self) -> DataFrame:
-        return self._envelope(self.spark.read.format("kafka").options(**self._subscription()).load())
+        return self._envelope(self.spark.read.format(KAFKA_FORMAT).options(**self._subscription()).load())
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self._subscription())
+        reader = self.spark.readStream.format(KAFKA_FORMAT).options(**self._subscription())
         if self.batch_limit:
             reader = reader.option("maxOffsetsPerTrigger", self.batch_limit)
         return self._envelope(reader.load())
 
     def publish(self, records: DataFrame) -> None:
-        writer = in_sending_order(records).write.format("kafka").mode("append")
+        writer = in_sending_order(records).write.format(KAFKA_FORMAT).mode("append")
         writer.options(**self._connection(), topic=self.name).save()
 
     def _connection(self) -> dict[str, str]:

@@ -132,8 +132,10 @@ class OrderItemPairs(StreamJob):
         self._within = within
 
     def writer(self) -> DataStreamWriter:
-        orders, items = self._new_orders(), self._lines()
-        earliest, latest = F.col("order_sent") - self._within, F.col("order_sent") + self._within
+        orders = self._new_orders()
+        items = self._lines()
+        earliest = F.col("order_sent") - self._within
+        latest = F.col("order_sent") + self._within
         pairs = (
             orders.withColumn("period", F.explode(F.sequence(self._period(earliest), self._period(latest))))
             .join(items.withColumn("period", self._period(F.col("item_sent"))), ["order_id", "period"])
@@ -150,7 +152,9 @@ class OrderItemPairs(StreamJob):
         return pairs.unionByName(alone)
 
     def _new_orders(self) -> DataFrame:
-        messages = silver.usable_orders(bronze_rows(self._orders.stream()))
+        # Most messages have another status, which shows without parsing unless letters are written as escapes.
+        may_create = F.col("raw_payload").contains("created") | F.col("raw_payload").contains("\\u")
+        messages = silver.usable_orders(bronze_rows(self._orders.stream()).where(may_create))
         return messages.where(F.col("order_status") == "created").select(
             F.col("partition").alias("order_partition"),
             F.col("offset").alias("order_offset"),

@@ -11,11 +11,13 @@ from orderlake.session import default_settings
 from orderlake.sources.tables import UpsertTable
 
 # No job drops a message for being late, so none has a watermark and state grows with the number of keys.
-# RocksDB keeps it off the heap, and its changelog makes a checkpoint as small as the batch.
+# RocksDB keeps it off the heap, and its changelog makes a checkpoint as small as the batch. Counting its keys
+# would cost a read before every write.
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_SETTINGS = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

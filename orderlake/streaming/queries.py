@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.lake import Lake
 from orderlake.plans.bronze import growth_by_run, split_by_arrival
 from orderlake.plans.gold import dim_product
+from orderlake.schemas import REPLAY_SOURCE
 from orderlake.snapshot import FIRST_LOAD_END, ITEM_MESSAGES, Snapshot
 from orderlake.sources.scratch import scratch_path
 from orderlake.sources.topics import FileTopic
@@ -21,20 +22,23 @@ BATCHES = 3
 FILES_PER_BATCH = 1_000
 
 
-def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_ingest(spark: SparkSession, data_dir: str, source_system: str = REPLAY_SOURCE) -> DataFrame:
     """The bronze table after landing the whole order topic, without its clock column."""
     lake = Lake.scratch(spark)
-    job = BronzeIngest(Snapshot(spark, data_dir).topic(), lake.bronze_path, lake.bronze_progress_path)
+    job = BronzeIngest(Snapshot(spark, data_dir).topic(), lake.bronze_path, lake.bronze_progress_path, source_system)
     return job.catch_up().drop("ingestion_timestamp")
 
 
-def bronze_restart(spark: SparkSession, data_dir: str, stop_at: datetime = FIRST_LOAD_END) -> DataFrame:
+def bronze_restart(
+    spark: SparkSession, data_dir: str, stop_at: datetime = FIRST_LOAD_END, batch_limit: int = FILES_PER_BATCH
+) -> DataFrame:
     """A restart drill: what bronze holds per partition after each of three runs that share their saved progress.
 
     The first run sees the topic as it was at ``stop_at``, the second all of it, and the third nothing new.
     """
-    lake, messages = Lake.scratch(spark), Snapshot(spark, data_dir).topic().read()
-    topic = FileTopic(spark, scratch_path(spark, "topic"), batch_limit=FILES_PER_BATCH)
+    lake = Lake.scratch(spark)
+    messages = Snapshot(spark, data_dir).topic().read()
+    topic = FileTopic(spark, scratch_path(spark, "topic"), batch_limit)
     job = BronzeIngest(topic, lake.bronze_path, lake.bronze_progress_path)
     stored = []
     for arrivals in split_by_arrival(messages, stop_at):
@@ -46,7 +50,8 @@ def bronze_restart(spark: SparkSession, data_dir: str, stop_at: datetime = FIRST
 
 def stream_drop_resends(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Each distinct non-empty payload of the order topic, forwarded once."""
-    lake, topic = Lake.scratch(spark), Snapshot(spark, data_dir).topic().in_batches(batches)
+    lake = Lake.scratch(spark)
+    topic = Snapshot(spark, data_dir).topic().in_batches(batches)
     return DistinctIngest(topic, lake.bronze_path, lake.bronze_progress_path).catch_up().select("raw_payload")
 
 

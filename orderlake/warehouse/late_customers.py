@@ -8,7 +8,7 @@ from orderlake.operators.joins import lookup
 from orderlake.sources.scratch import materialize
 from orderlake.sources.tables import Table
 from orderlake.warehouse.definitions import FACT_ORDERS
-from orderlake.warehouse.writes import insert_new
+from orderlake.warehouse.writes import insert_new, upsert
 
 
 def load_or_hold(orders: DataFrame, customers: DataFrame, facts: Table, holding: Table) -> None:
@@ -21,6 +21,15 @@ def load_or_hold(orders: DataFrame, customers: DataFrame, facts: Table, holding:
     _settle(materialize(lookup(orders, known, "customer_id")), "known", facts, holding)
 
 
+def upsert_or_hold(orders: DataFrame, customers: DataFrame, facts: Table, holding: Table) -> None:
+    """Like :func:`load_or_hold`, and the orders that are loaded already take their new values."""
+    if facts.exists():
+        orders = materialize(orders)
+        loaded = orders.join(facts.read(), "order_id", "left_semi")
+        upsert(facts, FACT_ORDERS, loaded, ignore=["ingestion_timestamp"])
+    load_or_hold(orders, customers, facts, holding)
+
+
 def release_held(extracts: DataFrame, facts: Table, holding: Table) -> DataFrame:
     """Load the held orders whose customer is in the extracts, and report on every order that was held."""
     arrivals = extracts.groupBy("customer_id").agg(F.min("extract_date").alias("first_extract_date"))

@@ -94,7 +94,8 @@ class StarLoad:
 
     def _screen(self, table: TableDefinition) -> DataFrame:
         if table.name not in self._screened:
-            built, rules = self._star.table(table.name), self._rules.get(table.name)
+            built = self._star.table(table.name)
+            rules = self._rules.get(table.name)
             self._screened[table.name] = materialize(with_refusal_reason(built, table, self._parent_keys, rules))
         return self._screened[table.name]
 

@@ -7,6 +7,7 @@ from orderlake.operators.frames import labelled, union_all
 from orderlake.plans.gold import Star
 from orderlake.schemas import ORDER_TIMES, PRODUCT_MEASURES
 from orderlake.sources.exports import ExportReader
+from orderlake.sources.scratch import materialize
 from orderlake.warehouse import constraints
 from orderlake.warehouse.definitions import TABLES
 
@@ -49,10 +50,15 @@ def primary_keys(export: ExportReader) -> DataFrame:
 
 def foreign_keys(star: Star) -> DataFrame:
     """The ids in the facts that have no parent row, and whether the warehouse has that link ``enforced``."""
+    # The orders are both child and parent, so their ids are worked out once.
+    order_ids = materialize(star.fact_orders.select("order_id", "customer_id"))
+
+    def rows(name: str) -> DataFrame:
+        return order_ids if name == "fact_orders" else star.table(name)
 
     def violations(child: str, parent: str) -> DataFrame:
         key = TABLES[parent].primary_key
-        found = constraints.orphans(star.table(child), key, star.table(parent), key)
+        found = constraints.orphans(rows(child), key, rows(parent), key)
         enforced = any(column.parent == parent for column in TABLES[child].columns)
         return labelled(found, table_name=child, column_name=key).withColumn("enforced", F.lit(enforced))
 

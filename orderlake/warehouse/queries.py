@@ -50,7 +50,8 @@ def warehouse_database_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_serial_append(spark: SparkSession, data_dir: str, split_at: datetime = FIRST_LOAD_END) -> DataFrame:
     """The line fact with serial ids, after a load of the orders bought before ``split_at`` and one of the rest."""
-    star, table = Snapshot(spark, data_dir).star(), Lake.scratch(spark).warehouse.table("fact_order_items")
+    star = Snapshot(spark, data_dir).star()
+    table = Lake.scratch(spark).warehouse.table("fact_order_items")
     early = star.orders.where(F.col("order_purchase_timestamp") < wall_clock(split_at))
     first_load = early.select("order_id", F.lit(1).alias("load_no"))
     lines = materialize(lookup(star.fact_order_items, first_load, "order_id").fillna({"load_no": 2}))
@@ -61,33 +62,38 @@ def warehouse_serial_append(spark: SparkSession, data_dir: str, split_at: dateti
 
 def gold_rerun_insert_new(spark: SparkSession, data_dir: str, first_run: datetime = FIRST_LOAD_END) -> DataFrame:
     """The order fact after an appending load at ``first_run`` and a rerun now, which adds only new orders."""
-    snapshot, table = Snapshot(spark, data_dir), Lake.scratch(spark).warehouse.table("fact_orders")
-    for run_no, as_of in enumerate((first_run, None), start=1):
-        orders = snapshot.star(as_of).fact_orders
-        writes.insert_new(table, FACT_ORDERS, orders.withColumn("loaded_in_run", F.lit(run_no)))
+    snapshot = Snapshot(spark, data_dir)
+    table = Lake.scratch(spark).warehouse.table("fact_orders")
+    for run_no, star in enumerate(snapshot.star_then_and_now(first_run), start=1):
+        writes.insert_new(table, FACT_ORDERS, star.fact_orders.withColumn("loaded_in_run", F.lit(run_no)))
     return table.read().drop("ingestion_timestamp", "created_at")
 
 
 def fact_orders_upsert(spark: SparkSession, data_dir: str, first_run: datetime = FIRST_LOAD_END) -> DataFrame:
     """The order fact as loaded at ``first_run`` and merged with the present one, and what that did to each order."""
-    snapshot, table = Snapshot(spark, data_dir), Lake.scratch(spark).warehouse.table("fact_orders")
-    writes.replace(table, FACT_ORDERS, snapshot.star(first_run).fact_orders)
-    actions = writes.upsert(table, FACT_ORDERS, snapshot.star().fact_orders, ignore=["ingestion_timestamp"])
+    snapshot = Snapshot(spark, data_dir)
+    table = Lake.scratch(spark).warehouse.table("fact_orders")
+    then, now = snapshot.star_then_and_now(first_run)
+    writes.replace(table, FACT_ORDERS, then.fact_orders)
+    actions = writes.upsert(table, FACT_ORDERS, now.fact_orders, ignore=["ingestion_timestamp"])
     orders = table.read().drop("ingestion_timestamp", "created_at")
     return orders.join(actions, "order_id", "left").fillna({"merge_action": "unchanged"})
 
 
 def fact_orders_late_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that were held back for an unknown customer, and whether a later extract released them."""
-    snapshot, lake = Snapshot(spark, data_dir), Lake.scratch(spark)
-    facts, holding = lake.warehouse.table("fact_orders"), lake.waiting_orders
+    snapshot = Snapshot(spark, data_dir)
+    lake = Lake.scratch(spark)
+    facts = lake.warehouse.table("fact_orders")
+    holding = lake.waiting_orders
     late_customers.load_or_hold(snapshot.star().orders, snapshot.export("raw_customers"), facts, holding)
     return late_customers.release_held(snapshot.export("raw_customer_deltas"), facts, holding)
 
 
 def dim_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored customer dimension after all daily extracts have been merged into it."""
-    snapshot, table = Snapshot(spark, data_dir), Lake.scratch(spark).customers
+    snapshot = Snapshot(spark, data_dir)
+    table = Lake.scratch(spark).customers
     dimensions.start_customers(table, gold.dim_customer(snapshot.export("raw_customers")))
     dimensions.apply_customer_extracts(table, snapshot.export("raw_customer_deltas"))
     return table.read()
@@ -95,8 +101,10 @@ def dim_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of the customer dimension: every version with the dates between which it held."""
-    snapshot, table = Snapshot(spark, data_dir), Lake.scratch(spark).customer_history
-    customers, extracts = snapshot.export("raw_customers"), snapshot.export("raw_customer_deltas")
+    snapshot = Snapshot(spark, data_dir)
+    table = Lake.scratch(spark).customer_history
+    customers = snapshot.export("raw_customers")
+    extracts = snapshot.export("raw_customer_deltas")
     table.overwrite(dimensions.customer_history(customers, extracts))
     return table.read()
 
@@ -110,7 +118,8 @@ def orders_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes that took the stored product dimension to the next full export."""
-    snapshot, lake = Snapshot(spark, data_dir), Lake.scratch(spark)
+    snapshot = Snapshot(spark, data_dir)
+    lake = Lake.scratch(spark)
     categories = snapshot.export("raw_categories")
     old, new = (gold.dim_product(snapshot.export(name), categories) for name in ("raw_products", "raw_products_next"))
     lake.products.overwrite(old)

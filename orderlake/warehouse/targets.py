@@ -98,7 +98,8 @@ class DatabaseWarehouse:
         return self.database.read(name, TABLES[name].schema.names, TABLES[name].primary_key)
 
     def load(self, table: TableDefinition, rows: DataFrame, load_id: str | None = None) -> int:
-        columns, stored = [column.name for column in table.supplied], self.read(table.name)
+        columns = [column.name for column in table.supplied]
+        stored = self.read(table.name)
         if table.has_serial_key:
             new = rows.select(*columns).exceptAll(stored.select(*columns))
         else:

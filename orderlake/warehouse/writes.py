@@ -48,7 +48,8 @@ def append(table: Table, definition: TableDefinition, rows: DataFrame, load_id:
 
 def insert_new(table: Table, definition: TableDefinition, rows: DataFrame) -> InsertCounts:
     """Append the rows whose primary key is not stored yet, so that a rerun neither collides nor changes a row."""
-    offered, inserted = RowCounter(), RowCounter()
+    offered = RowCounter()
+    inserted = RowCounter()
     new = offered.attach(rows)
     if table.exists():
         new = new.join(table.read(), definition.primary_key, "left_anti")
@@ -64,7 +65,8 @@ def upsert(table: Table, definition: TableDefinition, rows: DataFrame, ignore: C
     A row has changed if any column other than those to ``ignore`` differs, and it keeps its first load time.
     Returns the key and ``merge_action`` of the inserted and updated rows.
     """
-    key, stored = definition.primary_key, table.read()
+    key = definition.primary_key
+    stored = table.read()
     changes = changes_between(stored, rows, key, ignore).where(F.col("change_type") != "delete")
     changes = materialize(changes.withColumns({name: F.coalesce(name, utc_now()) for name in _clocks(definition)}))
     if not changes.isEmpty():

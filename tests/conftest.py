@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from orderlake.lake import Lake
+from orderlake.session import SETTINGS
 from tests.support import snapshots
 
 
@@ -13,6 +14,7 @@ def spark(tmp_path_factory):
     """A local session that tries a failed task once more. Its zone has daylight saving, which must never matter."""
     session = (
         SparkSession.builder.master("local[*,2]")
+        .config(map=SETTINGS)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

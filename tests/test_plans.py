@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.catalog import QUERIES
 from orderlake.operators.dedup import top_per_group
 from orderlake.operators.joins import lookup
+from orderlake.plans.silver import current_orders, stamped_before
 from orderlake.quality import gate
 from orderlake.quality.checks import run_checks
 from orderlake.snapshot import FIRST_LOAD_END, Snapshot
@@ -33,7 +34,8 @@ def test_the_line_fact_needs_no_shuffle(sample):
 
 
 def test_a_past_moment_is_pushed_down_to_the_scan(sample):
-    assert re.search(r"PushedFilters: \[.*LessThan\(timestamp", final_plan(sample.star(FIRST_LOAD_END).orders))
+    plan = final_plan(current_orders(stamped_before(sample.bronze(), FIRST_LOAD_END)))
+    assert re.search(r"PushedFilters: \[.*LessThan\(timestamp", plan)
 
 
 def test_all_checks_of_a_table_share_one_scan_of_the_checked_columns(sample):

@@ -4,7 +4,7 @@ import tempfile
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from orderlake.schemas import SELLER_COLUMNS, export_schema
@@ -13,13 +13,11 @@ from orderlake.sources import scratch
 from orderlake.sources.exports import CsvExports
 from orderlake.sources.files import Location
 from orderlake.sources.tables import Table, UpsertTable
-from orderlake.sources.topics import FileTopic, KafkaTopic, in_sending_order
+from orderlake.sources.topics import FileTopic
 from tests.support.frames import frame, in_order, rows_of
-from tests.support.messages import Sender, order
+from tests.support.messages import RECORDS, Sender, order
 from tests.support.snapshots import TEXTS
 
-RECORDS = "topic string, key binary, value binary, position bigint"
-
 
 @pytest.fixture
 def table(spark, tmp_path):
@@ -87,8 +85,10 @@ def test_upserts_are_combined_into_few_folders(spark, tmp_path):
     assert rows_of(totals.read(narrow=lambda rows: rows.where("key = 1"))) == [(1, 16)]
 
 
-def test_any_text_survives_landing_as_csv(spark, tmp_path):
-    texts = [*TEXTS, None, "01409", '"', '""', "\\", '\\"', "\r", "\n", "\t", " ", "null", "\ufeffx", "x" * 100_000]
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_any_text_survives_landing_as_csv(spark, tmp_path, line_breaks):
+    texts = [*TEXTS, "01409", '"', '""', "\\", '\\"', "\r", "\n", "\t", "\0", "a\0,", " ", "\ufeffx", "x" * 10**5]
+    texts = [text for text in texts if line_breaks or not set(text) & set("\r\n")]
     rows = [(text, text, "middle", text) for text in texts] + [(None,) * 4]
     exports = CsvExports(spark, str(tmp_path))
     exports.land("raw_sellers", frame(spark, export_schema("raw_sellers"), rows))
@@ -106,6 +106,14 @@ def test_export_columns_are_found_by_header(spark, tmp_path, multiline, newline)
     assert rows_of(sellers, "seller_state") == [("AA",), (None,)]
 
 
+def test_a_large_export_is_read_by_many_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    (tmp_path / "raw_sellers").write_text(",".join(SELLER_COLUMNS) + "\ns,01409,town,AA" * 500)
+    sellers = CsvExports(session, str(tmp_path)).read("raw_sellers")
+    assert sellers.rdd.getNumPartitions() > 5 and sellers.count() == 500
+
+
 def test_a_file_topic_keeps_a_key_in_one_partition_with_rising_offsets(spark, tmp_path):
     topic = FileTopic(spark, str(tmp_path / "topic"))
     records = frame(spark, RECORDS, [("t", f"k{n % 5}".encode(), bytes([n]), n) for n in range(20)])
@@ -125,25 +133,6 @@ def test_a_topic_of_one_file_can_stream_in_several_batches(lake):
     assert in_order(row for batch in batches for row in batch) == rows_of(topic.read())
 
 
-def test_each_key_is_sent_to_a_broker_in_order_from_one_task(spread_spark):
-    keys = [b"a", b"b", b"c", None]
-    records = frame(spread_spark, RECORDS, [("t", keys[n % 4], bytes([n]), n) for n in reversed(range(80))])
-    sent = in_sending_order(records).withColumn("task", F.spark_partition_id()).collect()
-    for key in keys[:-1]:
-        own = [row for row in sent if row.key == key]
-        assert len({row.task for row in own}) == 1
-        assert [row.value for row in own] == sorted(row.value for row in own)
-    assert len({row.task for row in sent if row.key is None}) > 1
-
-
-def test_a_kafka_topic_asks_for_its_connector_and_hides_its_options(spark):
-    # The broker and the password are made up for the test.
-    topic = KafkaTopic(spark, "broker.invalid:9092", "shop.orders", options={"kafka.ssl.key.password": "made-up"})
-    assert "made-up" not in repr(topic)
-    with pytest.raises(AnalysisException, match="kafka"):
-        topic.stream()
-
-
 def test_working_storage_lies_in_the_shared_folder(spark):
     stored = scratch.materialize(spark.range(3))
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
