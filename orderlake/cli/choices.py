@@ -9,7 +9,7 @@ from orderlake.lake import Lake
 from orderlake.models import categories, forecast
 from orderlake.models.recommendations import Recommender
 from orderlake.plans import silver
-from orderlake.quality import gate, plausibility, reconciliation, topics
+from orderlake.quality import gate, lineage, plausibility, reconciliation, topics
 from orderlake.quality.profile import profile_columns
 from orderlake.reports import buyers, estimates, fulfilment, products, progress, revenue
 from orderlake.schemas import EXPORTS
@@ -53,6 +53,8 @@ AUDITS: dict[str, Callable[[Lake], DataFrame]] = {
     "field-drift": lambda lake: topics.field_drift(lake.bronze()),
     "message-counts": lambda lake: silver.run_counts(lake.bronze()),
     "reconciliation": lambda lake: reconciliation.reconcile_orders(lake.silver(), lake.export("raw_orders")),
+    "missing-from-gold": lambda lake: lineage.missing_from_gold(lake.bronze(), lake.export),
+    "status-regressions": lambda lake: lineage.status_regressions(lake.bronze()),
     "timelines": lambda lake: plausibility.timeline_violations(lake.silver()),
     "daily-volume": lambda lake: plausibility.volume_check(lake.silver()),
     "prices": lambda lake: plausibility.price_outliers(lake.star().fact_order_items),

@@ -24,6 +24,7 @@ OPTIONS: dict[str, dict] = {
     "audit": {"choices": AUDITS, "metavar": "AUDIT", "help": "one of: %(choices)s"},
     "stream": {"choices": STREAMS},
     "kind": {"choices": ("delivery-time", "late-risk", "segments", "anomalies")},
+    "statement": {"help": "such as 'SELECT count(*) AS orders FROM fact_orders'"},
     "--snapshot": {"required": True, "help": "a folder with one Parquet table per topic and export"},
     "--lake": {"required": True, "help": "the root folder of a lake"},
     "--exports": {"required": True, "help": "the folder of the CSV exports"},
@@ -62,20 +63,24 @@ ROW_BOUNDS = ("--min-rows", "--max-rows")
 
 
 def exports(spark: SparkSession, args: Namespace) -> CsvExports:
+    """The exports named by the :data:`CSV` options."""
     return CsvExports(spark, args.exports, dict(args.export or ()), args.multiline)
 
 
 def topic(spark: SparkSession, args: Namespace, name: str) -> Topic:
+    """A Kafka topic if servers are given, else a topic in files."""
     if args.kafka:
         return KafkaTopic(spark, args.kafka, name, args.batch_limit)
     return FileTopic(spark, name, args.batch_limit)
 
 
 def warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    """The warehouse named by ``--warehouse``."""
     return database(spark) if args.warehouse == "database" else LakeWarehouse(spark, args.warehouse)
 
 
 def database(spark: SparkSession) -> DatabaseWarehouse:
+    """The relational warehouse in the session's settings. Without one the command ends."""
     configured = Database.from_settings(spark)
     if configured is None:
         raise SystemExit(f"No database is configured: set {SETTINGS_PREFIX}url.")

@@ -13,7 +13,7 @@ from orderlake.quality.checks import RowCount, tally
 from orderlake.sources.tables import Table
 from orderlake.warehouse import dimensions, late_customers
 from orderlake.warehouse.load import StarLoad
-from orderlake.warehouse.targets import list_tables
+from orderlake.warehouse.targets import list_tables, register_views
 
 
 def create_tables(spark: SparkSession, args: Namespace) -> None:
@@ -41,6 +41,12 @@ def check(spark: SparkSession, args: Namespace) -> int:
     return int(failed > 0)
 
 
+def sql(spark: SparkSession, args: Namespace) -> None:
+    """Write the result of a Spark SQL query over the warehouse's tables."""
+    register_views(options.warehouse(spark, args))
+    spark.sql(args.statement).write.parquet(args.output)
+
+
 def update_customers(spark: SparkSession, args: Namespace) -> None:
     """Apply the landed customer extracts to the current customer dimension, and rebuild its history."""
     lake = Lake(spark, args.lake)
@@ -73,6 +79,7 @@ COMMANDS = {
     create_tables: ("--warehouse",),
     gold: ("--silver", *options.CSV, "--warehouse", "--quarantine", "--load-id"),
     check: ("--warehouse", "--output", *options.ROW_BOUNDS),
+    sql: ("statement", "--warehouse", "--output"),
     update_customers: ("--lake",),
     update_products: ("--lake",),
     update_orders: ("--lake", "--output"),

@@ -1,5 +1,7 @@
 """Buyer segments: k-means on standardised recency, frequency and spend."""
 
+import sys
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
@@ -13,7 +15,8 @@ SEGMENTS = 5
 def train_segments(buyers: DataFrame, path: str, segments: int = SEGMENTS, seed: int = 1) -> PipelineModel:
     """Learn the scaling and the centres from at least one buyer's activity, and save them to a new folder."""
     scaling = StandardScaler(inputCol="activity", outputCol="features", withMean=True)
-    clustering = KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment")
+    # The block solver fails when it finds fewer different buyers than segments.
+    clustering = KMeans(k=segments, seed=seed, tol=0.01, solver="row", predictionCol="segment")
     model = Pipeline(stages=[scaling, clustering]).fit(_described(buyers))
     model.save(path)
     return model
@@ -31,5 +34,6 @@ def assign_segments(buyers: DataFrame, model: PipelineModel) -> DataFrame:
 
 def _described(buyers: DataFrame) -> DataFrame:
     """Logarithms keep a reseller with thousands of orders from getting a segment of its own."""
-    activity = F.array(F.col("recency_days").cast("double"), F.log("orders"), F.log1p(F.greatest("spend", F.lit(0.0))))
+    finite_spend = F.least(F.greatest("spend", F.lit(0.0)), F.lit(sys.float_info.max))
+    activity = F.array(F.col("recency_days").cast("double"), F.log("orders"), F.log1p(finite_spend))
     return buyers.withColumn("activity", array_to_vector(activity))

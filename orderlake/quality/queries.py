@@ -8,7 +8,7 @@ from orderlake.lake import Lake
 from orderlake.operators.frames import labelled, union_all
 from orderlake.plans import gold, silver
 from orderlake.plans.bronze import bronze_rows
-from orderlake.quality import checks, gate, plausibility, reconciliation, topics
+from orderlake.quality import checks, gate, lineage, plausibility, reconciliation, topics
 from orderlake.quality.checks import RowCount
 from orderlake.quality.profile import profile_columns
 from orderlake.schemas import EXPORTS
@@ -83,6 +83,17 @@ def items_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.reconcile_lines(topic_lines, gold.fact_order_items(snapshot.export("raw_order_items")))
 
 
+def orders_missing_from_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders of the export or the topic that would not reach the warehouse, and why."""
+    snapshot = Snapshot(spark, data_dir)
+    return lineage.missing_from_gold(snapshot.bronze(), snapshot.export)
+
+
+def order_status_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that a replayed old message has set back to an earlier status."""
+    return lineage.status_regressions(Snapshot(spark, data_dir).bronze())
+
+
 def order_timeline_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose steps are recorded in an impossible order."""
     return plausibility.timeline_violations(Snapshot(spark, data_dir).star().orders)

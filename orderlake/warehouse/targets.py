@@ -130,6 +130,12 @@ class DatabaseWarehouse:
         return counts
 
 
+def register_views(warehouse: Warehouse) -> None:
+    """Make the tables, as they are now, available to ``spark.sql`` under their names."""
+    for name in warehouse.table_names():
+        warehouse.read(name).createOrReplaceTempView(name)
+
+
 def list_tables(warehouse: Warehouse) -> DataFrame:
     """The tables of a warehouse in name order, with their column names and row counts."""
 

@@ -55,11 +55,15 @@ def test_exports_reach_a_database_stage_by_stage(spark, filled, lake, snapshot):
     assert_same_rows(stored, sql_rows("replay_to_warehouse", snapshot))
 
 
-def test_the_daily_run_fails_on_dirty_data_unless_bad_rows_are_set_aside(filled, tmp_path):
+def test_the_daily_run_fails_on_dirty_data_unless_bad_rows_are_set_aside(spark, filled, tmp_path):
     assert run("daily", lake=filled.root, min_rows=1, retry_wait=0) == 1
     assert filled.warehouse.table_names() == []
     assert run("daily", "--set-aside", lake=filled.root, min_rows=1, retry_wait=0) == 0
-    assert run("check", warehouse=filled.warehouse.path, output=tmp_path, min_rows=1) == 0
+    assert run("check", warehouse=filled.warehouse.path, output=tmp_path / "report", min_rows=1) == 0
+
+    orphans = "SELECT count(*) AS orders FROM fact_orders ANTI JOIN dim_customer USING (customer_id)"
+    assert run("sql", orphans, warehouse=filled.warehouse.path, output=tmp_path / "orphans") == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "orphans"))) == [(0,)]
 
 
 def test_a_database_has_to_be_configured(spark):

@@ -113,6 +113,13 @@ def test_a_saved_segmentation_places_new_buyers_with_their_likes(spark, tmp_path
     assert segment_of["new"] == segment_of["b2"] == segment_of["b5"]
 
 
+@pytest.mark.parametrize("spends", [[1.0], [1.0, math.inf]])
+def test_a_single_buyer_or_an_overflowing_spend_still_gets_a_segment(spark, tmp_path, spends):
+    buyers = frame(spark, BUYERS, [(str(spend), 1, 1, spend) for spend in spends])
+    placed = segments.assign_segments(buyers, segments.train_segments(buyers, str(tmp_path / "model")))
+    assert rows_of(placed, "segment") == [(segment,) for segment in range(len(spends))]
+
+
 def test_recommendations_have_more_hits_than_the_best_sellers(spark, sample):
     history, later = purchases(sample)
     popularity = Counter(product for owned in history.values() for product in owned)
