@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.running import SLICE, in_even_slices, sum_after, sum_before, with_running
+from orderlake.operators.running import SLICE, in_even_slices, sum_before, sum_of_others, with_running
 
 
 def value_ranks(rows: DataFrame, group_by: Sequence[str], value: str) -> DataFrame:
@@ -16,10 +16,9 @@ def value_ranks(rows: DataFrame, group_by: Sequence[str], value: str) -> DataFra
         group_by,
         [value],
         rows_below=sum_before("rows_equal"),
-        rows_above=sum_after("rows_equal"),
+        rows_unequal=sum_of_others("rows_equal"),
     )
-    group_rows = F.col("rows_below") + F.col("rows_equal") + F.col("rows_above")
-    return ranked.withColumn("group_rows", group_rows).drop(SLICE, "rows_above")
+    return ranked.withColumn("group_rows", F.col("rows_equal") + F.col("rows_unequal")).drop(SLICE, "rows_unequal")
 
 
 def exact_percentiles(rows: DataFrame, group_by: Sequence[str], value: str, **percents: int) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Running aggregates within groups of any size.
+"""Window functions over groups of any size.
 
-A window function sends each group to one task. Here a group is cut into slices that follow its order: windows
-run inside each slice, and what the other slices contribute is worked out from one summary row per slice.
+A plain window sends each group to one task. Here a group is cut into slices that follow its order. The function runs
+inside each slice, and once more over one summary row per slice, which gives what the other slices contribute.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,35 +16,62 @@ from orderlake.sources.scratch import materialize
 
 SLICE = "_slice"
 
+_EARLIER_ROWS = (Window.unboundedPreceding, -1)
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over the other rows of the group that come before a row, or after it."""
+    """A window function of ``value`` in the other rows of a group.
+
+    ``over`` applies it within a window, ``summarise`` reduces the values of a slice to one, given their order, and
+    ``merge`` joins a row's result from its own slice with that from the others.
+    """
 
     value: Column
-    aggregate: Callable[[Column], Column]
+    over: Callable[[Column, WindowSpec], Column]
+    summarise: Callable[[Column, Column], Column]
     merge: Callable[[Column, Column], Column]
-    backwards: bool = False
 
 
 def sum_before(value: Column | str) -> Running:
     """The sum over the earlier rows; 0 for the first."""
-    return Running(as_column(value), F.sum, _add)
+    return Running(
+        as_column(value),
+        over=lambda values, window: F.sum(values).over(window.rowsBetween(*_EARLIER_ROWS)),
+        summarise=lambda values, _: F.sum(values),
+        merge=_add,
+    )
 
 
-def sum_after(value: Column | str) -> Running:
-    """The sum over the later rows; 0 for the last."""
-    return Running(as_column(value), F.sum, _add, backwards=True)
+def sum_of_others(value: Column | str) -> Running:
+    """The sum of a non-null value over all other rows; 0 for a row that is alone."""
+    return Running(
+        as_column(value),
+        over=lambda values, window: F.nullifzero(F.sum(values).over(window.rowsBetween(*_ALL_ROWS)) - values),
+        summarise=lambda values, _: F.sum(values),
+        merge=_add,
+    )
 
 
 def max_before(value: Column | str) -> Running:
-    """The greatest value of the earlier rows. Of a struct that starts with the order, it is the previous row."""
-    return Running(as_column(value), F.max, F.greatest)
+    """The greatest value of the earlier rows; null for the first."""
+    return Running(
+        as_column(value),
+        over=lambda values, window: F.max(values).over(window.rowsBetween(*_EARLIER_ROWS)),
+        summarise=lambda values, _: F.max(values),
+        merge=F.greatest,
+    )
+
 
+def previous_row(*columns: str) -> Running:
+    """The columns of the row before, as a struct; null for the first."""
+    return Running(F.struct(*columns), lambda rows, window: F.lag(rows).over(window), F.max_by, F.coalesce)
 
-def min_after(value: Column | str) -> Running:
-    """The least value of the later rows. Of a struct that starts with the order, it is the next row."""
-    return Running(as_column(value), F.min, F.least, backwards=True)
+
+def next_row(*columns: str) -> Running:
+    """The columns of the row after, as a struct; null for the last."""
+    return Running(F.struct(*columns), lambda rows, window: F.lead(rows).over(window), F.min_by, F.coalesce)
 
 
 def in_even_slices(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -62,31 +89,26 @@ def with_running(
     slice_by: Column | str = SLICE,
     **columns: Running,
 ) -> DataFrame:
-    """Add the named running aggregates. ``order_by`` must be unique within a group.
+    """Add the named window functions. ``order_by`` must be unique within a group.
 
     ``slice_by`` must never fall along that order. Use an expression whose slices have a natural bound, such as
     a block of offsets, or else :func:`in_even_slices`. The rows are read twice.
     """
     rows = rows.withColumn("_part", F.struct(*group_by, as_column(slice_by).alias(SLICE)))
-    summaries = rows.groupBy("_part").agg(*(r.aggregate(r.value).alias(name) for name, r in columns.items()))
-    group = [f"_part.{name}" for name in group_by]
-    slices = [f"_part.{SLICE}"]
-    carried = {
-        f"_carried_{name}": r.aggregate(F.col(name)).over(_others(group, slices, r.backwards))
-        for name, r in columns.items()
-    }
-    carries = summaries.withColumns(carried).where(any_of(map(F.isnotnull, carried))).select("_part", *carried)
-
-    inside = {name: r.aggregate(r.value).over(_others(["_part"], order_by, r.backwards)) for name, r in columns.items()}
-    merged = {name: r.merge(F.col(name), F.col(f"_carried_{name}")) for name, r in columns.items()}
+    within_slice = Window.partitionBy("_part").orderBy(*order_by)
+    across_slices = Window.partitionBy(*(f"_part.{name}" for name in group_by)).orderBy(f"_part.{SLICE}")
+
+    inside, summaries, carried, merged = {}, [], {}, {}
+    for name, function in columns.items():
+        inside[name] = function.over(function.value, within_slice)
+        summaries.append(function.summarise(function.value, F.struct(*order_by)).alias(name))
+        carried[f"_carried_{name}"] = function.over(F.col(name), across_slices)
+        merged[name] = function.merge(F.col(name), F.col(f"_carried_{name}"))
+
+    slices = rows.groupBy("_part").agg(*summaries).withColumns(carried)
+    carries = slices.where(any_of(map(F.isnotnull, carried))).select("_part", *carried)
     return rows.withColumns(inside).join(carries, "_part", "left").withColumns(merged).drop("_part", *carried)
 
 
-def _others(partition_by: Sequence[str], order_by: Sequence[str], backwards: bool) -> WindowSpec:
-    """Looking ahead is done by looking back in reverse order: Spark's look-ahead frames take quadratic time."""
-    order = [F.desc(name) if backwards else F.asc(name) for name in order_by]
-    return Window.partitionBy(*partition_by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-
 def _add(left: Column, right: Column) -> Column:
     return F.zeroifnull(left) + F.zeroifnull(right)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.times import date_of, month_of
 from orderlake.operators.calendar import every_day_of
 from orderlake.operators.frames import one_row_each
-from orderlake.operators.running import in_even_slices, max_before, min_after, sum_after, sum_before, with_running
+from orderlake.operators.running import in_even_slices, next_row, previous_row, sum_before, sum_of_others, with_running
 from orderlake.plans.gold import Star
 from orderlake.plans.silver import usable_orders
 from orderlake.plans.silver_store import read_silver
@@ -92,8 +92,9 @@ def status_history(bronze: DataFrame) -> DataFrame:
         in_even_slices(messages, order, RECENCY),
         order,
         RECENCY,
-        previous=max_before(F.struct(*RECENCY, "order_status")),
-        later_messages=sum_after(F.lit(1)),
+        previous=previous_row("order_status"),
+        position=sum_before(F.lit(1)),
+        last_position=sum_of_others(F.lit(1)),
     )
     starts_period = F.isnull("previous") | ~F.col("previous.order_status").eqNullSafe(F.col("order_status"))
     periods = with_running(
@@ -101,7 +102,7 @@ def status_history(bronze: DataFrame) -> DataFrame:
         order,
         RECENCY,
         earlier_periods=sum_before(F.lit(1)),
-        next=min_after(F.struct(*RECENCY, "order_status", "later_messages")),
+        next=next_row("kafka_timestamp", "order_status", "position"),
     )
     return periods.select(
         "order_id",
@@ -110,7 +111,7 @@ def status_history(bronze: DataFrame) -> DataFrame:
         F.col("kafka_timestamp").alias("started_at"),
         F.col("next.kafka_timestamp").alias("ended_at"),
         F.col("next.order_status").alias("next_status"),
-        (F.col("later_messages") - F.coalesce("next.later_messages", F.lit(-1))).alias("messages"),
+        (F.coalesce("next.position", F.col("last_position") + 1) - F.col("position")).alias("messages"),
     )
 
 

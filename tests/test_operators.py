@@ -65,18 +65,20 @@ def test_running_aggregates_carry_across_slices(table, readings, sliced_evenly):
     for key, place, _ in readings:
         before = [value for other, at, value in readings if other == key and at < place]
         after = [value for other, at, value in readings if other == key and at > place]
-        expected.append((place, sum(before), sum(after), max(before, default=None), min(after, default=None)))
+        neighbours = before[-1] if before else None, after[0] if after else None
+        expected.append((place, sum(before), sum(before + after), max(before, default=None), *neighbours))
     result = running.with_running(
         running.in_even_slices(table, ["key"], ["place"]) if sliced_evenly else table,
         ["key"],
         ["place"],
         running.SLICE if sliced_evenly else F.floor(F.col("place") / 17),
         sum_before=running.sum_before("value"),
-        sum_after=running.sum_after("value"),
+        others=running.sum_of_others("value"),
         max_before=running.max_before("value"),
-        min_after=running.min_after("value"),
+        previous=running.previous_row("value"),
+        next=running.next_row("value"),
     )
-    assert rows_of(result, "place", "sum_before", "sum_after", "max_before", "min_after") == expected
+    assert rows_of(result, "place", "sum_before", "others", "max_before", "previous.value", "next.value") == expected
 
 
 def test_even_slices_split_a_hot_group(table):
