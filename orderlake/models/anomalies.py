@@ -4,6 +4,8 @@ See Goldstein and Dengel, KI 2012. The model is one histogram per signal. It ass
 counts, long tails and several peaks, and each score can be traced to the signal that caused it.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,9 @@ SIGNALS = (
 )
 
 # Bins are even near zero and grow by a constant factor further out, so all doubles fit 2,844 per signal.
+# That bounds the size of the model however many orders it has seen.
 _BINS_PER_UNIT = 2
+_ORDERS_IN_UNSEEN_BIN = 0.5
 
 
 def order_signals(star: Star) -> DataFrame:
@@ -74,13 +78,16 @@ def score_orders(signals: DataFrame, histograms: DataFrame) -> DataFrame:
     A signal adds the logarithm of how much rarer the order's bin is than the fullest. So an order that is usual in
     every way scores 0 and has no main signal, and a bin that the model has never seen counts as half an order.
     """
-    surprises = {f"{name}_surprise": _surprise(name) for name in SIGNALS}
+    orders_by_bin = {name: {} for name in SIGNALS}
+    for row in histograms.collect():
+        orders_by_bin[row.signal][row.bin] = row.orders
+    surprises = {f"{name}_surprise": _surprise(name, orders_by_bin[name]) for name in SIGNALS}
     causes = [
         F.struct(F.col(surprise).alias("size"), F.lit(name).alias("name"), F.col(name).cast("double").alias("value"))
         for name, surprise in zip(SIGNALS, surprises, strict=True)
     ]
     main = F.greatest(*causes)
-    scored = signals.withColumn("model", _as_one_value(histograms)).withColumns(surprises)
+    scored = signals.withColumns(surprises)
     return scored.withColumn("main", F.when(main["size"] > 0, main)).select(
         "order_id",
         sum(map(F.col, surprises)).alias("anomaly_score"),
@@ -89,19 +96,12 @@ def score_orders(signals: DataFrame, histograms: DataFrame) -> DataFrame:
     )
 
 
-def _as_one_value(histograms: DataFrame) -> Column:
-    """A struct with a map from bin to orders for each signal. The number of bins bounds its size."""
-
-    def histogram(signal: str) -> Column:
-        return F.map_from_entries(F.collect_list(F.when(F.col("signal") == signal, F.struct("bin", "orders"))))
-
-    return histograms.agg(F.struct(*(histogram(name).alias(name) for name in SIGNALS))).scalar()
-
-
-def _surprise(signal: str) -> Column:
-    histogram = F.col("model")[signal]
-    rarity = F.array_max(F.map_values(histogram)) / F.coalesce(F.try_element_at(histogram, _bin(signal)), F.lit(0.5))
-    return F.zeroifnull(F.when(F.isnotnull(signal), F.log(rarity)))
+def _surprise(signal: str, orders_by_bin: Mapping[int, int]) -> Column:
+    histogram = F.create_map(*(F.lit(number) for entry in orders_by_bin.items() for number in entry))
+    orders = F.try_element_at(histogram.cast("map<bigint,double>"), _bin(signal))
+    fullest = max(orders_by_bin.values(), default=_ORDERS_IN_UNSEEN_BIN)
+    rarity = fullest / F.coalesce(orders, F.lit(_ORDERS_IN_UNSEEN_BIN))
+    return F.when(F.isnotnull(signal), F.log(rarity)).otherwise(0.0)
 
 
 def _bin(signal: str) -> Column:

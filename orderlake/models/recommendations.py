@@ -43,7 +43,7 @@ class Recommender:
 
     def recommend(self) -> DataFrame:
         """For each buyer with a history, the likeliest new products, with ``slot`` 1 for the best."""
-        sizes = self._shelves.groupBy("shelf").agg(F.sum("buyers").alias("shelf_size"))
+        sizes = materialize(self._shelves.groupBy("shelf").agg(F.sum("buyers").alias("shelf_size")))
         shop_size = self._history.agg(F.count("*")).scalar()
         own_taste = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("owned") / F.col("shelf_size")).otherwise(0)
         visits = lookup(self._visits(), sizes, "shelf").withColumn("liking", own_taste + _SMOOTHING / shop_size)

@@ -14,6 +14,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     It can split only where both sides come straight from a shuffle and no later step relies on the join's
     partitioning, which rules out a plain join to a table that was just grouped by its key. A null-safe
     comparison hashes differently from a grouping, so this join always gets shuffles of its own.
+
+    Store a small summary of a large table before looking it up. Otherwise Spark learns its size only after it has
+    shuffled the rows.
     """
     keys = [on] if isinstance(on, str) else list(on)
     aliases = {key: f"_lookup_{key}" for key in keys}

@@ -18,6 +18,7 @@ from orderlake.operators.frames import literal_rows, union_all
 from orderlake.operators.joins import lookup
 from orderlake.schemas import BRONZE, RECENCY, REPLAY_SOURCE
 from orderlake.sources.files import Location
+from orderlake.sources.scratch import materialize
 from orderlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -62,7 +63,7 @@ def split_by_arrival(messages: DataFrame, moment: datetime) -> tuple[DataFrame,
     This is how a broker seeks to a time. Late messages stamped before the moment are in the second part.
     """
     reached = messages.where(F.col("timestamp") >= wall_clock(moment))
-    cuts = reached.groupBy("partition").agg(F.min("offset").alias("cut"))
+    cuts = materialize(reached.groupBy("partition").agg(F.min("offset").alias("cut")))
     marked = lookup(messages, cuts, "partition")
     arrived = F.isnull("cut") | (F.col("offset") < F.col("cut"))
     return marked.where(arrived).drop("cut"), marked.where(~arrived).drop("cut")

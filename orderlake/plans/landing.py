@@ -44,7 +44,7 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = CUSTOMER_COLUMNS) ->
         F.array(*(F.array_position("names", name).cast("int") - 1 for name in columns)).alias("places"),
     )
     records = (
-        lookup(lines.where(F.col("line_text") != ""), layouts, "file_name", "inner")
+        lookup(lines.where(F.col("line_text") != ""), materialize(layouts), "file_name", "inner")
         .where(F.col("line_no") != F.col("header_no"))
         .withColumn("fields", split_fields(F.col("line_text")))
         .withColumn("malformed", F.coalesce(F.array_size("fields") != F.col("width"), F.lit(True)))

@@ -12,6 +12,7 @@ from orderlake.plans import bronze, gold, landing, replay, runs, silver, silver_
 from orderlake.quality.checks import RowCount
 from orderlake.schemas import EXPORTS, ITEM_COLUMNS, ITEM_TOPIC, ORDER_COLUMNS, ORDER_TOPIC
 from orderlake.snapshot import FIRST_LOAD_END, ITEM_MESSAGES, Snapshot
+from orderlake.sources.scratch import materialize
 from orderlake.streaming.ingest import BronzeIngest
 
 _TASKS = "task_no int, task_name string, state string, attempts int, rows_written bigint, failed_checks int"
@@ -95,7 +96,8 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str, split_at: datet
     lake = Lake.scratch(spark)
     first, second = bronze.split_by_arrival(Snapshot(spark, data_dir).messages(), split_at)
     silver_store.build_silver(bronze.bronze_rows(first), lake.silver_path)
-    actions = silver_store.merge_into_silver(bronze.bronze_rows(second), lake.silver_path)
+    newly_landed = materialize(bronze.bronze_rows(second))
+    actions = silver_store.merge_into_silver(newly_landed, lake.silver_path)
     orders = lake.silver().select(*ORDER_COLUMNS, "kafka_timestamp")
     return orders.join(actions, "order_id", "left").fillna({"merge_action": "kept"})
 

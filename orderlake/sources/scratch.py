@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.sources.files import Location
 
+# A file is split between tasks by row group. Small ones let many tasks share what one task happened to write.
+_ROW_GROUP_BYTES = 8 * 2**20
+
 _application_folders: dict[tuple[str, str], str] = {}
 
 
@@ -45,5 +48,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

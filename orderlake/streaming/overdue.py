@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from orderlake.functions.times import wall_clock
 from orderlake.operators.dedup import greatest_per_key
 from orderlake.operators.joins import lookup
 from orderlake.plans.bronze import bronze_rows
@@ -27,7 +28,7 @@ class OverdueOrders(StreamJob):
 
     Each order has a summary of fixed size: when it was first seen, when it was closed, and its last message up to the
     deadline. A batch updates the summaries of its orders, and the watch list of those not finished in time. Only when
-    a late message moves a deadline back past that last message is the log of all statuses read to find an earlier one.
+    a late message moves a deadline back past that last message are those days of the status log read again.
     """
 
     def __init__(self, topic: Topic, folder: str, time_to_finish: timedelta = TIME_TO_FINISH) -> None:
@@ -63,13 +64,17 @@ class OverdueOrders(StreamJob):
         return self._summaries.read(narrow=lambda rows: rows.join(touched, "order_id", "left_semi")).drop("batch_id")
 
     def _evidence(self, known: DataFrame, arrived: DataFrame) -> DataFrame:
-        """Both kinds of summary, and the whole log of any order whose known last message is now past its deadline."""
+        """Both kinds of summary, and the log of any order whose known last message is now past its deadline."""
+        if known.isEmpty():
+            return arrived
+        evidence = known.unionByName(arrived)
         compared = known.join(self._deadlines(arrived), "order_id")
         backdated = compared.where(F.col("last_message.kafka_timestamp") > F.col("deadline"))
-        evidence = known.unionByName(arrived)
-        if known.isEmpty() or backdated.isEmpty():
+        start, end = backdated.agg(F.min("first_seen"), F.max("deadline")).first()
+        if start is None:
             return evidence
-        return evidence.unionByName(_as_summaries(lookup(self._log.read(), backdated, "order_id", "left_semi")))
+        logged = self._log.read().where(F.col("kafka_timestamp").between(wall_clock(start), wall_clock(end)))
+        return evidence.unionByName(_as_summaries(lookup(logged, backdated, "order_id", "left_semi")))
 
     def _deadlines(self, summaries: DataFrame) -> DataFrame:
         return summaries.groupBy("order_id").agg(F.min(self._deadline).alias("deadline"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.catalog import QUERIES
 from orderlake.operators.dedup import top_per_group
 from orderlake.operators.joins import lookup
+from orderlake.plans.bronze import split_by_arrival
 from orderlake.plans.silver import current_orders, stamped_before
 from orderlake.quality import gate
 from orderlake.quality.checks import run_checks
@@ -38,6 +39,13 @@ def test_a_past_moment_is_pushed_down_to_the_scan(sample):
     assert re.search(r"PushedFilters: \[.*LessThan\(timestamp", plan)
 
 
+def test_a_topic_too_large_to_broadcast_is_split_into_loads_without_a_shuffle(spark, data_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    for load in split_by_arrival(Snapshot(session, str(data_dir / "sf0.1")).topic().read(), FIRST_LOAD_END):
+        assert "Exchange hashpartitioning" not in final_plan(load.select("key"))
+
+
 def test_all_checks_of_a_table_share_one_scan_of_the_checked_columns(sample):
     plan = final_plan(run_checks("orders", sample.export("raw_orders"), gate.ORDER_CHECKS))
     assert plan.count("FileScan") == 1 and "order_approved_at" not in plan
