@@ -16,6 +16,8 @@ from orderlake.models.measure import Measure
 from orderlake.operators.quantiles import value_ranks
 from orderlake.sources.scratch import materialize
 
+_PRIOR_WEIGHT = 0.1
+
 
 def train_delivery_time(facts: DataFrame, path: str) -> None:
     """Fit a regression on the logarithm of the days, which aims at their median, and save it to a new folder."""
@@ -63,14 +65,24 @@ def measure_late_risk(predictions: DataFrame) -> Measure:
 def _train(facts: DataFrame, label: Column, family: str, path: str) -> None:
     past = facts.where("is_past")
     save_track_records(past, path)
-    examples = with_features(past, path).select("features", label.alias("label"), F.lit(1.0).alias("weight"))
-
-    # Two all but weightless examples, one of each label, keep the fit defined for a past that is empty or one-sided.
-    blank = array_to_vector(F.array_repeat(F.lit(0.0), len(PREDICTORS)))
-    prior = facts.sparkSession.range(2, numPartitions=1).select(blank, F.col("id").cast("double"), F.lit(1e-6))
-
-    estimator = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=1e-4, tol=1e-3)
-    estimator.fit(materialize(examples.where(F.isnotnull("label")).union(prior))).save(f"{path}/estimator")
+    labelled = with_features(past, path).select("features", label.alias("label"), F.lit(1.0).alias("weight"))
+    examples = materialize(labelled.where(F.isnotnull("label")))
+    estimator = GeneralizedLinearRegression(family=family, weightCol="weight", tol=1e-3)
+    estimator.fit(examples.union(_prior(examples))).save(f"{path}/estimator")
+
+
+def _prior(examples: DataFrame) -> DataFrame:
+    """Light examples in which each predictor in turn is 1 and -1 while the label stays at its mean.
+
+    They act as a ridge penalty, and keep the fit well defined if the past is empty or one-sided or if a predictor
+    never varies in it.
+    """
+    size = len(PREDICTORS)
+    mean_label = examples.agg((F.zeroifnull(F.sum("label")) + 0.5) / (F.count("*") + 1)).first()[0]
+    row = F.col("id")
+    features = F.array(*(F.when(row == at, 1.0).when(row == at + size, -1.0).otherwise(0.0) for at in range(size)))
+    rows = examples.sparkSession.range(2 * size, numPartitions=1)
+    return rows.select(array_to_vector(features), F.lit(mean_label), F.lit(_PRIOR_WEIGHT))
 
 
 def _predict(facts: DataFrame, path: str) -> DataFrame:

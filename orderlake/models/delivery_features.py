@@ -72,21 +72,28 @@ def order_facts(star: Star, cutoff: date) -> DataFrame:
 
 
 def save_track_records(past: DataFrame, model_path: str) -> None:
-    """Store, as part of a model, how each seller and route did on the past orders."""
-    side_by_side(past.sparkSession, [partial(_save_record, past, name, model_path) for name in _RECORDS])
+    """Store, as part of a model, how each seller and route did on the past orders, and what was usually promised."""
+    usual_promise = past.agg(F.avg(F.log1p("promised_days")).alias("log_days"))
+    writes = [partial(_save_record, past, name, model_path) for name in _RECORDS]
+    side_by_side(past.sparkSession, [*writes, partial(usual_promise.write.parquet, f"{model_path}/promise")])
 
 
 def with_features(orders: DataFrame, model_path: str) -> DataFrame:
-    """Add the :data:`PREDICTORS` as the vector ``features``; an unknown one is 0."""
+    """Add the :data:`PREDICTORS` as the vector ``features``.
+
+    An unknown one is 0. The promise and the track records count from their means, so for them that is the usual value.
+    """
+    spark = orders.sparkSession
     for name, holder in _RECORDS.items():
-        orders = lookup(orders, orders.sparkSession.read.parquet(f"{model_path}/{name}"), holder)
+        orders = lookup(orders, spark.read.parquet(f"{model_path}/{name}"), holder)
+    promise = F.log1p("promised_days") - spark.read.schema("log_days double").parquet(f"{model_path}/promise").scalar()
     stays_in_state = (F.col("route.origin") == F.col("route.destination")).cast("double")
     values = {
-        "log_promised_days": F.log1p("promised_days"),
+        "log_promised_days": promise,
         "no_promise": F.isnull("promised_days"),
         "stays_in_state": stays_in_state,
         "unknown_route": stays_in_state.isNull(),
-        "log_promised_days_in_state": F.log1p("promised_days") * stays_in_state,
+        "log_promised_days_in_state": promise * stays_in_state,
         "kilograms": F.least(F.zeroifnull("kilograms"), F.lit(MOST_KILOGRAMS)),
         "route_pace": _above_mean("pace"),
         "seller_handling": _above_mean("handling"),

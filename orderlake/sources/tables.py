@@ -131,6 +131,11 @@ class Table:
         return self._seen
 
 
+def keep_all(rows: DataFrame) -> DataFrame:
+    """The ``combine`` of an :class:`UpsertTable` that is a log, in which no row replaces another."""
+    return rows
+
+
 class UpsertTable(Table):
     """A keyed table for frequent small writes, whose cost follows the batch and not the table.
 

@@ -16,7 +16,7 @@ from orderlake.operators.joins import lookup
 from orderlake.plans import silver
 from orderlake.plans.bronze import bronze_rows
 from orderlake.schemas import RECENCY
-from orderlake.sources.tables import UpsertTable
+from orderlake.sources.tables import UpsertTable, keep_all
 from orderlake.sources.topics import Topic
 from orderlake.streaming.job import StreamJob, batch_label, reused
 
@@ -40,7 +40,7 @@ class LiveLines(StreamJob):
         super().__init__(topic.spark, f"{folder}/progress")
         self._topic = topic
         self.lines = UpsertTable(self.spark, f"{folder}/lines", silver.newest_lines)
-        self.quarantine = UpsertTable(self.spark, f"{folder}/quarantine", combine=lambda rows: rows)
+        self.quarantine = UpsertTable(self.spark, f"{folder}/quarantine", keep_all)
 
     def writer(self) -> DataStreamWriter:
         parsed = silver.parse_items(bronze_rows(self._topic.stream()))

@@ -16,7 +16,7 @@ from orderlake.operators.joins import lookup
 from orderlake.plans.bronze import bronze_rows
 from orderlake.plans.silver import usable_orders
 from orderlake.schemas import CLOSED_STATUSES, RECENCY
-from orderlake.sources.tables import Table, UpsertTable
+from orderlake.sources.tables import Table, UpsertTable, keep_all
 from orderlake.sources.topics import Topic
 from orderlake.streaming.job import StreamJob, batch_label, reused
 
@@ -35,7 +35,7 @@ class OverdueOrders(StreamJob):
         super().__init__(topic.spark, f"{folder}/progress")
         self._topic = topic
         self._deadline = F.col("first_seen") + time_to_finish
-        self._log = UpsertTable(self.spark, f"{folder}/status_log", combine=lambda rows: rows)
+        self._log = UpsertTable(self.spark, f"{folder}/status_log", keep_all)
         self._summaries = UpsertTable(self.spark, f"{folder}/summaries", _latest_summaries)
         self._clock = UpsertTable(self.spark, f"{folder}/clock", _greatest_time)
         self._watch_list = Table(self.spark, f"{folder}/watch_list")

@@ -77,8 +77,9 @@ def test_rank_matches_brute_force_when_hubs_are_sharded(spark, lines, small_limi
     assert_same_rows(ranked.collect(), brute_force_rank(lines, iterations=6))
 
 
-def test_rank_of_the_sample_matches_brute_force(spark, data_dir):
-    snapshot = str(data_dir / "sf0.01")
+@pytest.mark.parametrize("odd", [False, True])
+def test_rank_of_a_snapshot_matches_brute_force(spark, data_dir, odd_snapshot, odd):
+    snapshot = odd_snapshot if odd else str(data_dir / "sf0.01")
     _, lines = run_sql("SELECT order_id, product_id FROM raw_order_items", snapshot)
     ranked = queries.product_copurchase_rank(spark, snapshot).collect()
     assert_same_rows(ranked, brute_force_rank(lines))
