@@ -1,5 +1,7 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,19 +10,26 @@ from orderlake.operators.joins import lookup
 from orderlake.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, finish_at: int = 0
+) -> DataFrame:
     """For undirected edges of two non-null columns: each ``node`` with a neighbour, and one node as its ``component``.
 
     In each step every node merges into the neighbour, or itself, with the lowest hash. That removes a constant share
     of the nodes whatever the shape of the graph, so a chain of n nodes takes about log n steps, each on a smaller
     graph. Neighbours are only ever aggregated, never collected, so a node may have any number of them.
+
+    ``finish`` may take over from the steps once the graph has shrunk to ``finish_at`` edges. It is given those, as
+    the columns ``a`` and ``b``, and returns their nodes and components.
     """
     edges = materialize(_simple(edges.toDF("a", "b")))
     steps = []
-    while not edges.isEmpty():
+    while edges.count() > finish_at if finish else not edges.isEmpty():
         merged_into = materialize(_lowest_neighbours(edges, seed=len(steps)))
         edges = materialize(_simple(_renamed(_renamed(edges, "a", merged_into), "b", merged_into)))
         steps.append(merged_into)
+    if finish:
+        steps.append(materialize(finish(edges)))
 
     components = steps.pop() if steps else edges.toDF("node", "component")
     while steps:

@@ -2,9 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+BROADCAST_ENTRIES = 1_000_000
+
+
+def broadcast_if_small(table: DataFrame, entries: Column | None = None) -> DataFrame:
+    """A stored table of a few fixed-width columns, marked for broadcast if a count shows that it is small.
+
+    A larger one is returned as it is, and so joined by a shuffle. Where rows hold arrays, ``entries`` is their size.
+    """
+    total = table.count() if entries is None else table.agg(F.sum(entries)).first()[0] or 0
+    return F.broadcast(table) if total <= BROADCAST_ENTRIES else table
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table that has few rows per key. Null keys match nothing.

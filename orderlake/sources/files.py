@@ -13,6 +13,10 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The path with its file system, so that it means the same on every machine."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -34,7 +38,7 @@ class Location:
 
     def make_temporary_folder(self, prefix: str) -> str:
         """Create a uniquely named folder inside this one. Only that new folder goes when the application ends."""
-        path = f"{self._files.makeQualified(self._path).toString()}/{prefix}-{uuid.uuid4().hex}"
+        path = f"{self.qualified()}/{prefix}-{uuid.uuid4().hex}"
         made = Location(self._spark, path)
         made.make_folder()
         self._files.deleteOnExit(made._path)
@@ -48,11 +52,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
         """Create the file so that it appears whole or not at all. An existing file is never replaced."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
