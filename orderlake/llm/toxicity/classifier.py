@@ -173,7 +173,7 @@ def _fit_classifier(taught: DataFrame, vocabulary: HashIndex) -> LinearModel:
     table = taught.select("doc_id", "label", features.alias("features")).toArrow().sort_by("doc_id")
     lists, labels = table["features"].combine_chunks(), table["label"].to_numpy()
     examples = SparseRows(len(table), pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy())
-    return LinearModel.fit(examples, np.column_stack([1 - labels, labels]), len(vocabulary), penalty=0.2)
+    return LinearModel.fit(examples, np.column_stack([1 - labels, labels]), len(vocabulary), penalty=0.05)
 
 
 def _features(texts: pa.Array, vocabulary: HashIndex) -> SparseRows:
