@@ -84,7 +84,8 @@ def _item_windows(items: DataFrame, full_width: int, shortest_item: int) -> Data
                     hashes = reading.hashes(width).view(np.int64)
                     at = reading.usable(np.flatnonzero(widths[: len(hashes)] == width), width)
                     row = reading.owners[at]
-                    window = hashes[at], np.full(len(at), reading.is_template), at - bounds[row], reading.slots(at, width)
+                    kind = np.full(len(at), reading.is_template)
+                    window = hashes[at], kind, at - bounds[row], reading.slots(at, width)
                     words = reading.firsts[at], reading.stops[at + width - 1], reading.stops[bounds[row + 1] - 1]
                     yield rows["doc_id"].take(row), *window, np.full(len(at), width), *words
 

@@ -74,7 +74,7 @@ class ContentIndex:
         if not strangers.isEmpty():
             content.append(self._write_content(strangers.repartition(self._state["buckets"], "digest")))
 
-        added = union_all(map(self._content, content)).where("NOT hit").select("digest", F.col("doc_id").alias("keep_id"))
+        added = union_all(map(self._content, content)).where("NOT hit").selectExpr("digest", "doc_id AS keep_id")
         self._commit(
             members=[*self._state["members"], self._write("members", arrivals.select("doc_id", "digest"))],
             keys=[*self._state["keys"], self._write("keys", added)],

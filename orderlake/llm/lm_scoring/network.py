@@ -47,7 +47,8 @@ class WindowNetwork:
         """A network that predicts the shares of the classes, whatever the context."""
         network, random = cls(shape), np.random.default_rng(seed)
         network.embeddings[:] = random.normal(0, 0.3, network.embeddings.shape)
-        network.hidden_weights[:] = random.normal(0, network.hidden_weights.shape[1] ** -0.5, network.hidden_weights.shape)
+        units, inputs = network.hidden_weights.shape
+        network.hidden_weights[:] = random.normal(0, inputs**-0.5, (units, inputs))
         network.output_bias[:, 0] = log_class_shares
         return network
 

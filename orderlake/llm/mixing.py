@@ -76,7 +76,7 @@ def choose_exponent(tokens: np.ndarray, counts: np.ndarray, entropy: float, most
 
 
 def draw(sizes: DataFrame, mixture: Mixture, *, block_tokens: int = 65_536, seed: int = 0) -> DataFrame:
-    """One row for each time a document is read: ``doc_id``, ``source``, ``n_tokens``, ``epoch``, ``block``, ``progress``.
+    """One row per reading of a document: its sizes row with the ``epoch``, the ``block`` and the ``progress``.
 
     A source's documents are dealt by hash into blocks of about ``block_tokens``. Every epoch reads the blocks in a
     new permutation, until the source's quota is met to within half a document. So the documents of a source are

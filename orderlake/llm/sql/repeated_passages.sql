@@ -4,7 +4,8 @@ WITH split AS (
     SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place FROM split
 ), passages AS (
     SELECT doc_id, place, word, place + 35 <= n_words AS whole,
-        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING) AS passage
+        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+            AS passage
     FROM numbered
 ), judged AS (
     SELECT doc_id, place, word, whole AND count(*) OVER (PARTITION BY passage) > 1 AS repeated FROM passages

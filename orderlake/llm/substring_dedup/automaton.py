@@ -133,7 +133,7 @@ class ReferenceShard:
         for marks, stop in (matched, match.stop), (source, match.source_stop):
             marks[stop - match.length : stop - self._width + 1] = flags
 
-    def _findings(self, passage: Passage, words: list[bytes], marks: bytearray, in_reference: bool) -> Iterator[Finding]:
+    def _findings(self, passage: Passage, words: list, marks: bytearray, in_reference: bool) -> Iterator[Finding]:
         for run in _RUNS.finditer(marks, 0, len(words) - self._width + 1):
             start, stop = run.start(), run.end() + self._width - 1
             text = None if marks[start] else b" ".join(words[start:stop])

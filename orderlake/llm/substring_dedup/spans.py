@@ -75,7 +75,8 @@ def _merged(spans: DataFrame) -> DataFrame:
     reached = F.max("stop").over(along.rowsBetween(Window.unboundedPreceding, -1))
     marked = spans.distinct().withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
     numbered = marked.withColumn("span", F.count_if("opens").over(along))
-    return numbered.groupBy("doc_id", "span").agg(F.min("start").alias("start"), F.max("stop").alias("stop")).drop("span")
+    ends = F.min("start").alias("start"), F.max("stop").alias("stop")
+    return numbered.groupBy("doc_id", "span").agg(*ends).drop("span")
 
 
 def _cut_out(batches: Batches) -> Iterator[Columns]:

@@ -102,7 +102,8 @@ class TokenFiles:
                     for document, start, count in shard.documents():
                         yield document, first_token + start, count, shard.ids(start, count).astype("<u4").tobytes()
 
-        return map_rows(self._task_each("first_token"), read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+        schema = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
+        return map_rows(self._task_each("first_token"), read, schema)
 
     def sequences(self) -> DataFrame:
         """Each ``sequence`` by its number, with its ``input_ids`` and ``attention_mask``."""
@@ -149,10 +150,10 @@ class Shard:
     def ids(self, start: int, count: int) -> np.ndarray:
         """One or more ids from a position in the shard, whichever sequences they lie in."""
         size = self._rows_per_batch * self.sequence_length
-        parts = [
-            self._batch(number)["input_ids"].values.to_numpy()[max(0, start - number * size) : start + count - number * size]
-            for number in range(start // size, (start + count - 1) // size + 1)
-        ]
+        parts = []
+        for number in range(start // size, (start + count - 1) // size + 1):
+            first = start - number * size
+            parts.append(self._batch(number)["input_ids"].values.to_numpy()[max(0, first) : first + count])
         return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
     def documents(self) -> Iterator[tuple[int | None, int, int]]:
