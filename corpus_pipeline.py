@@ -29,7 +29,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group the smallest id. Texts without words all stay; rows without an id go, and a shared id stays once."""
+    """Of each group the smallest id. Texts without words stay; rows without an id go, and a shared id stays once."""
     return drop_near_duplicates(docs)
 
 
