@@ -11,12 +11,14 @@ from orderlake.schemas import text_schema
 _UNPARSED = "_unparsed"
 _OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
-# Senders write a missing cell as a bare NaN. Spark hands it to a text field with quotes around it.
-_PARSED_NAN = '"NaN"'
+# Senders write a missing cell as a bare NaN. Spark hands that, and a number too large for a double, to a text field
+# with quotes around it.
+_PARSED_NON_NUMBERS = ('"NaN"', '"Infinity"', '"-Infinity"')
 _PARSED_FRACTION = r"\A-?\d+\.\d+(?:E-?\d+)?\z"
 
 # In valid JSON, a quote between a word character and a colon can only be the end of a field name.
 _END_OF_NAME = r'(\w"\s*:\s*)'
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_NUMBER = r"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"
 
 
@@ -45,17 +47,26 @@ def read_payload(payload: Column, verbatim: Sequence[str], typed: Sequence[str]
         exact = F.when(doubtful, parse(_without_bare_values(payload))).otherwise(record)
         return F.when(record[_UNPARSED].isNull(), exact)
 
-    return F.explode(F.transform(F.array(parse(payload)), as_written))
+    return F.explode(F.transform(F.array(parse(_unless_infinite(payload))), as_written))
 
 
 def payload_field_names(payload: Column) -> Column:
     """The distinct top-level field names of a payload; null unless it is one whole JSON object."""
-    return F.array_distinct(F.map_keys(F.from_json(payload, "map<string,string>", _OPTIONS)))
+    return F.array_distinct(F.map_keys(F.from_json(_unless_infinite(payload), "map<string,string>", _OPTIONS)))
+
+
+def _unless_infinite(payload: Column) -> Column:
+    """The payload, or just an opening brace if it has a bare ``Infinity`` or ``INF``.
+
+    Spark allows those together with ``NaN``. No valid payload has a capital I outside its strings.
+    """
+    is_infinite = payload.contains("I") & F.regexp_replace(payload, _JSON_STRING, "").contains("I")
+    return F.when(is_infinite, "{").otherwise(payload)
 
 
 def _may_be_respelt(text: Column) -> Column:
     """Whether Spark may have made this text from another spelling: ``NaN``, ``-0``, ``1.50`` or ``1e3``."""
-    return text.isin(_PARSED_NAN, "0") | (text.contains(".") & text.rlike(_PARSED_FRACTION))
+    return text.isin(*_PARSED_NON_NUMBERS, "0") | (text.contains(".") & text.rlike(_PARSED_FRACTION))
 
 
 def _without_bare_values(payload: Column) -> Column:

@@ -42,7 +42,10 @@ PAYLOADS = {
     '{"id": "NaN"}': ("NaN",),
     '{"id": "\\"NaN\\""}': ('"NaN"',),
     '{"id": "1.50", "note": "x\\": 2"}': ("1.50",),
-    **{f'{{"id": {number}}}': (number,) for number in ("7", "1.50", "1e3", "-0", "1" * 30)},
+    **{f'{{"id": {number}}}': (number,) for number in ("7", "1.50", "1e3", "-0", "1" * 30, "1e400", "-2e400")},
+    '{"id": "Infinity", "note": "a \\" -INF"}': ("Infinity",),
+    **dict.fromkeys(f'{{"id": {token}}}' for token in ("Infinity", "-Infinity", "+Infinity", "+INF", "-INF")),
+    '{"id": "a", "other": [Infinity]}': None,
     **dict.fromkeys(["{}", '{"id": null}', '{"id": NaN}', '{"ID": "a"}', '{"_unparsed": "a"}'], (None,)),
     **dict.fromkeys([None, "", " ", "[]", '[{"id": "a"}]', "null", "7", "text", '{"id": "a"', '{"id": "a", "b": [1']),
 }
