@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.models.measure import Measure
-from orderlake.operators.joins import lookup
+from orderlake.operators.joins import broadcast_if_small, lookup
 from orderlake.schemas import PRODUCT_MEASURES
 from orderlake.sources.scratch import materialize
 
@@ -26,7 +26,7 @@ def suggest_categories(dim_product: DataFrame, folds: int = FOLDS) -> DataFrame:
     known = F.col("product_category_name_english").alias("known_category")
     products = materialize(dim_product.select("product_id", known, fold, *logarithms))
     labelled = products.where(F.isnotnull("known_category"))
-    judged = lookup(products, materialize(_models(labelled, folds)), "fold")
+    judged = lookup(products, broadcast_if_small(materialize(_models(labelled, folds)), F.size("categories")), "fold")
     suggestion = F.coalesce(F.array_min(F.transform("categories", _with_cost))["name"], _label_of_another(labelled))
     return judged.select("product_id", "known_category", suggestion.alias("suggested_category"))
 

@@ -4,46 +4,50 @@ Both are generalised linear models, which are fitted in a handful of passes howe
 the ``facts`` of :func:`orderlake.models.delivery_features.order_facts`, learn from its past orders and score the rest.
 """
 
-import math
-
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.models.delivery_features import MOST_DAYS, PREDICTORS, save_track_records, with_features
+from orderlake.models.delivery_features import PREDICTORS, save_track_records, with_features
 from orderlake.models.measure import Measure
 from orderlake.operators.quantiles import value_ranks
 from orderlake.sources.scratch import materialize
 
 _PRIOR_WEIGHT = 0.1
 
+# In logarithms: an order that took about seven times the median weighs half as much as a usual one.
+_HALF_WEIGHT_DISTANCE = 2.0
+
 
 def train_delivery_time(facts: DataFrame, path: str) -> None:
-    """Fit a regression on the logarithm of the days, which aims at their median, and save it to a new folder."""
-    label = F.when(F.isnotnull("actual_days"), F.log1p(F.least("actual_days", F.lit(MOST_DAYS))))
-    _train(facts, label, "gaussian", path)
+    """Fit a regression on the logarithm of the days, which aims at their median, and save it to a new folder.
+
+    The fit is robust: an order weighs the less the farther its days lie from the usual, as with a placeholder date.
+    """
+    label = F.log1p("actual_days")
+    distance = (label - F.log1p(_median_days(facts))) / _HALF_WEIGHT_DISTANCE
+    _train(facts, label, 1 / (1 + distance**4), "gaussian", path)
 
 
 def predict_delivery_time(facts: DataFrame, path: str) -> DataFrame:
     """``predicted_days`` for the new orders from the saved model, beside ``actual_days`` where those are known."""
-    days = F.expm1(F.greatest(F.least("prediction", F.lit(math.log1p(MOST_DAYS))), F.lit(0.0)))
+    days = F.expm1(F.greatest("prediction", F.lit(0.0)))
     return _predict(facts, path).select("order_id", "actual_days", days.alias("predicted_days"))
 
 
 def measure_delivery_time(facts: DataFrame, predictions: DataFrame) -> Measure:
     """The mean absolute error in days, against always predicting the median of the past."""
-    median = facts.where("is_past").agg(F.percentile_approx("actual_days", 0.5)).scalar()
     errors = predictions.select(
         F.abs(F.col("actual_days") - F.col("predicted_days")).alias("model"),
-        F.abs(F.col("actual_days") - median).alias("baseline"),
+        F.abs(F.col("actual_days") - _median_days(facts)).alias("baseline"),
     )
     return Measure("Delivery time, mean absolute error", *errors.agg(F.avg("model"), F.avg("baseline")).first())
 
 
 def train_late_risk(facts: DataFrame, path: str) -> None:
     """Fit a logistic regression on whether past orders missed their promised day, and save it to a new folder."""
-    _train(facts, F.col("was_late").cast("double"), "binomial", path)
+    _train(facts, F.col("was_late").cast("double"), F.lit(1.0), "binomial", path)
 
 
 def predict_late_risk(facts: DataFrame, path: str) -> DataFrame:
@@ -62,10 +66,15 @@ def measure_late_risk(predictions: DataFrame) -> Measure:
     return Measure("Late delivery, area under the ROC curve", ranked.agg(area).first()[0], 0.5)
 
 
-def _train(facts: DataFrame, label: Column, family: str, path: str) -> None:
+def _median_days(facts: DataFrame) -> Column:
+    orders = facts.where("is_past").select("order_id", "actual_days").distinct()
+    return orders.agg(F.percentile_approx("actual_days", 0.5)).scalar()
+
+
+def _train(facts: DataFrame, label: Column, weight: Column, family: str, path: str) -> None:
     past = facts.where("is_past")
     save_track_records(past, path)
-    labelled = with_features(past, path).select("features", label.alias("label"), F.lit(1.0).alias("weight"))
+    labelled = with_features(past, path).select("features", label.alias("label"), weight.alias("weight"))
     examples = materialize(labelled.where(F.isnotnull("label")))
     estimator = GeneralizedLinearRegression(family=family, weightCol="weight", tol=1e-3)
     estimator.fit(examples.union(_prior(examples))).save(f"{path}/estimator")

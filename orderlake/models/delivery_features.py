@@ -1,7 +1,8 @@
 """What the delivery models know of an order at the moment of its purchase.
 
-The predictors are the promised time, the weight, whether the parcel stays in its state, and the track records of its
-seller and of its route. Track records come only from orders that were delivered before the cut-off.
+The predictors are the promised time, the number and weight of all lines, whether all parcels stay in their state, and
+the track records of the sellers and routes, on average and at worst. Track records come only from orders that were
+delivered before the cut-off. Spans and weights enter as logarithms, so none has to be cut off or left out.
 """
 
 from datetime import date
@@ -19,20 +20,22 @@ from orderlake.session import side_by_side
 from orderlake.sources.scratch import materialize
 
 PREDICTORS = (
-    "log_promised_days",
+    "promise",
+    "far_promise",
     "no_promise",
     "stays_in_state",
     "unknown_route",
-    "log_promised_days_in_state",
-    "kilograms",
+    "promise_in_state",
+    "log_kilograms",
+    "log_lines",
     "route_pace",
+    "slowest_route",
     "seller_handling",
+    "slowest_seller",
     "seller_handling_in_state",
 )
 
-# Longer spans and heavier parcels are taken for typing errors or placeholder dates.
-MOST_DAYS = 120.0
-MOST_KILOGRAMS = 50.0
+_OF_ORDER = ("order_id", "promised_days", "is_past", "actual_days", "was_late")
 
 # What is tracked, and for whom: a seller's days to hand a parcel over, and a route's pace against the promise.
 _RECORDS = {"handling": "seller_id", "pace": "route"}
@@ -44,6 +47,7 @@ _PRIOR_ORDERS = 3.0
 def order_facts(star: Star, cutoff: date) -> DataFrame:
     """What was known of each order at its purchase and how it ended, with ``is_past`` for those to learn from.
 
+    There is one row per order and seller, with that seller's ``lines`` and ``kilograms``.
     Orders purchased before the cut-off but not delivered by then are neither learnt from nor scored.
     """
     start = wall_clock(cutoff)
@@ -51,19 +55,20 @@ def order_facts(star: Star, cutoff: date) -> DataFrame:
     is_new = F.coalesce(purchased >= start, F.lit(False))
     is_past = ~is_new & (F.col("order_delivered_customer_date") < start)
     handed_over = F.when(F.col("order_delivered_carrier_date") < start, F.col("order_delivered_carrier_date"))
-    promised = _plausible(days_between(purchased, "order_estimated_delivery_date"))
-    transit = _plausible(days_between(handed_over, "order_delivered_customer_date"))
+    promised = _forward(days_between(purchased, "order_estimated_delivery_date"))
+    transit = _forward(days_between(handed_over, "order_delivered_customer_date"))
     origin, destination = (F.upper(F.trim(name)) for name in ("seller_state", "customer_state"))
-    orders = _with_first_line(star).where(is_new | is_past)
+    orders = _with_parcels(star).where(is_new | is_past)
     return materialize(
         orders.select(
             "order_id",
             "seller_id",
             F.struct(origin.alias("origin"), destination.alias("destination")).alias("route"),
             promised.alias("promised_days"),
-            F.when(F.col("product_weight_g") > 0, F.col("product_weight_g") / 1_000).alias("kilograms"),
+            F.zeroifnull("lines").alias("lines"),
+            "kilograms",
             is_past.alias("is_past"),
-            F.when(is_past, _plausible(days_between(purchased, handed_over))).alias("handling"),
+            F.when(is_past, F.log1p(_forward(days_between(purchased, handed_over)))).alias("handling"),
             F.when(is_past, F.log1p(transit) - F.log1p(promised)).alias("pace"),
             delivery_days().alias("actual_days"),
             was_late().alias("was_late"),
@@ -73,58 +78,76 @@ def order_facts(star: Star, cutoff: date) -> DataFrame:
 
 def save_track_records(past: DataFrame, model_path: str) -> None:
     """Store, as part of a model, how each seller and route did on the past orders, and what was usually promised."""
-    usual_promise = past.agg(F.avg(F.log1p("promised_days")).alias("log_days"))
+    usual_promise = past.agg(F.percentile_approx(F.log1p("promised_days"), 0.5).alias("log_days"))
     writes = [partial(_save_record, past, name, model_path) for name in _RECORDS]
     side_by_side(past.sparkSession, [*writes, partial(usual_promise.write.parquet, f"{model_path}/promise")])
 
 
-def with_features(orders: DataFrame, model_path: str) -> DataFrame:
-    """Add the :data:`PREDICTORS` as the vector ``features``.
+def with_features(facts: DataFrame, model_path: str) -> DataFrame:
+    """One row per order, with the :data:`PREDICTORS` as the vector ``features``.
 
-    An unknown one is 0. The promise and the track records count from their means, so for them that is the usual value.
+    An unknown one is 0. The promise and the track records count from their usual values, so for them 0 is usual.
     """
-    spark = orders.sparkSession
+    spark = facts.sparkSession
     for name, holder in _RECORDS.items():
-        orders = lookup(orders, spark.read.parquet(f"{model_path}/{name}"), holder)
+        facts = lookup(facts, spark.read.parquet(f"{model_path}/{name}"), holder)
+    orders = facts.groupBy(*_OF_ORDER).agg(
+        F.sum("lines").alias("lines"),
+        F.sum("kilograms").alias("kilograms"),
+        F.min((F.col("route.origin") == F.col("route.destination")).cast("double")).alias("stays_in_state"),
+        *(F.avg(_above_usual(name)).alias(name) for name in _RECORDS),
+        *(F.max(_above_usual(name)).alias(f"worst_{name}") for name in _RECORDS),
+    )
     promise = F.log1p("promised_days") - spark.read.schema("log_days double").parquet(f"{model_path}/promise").scalar()
-    stays_in_state = (F.col("route.origin") == F.col("route.destination")).cast("double")
+    stays_in_state = F.col("stays_in_state")
+    # The arc tangent follows a promise near the usual one. What it leaves of a far one has a slope of its own.
     values = {
-        "log_promised_days": promise,
+        "promise": F.atan(promise),
+        "far_promise": promise - F.atan(promise),
         "no_promise": F.isnull("promised_days"),
         "stays_in_state": stays_in_state,
         "unknown_route": stays_in_state.isNull(),
-        "log_promised_days_in_state": promise * stays_in_state,
-        "kilograms": F.least(F.zeroifnull("kilograms"), F.lit(MOST_KILOGRAMS)),
-        "route_pace": _above_mean("pace"),
-        "seller_handling": _above_mean("handling"),
-        "seller_handling_in_state": _above_mean("handling") * stays_in_state,
+        "promise_in_state": F.atan(promise) * stays_in_state,
+        "log_kilograms": F.log1p("kilograms"),
+        "log_lines": F.log("lines"),
+        "route_pace": F.col("pace"),
+        "slowest_route": F.col("worst_pace") - F.col("pace"),
+        "seller_handling": F.col("handling"),
+        "slowest_seller": F.col("worst_handling") - F.col("handling"),
+        "seller_handling_in_state": F.col("handling") * stays_in_state,
     }
     features = F.array(*(F.zeroifnull(values[name].cast("double")) for name in PREDICTORS))
-    return orders.withColumn("features", array_to_vector(features))
+    return orders.select(*_OF_ORDER, array_to_vector(features).alias("features"))
 
 
-def _with_first_line(star: Star) -> DataFrame:
-    """The orders with their customer's state, and the seller's state and product's weight of their first line."""
-    first = F.min(F.struct(F.isnull("item_sequence"), "item_sequence", "seller_id", "product_id")).alias("first")
-    lines = star.fact_order_items.groupBy("order_id").agg(first)
-    orders = star.orders.join(lines.select("order_id", "first.seller_id", "first.product_id"), "order_id", "left")
-    orders = lookup(orders, star.dim_customer.select("customer_id", "customer_state"), "customer_id")
-    orders = lookup(orders, star.dim_seller.select("seller_id", "seller_state"), "seller_id")
-    return lookup(orders, star.dim_product.select("product_id", "product_weight_g"), "product_id")
+def _with_parcels(star: Star) -> DataFrame:
+    """The orders with their customer's state, once for each seller of theirs, with all lines of that seller."""
+    lines = lookup(star.fact_order_items, star.dim_product.select("product_id", "product_weight_g"), "product_id")
+    kilograms = F.sum(F.when(F.col("product_weight_g") > 0, F.col("product_weight_g") / 1_000)).alias("kilograms")
+    parcels = lines.groupBy("order_id", "seller_id").agg(F.count("*").alias("lines"), kilograms)
+    parcels = lookup(parcels, star.dim_seller.select("seller_id", "seller_state"), "seller_id")
+    return star.orders_with("customer_state").join(parcels, "order_id", "left")
 
 
-def _plausible(days: Column) -> Column:
-    return F.when(days.between(0, MOST_DAYS), days)
+def _forward(days: Column) -> Column:
+    return F.when(days >= 0, days)
 
 
 def _save_record(past: DataFrame, name: str, model_path: str) -> None:
-    overall = past.agg(F.avg(name)).scalar()
-    record = past.groupBy(_RECORDS[name]).agg(F.sum(name).alias(f"{name}_sum"), F.count(name).alias(f"{name}_orders"))
+    centred = past.withColumn(f"{name}_usual", past.agg(F.percentile_approx(name, 0.5)).scalar())
+    totals = F.sum(_deviation(name)).alias(f"{name}_sum"), F.count(name).alias(f"{name}_orders")
+    record = centred.groupBy(_RECORDS[name], f"{name}_usual").agg(*totals)
+    overall = centred.agg(F.avg(_deviation(name))).scalar()
     record.withColumn(f"{name}_overall", overall).write.parquet(f"{model_path}/{name}")
 
 
-def _above_mean(name: str) -> Column:
+def _deviation(name: str) -> Column:
+    """An order's distance from the median. The arc tangent keeps one placeholder date from ruining a record."""
+    return F.atan(F.col(name) - F.col(f"{name}_usual"))
+
+
+def _above_usual(name: str) -> Column:
     """A past order is taken out of its own track record, or the fit would trust the record too much."""
     others = F.col(f"{name}_orders") - F.isnotnull(name).cast("int")
-    excess = F.col(f"{name}_sum") - F.zeroifnull(name) - others * F.col(f"{name}_overall")
-    return excess / (others + _PRIOR_ORDERS)
+    excess = F.col(f"{name}_sum") - F.zeroifnull(_deviation(name)) - others * F.col(f"{name}_overall")
+    return F.zeroifnull(excess / (others + _PRIOR_ORDERS))

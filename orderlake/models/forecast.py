@@ -15,7 +15,7 @@ from orderlake.plans.gold import Star
 from orderlake.sources.scratch import materialize
 
 HORIZON_DAYS = 28
-RECENT_WEEKS = 39
+HALF_LIFE_DAYS = 91
 
 _WEEK = 7
 
@@ -27,22 +27,25 @@ def daily_orders(star: Star) -> DataFrame:
     return materialize(placed.dropna().groupBy("customer_state", "day").agg(F.count("*").alias("orders")))
 
 
-def forecast_orders(counts: DataFrame, start: date, days: int = HORIZON_DAYS, weeks: int = RECENT_WEEKS) -> DataFrame:
+def forecast_orders(
+    counts: DataFrame, start: date, days: int = HORIZON_DAYS, half_life: float = HALF_LIFE_DAYS
+) -> DataFrame:
     """For each state with orders before ``start`` and each of the days from then on, the forecast and the truth.
 
-    It is learnt from the ``weeks`` before ``start``.
+    It is learnt from all days before ``start``. A day counts half as much as one that is ``half_life`` days later.
     """
     history = counts.withColumn("step", F.datediff("day", F.lit(start))).where(F.col("step") < 0)
-    recent_orders = F.sum(F.when(F.col("step") >= -weeks * _WEEK, F.col("orders")))
-    states = history.groupBy("customer_state").agg(recent_orders.alias("state_orders"))
-    share = F.try_divide("state_orders", history.agg(recent_orders).scalar())
+    weight = F.pow(0.5, (F.lit(history.agg(F.max("step")).first()[0] or 0) - F.col("step")) / half_life)
+    weighted_orders = F.sum(weight * F.col("orders"))
+    states = history.groupBy("customer_state").agg(weighted_orders.alias("state_orders"))
+    share = F.try_divide("state_orders", history.agg(weighted_orders).scalar())
 
     step = F.col("step")
     all_states = F.col("level") * (1 + F.col("growth") * (step - F.col("centre")))
     forecast = (
         states.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .withColumn("weekday", F.pmod(step, F.lit(_WEEK)))
-        .join(_weekday_trends(history, weeks), "weekday", "left")
+        .join(_weekday_trends(history, weight), "weekday", "left")
         .select(
             "customer_state",
             F.date_add(F.lit(start), step).alias("day"),
@@ -69,26 +72,35 @@ def measure_forecast(counts: DataFrame, forecast: DataFrame, start: date) -> Mea
     return Measure("Daily orders, summed squared error", *errors.first())
 
 
-def _weekday_trends(history: DataFrame, weeks: int) -> DataFrame:
-    """Per weekday, its mean ``level`` of orders at the step ``centre``, and the relative ``growth`` per day of all.
+def _ordinary_days(history: DataFrame) -> DataFrame:
+    """The ``orders`` of all states on each ordinary day, with its ``step`` and ``weekday``.
 
-    A day is ordinary if it lies within half of its weekday's median, plus three standard deviations of chance.
+    Only weeks with an order have days, so a placeholder date doesn't add decades of empty ones. A day is ordinary if
+    it lies within half of what its week and weekday suggest, plus three standard deviations of chance.
     """
-    first_step = history.agg(F.greatest(F.min("step"), F.lit(-weeks * _WEEK)).alias("first"))
-    calendar = first_step.select(F.explode(F.sequence("first", F.lit(-1))).alias("step"))
+    week = F.floor(F.col("step") / _WEEK).cast("int")
+    calendar = history.select(F.explode(F.sequence(week * _WEEK, week * _WEEK + (_WEEK - 1))).alias("step")).distinct()
     totals = calendar.join(history, "step", "left").groupBy("step").agg(F.zeroifnull(F.sum("orders")).alias("orders"))
-
-    same_weekday = Window.partitionBy("weekday")
-    orders = F.col("orders")
-    usual = F.col("usual")
-    ordinary = (
-        totals.withColumn("weekday", F.pmod("step", F.lit(_WEEK)))
-        .withColumn("usual", F.median(orders).over(same_weekday))
-        .where(F.abs(orders - usual) <= usual / 2 + 3 * F.sqrt(usual + 1))
-    )
-    weekdays = ordinary.groupBy("weekday").agg(
-        F.avg(orders).alias("level"), F.avg("step").alias("centre"), F.regr_slope(orders, "step").alias("slope")
+    days = totals.withColumns(
+        {"weekday": F.pmod("step", F.lit(_WEEK)), "of_week": F.median("orders").over(Window.partitionBy(week)) + 1}
     )
+    of_weekday = F.median(F.col("orders") / F.col("of_week")).over(Window.partitionBy("weekday"))
+    usual = F.col("usual")
+    judged = days.withColumn("usual", F.col("of_week") * of_weekday)
+    return judged.where(F.abs(F.col("orders") - usual) <= usual / 2 + 3 * F.sqrt(usual + 1))
+
+
+def _weekday_trends(history: DataFrame, weight: Column) -> DataFrame:
+    """Per weekday, its mean ``level`` of orders at the step ``centre``, and the relative ``growth`` per day of all."""
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(weight * value), F.sum(weight))
+
+    orders, step = F.col("orders"), F.col("step").cast("double")
+    # The one squared day keeps the slope at 0 where a weekday was seen only once.
+    slope = (mean(orders * step) - mean(orders) * mean(step)) / (mean(step * step) - mean(step) ** 2 + 1)
+    weekdays = _ordinary_days(history).groupBy("weekday")
+    weekdays = weekdays.agg(mean(orders).alias("level"), mean(step).alias("centre"), slope.alias("slope"))
     growth = F.zeroifnull(F.try_divide(F.sum("slope"), F.sum("level"))).alias("growth")
     week = weekdays.agg(F.collect_list(F.struct("weekday", "level", "centre")).alias("weekdays"), growth)
     return week.select(F.inline("weekdays"), "growth")

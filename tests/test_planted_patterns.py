@@ -1,6 +1,6 @@
 """Each model recovers a pattern that was planted in a small made-up shop, beside a few odd rows."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
@@ -13,14 +13,14 @@ from tests.support.messages import day, order, star
 CUTOFF = 100
 
 
-def shipped(order_id, bought, handling_days):
-    """An order that is promised within a week and spends two days in transit."""
+def shipped(order_id, bought, handling_days, promised_days=7):
+    """An order that spends two days in transit."""
     return order(
         order_id,
         order_purchase_timestamp=str(day(bought)),
         order_delivered_carrier_date=str(day(bought + handling_days)),
         order_delivered_customer_date=str(day(bought + handling_days + 2)),
-        order_estimated_delivery_date=str(day(bought + 7)),
+        order_estimated_delivery_date=str(day(bought + promised_days)),
     )
 
 
@@ -49,6 +49,23 @@ def test_the_slow_seller_is_expected_to_be_late(two_sellers, tmp_path):
     assert risks["quick"] < 0.05 < risks["bare"] < 0.95 < risks["slow"]
 
 
+def test_every_line_counts_and_no_weight_or_promise_is_cut_off(spark, tmp_path):
+    contents = {"light": ["pen", "pen"], "heavy": ["pen", "bed"], "heavier": ["pen", "safe"]}
+    orders, lines = [], []
+    for kind, handling_days in (("light", 30), ("heavy", 135), ("heavier", 400)):
+        for bought in [*range(-500, -470), CUTOFF]:
+            order_id = kind if bought == CUTOFF else f"{kind}{bought}"
+            orders.append(shipped(order_id, bought, handling_days, promised_days=137))
+            lines += [{"order_id": order_id, "product_id": name} for name in contents[kind]]
+    grams = {"pen": "100", "bed": "30000", "safe": "300000"}
+    products = [{"product_id": name, "product_weight_g": weight} for name, weight in grams.items()]
+    facts = order_facts(star(spark, orders, raw_order_items=lines, raw_products=products), day(CUTOFF).date())
+    assert rows_of(facts.where("order_id = 'heavy'"), "promised_days", "kilograms") == [(137.0, 30.1)]
+    delivery.train_delivery_time(facts, str(tmp_path))
+    days = dict(rows_of(delivery.predict_delivery_time(facts, str(tmp_path)), "order_id", "predicted_days"))
+    assert days == pytest.approx({"light": 32, "heavy": 137, "heavier": 402}, rel=0.1)
+
+
 def test_the_forecast_follows_weekdays_and_growth_but_not_a_sale_or_a_closed_day(spark):
     def usual(step):
         return round((1_000 + 3 * step) * (0.5 if step % 7 in (5, 6) else 1))
@@ -57,9 +74,16 @@ def test_the_forecast_follows_weekdays_and_growth_but_not_a_sale_or_a_closed_day
     orders = {step: usual(step) for step in range(-140, 28) if step != -3} | {-5: 20_000}
     rows = [("AA", start + timedelta(days=step), count) for step, count in orders.items()]
     counts = frame(spark, "customer_state string, day date, orders bigint", [*rows, ("gone", day(-2_000).date(), 1)])
-    result = forecast.forecast_orders(counts, start, weeks=20).collect()
+    result = forecast.forecast_orders(counts, start).collect()
     assert len(result) == 2 * 28
-    assert all(row.forecast_orders == pytest.approx(row.actual_orders, rel=0.02) for row in result)
+    assert all(row.forecast_orders == pytest.approx(row.actual_orders, rel=0.02, abs=1e-6) for row in result)
+
+
+def test_history_of_any_age_counts_in_the_forecast(spark):
+    start = day(CUTOFF).date()
+    rows = [("AA", start - timedelta(days=age), 10) for age in range(400, 730)] + [("AA", date(1970, 1, 1), 1)]
+    result = forecast.forecast_orders(frame(spark, "customer_state string, day date, orders bigint", rows), start)
+    assert [row.forecast_orders for row in result.collect()] == pytest.approx([10] * 28, rel=0.15)
 
 
 def test_a_buyer_is_offered_more_of_a_liked_category_before_the_best_seller(spark):
