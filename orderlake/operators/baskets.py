@@ -58,16 +58,26 @@ def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
 def partner_counts(members: DataFrame) -> DataFrame:
     """Each ``item`` that shares a basket, with the number of different ``partners`` that it shares one with.
 
-    The partners in an item's largest basket are counted from that basket's size. Only those in its other baskets
-    are listed, to count the ones that the largest does not hold as well.
+    The partners in an item's largest basket are counted from that basket's size. Items that lie in exactly the same
+    bulk baskets are of one *kind*, and meet in their other bulk baskets as kinds, weighted by their numbers. Only
+    the partners in small baskets are listed one by one.
     """
     sized = materialize(_in_shared_baskets(members))
-    largest = sized.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("largest"))
-    elsewhere = lookup(sized, largest, "item", "inner").where(F.col("basket") != F.col("largest.basket"))
-    listed = _basket_mates(elsewhere, sized).select("item_a", "largest_a.basket", F.col("item_b").alias("item"))
-    further = lookup(listed.distinct(), sized, ["basket", "item"], "left_anti")
-    in_largest = largest.select("item", (F.col("largest.size") - 1).alias("partners"))
-    return in_largest.union(further.select("item_a", F.lit(1))).groupBy("item").agg(F.sum("partners").alias("partners"))
+    is_bulk = F.col("size") > _ITEMS_PER_TILE
+    signature = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in range(2)))
+    kinds = materialize(sized.where(is_bulk).groupBy("item").agg(signature.alias("kind")))
+    by_kind = lookup(sized.where(is_bulk), kinds, "item").groupBy("basket", "size", F.col("kind").alias("item"))
+    by_kind = materialize(by_kind.agg(F.count("*").alias("weight")))
+    kinds_met = materialize(_beyond_largest(by_kind, is_bulk).toDF("kind_a", "kind_b", "weight"))
+
+    items_met = _beyond_largest(sized.withColumn("weight", F.lit(1)), ~is_bulk)
+    for side in "ab":
+        items_met = lookup(items_met, kinds.toDF(f"item_{side}", f"kind_{side}"), f"item_{side}")
+    in_small = lookup(items_met, kinds_met.drop("weight"), ["kind_a", "kind_b"], "left_anti").select("item_a", "weight")
+    per_kind = kinds_met.groupBy(F.col("kind_a").alias("kind")).agg(F.sum("weight").alias("weight"))
+    in_bulk = lookup(kinds, per_kind, "kind", "inner").select("item", "weight")
+    in_largest = sized.groupBy("item").agg((F.max("size") - 1).alias("partners"))
+    return in_largest.union(in_bulk).union(in_small).groupBy("item").agg(F.sum("partners").alias("partners"))
 
 
 def page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -144,6 +154,15 @@ def _in_shared_baskets(members: DataFrame) -> DataFrame:
     return lookup(members, _shared_baskets(members), "basket", "inner")
 
 
+def _beyond_largest(sized: DataFrame, is_searched: Column) -> DataFrame:
+    """Each ``item_b``, with its ``weight``, that an ``item_a`` meets in these baskets but not in its largest."""
+    largest = sized.groupBy("item").agg(F.max(F.struct("size", "basket"))["basket"].alias("largest"))
+    elsewhere = lookup(sized.where(is_searched), largest, "item", "inner").where(F.col("basket") != F.col("largest"))
+    met = _basket_mates(elsewhere, sized.where(is_searched)).select("item_a", "largest_a", "item_b", "weight_b")
+    further = lookup(met.distinct().toDF("item_a", "basket", "item", "met"), sized, ["basket", "item"], "left_anti")
+    return further.select("item_a", F.col("item").alias("item_b"), F.col("met").alias("weight"))
+
+
 def _basket_mates(left: DataFrame, right: DataFrame) -> DataFrame:
     """Each left row beside each right row of its basket, with ``_a`` and ``_b`` after their column names.
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.operators import baskets
+from orderlake.operators.frames import union_all
 from orderlake.reports import products, queries
 from tests.support.frames import assert_same_rows, frame, rows_of
 from tests.support.snapshots import run_sql
@@ -93,3 +94,13 @@ def test_an_order_with_billions_of_pairs_is_counted_without_listing_them(spark):
     assert rows_of(products.bought_together(lines)) == [("p1", "p2", 2, 2, 2, 1.0)]
     neighbours = products.copurchase_rank(lines, iterations=1).groupBy("neighbours").count()
     assert rows_of(neighbours) == [(2, 1), (size - 1, size - 2), (size, 2)]
+
+
+def test_overlapping_bulk_orders_are_counted_without_listing_their_pairs(spark):
+    bulk = [spark.range(start, start + 50_000).select(F.lit(start), "id") for start in (0, 20_000, 40_000)]
+    small = spark.range(90_000).select(-1 - F.col("id") % 45_000, "id")
+    members = baskets.memberships(union_all(rows.toDF("basket", "item") for rows in [*bulk, small]), "basket", "item")
+    in_bulk = [49_999] * 20_000 + [69_999] * 20_000 + [89_999] * 10_000 + [69_999] * 20_000 + [49_999] * 20_000
+    shares_bulk_order = [item % 45_000 % 20_000 < 5_000 for item in range(90_000)]
+    expected = [count + (not shared) for count, shared in zip(in_bulk, shares_bulk_order)]
+    assert baskets.partner_counts(members).toArrow().sort_by("item")["partners"].to_pylist() == expected
