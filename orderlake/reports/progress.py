@@ -2,12 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.times import date_of, month_of
 from orderlake.operators.calendar import every_day_of
 from orderlake.operators.frames import one_row_each
+from orderlake.operators.joins import lookup
 from orderlake.operators.running import in_even_slices, next_row, previous_row, sum_before, sum_of_others, with_running
 from orderlake.plans.gold import Star
 from orderlake.plans.silver import usable_orders
@@ -15,6 +16,8 @@ from orderlake.plans.silver_store import read_silver
 from orderlake.schemas import CLOSED_STATUSES, LOST_STATUSES, OPEN_STATUSES, RECENCY
 from orderlake.sources.scratch import materialize
 
+_MESSAGES_PER_WINDOW = 5_000
+
 
 def open_orders(spark: SparkSession, silver_path: str, report_date: date) -> DataFrame:
     """The unfinished orders with their age, read from the folders of the open statuses alone."""
@@ -83,11 +86,36 @@ def open_order_backlog(star: Star) -> DataFrame:
 def status_history(bronze: DataFrame) -> DataFrame:
     """The periods that each order spent in one status: every longest run of its messages that agree on it.
 
-    A stuck order may hold a large share of all messages and flap between statuses in each, so neither its messages
-    nor its periods are put into one window. The messages are stored first, so that slicing doesn't parse them twice.
+    Nearly every order has a few messages and needs only a window. A stuck order may hold a large share of all, and
+    flap between statuses in each, so such orders are cut into slices instead.
     """
+    messages = materialize(usable_orders(bronze).select("order_id", "order_status", *RECENCY))
+    stuck = materialize(messages.groupBy("order_id").count().where(F.col("count") > _MESSAGES_PER_WINDOW)[["order_id"]])
+    usual = _periods_in_one_window(lookup(messages, stuck, "order_id", "left_anti"))
+    if stuck.isEmpty():
+        return usual
+    return usual.union(_periods_in_slices(lookup(messages, stuck, "order_id", "left_semi")))
+
+
+def _periods_in_one_window(messages: DataFrame) -> DataFrame:
+    along = Window.partitionBy("order_id").orderBy(*RECENCY)
+    whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = messages.withColumns(
+        {
+            "previous": F.lag(F.struct("order_status")).over(along),
+            "position": F.row_number().over(along) - 1,
+            "last_position": F.count("*").over(whole) - 1,
+        }
+    )
+    neighbours = {
+        "earlier_periods": F.row_number().over(along) - 1,
+        "next": F.lead(F.struct("kafka_timestamp", "order_status", "position")).over(along),
+    }
+    return _described(placed.where(_starts_period()).withColumns(neighbours))
+
+
+def _periods_in_slices(messages: DataFrame) -> DataFrame:
     order = ["order_id"]
-    messages = materialize(usable_orders(bronze).select(*order, "order_status", *RECENCY))
     placed = with_running(
         in_even_slices(messages, order, RECENCY),
         order,
@@ -96,14 +124,21 @@ def status_history(bronze: DataFrame) -> DataFrame:
         position=sum_before(F.lit(1)),
         last_position=sum_of_others(F.lit(1)),
     )
-    starts_period = F.isnull("previous") | ~F.col("previous.order_status").eqNullSafe(F.col("order_status"))
     periods = with_running(
-        materialize(placed.where(starts_period).drop("previous")),
+        materialize(placed.where(_starts_period()).drop("previous")),
         order,
         RECENCY,
         earlier_periods=sum_before(F.lit(1)),
         next=next_row("kafka_timestamp", "order_status", "position"),
     )
+    return _described(periods)
+
+
+def _starts_period() -> Column:
+    return F.isnull("previous") | ~F.col("previous.order_status").eqNullSafe(F.col("order_status"))
+
+
+def _described(periods: DataFrame) -> DataFrame:
     return periods.select(
         "order_id",
         (F.col("earlier_periods") + 1).cast("int").alias("period_no"),

@@ -36,7 +36,9 @@ def test_the_backlog_follows_orders_from_purchase_to_delivery(spark):
     assert [row[1:] for row in report] == [(1, 0, 1, 0), (1, 1, 1, 0), (0, 0, 1, 1), (0, 1, 0, 0), (1, 0, 1, 0)]
 
 
-def test_periods_of_a_stuck_order_are_joined_across_tasks(spread_spark):
+@pytest.mark.parametrize("stuck_from", [100, 1_000])
+def test_periods_of_a_stuck_order_are_joined_across_tasks(spread_spark, monkeypatch, stuck_from):
+    monkeypatch.setattr(progress, "_MESSAGES_PER_WINDOW", stuck_from)
     statuses = ["created"] + ["processing"] * 200 + [None, ""] + ["processing"]
     history = progress.status_history(bronze(spread_spark, [order("a", s, at) for at, s in enumerate(statuses)]))
     assert rows_of(history, "period_no", "order_status", "ended_at", "next_status", "messages") == [
