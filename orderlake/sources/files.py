@@ -1,9 +1,13 @@
 """Folder listings and small control files on any file system that Spark is configured for."""
 
+import json
 import uuid
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has made for itself. It removes no others.
+_own_folders: set[str] = set()
+
 
 class Location:
     """A path on a Hadoop file system, such as a local folder, HDFS or an object store."""
@@ -33,9 +37,27 @@ class Location:
         """The bytes in the file, or in all files below the folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def modified(self) -> int:
+        """When the file, or any entry of the folder, was last changed, in milliseconds."""
+        return max((entry.getModificationTime() for entry in self._files.listStatus(self._path)), default=0)
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
+    def make_own_folder(self) -> None:
+        """Create a folder that does not exist yet, and remember that this process did."""
+        if self.exists():
+            raise FileExistsError(self.qualified())
+        self.make_folder()
+        _own_folders.add(self.qualified())
+
+    def remove_if_own(self) -> bool:
+        """Remove the folder if this process made it with :meth:`make_own_folder`, and say whether it did."""
+        if self.qualified() not in _own_folders:
+            return False
+        _own_folders.remove(self.qualified())
+        return self._files.delete(self._path, True)
+
     def make_temporary_folder(self, prefix: str) -> str:
         """Create a uniquely named folder inside this one. Only that new folder goes when the application ends."""
         path = f"{self.qualified()}/{prefix}-{uuid.uuid4().hex}"
@@ -64,3 +86,28 @@ class Location:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
+
+
+class Logbook:
+    """Numbered JSON entries in a folder. Each appears whole or not at all, and none is ever changed."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._folder = folder
+
+    def entries(self) -> list[dict]:
+        return list(map(self._read, self._names()))
+
+    def latest(self) -> dict:
+        """The last entry, or an empty one."""
+        names = self._names()
+        return self._read(names[-1]) if names else {}
+
+    def add(self, entry: dict) -> None:
+        Location(self._spark, f"{self._folder}/{len(self._names()):010d}.json").create_text(json.dumps(entry))
+
+    def _names(self) -> list[str]:
+        return [name for name in Location(self._spark, self._folder).names() if name.endswith(".json")]
+
+    def _read(self, name: str) -> dict:
+        return json.loads(Location(self._spark, f"{self._folder}/{name}").read_text())

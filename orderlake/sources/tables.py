@@ -3,16 +3,16 @@
 Every write goes to a new folder below ``data/``. It takes effect when a small numbered file that lists the
 table's folders appears in ``commits/``. Readers therefore see a table before or after a write and never
 between, a job may read the table that it replaces, and a failed write leaves nothing to repair. A table has
-one writer at a time. Nothing is ever deleted here: :meth:`Table.unused_folders` lists what a retention job may remove.
+one writer at a time.
 """
 
 import json
 import uuid
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderlake.operators.frames import literal_rows
@@ -65,11 +65,25 @@ class Table:
         latest = self._existing()
         return self._scan(latest.schema, latest.folders)
 
+    def as_sql(self) -> str:
+        """A Spark SQL query for the rows as of now, which needs nothing of this library."""
+        latest = self._existing()
+        columns = ", ".join(f"`{name}`" for name in latest.schema.names)
+        paths = [self._data(folder.name).qualified().replace("`", "``") for folder in latest.folders]
+        nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in latest.schema)
+        return " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{p}`" for p in paths) or f"SELECT {nulls} LIMIT 0"
+
     def unused_folders(self) -> list[str]:
         """The folders of earlier versions and of writes that failed or are still running."""
-        used = {folder.name for folder in self._latest().folders}
-        names = Location(self.spark, f"{self.path}/data").names()
-        return [f"{self.path}/data/{name}" for name in names if name not in used]
+        used = {folder.name.partition("/")[0] for folder in self._latest().folders}
+        return [f"{self.path}/data/{name}" for name in self._data("").names() if name not in used]
+
+    def remove_superseded(self) -> list[str]:
+        """Remove the unused folders that this process wrote itself, and return them. Readers of those will fail.
+
+        Folders of earlier runs are never removed here; :meth:`unused_folders` lists them for the storage's own tools.
+        """
+        return [path for path in self.unused_folders() if Location(self.spark, path).remove_if_own()]
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, matching columns by name. Stored files stay untouched."""
@@ -94,14 +108,40 @@ class Table:
                 verify(self._scan(schema, folders))
             self._commit(latest, label, schema, folders)
 
+    def replace_parts(self, rows: DataFrame, part: str, numbers: Iterable[int], label: str | None = None) -> None:
+        """Replace the parts with these numbers by the rows, whose further column ``part`` says where each belongs."""
+        if not self.last_written_as(label):
+            latest, replaced = self._existing(), {f"{part}={number}" for number in numbers}
+            name = self._write(rows, StructType([*latest.schema, rows.schema[part]]), [part])
+            kept = [folder for folder in latest.folders if folder.name.partition("/")[2] not in replaced]
+            written = [_Folder(f"{name}/{entry}") for entry in self._data(name).names() if entry in replaced]
+            self._commit(latest, label, latest.schema, kept + written)
+
+    def stage(self, rows: DataFrame, is_chosen: Column) -> tuple[str, DataFrame, DataFrame]:
+        """Store rows unseen. Returns the folder of the chosen ones for :meth:`publish`, those rows, and the others."""
+        marked = rows.withColumn("chosen", is_chosen)
+        name = self._write(marked, marked.schema, ["chosen"])
+        folders = [_Folder(f"{name}/chosen={answer}") for answer in ("true", "false")]
+        stored = [self._scan(rows.schema, [folder] if self._data(folder.name).exists() else []) for folder in folders]
+        return folders[0].name, *stored
+
+    def publish(self, staged: str, label: str | None = None) -> None:
+        """Replace all rows by those of a staged folder."""
+        latest = self._existing()
+        self._commit(latest, label, latest.schema, [_Folder(staged)] if self._data(staged).exists() else [])
+
     def _write(self, rows: DataFrame, schema: StructType, partition_by: Sequence[str] = ()) -> str:
         given, wanted = ({field.name: field.dataType for field in fields} for fields in (rows.schema, schema))
         if given != wanted:
             raise ValueError(f"{self.path} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
         name = uuid.uuid4().hex
-        rows.select(*schema.names).write.partitionBy(*partition_by).parquet(f"{self.path}/data/{name}")
+        self._data(name).make_own_folder()
+        rows.select(*schema.names).write.mode("append").partitionBy(*partition_by).parquet(f"{self.path}/data/{name}")
         return name
 
+    def _data(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/data/{name}")
+
     def _scan(self, schema: StructType, folders: Sequence[_Folder]) -> DataFrame:
         if not folders:
             return literal_rows(self.spark, [], schema)
@@ -141,17 +181,24 @@ class UpsertTable(Table):
 
     ``combine`` reduces rows to one per key, for example to the newest or to their sum. It must give the same
     result however the rows are grouped first. An upsert stores only its own rows and readers combine. So that
-    few folders remain, every ``fan_in`` folders of one size class are combined into one of the next.
+    few folders remain, every ``fan_in`` folders of one size class are combined into one of the next. Files are
+    sorted by the column ``sort_by``, so that Parquet's statistics let a filter on it skip most of their pages.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], fan_in: int = 8
+        self,
+        spark: SparkSession,
+        path: str,
+        combine: Callable[[DataFrame], DataFrame],
+        fan_in: int = 8,
+        sort_by: str | None = None,
     ) -> None:
         if fan_in < 2:
             raise ValueError("fan_in must be at least 2")
         super().__init__(spark, path)
         self._combine = combine
         self._fan_in = fan_in
+        self._sort_by = sort_by
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """One row per key. ``narrow`` may drop whole keys before the others are combined."""
@@ -173,5 +220,7 @@ class UpsertTable(Table):
         smaller = [folder for folder in latest.folders if folder.times_combined < size_class]
         if smaller:
             rows = self._combine(rows.unionByName(self._scan(schema, smaller)))
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(self._sort_by)
         kept = [folder for folder in latest.folders if folder not in smaller]
         self._commit(latest, label, schema, [*kept, _Folder(self._write(rows, schema), size_class)])
