@@ -58,7 +58,7 @@ def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = T
 
 def daily_order_forecast(spark: SparkSession, data_dir: str, start: date = FORECAST_START) -> DataFrame:
     """Four weeks of forecast and actual daily orders for each customer state."""
-    counts = forecast.daily_orders(Snapshot(spark, data_dir).star())
+    counts = forecast.daily_orders(Snapshot(spark, data_dir).star("customer_id", "order_purchase_timestamp"))
     result = materialize(forecast.forecast_orders(counts, start))
     forecast.measure_forecast(counts, result, start).report()
     return result

@@ -73,9 +73,16 @@ def newest_orders(messages: DataFrame) -> DataFrame:
     return with_order_times(newest).withColumn("layer", F.lit("silver")).select(*SILVER.names, "partition", "offset")
 
 
-def current_orders(bronze: DataFrame) -> DataFrame:
-    """The silver rows of a bronze table."""
-    return newest_orders(usable_orders(bronze)).select(*SILVER.names)
+def current_orders(bronze: DataFrame, *fields: str) -> DataFrame:
+    """The silver rows of a bronze table, or just their ids and the named fields.
+
+    Spark can't prune the columns of a row that an aggregate picks whole, so naming them makes the shuffle narrower.
+    """
+    messages = usable_orders(bronze)
+    if not fields:
+        return newest_orders(messages).select(*SILVER.names)
+    newest = greatest_per_key(messages.select("order_id", *fields, *RECENCY), ["order_id"], RECENCY)
+    return with_order_times(newest).select("order_id", *fields)
 
 
 def orders_then_and_now(bronze: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
@@ -98,8 +105,8 @@ def stamped_before(bronze: DataFrame, moment: datetime | None) -> DataFrame:
 
 
 def with_order_times(orders: DataFrame) -> DataFrame:
-    """The orders with their five times read from text."""
-    return orders.withColumns({name: read_time(name) for name in ORDER_TIMES})
+    """The orders with their times read from text."""
+    return orders.withColumns({name: read_time(name) for name in ORDER_TIMES if name in orders.columns})
 
 
 def with_line_numbers(lines: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from orderlake.plans.silver_store import build_silver
 from orderlake.schemas import CSV_LINES, EXPORTS, export_schema
 from orderlake.session import side_by_side
 from orderlake.sources.exports import empty_cells_to_null
-from orderlake.sources.files import Location
 from orderlake.sources.topics import FileTopic
 
 ORDER_MESSAGES = "order_messages"
@@ -23,9 +22,6 @@ ITEM_MESSAGES = "item_messages"
 FIRST_LOAD_END = datetime(2025, 7, 1)
 REPORT_DATE = date(2025, 10, 1)
 
-# Spark does not cut files into splits smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -38,15 +34,7 @@ class Snapshot:
         return FileTopic(self.spark, self._path(name))
 
     def messages(self, name: str = ORDER_MESSAGES) -> DataFrame:
-        """A topic's messages, ready to be parsed.
-
-        Payloads compress well and are dear to parse, so a topic too small for a split per core is spread first.
-        """
-        messages = self.topic(name).read()
-        cores = self.spark.sparkContext.defaultParallelism
-        if Location(self.spark, self._path(name)).size() < cores * _SMALLEST_SPLIT_BYTES // 2:
-            return messages.repartition(cores, "partition", "offset")
-        return messages
+        return self.topic(name).read()
 
     def bronze(self, name: str = ORDER_MESSAGES) -> DataFrame:
         """A topic's messages as bronze rows."""
@@ -60,9 +48,13 @@ class Snapshot:
         """The lines of customer files that have not been parsed yet."""
         return self.spark.read.schema(CSV_LINES).parquet(self._path("customer_csv_lines"))
 
-    def star(self) -> Star:
-        """Silver and gold computed on the fly."""
-        return Star(current_orders(self.bronze()), self.export)
+    def star(self, *order_fields: str) -> Star:
+        """Silver and gold computed on the fly. If some fields of the orders are named, they have no others."""
+        return Star(current_orders(self.bronze(), *order_fields), self.export)
+
+    def next_export(self, name: str) -> DataFrame:
+        """As :meth:`export`, on the day when the later product export has replaced the first."""
+        return self.export("raw_products_next" if name == "raw_products" else name)
 
     def star_then_and_now(self, moment: datetime) -> list[Star]:
         """Silver and gold from the messages stamped before a moment, and from all."""
