@@ -15,6 +15,9 @@ from orderlake.sources.files import Location
 from orderlake.sources.scratch import scratch_path
 
 KAFKA_FORMAT = "kafka"
+BATCH_MESSAGES = 100_000_000
+
+_SEGMENT_MESSAGES = 500_000
 
 
 class Topic(Protocol):
@@ -64,21 +67,17 @@ class FileTopic:
         """Add messages that already have their envelope, such as those of another topic."""
         messages.select(*ENVELOPE.names).write.mode("append").parquet(self.path)
 
-    def in_batches(self, batches: int) -> "FileTopic":
-        """The same messages, streaming in about this many micro-batches.
+    def in_batches(self, least_batches: int, most_messages: int = BATCH_MESSAGES) -> "FileTopic":
+        """The same messages, streaming in about so many micro-batches, or in as many more as the limit requires.
 
-        A batch is made of whole files, so a topic with too few files is first copied into more.
+        A batch is made of whole files, and the given ones may have any size. So the messages are first copied,
+        without a shuffle, into segments of bounded length in working storage.
         """
-        topic = self if len(self.read().inputFiles()) >= batches else self._in_smaller_files(batches)
-        return replace(topic, batch_limit=math.ceil(len(topic.read().inputFiles()) / batches))
-
-    def _in_smaller_files(self, batches: int) -> "FileTopic":
-        """A copy in working storage, made without a shuffle, that gives each batch a file for every split."""
-        messages = self.read()
-        path = scratch_path(self.spark, "topic")
-        files = batches * max(1, messages.rdd.getNumPartitions())
-        messages.write.option("maxRecordsPerFile", math.ceil(messages.count() / files)).parquet(path)
-        return replace(self, path=path)
+        messages, path = self.read(), scratch_path(self.spark, "topic")
+        segment = max(1, min(_SEGMENT_MESSAGES, most_messages, math.ceil(messages.count() / least_batches)))
+        messages.write.option("maxRecordsPerFile", segment).parquet(path)
+        segments = len(replace(self, path=path).read().inputFiles())
+        return replace(self, path=path, batch_limit=min(most_messages // segment, math.ceil(segments / least_batches)))
 
     def _next_offset(self) -> int:
         if not Location(self.spark, self.path).exists():

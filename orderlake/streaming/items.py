@@ -1,16 +1,14 @@
-"""Streams over the item topic: current order lines, live revenue, and lines paired with their order."""
+"""Streams over the item topic: current order lines and live revenue."""
 
-import math
 from collections.abc import Callable
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from orderlake.functions.money import money_total
-from orderlake.functions.times import date_of, period_number
+from orderlake.functions.times import date_of
 from orderlake.operators.dedup import greatest_per_key
 from orderlake.operators.joins import lookup
 from orderlake.plans import silver
@@ -18,16 +16,9 @@ from orderlake.plans.bronze import bronze_rows
 from orderlake.schemas import RECENCY
 from orderlake.sources.tables import UpsertTable, keep_all
 from orderlake.sources.topics import Topic
-from orderlake.streaming.job import StreamJob, batch_label, reused
+from orderlake.streaming.job import StreamJob, batch_label, calendar_values, of_batch, reused
 
-PAIRING_WINDOW = timedelta(hours=1)
-
-# Longer periods file fewer orders under two of them, but put more messages into each.
-_WINDOWS_PER_PERIOD = 8
-_PAIRS = (
-    "order_partition int, order_offset bigint, item_partition int, item_offset bigint, "
-    "order_id string, customer_id string, item_sequence int, product_id string, price double"
-)
+_TOTALS = "message_date date, category string, line_count bigint, revenue double, freight double, batch_id bigint"
 
 
 class LiveLines(StreamJob):
@@ -61,118 +52,56 @@ class LiveLines(StreamJob):
 class LiveCategoryRevenue(StreamJob):
     """Keep revenue and freight per day and category, in which each line counts once, by its newest message.
 
-    A batch books the difference that it makes: what its lines are now, less what they were. ``dim_product`` is
-    asked anew for each batch. A line remembers the category that it was booked under, so that taking it back is
-    right even after its product has moved to another one.
+    The state store knows each line's newest message and the days of all its messages. A batch books its lines on the
+    day of the newest and cancels them on the others. Then it adds up those days again from their bookings, which are
+    sorted by day. No total is carried forward, so a wrong price leaves no trace once it is corrected.
+
+    ``dim_product`` is asked once per batch and should be stored. A line keeps its category until its next message.
     """
 
     def __init__(self, topic: Topic, folder: str, dim_product: Callable[[], DataFrame]) -> None:
         super().__init__(topic.spark, f"{folder}/progress")
         self._topic = topic
         self._dim_product = dim_product
-        self._booked = UpsertTable(self.spark, f"{folder}/booked_lines", self._newest)
-        self._totals = UpsertTable(self.spark, f"{folder}/totals", self._added_up)
+        self._booked = UpsertTable(self.spark, f"{folder}/booked_lines", _latest_bookings, sort_by="message_date")
+        self._totals = UpsertTable(self.spark, f"{folder}/totals", _latest_days)
 
     def writer(self) -> DataStreamWriter:
-        usable = silver.usable_items(bronze_rows(self._topic.stream()))
-        messages = usable.select(*silver.LINE_COLUMNS, *RECENCY).drop("seller_id")
-        lines = messages.withColumn("category", F.lit(None).cast("string")).drop("product_id")
-        self._booked.create(lines.schema)
-        self._totals.create(self._entries(lines, 1).schema)
-        return messages.writeStream.foreachBatch(self._apply)
+        self._totals.create(StructType.fromDDL(_TOTALS))
+        messages = silver.usable_items(bronze_rows(self._topic.stream()))
+        lines = messages.groupBy(*silver.LINE_KEY).agg(
+            F.max(F.struct(*RECENCY, "product_id", "price", "freight_value")).alias("newest"),
+            F.collect_set(date_of("kafka_timestamp")).alias("days"),
+        )
+        by_day = lines.select(*silver.LINE_KEY, "newest.*", F.explode("days").alias("message_date"))
+        return by_day.writeStream.outputMode("update").foreachBatch(self._apply)
 
     def result(self) -> DataFrame:
-        return self._totals.read().where(F.col("line_count") > 0)
+        return self._totals.read().where(F.col("line_count") > 0).drop("batch_id")
 
-    def _apply(self, messages: DataFrame, batch_id: int) -> None:
+    def _apply(self, lines: DataFrame, batch_id: int) -> None:
         categories = self._dim_product().select("product_id", F.col("product_category_name_english").alias("category"))
-        with reused(self._newest(messages)) as newest:
-            arrived = lookup(newest, categories, "product_id").drop("product_id")
-            before = self._booked.read(narrow=lambda rows: rows.join(newest, list(silver.LINE_KEY), "left_semi"))
-            after = self._newest(before.unionByName(arrived))
-            difference = self._added_up(self._entries(after, 1).unionByName(self._entries(before, -1)))
-            # Totals go first: their difference can only be worked out while the lines are still the old ones.
-            self._totals.upsert(difference, batch_label(batch_id))
-            self._booked.upsert(arrived, batch_label(batch_id))
-
-    @staticmethod
-    def _newest(lines: DataFrame) -> DataFrame:
-        return greatest_per_key(lines, silver.LINE_KEY, RECENCY)
-
-    @staticmethod
-    def _entries(lines: DataFrame, sign: int) -> DataFrame:
-        return lines.select(
-            date_of("kafka_timestamp").alias("message_date"),
-            "category",
-            F.lit(sign).cast("bigint").alias("line_count"),
-            (F.col("price") * sign).alias("revenue"),
-            (F.col("freight_value") * sign).alias("freight"),
+        counts_that_day = date_of("kafka_timestamp") == F.col("message_date")
+        entry = F.when(counts_that_day, F.struct("category", "price", "freight_value")).alias("entry")
+        with reused(lines):
+            bookings = lookup(lines, categories, "product_id").select(*silver.LINE_KEY, "message_date", entry)
+            self._booked.upsert(of_batch(bookings, batch_id), batch_label(batch_id))
+            is_touched = F.col("message_date").isin(calendar_values(lines, F.col("message_date")))
+
+        booked = self._booked.read(narrow=lambda rows: rows.where(is_touched))
+        totals = booked.groupBy("message_date", "entry.category").agg(
+            F.count("entry").alias("line_count"),
+            money_total("entry.price").alias("revenue"),
+            money_total("entry.freight_value").alias("freight"),
         )
+        self._totals.upsert(of_batch(totals, batch_id), batch_label(batch_id))
 
-    @staticmethod
-    def _added_up(entries: DataFrame) -> DataFrame:
-        amounts = [money_total(name).alias(name) for name in ("revenue", "freight")]
-        return entries.groupBy("message_date", "category").agg(F.sum("line_count").alias("line_count"), *amounts)
-
-
-class OrderItemPairs(StreamJob):
-    """Pair each message that creates an order with the item messages of that order sent around the same time.
-
-    A streaming outer join needs a watermark, which would drop late messages. Instead the streams are joined
-    inner, and every order message is also written without an item; :meth:`result` hides that row once the message
-    has a partner. The period of the timestamp is part of the join key, so that an order with very many messages
-    is spread over the state and each message meets only those near it in time.
-    """
-
-    def __init__(self, orders: Topic, items: Topic, folder: str, within: timedelta = PAIRING_WINDOW) -> None:
-        super().__init__(orders.spark, f"{folder}/progress")
-        self._orders = orders
-        self._items = items
-        self._path = f"{folder}/pairs"
-        self._within = within
 
-    def writer(self) -> DataStreamWriter:
-        orders = self._new_orders()
-        items = self._lines()
-        earliest = F.col("order_sent") - self._within
-        latest = F.col("order_sent") + self._within
-        pairs = (
-            orders.withColumn("period", F.explode(F.sequence(self._period(earliest), self._period(latest))))
-            .join(items.withColumn("period", self._period(F.col("item_sent"))), ["order_id", "period"])
-            .where(F.col("item_sent").between(earliest, latest))
-        )
-        rows = pairs.unionByName(orders, allowMissingColumns=True).select(*StructType.fromDDL(_PAIRS).names)
-        return rows.writeStream.format("parquet").option("path", self._path)
+def _latest_bookings(bookings: DataFrame) -> DataFrame:
+    return greatest_per_key(bookings, [*silver.LINE_KEY, "message_date"], ["batch_id"])
 
-    def result(self) -> DataFrame:
-        rows = self.spark.read.schema(_PAIRS).parquet(self._path)
-        message = ["order_partition", "order_offset"]
-        pairs = rows.where(F.isnotnull("item_offset"))
-        alone = rows.where(F.isnull("item_offset")).join(pairs.select(*message).distinct(), message, "left_anti")
-        return pairs.unionByName(alone)
-
-    def _new_orders(self) -> DataFrame:
-        # Most messages have another status, which shows without parsing unless letters are written as escapes.
-        may_create = F.col("raw_payload").contains("created") | F.col("raw_payload").contains("\\u")
-        messages = silver.usable_orders(bronze_rows(self._orders.stream()).where(may_create))
-        return messages.where(F.col("order_status") == "created").select(
-            F.col("partition").alias("order_partition"),
-            F.col("offset").alias("order_offset"),
-            F.col("kafka_timestamp").alias("order_sent"),
-            "order_id",
-            "customer_id",
-        )
-
-    def _lines(self) -> DataFrame:
-        return silver.usable_items(bronze_rows(self._items.stream())).select(
-            F.col("partition").alias("item_partition"),
-            F.col("offset").alias("item_offset"),
-            F.col("kafka_timestamp").alias("item_sent"),
-            "order_id",
-            "item_sequence",
-            "product_id",
-            "price",
-        )
 
-    def _period(self, time: Column) -> Column:
-        return period_number(time, seconds=max(1, math.ceil(_WINDOWS_PER_PERIOD * self._within.total_seconds())))
+def _latest_days(totals: DataFrame) -> DataFrame:
+    """Of each day the groups as last added up. A day whose lines were all cancelled has one group without lines."""
+    is_latest = F.col("batch_id") == F.max("batch_id").over(Window.partitionBy("message_date"))
+    return totals.withColumn("is_latest", is_latest).where("is_latest").drop("is_latest")

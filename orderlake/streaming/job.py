@@ -4,7 +4,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderlake.session import default_settings
@@ -54,6 +55,16 @@ def batch_label(batch_id: int) -> str:
     return f"batch-{batch_id}"
 
 
+def of_batch(rows: DataFrame, batch_id: int) -> DataFrame:
+    """The rows with the number of their batch, by which later versions of them are told from earlier ones."""
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+
+def calendar_values(rows: DataFrame, day_or_period: Column) -> list:
+    """The different days or periods of some rows. The calendar bounds their number, however many rows there are."""
+    return [value for (value,) in rows.select(day_or_period).distinct().collect()]
+
+
 def upserting(
     aggregates: DataFrame, table: UpsertTable, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> DataStreamWriter:
@@ -72,8 +83,12 @@ def upserting(
 
 @contextmanager
 def reused(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache a batch while several writes use it. Blocks of a lost executor are computed again."""
+    """Cache a batch while several writes use it. Blocks of a lost executor are computed again.
+
+    It is read at once, because state only advances if its rows are read, even where all writes are repeats.
+    """
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()

@@ -4,128 +4,88 @@ Time is the topic's own: the greatest timestamp seen so far. Silent orders there
 the clock, and a replay raises the same alerts.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from orderlake.functions.times import wall_clock
+from orderlake.functions.times import date_of, wall_clock
 from orderlake.operators.dedup import greatest_per_key
 from orderlake.operators.joins import lookup
 from orderlake.plans.bronze import bronze_rows
 from orderlake.plans.silver import usable_orders
 from orderlake.schemas import CLOSED_STATUSES, RECENCY
-from orderlake.sources.tables import Table, UpsertTable, keep_all
+from orderlake.sources.tables import UpsertTable, keep_all
 from orderlake.sources.topics import Topic
-from orderlake.streaming.job import StreamJob, batch_label, reused
+from orderlake.streaming.job import StreamJob, batch_label, calendar_values, of_batch, reused
 
 TIME_TO_FINISH = timedelta(days=21)
 
+_SUMMARY = ("order_id", "first_seen", "deadline", "closed_at")
+
 
 class OverdueOrders(StreamJob):
     """Keep a table of alerts, which a late message can correct or withdraw.
 
-    Each order has a summary of fixed size: when it was first seen, when it was closed, and its last message up to the
-    deadline. A batch updates the summaries of its orders, and the watch list of those not finished in time. Only when
-    a late message moves a deadline back past that last message are those days of the status log read again.
+    The state store knows when each order was first seen and when it was closed. A batch judges the orders whose
+    deadline the clock has just passed, and those that it changed after their deadline. It finds the former in a
+    watch list that is sorted by deadline, and their statuses in just their days of a log that is sorted by day.
     """
 
     def __init__(self, topic: Topic, folder: str, time_to_finish: timedelta = TIME_TO_FINISH) -> None:
         super().__init__(topic.spark, f"{folder}/progress")
         self._topic = topic
-        self._deadline = F.col("first_seen") + time_to_finish
-        self._log = UpsertTable(self.spark, f"{folder}/status_log", keep_all)
-        self._summaries = UpsertTable(self.spark, f"{folder}/summaries", _latest_summaries)
-        self._clock = UpsertTable(self.spark, f"{folder}/clock", _greatest_time)
-        self._watch_list = Table(self.spark, f"{folder}/watch_list")
+        self._time_to_finish = time_to_finish
+        self._log = UpsertTable(self.spark, f"{folder}/status_log", keep_all, sort_by="day")
+        self._clock = UpsertTable(self.spark, f"{folder}/clock", keep_all)
+        self._watch_list = UpsertTable(self.spark, f"{folder}/watch_list", _best_informed, sort_by="deadline")
+        self._judged = UpsertTable(self.spark, f"{folder}/alerts", _best_informed)
 
     def writer(self) -> DataStreamWriter:
         statuses = usable_orders(bronze_rows(self._topic.stream())).select("order_id", "order_status", *RECENCY)
-        summaries = _as_summaries(statuses)
-        self._summaries.create(_of_batch(summaries, 0).schema)
-        self._watch_list.create(self._unfinished(summaries).withColumn("alert", F.lit(False)).schema)
-        return statuses.writeStream.foreachBatch(self._apply)
+        first_seen = F.min("kafka_timestamp")
+        summaries = statuses.groupBy("order_id").agg(
+            first_seen.alias("first_seen"),
+            (first_seen + self._time_to_finish).alias("deadline"),
+            F.min(F.when(F.col("order_status").isin(*CLOSED_STATUSES), F.col("kafka_timestamp"))).alias("closed_at"),
+        )
+        self._judged.create(of_batch(summaries, 0).schema.add("status_at_deadline", "string"))
+        both = summaries.unionByName(statuses, allowMissingColumns=True)
+        return both.writeStream.outputMode("update").foreachBatch(self._apply)
 
     def result(self) -> DataFrame:
-        return self._watch_list.read().where("alert").drop("alert")
+        alerts = self._judged.read().where(_is_unfinished())
+        return alerts.select("order_id", "first_seen", "deadline", "status_at_deadline", "closed_at")
 
-    def _apply(self, statuses: DataFrame, batch_id: int) -> None:
+    def _apply(self, rows: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
-        with reused(statuses), reused(self._stored_summaries(statuses)) as known:
-            self._log.upsert(statuses, label)
-            self._clock.upsert(_greatest_time(statuses), label)
-            with reused(self._merged(self._evidence(known, _as_summaries(statuses)))) as summaries:
-                self._summaries.upsert(_of_batch(summaries, batch_id), label)
-                self._watch_list.overwrite(self._watched(summaries), label)
-
-    def _stored_summaries(self, statuses: DataFrame) -> DataFrame:
-        touched = statuses.select("order_id").distinct()
-        return self._summaries.read(narrow=lambda rows: rows.join(touched, "order_id", "left_semi")).drop("batch_id")
-
-    def _evidence(self, known: DataFrame, arrived: DataFrame) -> DataFrame:
-        """Both kinds of summary, and the log of any order whose known last message is now past its deadline."""
-        if known.isEmpty():
-            return arrived
-        evidence = known.unionByName(arrived)
-        compared = known.join(self._deadlines(arrived), "order_id")
-        backdated = compared.where(F.col("last_message.kafka_timestamp") > F.col("deadline"))
-        start, end = backdated.agg(F.min("first_seen"), F.max("deadline")).first()
-        if start is None:
-            return evidence
-        logged = self._log.read().where(F.col("kafka_timestamp").between(wall_clock(start), wall_clock(end)))
-        return evidence.unionByName(_as_summaries(lookup(logged, backdated, "order_id", "left_semi")))
-
-    def _deadlines(self, summaries: DataFrame) -> DataFrame:
-        return summaries.groupBy("order_id").agg(F.min(self._deadline).alias("deadline"))
-
-    def _merged(self, summaries: DataFrame) -> DataFrame:
-        """One summary per order."""
-        in_time = F.col("last_message.kafka_timestamp") <= F.col("deadline")
-        return (
-            lookup(summaries, self._deadlines(summaries), "order_id")
-            .groupBy("order_id")
-            .agg(
-                F.min("first_seen").alias("first_seen"),
-                F.min("closed_at").alias("closed_at"),
-                F.max(F.when(in_time, F.col("last_message"))).alias("last_message"),
-            )
-        )
-
-    def _watched(self, summaries: DataFrame) -> DataFrame:
-        untouched = self._watch_list.read().drop("alert").join(summaries, "order_id", "left_anti")
-        is_due = F.col("deadline") < self._clock.read().scalar()
-        return untouched.unionByName(self._unfinished(summaries)).withColumn("alert", is_due)
-
-    def _unfinished(self, summaries: DataFrame) -> DataFrame:
-        """The orders that are still open or were closed after their deadline."""
-        return summaries.where(F.isnull("closed_at") | (F.col("closed_at") > self._deadline)).select(
-            "order_id",
-            "first_seen",
-            self._deadline.alias("deadline"),
-            F.col("last_message.order_status").alias("status_at_deadline"),
-            "closed_at",
-        )
-
+        with reused(rows):
+            statuses = rows.where(F.isnull("deadline")).select("order_id", "order_status", *RECENCY)
+            self._log.upsert(statuses.withColumn("day", date_of("kafka_timestamp")), label)
+            self._clock.upsert(of_batch(statuses.agg(F.max("kafka_timestamp").alias("time")), batch_id), label)
+            self._watch_list.upsert(of_batch(rows.dropna(subset="deadline").select(*_SUMMARY), batch_id), label)
 
-def _as_summaries(statuses: DataFrame) -> DataFrame:
-    """Each message as the summary of an order that has sent nothing else."""
-    sent = F.col("kafka_timestamp")
-    return statuses.select(
-        "order_id",
-        sent.alias("first_seen"),
-        F.when(F.col("order_status").isin(*CLOSED_STATUSES), sent).alias("closed_at"),
-        F.struct(*RECENCY, "order_status").alias("last_message"),
-    )
+        before, now = self._clock_around(batch_id)
+        is_due = (F.col("deadline") < now) & ((F.col("deadline") >= before) | (F.col("batch_id") == batch_id))
+        # This may also find an outdated entry of an order. Its judgement loses against that of the newer entry.
+        with reused(self._watch_list.read(narrow=lambda entries: entries.where(is_due))) as due:
+            self._judged.upsert(due.join(self._statuses(due.where(_is_unfinished())), "order_id", "left"), label)
 
+    def _clock_around(self, batch_id: int) -> list[Column]:
+        times = self._clock.read().agg(F.max(F.when(F.col("batch_id") < batch_id, F.col("time"))), F.max("time"))
+        return [wall_clock(time or datetime.min) for time in times.first()]
 
-def _of_batch(summaries: DataFrame, batch_id: int) -> DataFrame:
-    return summaries.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    def _statuses(self, orders: DataFrame) -> DataFrame:
+        days = calendar_values(orders, F.explode(F.sequence(date_of("first_seen"), date_of("deadline"))))
+        logged = lookup(self._log.read().where(F.col("day").isin(days)), orders, "order_id", "inner")
+        newest = F.max(F.struct(*RECENCY, "order_status"))["order_status"].alias("status_at_deadline")
+        return logged.where(F.col("kafka_timestamp") <= F.col("deadline")).groupBy("order_id").agg(newest)
 
 
-def _latest_summaries(summaries: DataFrame) -> DataFrame:
-    return greatest_per_key(summaries, ["order_id"], ["batch_id"])
+def _is_unfinished() -> Column:
+    return F.isnull("closed_at") | (F.col("closed_at") > F.col("deadline"))
 
 
-def _greatest_time(rows: DataFrame) -> DataFrame:
-    return rows.agg(F.max("kafka_timestamp").alias("kafka_timestamp"))
+def _best_informed(orders: DataFrame) -> DataFrame:
+    return greatest_per_key(orders, ["order_id"], ["batch_id"])

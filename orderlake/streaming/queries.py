@@ -1,6 +1,6 @@
 """Each streaming job, run over the topics of a snapshot until it has caught up."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,19 +8,23 @@ from orderlake.lake import Lake
 from orderlake.plans.bronze import growth_by_run, split_by_arrival
 from orderlake.plans.gold import dim_product
 from orderlake.schemas import REPLAY_SOURCE
-from orderlake.snapshot import FIRST_LOAD_END, ITEM_MESSAGES, Snapshot
-from orderlake.sources.scratch import scratch_path
-from orderlake.sources.topics import FileTopic
+from orderlake.snapshot import FIRST_LOAD_END, ITEM_MESSAGES, ORDER_MESSAGES, Snapshot
+from orderlake.sources.scratch import materialize, scratch_path
+from orderlake.sources.topics import BATCH_MESSAGES, FileTopic
 from orderlake.streaming.ingest import BronzeIngest, DistinctIngest
-from orderlake.streaming.items import LiveCategoryRevenue, LiveLines, OrderItemPairs
+from orderlake.streaming.items import LiveCategoryRevenue, LiveLines
 from orderlake.streaming.monitors import HourlyStatusCounts, QualityMonitor
 from orderlake.streaming.orders import LiveOrders
 from orderlake.streaming.overdue import OverdueOrders
+from orderlake.streaming.pairs import OrderItemPairs
 
-# A snapshot holds a whole topic at once. These say how it is cut into micro-batches where that matters.
-BATCHES = 3
+# A snapshot holds a whole topic at once. It is taken in at least so many batches, each within the limit ``intake``.
+LEAST_BATCHES = 3
 FILES_PER_BATCH = 1_000
 
+# Batches that catch up on years of messages span weeks rather than minutes.
+CATCH_UP_PERIOD = timedelta(days=30)
+
 
 def bronze_ingest(spark: SparkSession, data_dir: str, source_system: str = REPLAY_SOURCE) -> DataFrame:
     """The bronze table after landing the whole order topic, without its clock column."""
@@ -48,48 +52,53 @@ def bronze_restart(
     return growth_by_run(stored)
 
 
-def stream_drop_resends(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_drop_resends(spark: SparkSession, data_dir: str, intake: int = BATCH_MESSAGES) -> DataFrame:
     """Each distinct non-empty payload of the order topic, forwarded once."""
     lake = Lake.scratch(spark)
-    topic = Snapshot(spark, data_dir).topic().in_batches(batches)
+    topic = _paced(spark, data_dir, intake)
     return DistinctIngest(topic, lake.bronze_path, lake.bronze_progress_path).catch_up().select("raw_payload")
 
 
-def stream_silver_upsert(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_silver_upsert(spark: SparkSession, data_dir: str, intake: int = BATCH_MESSAGES) -> DataFrame:
     """The current state of each order, kept up batch by batch."""
-    topic = Snapshot(spark, data_dir).topic().in_batches(batches)
-    return LiveOrders(topic, scratch_path(spark, "orders")).catch_up()
+    return LiveOrders(_paced(spark, data_dir, intake), scratch_path(spark, "orders")).catch_up()
 
 
-def stream_overdue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_overdue_orders(spark: SparkSession, data_dir: str, intake: int = BATCH_MESSAGES) -> DataFrame:
     """Alerts for the orders that were not finished within 21 days of their first message."""
-    return OverdueOrders(Snapshot(spark, data_dir).topic(), scratch_path(spark, "overdue")).catch_up()
+    return OverdueOrders(_paced(spark, data_dir, intake), scratch_path(spark, "overdue")).catch_up()
 
 
-def stream_hourly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_status_counts(spark: SparkSession, data_dir: str, intake: int = BATCH_MESSAGES) -> DataFrame:
     """Messages and distinct orders per hour and status."""
-    return HourlyStatusCounts(Snapshot(spark, data_dir).topic(), scratch_path(spark, "hourly")).catch_up()
+    return HourlyStatusCounts(_paced(spark, data_dir, intake), scratch_path(spark, "hourly")).catch_up()
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_monitor(spark: SparkSession, data_dir: str, intake: int = BATCH_MESSAGES) -> DataFrame:
     """Faulty order messages per day, with an alarm above 5%."""
-    return QualityMonitor(Snapshot(spark, data_dir).topic(), scratch_path(spark, "monitor")).catch_up()
+    return QualityMonitor(_paced(spark, data_dir, intake), scratch_path(spark, "monitor")).catch_up()
 
 
-def stream_item_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_item_ingest(spark: SparkSession, data_dir: str, intake: int = BATCH_MESSAGES) -> DataFrame:
     """The current order lines according to the item topic, with corrections applied."""
-    return LiveLines(Snapshot(spark, data_dir).topic(ITEM_MESSAGES), scratch_path(spark, "lines")).catch_up()
+    return LiveLines(_paced(spark, data_dir, intake, ITEM_MESSAGES), scratch_path(spark, "lines")).catch_up()
 
 
-def stream_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_category_revenue(spark: SparkSession, data_dir: str, intake: int = BATCH_MESSAGES) -> DataFrame:
     """Revenue and freight per message day and product category, according to the item topic."""
     snapshot = Snapshot(spark, data_dir)
-    products = dim_product(snapshot.export("raw_products"), snapshot.export("raw_categories"))
-    job = LiveCategoryRevenue(snapshot.topic(ITEM_MESSAGES), scratch_path(spark, "revenue"), lambda: products)
-    return job.catch_up()
+    products = materialize(dim_product(snapshot.export("raw_products"), snapshot.export("raw_categories")))
+    topic = _paced(spark, data_dir, intake, ITEM_MESSAGES)
+    return LiveCategoryRevenue(topic, scratch_path(spark, "revenue"), lambda: products).catch_up()
 
 
-def stream_order_item_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_item_join(
+    spark: SparkSession, data_dir: str, intake: int = BATCH_MESSAGES, period: timedelta = CATCH_UP_PERIOD
+) -> DataFrame:
     """Each message that creates an order, with the item messages sent within an hour of it, if any."""
-    snapshot = Snapshot(spark, data_dir)
-    return OrderItemPairs(snapshot.topic(), snapshot.topic(ITEM_MESSAGES), scratch_path(spark, "pairs")).catch_up()
+    orders, items = (_paced(spark, data_dir, intake, name) for name in (ORDER_MESSAGES, ITEM_MESSAGES))
+    return OrderItemPairs(orders, items, scratch_path(spark, "pairs"), period=period).catch_up()
+
+
+def _paced(spark: SparkSession, data_dir: str, intake: int, name: str = ORDER_MESSAGES) -> FileTopic:
+    return Snapshot(spark, data_dir).topic(name).in_batches(LEAST_BATCHES, intake)

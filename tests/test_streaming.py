@@ -11,11 +11,14 @@ from pyspark.errors import StreamingQueryException
 from orderlake.snapshot import Snapshot
 from orderlake.sources.tables import Table
 from orderlake.sources.topics import FileTopic
+from orderlake.streaming import pairs
 from orderlake.streaming.ingest import BronzeIngest, DistinctIngest
-from orderlake.streaming.items import LiveCategoryRevenue, LiveLines, OrderItemPairs
+from orderlake.streaming.items import LiveCategoryRevenue, LiveLines
 from orderlake.streaming.monitors import HourlyStatusCounts, QualityMonitor
 from orderlake.streaming.orders import LiveOrders
 from orderlake.streaming.overdue import OverdueOrders
+from orderlake.streaming.pairs import OrderItemPairs
+from orderlake.streaming.queries import CATCH_UP_PERIOD
 from tests.support.frames import assert_same_rows, frame, rows_of
 from tests.support.messages import Sender, day, item, order
 from tests.support.snapshots import sql_result
@@ -30,7 +33,9 @@ JOBS = {
     "stream_quality_monitor": lambda orders, folder, **_: QualityMonitor(orders, folder),
     "stream_item_ingest": lambda items, folder, **_: LiveLines(items, folder),
     "stream_category_revenue": lambda items, folder, products, **_: LiveCategoryRevenue(items, folder, products),
-    "stream_order_item_join": lambda orders, items, folder, **_: OrderItemPairs(orders, items, folder),
+    "stream_order_item_join": lambda orders, items, folder, **_: OrderItemPairs(
+        orders, items, folder, period=CATCH_UP_PERIOD
+    ),
 }
 DELIVERIES = 3
 
@@ -83,8 +88,8 @@ def test_a_correction_moves_revenue_even_if_the_job_dies_between_its_writes(spar
 
     commit = Table._commit
 
-    def fail_after_the_totals(table, *arguments):
-        if table.path.endswith("booked_lines"):
+    def fail_after_the_bookings(table, *arguments):
+        if table.path.endswith("totals"):
             raise ConnectionError
         commit(table, *arguments)
 
@@ -92,11 +97,22 @@ def test_a_correction_moves_revenue_even_if_the_job_dies_between_its_writes(spar
     assert rows_of(job("toys").catch_up()) == [(date(2025, 1, 1), "toys", 1, 10.0, 1.0)]
     send(item("a", price=12.5, at=1))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Table, "_commit", fail_after_the_totals)
+        patch.setattr(Table, "_commit", fail_after_the_bookings)
         job("games").catch_up()
     assert rows_of(job("games").catch_up()) == [(date(2025, 1, 2), "games", 1, 12.5, 1.0)]
 
 
+def test_an_absurd_price_leaves_no_trace_and_its_correction_rewrites_one_day(spark, send, lake):
+    products = frame(spark, "product_id string, product_category_name_english string", [])
+    job = LiveCategoryRevenue(send.topic, lake.root, lambda: products)
+    send(item("a", price=10.0), item("b", price=1e20), item("c", at=9))
+    before = set(job.catch_up().inputFiles())
+    send(item("b", price=5.0))
+    after = job.catch_up()
+    assert rows_of(after, "message_date", "revenue") == [(day(0).date(), 15.0), (day(9).date(), 10.0)]
+    assert spark.read.parquet(*set(after.inputFiles()) - before).count() == 1
+
+
 def test_unusable_item_messages_go_to_quarantine(send, lake):
     send(item("a"), item("a", line="first"), item(None))
     job = LiveLines(send.topic, lake.root)
@@ -116,11 +132,34 @@ def test_a_silent_order_raises_an_alert_that_late_messages_correct_and_withdraw(
     assert alerts(order("a", "canceled", at=10)) == []
 
 
-def test_a_late_line_replaces_the_row_of_its_lonely_order(send, lake):
+def test_an_outdated_deadline_raises_no_alert_when_the_clock_reaches_it(send, lake):
+    job = OverdueOrders(send.topic, lake.root, time_to_finish=timedelta(days=10))
+    for message in order("a", at=20), order("a", "delivered", at=0), order("other", at=31):
+        send(message)
+        assert job.catch_up().collect() == []
+
+
+def test_a_late_line_replaces_the_stored_row_of_its_lonely_order(send, lake):
+    def stored():
+        OrderItemPairs(send.topic, send_item.topic, lake.root).catch_up()
+        return lake.table("pairs").read()
+
     send_item = Sender(lake.topic("items"))
-    job = OrderItemPairs(send.topic, send_item.topic, lake.root)
-    send(order("a"), order("much later", "shipped", at=400))
+    send(order("a"), order("much later", at=400), order("not new", "shipped"))
     send_item(item("a", line=1, at=1.01 / 24))
-    assert rows_of(job.catch_up(), "order_id", "item_sequence") == [("a", None)]
+    before = stored()
+    assert rows_of(before, "order_id", "item_sequence") == [("a", None), ("much later", None)]
     send_item(item("a", line=2, at=-1 / 24), item("a", line=3, at=1 / 24))
-    assert rows_of(job.catch_up(), "order_id", "item_sequence") == [("a", 2), ("a", 3)]
+    after = stored()
+    assert rows_of(after, "order_id", "item_sequence") == [("a", 2), ("a", 3), ("much later", None)]
+    assert len(set(before.inputFiles()) & set(after.inputFiles())) == 1
+
+
+def test_a_burst_of_one_order_is_paired_by_several_tasks(spread_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pairs, "_ORDER_MESSAGES_PER_TILE", 10)
+    send, send_item = (Sender(FileTopic(spread_spark, str(tmp_path / name))) for name in ("orders", "items"))
+    send(*[order("a")] * 200)
+    send_item(item("a", line=1), item("a", line=2))
+    result = OrderItemPairs(send.topic, send_item.topic, str(tmp_path)).catch_up()
+    assert rows_of(result, "order_offset", "item_sequence") == [(n, line) for n in range(200) for line in (1, 2)]
+    assert len(result.inputFiles()) == 3
