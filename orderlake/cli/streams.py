@@ -1,13 +1,16 @@
 """Commands that keep live tables from the topics."""
 
 from argparse import Namespace
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.cli import options
 from orderlake.cli.choices import STREAMS
 from orderlake.plans.gold import dim_product
-from orderlake.streaming.items import LiveCategoryRevenue, OrderItemPairs
+from orderlake.sources.scratch import materialize
+from orderlake.streaming.items import LiveCategoryRevenue
+from orderlake.streaming.pairs import OrderItemPairs
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -25,10 +28,14 @@ def stream_pairs(spark: SparkSession, args: Namespace) -> None:
 
 def stream_revenue(spark: SparkSession, args: Namespace) -> None:
     """Keep live revenue per day and category."""
-    exports = options.exports(spark, args)
+    exports, names = options.exports(spark, args), ("raw_products", "raw_categories")
+
+    @lru_cache(maxsize=1)
+    def stored_products(versions: tuple) -> DataFrame:
+        return materialize(dim_product(*map(exports.read, names)))
 
     def current_products() -> DataFrame:
-        return dim_product(exports.read("raw_products"), exports.read("raw_categories"))
+        return stored_products(tuple(map(exports.version, names)))
 
     job = LiveCategoryRevenue(options.topic(spark, args, args.item_topic), args.output, current_products)
     job.start(args.every).awaitTermination()

@@ -1,16 +1,22 @@
-"""The shop's CSV exports in the landing area of the lake."""
+"""The shop's CSV exports, as they are delivered and in the landing area of the lake."""
 
+import logging
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.values import empty_to_null
-from orderlake.schemas import export_schema
+from orderlake.schemas import EXPORTS, EXTRACTS, export_schema, text_schema
 from orderlake.session import side_by_side
-from orderlake.sources.files import Location
+from orderlake.sources.files import Location, Logbook
+from orderlake.sources.scratch import materialize
+from orderlake.sources.tables import Table
+
+log = logging.getLogger(__name__)
 
 # Returns the rows of the export or extract of a given name.
 ExportReader = Callable[[str], DataFrame]
@@ -25,6 +31,7 @@ _DIALECT = {
 
 # Characters that do not survive reading line by line. The parser takes a NUL for the end of its input.
 _LINE_ENDS = r"[\r\n\x00]"
+_BROKEN = "_broken_record"
 
 
 def empty_cells_to_null(export: DataFrame) -> DataFrame:
@@ -38,6 +45,7 @@ class CsvExports:
 
     ``paths`` names other places for single exports. Large files are split between tasks, which is only possible
     while no cell holds a line break. Set ``multiline`` if one does; for exports landed here that is found out.
+    Each landing of an export has a subfolder of its own, and a logbook names the current one.
     """
 
     spark: SparkSession
@@ -45,29 +53,68 @@ class CsvExports:
     paths: Mapping[str, str] = field(default_factory=dict)
     multiline: bool = False
 
+    def names(self) -> list[str]:
+        """The exports and extracts that are here."""
+        return [name for name in EXPORTS | EXTRACTS if Location(self.spark, self._path(name)).exists()]
+
+    def version(self, name: str) -> tuple[str, int]:
+        """A value that changes when the export is replaced."""
+        _, path = self._source(name)
+        return path, Location(self.spark, path).modified()
+
     def read(self, name: str) -> DataFrame:
-        """The declared columns of an export, found by header name. Text stays text, so zip codes keep zeros."""
-        multiline = self.multiline or self._multiline_marker(name).exists()
-        cells = self.spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(self._path(name))
-        declared = [cells[column.name].cast(column.dataType) for column in export_schema(name)]
-        return empty_cells_to_null(cells.select(*declared))
+        """The declared columns of an export, found by header name. Text stays text, so zip codes keep zeros.
+
+        A record with more or fewer fields than the header fails the read; :meth:`land_delivery` sets those aside.
+        """
+        reader, path = self._source(name)
+        return _declared(reader.csv(path, mode="FAILFAST"), name)
 
     def land(self, name: str, rows: DataFrame) -> None:
-        """Write an export that has not been landed before."""
+        """Make the rows the export of that name. Readers see the old one until all of the new one is written."""
         columns = export_schema(name).names
         spoils_a_line = F.concat_ws("", *columns).rlike(_LINE_ENDS)
         seen = Observation()
         cells = rows.select(*columns).observe(seen, F.count_if(spoils_a_line).alias("spoilt_lines"))
-        cells.write.options(**_DIALECT).csv(self._path(name))
-        if seen.get["spoilt_lines"]:
-            self._multiline_marker(name).create_text("")
+        subfolder = f"landing-{uuid.uuid4().hex}"
+        cells.write.options(**_DIALECT).csv(f"{self._path(name)}/{subfolder}")
+        self._landings(name).add({"subfolder": subfolder, "multiline": bool(seen.get["spoilt_lines"])})
 
     def land_all(self, source: ExportReader, names: Iterable[str]) -> None:
         """Land several exports at once."""
         side_by_side(self.spark, [partial(self.land, name, source(name)) for name in names])
 
+    def land_delivery(self, delivery: "CsvExports", quarantine_path: str) -> list[str]:
+        """Land the exports of a delivery in place of those of the same names, and return these names.
+
+        The broken records of each go, as text, to a table of its name in the quarantine.
+        """
+        names = delivery.names()
+        side_by_side(self.spark, [partial(self._land_sound_records, delivery, name, quarantine_path) for name in names])
+        return names
+
+    def _land_sound_records(self, delivery: "CsvExports", name: str, quarantine_path: str) -> None:
+        reader, path = delivery._source(name)
+        schema = text_schema(*reader.csv(path).columns, _BROKEN)
+        records = materialize(reader.csv(path, schema, mode="PERMISSIVE", columnNameOfCorruptRecord=_BROKEN))
+        quarantine = Table(self.spark, f"{quarantine_path}/{name}")
+        quarantine.overwrite(records.select(F.col(_BROKEN).alias("record")).dropna())
+        self.land(name, _declared(records.where(F.isnull(_BROKEN)), name))
+        log.info("Landed %s, with %d broken records set aside", name, quarantine.read().count())
+
+    def _source(self, name: str) -> tuple[DataFrameReader, str]:
+        """Unless it tokenises all fields of a record, Spark doesn't notice that their number is wrong."""
+        landing = self._landings(name).latest()
+        multiline = landing.get("multiline", self.multiline)
+        reader = self.spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False, columnPruning=False)
+        return reader, f"{self._path(name)}/{landing['subfolder']}" if landing else self._path(name)
+
     def _path(self, name: str) -> str:
         return self.paths.get(name, f"{self.folder}/{name}")
 
-    def _multiline_marker(self, name: str) -> Location:
-        return Location(self.spark, f"{self._path(name)}/_MULTILINE")
+    def _landings(self, name: str) -> Logbook:
+        return Logbook(self.spark, f"{self._path(name)}/_landings")
+
+
+def _declared(cells: DataFrame, name: str) -> DataFrame:
+    return empty_cells_to_null(cells.select(*(cells[field.name].cast(field.dataType) for field in export_schema(name))))

@@ -68,6 +68,25 @@ def test_replaced_folders_are_listed_but_not_removed(spark, table):
     assert spark.read.parquet(replaced).count() == 1
 
 
+def test_only_superseded_folders_that_this_process_wrote_are_removed(spark, table):
+    table.overwrite(spark.range(1))
+    table.overwrite(spark.range(2))
+    superseded = table.unused_folders()
+    of_an_earlier_run = Path(table.path, "data", "0" * 32)
+    of_an_earlier_run.mkdir()
+    assert table.remove_superseded() == superseded
+    assert table.unused_folders() == [str(of_an_earlier_run)] and table.read().count() == 2
+
+
+def test_parts_are_replaced_or_emptied_while_the_others_keep_their_files(spark, table):
+    table.create(spark.range(0).schema)
+    table.replace_parts(spark.range(6).withColumn("part", F.col("id") % 3 - 1), "part", [-1, 0, 1])
+    untouched = {file for file in table.read().inputFiles() if "part=1" in file}
+    table.replace_parts(spark.range(9, 10).withColumn("part", F.lit(0)), "part", [-1, 0])
+    assert rows_of(table.read()) == rows_of(spark.sql(table.as_sql())) == [(2,), (5,), (9,)]
+    assert untouched < set(table.read().inputFiles())
+
+
 def test_a_missing_table_cannot_be_read(table):
     with pytest.raises(FileNotFoundError):
         table.read()
@@ -106,6 +125,28 @@ def test_export_columns_are_found_by_header(spark, tmp_path, multiline, newline)
     assert rows_of(sellers, "seller_state") == [("AA",), (None,)]
 
 
+def test_broken_records_fail_a_read_and_are_set_aside_by_a_landing(spark, lake, tmp_path):
+    broken = ['s2,01409,"old', 'town",AA', "s3,01409,town,north,AA"]
+    (tmp_path / "raw_sellers").write_text("\n".join([",".join(SELLER_COLUMNS), "s1,01409,town,AA", *broken]))
+    delivery = CsvExports(spark, str(tmp_path))
+    with pytest.raises(Exception, match="MALFORMED"):
+        delivery.read("raw_sellers").select("seller_id").collect()
+    assert lake.exports.land_delivery(delivery, lake.quarantine_path) == ["raw_sellers"]
+    assert rows_of(lake.export("raw_sellers")) == [("s1", "01409", "town", "AA")]
+    assert rows_of(lake.quarantine("raw_sellers").read()) == in_order(zip(broken))
+
+
+def test_a_landing_replaces_an_export_whole_or_not_at_all(spark, lake):
+    sellers = frame(spark, export_schema("raw_sellers"), [{"seller_id": "old"}])
+    lake.exports.land("raw_sellers", sellers)
+    version = lake.exports.version("raw_sellers")
+    with pytest.raises(PySparkException):
+        lake.exports.land("raw_sellers", sellers.repartition(2).where(F.assert_true(F.isnull("seller_id")).isNull()))
+    assert rows_of(lake.export("raw_sellers"), "seller_id") == [("old",)]
+    lake.exports.land("raw_sellers", sellers.limit(0))
+    assert lake.export("raw_sellers").collect() == [] and lake.exports.version("raw_sellers") != version
+
+
 def test_a_large_export_is_read_by_many_tasks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
@@ -123,13 +164,15 @@ def test_a_file_topic_keeps_a_key_in_one_partition_with_rising_offsets(spark, tm
     assert topic.read().select("key", "partition").distinct().count() == 5
 
 
-def test_a_topic_of_one_file_can_stream_in_several_batches(lake):
+@pytest.mark.parametrize("limit, sizes", [(100, [2, 4, 4]), (2, [2] * 5)])
+def test_a_topic_of_one_file_streams_in_several_bounded_batches(lake, limit, sizes):
     topic = lake.topic("orders")
     Sender(topic)(*(order(f"o{number}") for number in range(10)))
     batches = []
-    writer = topic.in_batches(3).stream().writeStream.foreachBatch(lambda rows, _: batches.append(rows.collect()))
+    stream = topic.in_batches(3, limit).stream()
+    writer = stream.writeStream.foreachBatch(lambda rows, _: batches.append(rows.collect()))
     writer.option("checkpointLocation", lake.bronze_progress_path).trigger(availableNow=True).start().awaitTermination()
-    assert len(batches) == 3
+    assert sorted(map(len, batches)) == sizes
     assert in_order(row for batch in batches for row in batch) == rows_of(topic.read())
 
 
