@@ -28,8 +28,8 @@ THRESHOLD = 0.7
 
 _MINED_LEXICONS = 8
 _LEAST_DOCUMENTS = 3
-_LEAST_TOXIC_SHARE = 0.75
-_FALSE_DISCOVERY_RATE = 0.5
+_LEAST_TOXIC_SHARE = 0.7
+_FALSE_DISCOVERY_RATE = 0.05
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ import numpy as np
 
 _NO_PARENT = -1
 _PSEUDO_COUNT = 0.5
-_MOST_STEPS = 200
+_MOST_STEPS = 50
 
 
 @dataclass(frozen=True)
@@ -32,17 +32,19 @@ class LabelModel:
     def fit(cls, votes: np.ndarray, labels: np.ndarray, counts: np.ndarray, n_voters: int) -> "LabelModel":
         """Expectation-maximisation over combinations of votes and label (NaN if unknown) and their counts.
 
-        It starts from the belief that more votes make label 1 likelier, and settles with independent voters before
-        it looks for dependencies among them.
+        It starts from the belief that more votes make label 1 likelier. Dependencies are admitted one at a time,
+        because a strong one that is still missing makes other voters look dependent too.
         """
         fired, unknown = _bits(votes, n_voters), np.isnan(labels)
         belief = np.where(unknown, 1 - 0.5 ** fired.sum(axis=1), labels)
-        for dependent in (False, True):
+        for most_dependencies in range(n_voters + 1):
             for _ in range(_MOST_STEPS):
-                model = cls._most_likely(fired, np.array([1 - belief, belief]) * counts, dependent)
+                model = cls._most_likely(fired, np.array([1 - belief, belief]) * counts, most_dependencies)
                 before, belief = belief, np.where(unknown, model.posterior(votes), labels)
-                if np.allclose(before, belief, atol=1e-5):
+                if np.allclose(before, belief, atol=1e-3):
                     break
+            if np.count_nonzero(model.parents != _NO_PARENT) < most_dependencies:
+                break
         return model
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
@@ -53,11 +55,11 @@ class LabelModel:
         return np.exp(-np.logaddexp(0, clean - toxic + np.log((1 - self.prior) / self.prior)))
 
     @classmethod
-    def _most_likely(cls, fired: np.ndarray, mass: np.ndarray, dependent: bool) -> "LabelModel":
+    def _most_likely(cls, fired: np.ndarray, mass: np.ndarray, most_dependencies: int) -> "LabelModel":
         """The model for votes that occur ``mass[label]`` times with each label."""
         states = np.array([1 - fired, fired], float)
         joint = np.array([[[(a.T * weights) @ b for b in states] for a in states] for weights in mass])
-        parents = _forest(joint, mass.sum()) if dependent else np.full(fired.shape[1], _NO_PARENT)
+        parents = _forest(joint, mass.sum(), most_dependencies)
 
         parent_fired = _parent_votes(fired, parents)
         given = np.array([1 - parent_fired, parent_fired])
@@ -73,7 +75,7 @@ class LabelModel:
         return cls(prior, parents, firing, accuracies, covariance / np.outer(spread, spread))
 
 
-def _forest(joint: np.ndarray, total: float) -> np.ndarray:
+def _forest(joint: np.ndarray, total: float, most_edges: int) -> np.ndarray:
     """Each voter's parent, from the counts ``joint[label, vote of a, vote of b, a, b]``.
 
     A dependency must gain more likelihood than the Bayesian information criterion charges for its two parameters.
@@ -88,6 +90,7 @@ def _forest(joint: np.ndarray, total: float) -> np.ndarray:
         outside[voter] = False
         closer = outside & (gains[voter] > best)
         parents[closer], best[closer] = voter, gains[voter, closer]
+    parents[np.argsort(-best, kind="stable")[most_edges:]] = _NO_PARENT
     return parents
 
 
