@@ -1,33 +1,45 @@
 """The stored silver table: plain Parquet with one folder per order status, readable by any tool.
 
-It is rewritten in place, so other jobs should not read it meanwhile. It can always be rebuilt from bronze.
+Below its status folder, ``delivered`` is divided by purchase month, because it holds most orders and only its recent
+months still change. A rebuild overwrites the table in place. A merge overwrites only the folders that it changes, and
+first saves their new rows in a journal. Until it has ended, :func:`read_silver` takes those folders from the journal,
+and if it fails the next merge completes it.
 """
 
 import logging
-from collections.abc import Collection
+import posixpath
+import uuid
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlake.operators.frames import RowCounter
+from orderlake.functions.times import month_of
+from orderlake.operators.frames import RowCounter, one_row_each
+from orderlake.operators.joins import broadcast_if_small
+from orderlake.plans.bronze import read_bronze
 from orderlake.plans.silver import newest_orders, stamped_before, usable_orders
-from orderlake.schemas import BRONZE, RECENCY, SILVER
-from orderlake.sources.files import Location
+from orderlake.schemas import BRONZE, RECENCY, SILVER, text_schema
+from orderlake.sources.files import Location, Logbook
 from orderlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Beside the silver columns, the files say which message a row came from, so that a merge can tell what is
-# newer, and hold the text of any status that cannot be a folder name.
-_STORED = StructType([*SILVER, BRONZE["partition"], BRONZE["offset"]]).add("status_text", "string")
+# Beside the silver columns, the files say which message and which refresh a row came from, and hold the text of any
+# status that cannot be a folder name.
+_STORED = StructType([*SILVER, BRONZE["partition"], BRONZE["offset"], *text_schema("status_text", "purchase_month")])
+_STORED.add("refresh_no", "integer")
+_FOLDER = ("order_status", "purchase_month")
 _FOLDER_NAME = r"\A(?!__HIVE_DEFAULT_PARTITION__)[ -~]{1,64}\z"
-_OWN_ENTRIES = ("order_status=", "_SUCCESS", "_temporary", ".spark")
+_OWN_ENTRIES = ("order_status=", "_SUCCESS", "_temporary", ".spark", "_progress", "_journal")
 
-# Stands for the folder of the orders without a status. No status is empty, so it cannot clash with one.
-_NO_STATUS = ""
+
+class UnknownProgress(RuntimeError):
+    """Nothing says which bronze files a silver table has seen, so it cannot be refreshed."""
 
 
 @dataclass(frozen=True)
@@ -38,100 +50,183 @@ class SilverCounts:
     orders: int
 
 
-def build_silver(bronze: DataFrame, path: str, as_of: datetime | None = None) -> SilverCounts:
+@dataclass(frozen=True)
+class RefreshCounts:
+    """The messages that a refresh read, and the orders that it inserted and updated."""
+
+    messages: int = 0
+    inserted: int = 0
+    updated: int = 0
+
+
+def build_silver(bronze: DataFrame, path: str, as_of: datetime | None = None, whole: bool = False) -> SilverCounts:
     """Replace the silver table by the orders in ``bronze``, as they are now or were at a past moment.
 
-    Bronze is read once: the rows before and after deduplication are counted on their way into the write.
+    Bronze is read once: the rows before and after deduplication are counted on their way into the write. If it is a
+    ``whole`` stored table, and no past moment is asked for, :func:`refresh_silver` can go on from here.
     """
-    usable = RowCounter()
+    usable, written = RowCounter(), RowCounter()
     messages = usable.attach(usable_orders(stamped_before(bronze, as_of)))
-    written = _overwrite(_filed(newest_orders(messages)), path)
-    log.info("Silver: %d usable messages gave %d orders", usable.rows, written)
-    return SilverCounts(usable.rows, written)
+    _overwrite(written.attach(_by_folder(_filed(newest_orders(messages)))), path, "static")
+    if whole and as_of is None:
+        _progress(bronze.sparkSession, path).add({"files": _names(bronze.inputFiles())})
+    log.info("Silver: %d usable messages gave %d orders", usable.rows, written.rows)
+    return SilverCounts(usable.rows, written.rows)
 
 
-def read_silver(spark: SparkSession, path: str, statuses: Collection[str] | None = None) -> DataFrame:
+def read_silver(
+    spark: SparkSession, path: str, statuses: Collection[str] | None = None, with_refresh_no: bool = False
+) -> DataFrame:
     """The stored orders. With ``statuses``, only the folders of those statuses are read."""
     stored = _read_stored(spark, path)
     if statuses is not None:
         stored = stored.where(F.col("order_status").isin([_folder_of(F.lit(status)) for status in statuses]))
-    return stored.withColumn("order_status", F.coalesce("status_text", "order_status")).select(*SILVER.names)
+    columns = [*SILVER.names, "refresh_no"] if with_refresh_no else SILVER.names
+    return stored.withColumn("order_status", F.coalesce("status_text", "order_status")).select(*columns)
 
 
-def refresh_silver(bronze: DataFrame, path: str) -> DataFrame:
-    """Merge in the bronze batches that landed after the last one from which silver has an order.
+def refresh_silver(spark: SparkSession, bronze_path: str, path: str) -> RefreshCounts:
+    """Merge into silver, which may not exist yet, the bronze files that it has not seen. No other file is opened.
 
-    A batch has one ingestion time, so the statistics of bronze's files let Spark skip all earlier ones.
+    Bronze only ever gains files, so their names are progress that no late, early or reordered message can upset.
     """
-    seen = _read_stored(bronze.sparkSession, path).agg(F.max("ingestion_timestamp").cast("string")).first()[0]
-    if seen is not None:
-        bronze = bronze.where(F.col("ingestion_timestamp") > F.lit(seen).cast("timestamp_ntz"))
-    return merge_into_silver(bronze, path)
-
-
-def merge_into_silver(new_bronze: DataFrame, path: str) -> DataFrame:
+    progress = _progress(spark, path)
+    if not Location(spark, path).names():
+        progress.add({"files": []})
+    entries = [entry for entry in progress.entries() if "files" in entry]
+    if not entries:
+        raise UnknownProgress(f"{path} was built from a part of bronze or as of a past moment; rebuild it")
+    seen = {name for entry in entries for name in entry["files"]}
+    unseen = [file for file in read_bronze(spark, bronze_path).inputFiles() if posixpath.basename(file) not in seen]
+
+    counts = RefreshCounts()
+    if unseen:
+        landed = spark.read.schema(BRONZE).parquet(*map(unquote, unseen))
+        actions = merge_into_silver(landed, path, refresh_no=len(entries)).groupBy("merge_action").count()
+        counts = RefreshCounts(landed.count(), **dict(actions.collect()))
+    progress.add({"files": _names(unseen)})
+    log.info("Silver refresh %d: %s", len(entries), counts)
+    return counts
+
+
+def merge_into_silver(new_bronze: DataFrame, path: str, refresh_no: int | None = None) -> DataFrame:
     """Bring stored silver up to date from newly landed messages alone.
 
     An order is replaced only by a newer message, so late and repeated loads change nothing. Only the folders
     that gain or lose an order are rewritten. Returns ``order_id`` and ``merge_action`` of the changed orders.
     """
-    stored = _read_stored(new_bronze.sparkSession, path)
-    known = stored.select("order_id", F.struct(*RECENCY), "order_status").toDF("order_id", "old_recency", "old_folder")
+    spark = new_bronze.sparkSession
+    _apply_journal(spark, path)
+    stored = _read_stored(spark, path)
+    known = stored.select("order_id", F.struct(*RECENCY).alias("old_recency"), F.struct(*_FOLDER).alias("old_folder"))
     is_new = F.isnull("old_recency")
     changes = materialize(
-        _filed(newest_orders(usable_orders(new_bronze)))
+        _filed(newest_orders(usable_orders(new_bronze)), refresh_no)
         .join(known, "order_id", "left")
         .where(is_new | (F.struct(*RECENCY) > F.col("old_recency")))
     )
-    came_from = F.when(is_new, F.col("order_status")).otherwise(F.col("old_folder"))
-    entered, left = _folders(changes.select("order_status", came_from.alias("came_from")))
-    if entered:
-        unchanged = stored.join(changes, "order_id", "left_anti")
-        merged = unchanged.unionByName(changes.select(*_STORED.names))
-        if _any_is_empty(unchanged, left - entered):
-            # Replacing single folders cannot empty one, and a full overwrite clears the table before it reads.
-            _overwrite(materialize(merged), path)
-        else:
-            _overwrite(merged.where(_in_folders(entered | left)), path, partition_mode="dynamic")
+    if not changes.isEmpty():
+        _write_journal(stored, changes, path)
+        _apply_journal(spark, path)
     return changes.select("order_id", F.when(is_new, "inserted").otherwise("updated").alias("merge_action"))
 
 
-def _folder_of(status: Column) -> Column:
-    return F.when(status.rlike(_FOLDER_NAME), status).otherwise(F.concat(F.lit("sha256-"), F.sha2(status, 256)))
+def _write_journal(stored: DataFrame, changes: DataFrame, path: str) -> None:
+    """Save the names of the folders that the changes enter or leave, and all rows that those are to hold."""
+    spark, name = stored.sparkSession, f"_journal-{uuid.uuid4().hex}"
+    Location(spark, f"{path}/{name}").make_own_folder()
+    touched = changes.select(one_row_each({"folder": F.struct(*_FOLDER)}, {"folder": F.col("old_folder")}))
+    touched.dropna().distinct().write.parquet(f"{path}/{name}/folders")
 
+    folders = _journal_folders(spark, f"{path}/{name}")
+    months = [month for (month,) in folders.select("folder.purchase_month").distinct().collect()]
+    neighbours = stored.where(F.col("purchase_month").isin(months)).join(folders, _is_in_folder(), "left_semi")
+    merged = neighbours.join(changes, "order_id", "left_anti").unionByName(changes.select(*_STORED.names))
+    merged.write.parquet(f"{path}/{name}/rows")
+    _progress(spark, path).add({"journal": name})
 
-def _filed(orders: DataFrame) -> DataFrame:
-    status = F.col("order_status")
-    folder = _folder_of(status)
-    return orders.withColumns({"status_text": F.when(folder != status, status), "order_status": folder})
 
+def _apply_journal(spark: SparkSession, path: str) -> None:
+    """Give the folders of an open journal their new rows. Doing so twice does no harm."""
+    journal = _open_journal(spark, path)
+    if journal is None:
+        return
+    rows = spark.read.schema(_STORED).parquet(f"{journal}/rows")
+    _overwrite(_by_folder(rows), path, "dynamic")
+    filled = rows.select(*_FOLDER).distinct()
+    for row in _journal_folders(spark, journal).join(filled, _is_in_folder(), "left_anti").toLocalIterator():
+        _overwrite_without_rows(spark, path, *row.folder)
+    _progress(spark, path).add({})
+    Location(spark, journal).remove_if_own()
 
-def _folders(names: DataFrame) -> list[set[str]]:
-    """The distinct folder names in each column, which are no more than Spark lists to read the table."""
-    return [set(found) for found in names.fillna(_NO_STATUS).agg(*map(F.collect_set, names.columns)).first()]
 
+def _open_journal(spark: SparkSession, path: str) -> str | None:
+    name = _progress(spark, path).latest().get("journal")
+    return name and f"{path}/{name}"
 
-def _in_folders(names: Collection[str]) -> Column:
-    return F.coalesce("order_status", F.lit(_NO_STATUS)).isin(*names)
 
+def _journal_folders(spark: SparkSession, journal: str) -> DataFrame:
+    schema = StructType().add("folder", text_schema(*_FOLDER))
+    return broadcast_if_small(spark.read.schema(schema).parquet(f"{journal}/folders"))
 
-def _any_is_empty(orders: DataFrame, folders: Collection[str]) -> bool:
-    if not folders:
-        return False
-    return orders.where(_in_folders(folders)).select("order_status").distinct().count() < len(folders)
+
+def _is_in_folder() -> Column:
+    return F.struct(*_FOLDER) == F.col("folder")
 
 
 def _read_stored(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(_STORED).parquet(path)
+    stored = spark.read.schema(_STORED).parquet(path)
+    if journal := _open_journal(spark, path):
+        untouched = stored.join(_journal_folders(spark, journal), _is_in_folder(), "left_anti")
+        return untouched.unionByName(spark.read.schema(_STORED).parquet(f"{journal}/rows"))
+    return stored
+
+
+def _progress(spark: SparkSession, path: str) -> Logbook:
+    return Logbook(spark, f"{path}/_progress")
+
 
+def _names(files: Iterable[str]) -> list[str]:
+    return sorted(map(posixpath.basename, files))
 
-def _overwrite(rows: DataFrame, path: str, partition_mode: str = "static") -> int:
-    """Write the rows and return their number. A folder that holds anything but a silver table is left alone."""
+
+def _folder_of(status: Column) -> Column:
+    return F.when(status.rlike(_FOLDER_NAME), status).otherwise(F.concat(F.lit("sha256-"), F.sha2(status, 256)))
+
+
+def _filed(orders: DataFrame, refresh_no: int | None = None) -> DataFrame:
+    status = F.col("order_status")
+    folder = _folder_of(status)
+    month = F.coalesce(month_of("order_purchase_timestamp").cast("string"), F.lit("unknown"))
+    return orders.withColumns(
+        {
+            "status_text": F.when(folder != status, status),
+            "order_status": folder,
+            "purchase_month": F.when(status == "delivered", month).otherwise("all"),
+            "refresh_no": F.lit(refresh_no).cast("int"),
+        }
+    )
+
+
+def _by_folder(rows: DataFrame) -> DataFrame:
+    """Rebalancing splits a large folder over many tasks and gathers the small ones."""
+    return rows.hint("rebalance", *_FOLDER)
+
+
+def _overwrite(rows: DataFrame, path: str, partition_mode: str) -> None:
+    """A folder that holds anything but a silver table is left alone."""
     for name in Location(rows.sparkSession, path).names():
         if not name.startswith(_OWN_ENTRIES):
             raise ValueError(f"Refusing to overwrite {path}: it holds {name!r}, which is no part of a silver table")
-    written = RowCounter()
-    # Most orders are delivered. Rebalancing splits that status over many tasks and gathers the rare ones.
-    writer = written.attach(rows.hint("rebalance", "order_status")).write.partitionBy("order_status")
-    writer.mode("overwrite").option("partitionOverwriteMode", partition_mode).parquet(path)
-    return written.rows
+    rows.write.partitionBy(*_FOLDER).mode("overwrite").option("partitionOverwriteMode", partition_mode).parquet(path)
+
+
+def _overwrite_without_rows(spark: SparkSession, path: str, status: str | None, month: str) -> None:
+    """A dynamic overwrite skips a partition whose last order has left, so that one has to be named."""
+    table = spark.read.schema(_STORED).option("partitionOverwriteMode", "static").parquet(path)
+    spark.sql(
+        "INSERT OVERWRITE {table} PARTITION (order_status = :status, purchase_month = :month) SELECT * FROM {nothing}",
+        args={"status": status, "month": month},
+        table=table,
+        nothing=spark.range(0).select(*(F.lit(None).cast(kind) for name, kind in table.dtypes if name not in _FOLDER)),
+    )

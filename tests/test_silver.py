@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from orderlake.plans import silver
-from orderlake.plans.silver_store import SilverCounts, build_silver, merge_into_silver, read_silver, refresh_silver
+from orderlake.plans import silver, silver_store
+from orderlake.plans.silver_store import RefreshCounts, SilverCounts, build_silver, merge_into_silver, read_silver
 from orderlake.reports.progress import open_orders
 from orderlake.streaming.ingest import BronzeIngest
 from tests.support.frames import in_order, rows_of
@@ -15,7 +15,8 @@ from tests.support.snapshots import NAN, STATUSES
 
 
 def folders(lake):
-    return sorted(folder.name.removeprefix("order_status=") for folder in Path(lake.silver_path).glob("order_status=*"))
+    files = Path(lake.silver_path).glob("order_status=*/*/*.parquet")
+    return sorted({file.parts[-3].removeprefix("order_status=") for file in files})
 
 
 def statuses(orders):
@@ -81,7 +82,7 @@ def test_a_folder_that_is_no_silver_table_is_not_overwritten(spark, tmp_path):
 def test_open_orders_are_listed_without_reading_the_other_folders(spark, lake):
     promised = {"order_estimated_delivery_date": "2025-01-05"}
     build_silver(bronze(spark, [order("open", "shipped", **promised), order("done", "delivered")]), lake.silver_path)
-    for file in Path(lake.silver_path, "order_status=delivered").glob("*.parquet"):
+    for file in Path(lake.silver_path, "order_status=delivered").rglob("*.parquet"):
         file.write_bytes(b"no longer Parquet")
     listed = open_orders(spark, lake.silver_path, date(2025, 1, 11))
     assert rows_of(listed, "order_id", "age_days", "overdue") == [("open", 10, True)]
@@ -102,12 +103,52 @@ def test_a_merge_moves_orders_between_folders_and_ignores_late_messages(spark, l
     assert merge_into_silver(bronze(spark, second, len(first)), lake.silver_path).isEmpty()
 
 
-def test_a_refresh_takes_new_batches_and_leaves_other_folders_untouched(lake):
+@pytest.fixture
+def land(lake):
+    """Lands messages in bronze as one batch."""
     send = Sender(lake.topic("orders"))
-    ingest = BronzeIngest(send.topic, lake.bronze_path, lake.bronze_progress_path)
-    send(order("done", "delivered"))
-    build_silver(ingest.catch_up(), lake.silver_path)
-    untouched = set(lake.silver().inputFiles())
-    send(order("new"))
-    assert rows_of(refresh_silver(ingest.catch_up(), lake.silver_path)) == [("new", "inserted")]
+
+    def land_batch(*messages):
+        send(*messages)
+        return BronzeIngest(send.topic, lake.bronze_path, lake.bronze_progress_path).catch_up()
+
+    return land_batch
+
+
+def refresh(lake):
+    return silver_store.refresh_silver(lake.spark, lake.bronze_path, lake.silver_path)
+
+
+def test_a_refresh_opens_only_new_bronze_files_and_leaves_other_folders_untouched(lake, land):
+    build_silver(land(order("january", "delivered"), order("lost", "canceled")), lake.silver_path, whole=True)
+    untouched, seen = set(lake.silver().inputFiles()), list(Path(lake.bronze_path).glob("*.parquet"))
+    land(order("new"), order("march", "delivered", order_purchase_timestamp="2025-03-01"), order("january", at=-1))
+    for file in seen:
+        file.write_bytes(b"no longer Parquet")
+    assert refresh(lake) == RefreshCounts(messages=3, inserted=2, updated=0)
     assert untouched < set(lake.silver().inputFiles())
+    assert refresh(lake) == RefreshCounts()
+
+
+def test_a_table_of_a_past_moment_is_not_refreshed(lake, land):
+    landed = land(order("a"), order("a", "delivered", at=5))
+    refresh(lake)
+    build_silver(landed, lake.silver_path, as_of=day(1), whole=True)
+    with pytest.raises(silver_store.UnknownProgress):
+        refresh(lake)
+
+
+@pytest.mark.parametrize("step", ["_write_journal", "_overwrite", "_overwrite_without_rows"])
+def test_a_failed_refresh_leaves_silver_whole_and_the_next_skips_nothing(spark, lake, land, monkeypatch, step):
+    land(order("moves", "a/b=c"), order("stays", "shipped"))
+    refresh(lake)
+    land(order("moves", "delivered", at=1))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(silver_store, step, lambda *_: 1 / 0)
+        refresh(lake)
+    assert statuses(lake.silver()) == [("moves", "a/b=c" if "journal" in step else "delivered"), ("stays", "shipped")]
+
+    landed = land(order("later", "shipped"))
+    refresh(lake)
+    assert rows_of(lake.silver()) == rows_of(silver.current_orders(landed))
+    assert statuses(spark.read.parquet(lake.silver_path)) == statuses(lake.silver())
