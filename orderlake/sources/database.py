@@ -46,10 +46,17 @@ class Database:
     def is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
 
-    def execute(self, statement: str) -> int:
-        """Run one statement as a transaction of its own, and return the number of rows that it changed."""
+    def execute(self, *statements: str) -> int:
+        """Run statements as one transaction, and return the number of rows that they changed."""
         with self._connect() as connection, closing(connection.createStatement()) as cursor:
-            return cursor.executeLargeUpdate(statement)
+            connection.setAutoCommit(False)
+            try:
+                changed = sum(map(cursor.executeLargeUpdate, statements))
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+        return changed
 
     def table_names(self) -> list[str]:
         """The tables of the connection's schema, in lower case and in name order."""
@@ -73,30 +80,37 @@ class Database:
 
         A task that is lost after its commit is run again, so the table may hold a row more than once.
         """
-        name = f"stage_{uuid.uuid4().hex}"
         options = {"batchsize": "10000", "numPartitions": str(self.connections), **self.properties}
-        try:
+        with self.work_table() as name:
             rows.write.jdbc(self.url, name, mode="errorifexists", properties=options)
             yield name
+
+    @contextmanager
+    def work_table(self) -> Iterator[str]:
+        """A new table name. If the block creates that table, it is dropped afterwards."""
+        name = f"stage_{uuid.uuid4().hex}"
+        try:
+            yield name
         finally:
             if name in self.table_names():
                 self.execute(f"DROP TABLE {name}")
 
     def _key_ranges(self, table: str, key: str) -> list[str]:
-        rows = self._value(f"SELECT COUNT(*) FROM {table}")
-        readers = min(self.connections, rows // self.rows_per_reader)
+        """One pass over the key's index finds the end of every ``rows_per_reader`` rows."""
+        numbered = f"SELECT {key}, ROW_NUMBER() OVER () AS place FROM (SELECT {key} FROM {table} ORDER BY {key}) AS k"
+        ends = f"SELECT {key} FROM ({numbered}) AS n WHERE MOD(place, {self.rows_per_reader}) = 0"
+        marks = self._values(f"{ends} ORDER BY {key}")
+        readers = min(self.connections, len(marks))
         if readers < 2:
             return ["1 = 1"]
-        nth_key = f"SELECT {key} FROM {table} ORDER BY {key} OFFSET {{}} ROWS FETCH FIRST 1 ROWS ONLY"
-        bounds = [_literal(self._value(nth_key.format(rows * reader // readers))) for reader in range(1, readers)]
+        bounds = [_literal(marks[len(marks) * reader // readers - 1]) for reader in range(1, readers)]
         inner = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(bounds)]
         return [f"{key} < {bounds[0]}", *inner, f"{key} >= {bounds[-1]}"]
 
-    def _value(self, query: str) -> object:
+    def _values(self, query: str) -> list[object]:
         with self._connect() as connection, closing(connection.createStatement()) as cursor:
             result = cursor.executeQuery(query)
-            result.next()
-            return result.getObject(1)
+            return [result.getObject(1) for _ in iter(result.next, False)]
 
     def _connect(self) -> "closing[JavaObject]":
         jvm = self.spark._jvm

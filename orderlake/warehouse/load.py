@@ -12,11 +12,10 @@ from orderlake.functions.money import money_sum
 from orderlake.operators.frames import literal_rows, union_all
 from orderlake.plans.gold import Star
 from orderlake.session import side_by_side
-from orderlake.sources.scratch import materialize
 from orderlake.sources.tables import Table
 from orderlake.warehouse.constraints import with_refusal_reason
 from orderlake.warehouse.definitions import TABLES, TableDefinition
-from orderlake.warehouse.targets import Warehouse
+from orderlake.warehouse.targets import Draft, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +25,7 @@ _AMOUNTS = {"fact_orders": "total_amount", "fact_order_items": "price"}
 class StarLoad:
     """One load of the six tables: build and screen each, set refused rows aside, and publish the rest.
 
-    A refused row takes its children with it. Screened rows are kept in working storage, so that checks see exactly
+    A refused row takes its children with it. Screened rows are stored as a draft, so that checks see exactly
     what will be published. A load that stopped is resumed by making another with the same ``load_id``, which leaves
     completed tables alone. ``rules`` are further grounds for refusal: by table name, from reason to condition.
     """
@@ -45,12 +44,12 @@ class StarLoad:
         self._quarantine_path = quarantine_path
         self._load_id = load_id or uuid.uuid4().hex
         self._rules = rules or {}
-        self._screened: dict[str, DataFrame] = {}
+        self._screened: dict[str, Draft] = {}
         self._written: dict[str, int] = {}
 
     def accepted(self, table: TableDefinition) -> DataFrame:
         """The rows that this load publishes in a table."""
-        return self._screen(table).where(F.isnull("reason")).drop("reason")
+        return self._screen(table).accepted
 
     def quarantine(self, table: TableDefinition) -> Table:
         """Where the rows that a table refused are kept, with ``reason`` and ``table_name``."""
@@ -66,9 +65,9 @@ class StarLoad:
         """Complete the load, parents before children. Returns the rows that this object wrote, by table."""
         self._warehouse.create_tables()
         self.set_aside()
-        for table in self._pending():
-            self._written[table.name] = self._warehouse.load(table, self.accepted(table), self._load_id)
-            log.info("Load %s wrote %d rows to %s", self._load_id, self._written[table.name], table.name)
+        for name, rows in self._warehouse.load(list(map(self._screen, self._pending())), self._load_id):
+            self._written[name] = rows
+            log.info("Load %s wrote %d rows to %s", self._load_id, rows, name)
         return dict(self._written)
 
     def summary(self) -> DataFrame:
@@ -92,11 +91,11 @@ class StarLoad:
         unwritten = [table for name, table in TABLES.items() if name not in self._written]
         return [table for table in unwritten if not self._warehouse.has_load(table, self._load_id)]
 
-    def _screen(self, table: TableDefinition) -> DataFrame:
+    def _screen(self, table: TableDefinition) -> Draft:
         if table.name not in self._screened:
             built = self._star.table(table.name)
-            rules = self._rules.get(table.name)
-            self._screened[table.name] = materialize(with_refusal_reason(built, table, self._parent_keys, rules))
+            judged = with_refusal_reason(built, table, self._parent_keys, self._rules.get(table.name))
+            self._screened[table.name] = self._warehouse.draft(table, judged)
         return self._screened[table.name]
 
     def _screen_all(self, tables: Iterable[TableDefinition]) -> None:
@@ -108,14 +107,15 @@ class StarLoad:
     def _parent_keys(self, parent: TableDefinition) -> DataFrame:
         if self._warehouse.has_load(parent, self._load_id):
             return self._warehouse.read(parent.name)
-        return self._warehouse.keys_after_load(parent, self.accepted(parent))
+        return self.accepted(parent)
 
     def _set_aside(self, table: TableDefinition) -> None:
-        refused = self._screen(table).where(F.isnotnull("reason"))
+        refused = self._screen(table).refused
         self.quarantine(table).overwrite(refused.withColumn("table_name", F.lit(table.name)), self._load_id)
 
     def _marked_rows(self, table: TableDefinition) -> DataFrame:
         amount = F.col(_AMOUNTS[table.name]) if table.name in _AMOUNTS else F.lit(None).cast("double")
-        built = self._screen(table).select(F.lit(True).alias("built"), "reason")
+        draft = self._screen(table)
+        built = draft.accepted.unionByName(draft.refused, True).select(F.lit(True).alias("built"), "reason")
         loaded = self._warehouse.read(table.name).select(F.lit(True).alias("loaded"), amount.alias("amount"))
         return built.unionByName(loaded, allowMissingColumns=True).withColumn("table_name", F.lit(table.name))

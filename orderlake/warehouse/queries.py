@@ -1,12 +1,13 @@
 """The loads and constraint reports of the warehouse, each run over a snapshot in a scratch lake."""
 
+import uuid
 from contextlib import AbstractContextManager, nullcontext
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.times import wall_clock
+from orderlake.functions.times import date_of, wall_clock
 from orderlake.lake import Lake
 from orderlake.operators.joins import lookup
 from orderlake.plans import gold
@@ -16,7 +17,7 @@ from orderlake.sources.scratch import materialize
 from orderlake.warehouse import constraints, dimensions, late_customers, preflight, writes
 from orderlake.warehouse.definitions import DIM_CUSTOMER, DIM_SELLER, FACT_ORDER_ITEMS, FACT_ORDERS
 from orderlake.warehouse.load import StarLoad
-from orderlake.warehouse.targets import DatabaseWarehouse, list_tables
+from orderlake.warehouse.targets import DatabaseWarehouse, LakeWarehouse, list_tables
 
 
 def gold_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +28,36 @@ def gold_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.summary()
 
 
+def gold_catalog_publish(
+    spark: SparkSession, data_dir: str, namespace: str | None = None, first_run: datetime = FIRST_LOAD_END
+) -> DataFrame:
+    """Lines and orders with their dimensions, read by their catalog names after two loads and a clean-up.
+
+    Without a namespace a new one is made up.
+    """
+    snapshot, lake = Snapshot(spark, data_dir), Lake.scratch(spark)
+    warehouse = LakeWarehouse(spark, lake.warehouse.path, namespace or f"gold_{uuid.uuid4().hex}")
+    then, now = snapshot.star_then_and_now(first_run)
+    for star in then, gold.Star(now.orders, snapshot.next_export):
+        StarLoad(star, warehouse, lake.quarantine_path).publish()
+    warehouse.remove_superseded()
+
+    def named(table: str) -> DataFrame:
+        return spark.table(f"{warehouse.namespace}.{table}").drop("created_at")
+
+    orders = named("fact_orders").withColumn("date_id", date_of("order_purchase_timestamp"))
+    lines = named("fact_order_items")
+    without_lines = orders.join(lines.select("order_id").distinct(), "order_id", "left_anti")
+    rows = lookup(lines, orders, "order_id").unionByName(without_lines, allowMissingColumns=True)
+    for dimension in "customer", "date", "product", "seller":
+        rows = lookup(rows, named(f"dim_{dimension}"), f"{dimension}_id")
+    return rows.select(
+        *("order_id", "item_sequence", "product_id", "seller_id", "price", "order_status", "total_amount"),
+        *("customer_state", "date_id", "is_weekend", "product_category_name_english", "product_weight_g"),
+        "seller_state",
+    )
+
+
 def warehouse_create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables of a new warehouse after creating them, loading the sellers and creating them again."""
     warehouse = Lake.scratch(spark).warehouse
@@ -50,7 +81,7 @@ def warehouse_database_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_serial_append(spark: SparkSession, data_dir: str, split_at: datetime = FIRST_LOAD_END) -> DataFrame:
     """The line fact with serial ids, after a load of the orders bought before ``split_at`` and one of the rest."""
-    star = Snapshot(spark, data_dir).star()
+    star = Snapshot(spark, data_dir).star("order_purchase_timestamp")
     table = Lake.scratch(spark).warehouse.table("fact_order_items")
     early = star.orders.where(F.col("order_purchase_timestamp") < wall_clock(split_at))
     first_load = early.select("order_id", F.lit(1).alias("load_no"))

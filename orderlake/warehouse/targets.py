@@ -1,13 +1,16 @@
 """The two places where the star schema can live: a folder of lake tables, or a relational database."""
 
 import logging
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators.frames import RowCounter, union_all
+from orderlake.operators.frames import union_all
+from orderlake.operators.joins import lookup
 from orderlake.sources.database import Database
 from orderlake.sources.files import Location
 from orderlake.sources.scratch import materialize
@@ -19,6 +22,16 @@ from orderlake.warehouse.definitions import TABLES, TableDefinition
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Draft:
+    """The screened rows of a table, stored but not published. In a lake, ``folder`` holds the accepted ones."""
+
+    table: TableDefinition
+    accepted: DataFrame
+    refused: DataFrame
+    folder: str | None = None
+
+
 class Warehouse(Protocol):
     """What a load needs of its target."""
 
@@ -31,28 +44,36 @@ class Warehouse(Protocol):
     def read(self, name: str) -> DataFrame:
         """The stored rows of a table."""
 
-    def load(self, table: TableDefinition, rows: DataFrame, load_id: str) -> int:
-        """Publish rows that meet the constraints, all or none, and return how many were written."""
+    def draft(self, table: TableDefinition, judged: DataFrame) -> Draft:
+        """Store rows whose ``reason`` says why the table refuses them, if it does. No reader sees them yet."""
+
+    def load(self, drafts: Sequence[Draft], load_id: str) -> Iterator[tuple[str, int]]:
+        """Make the accepted rows the whole content of their tables, yielding each name and the rows written."""
 
     def has_load(self, table: TableDefinition, load_id: str) -> bool:
         """Whether that load is known to have completed the table."""
 
-    def keys_after_load(self, table: TableDefinition, rows: DataFrame) -> DataFrame:
-        """The primary keys that the table would hold after loading the rows."""
-
 
 @dataclass(frozen=True)
 class LakeWarehouse:
-    """One atomic Parquet table per subfolder. A load replaces a table, so reruns and status changes need no care."""
+    """One atomic Parquet table per subfolder. A load replaces a table, so reruns and status changes need no care.
+
+    With a ``namespace``, each table also has a permanent view of its name there, which a load keeps current. Any
+    session that shares the catalog can then query it in plain SQL.
+    """
 
     spark: SparkSession
     path: str
+    namespace: str | None = None
 
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.path}/{name}")
 
     def create_tables(self) -> list[str]:
-        return [name for name, definition in TABLES.items() if self.table(name).create(definition.schema)]
+        created = [name for name, definition in TABLES.items() if self.table(name).create(definition.schema)]
+        for name in TABLES:
+            self._publish_name(name)
+        return created
 
     def table_names(self) -> list[str]:
         return [name for name in Location(self.spark, self.path).names() if self.table(name).exists()]
@@ -60,26 +81,40 @@ class LakeWarehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def load(self, table: TableDefinition, rows: DataFrame, load_id: str) -> int:
-        if self.has_load(table, load_id):
-            return 0
-        written = RowCounter()
-        writes.replace(self.table(table.name), table, written.attach(rows), load_id)
-        return written.rows
+    def draft(self, table: TableDefinition, judged: DataFrame) -> Draft:
+        """The rows are written once, in their final form, so that publishing them only has to name their folder."""
+        complete = writes.with_defaults(table, judged)
+        folder, accepted, refused = self.table(table.name).stage(complete, F.isnull("reason"))
+        return Draft(table, accepted.select(*judged.columns).drop("reason"), refused.select(*judged.columns), folder)
+
+    def load(self, drafts: Sequence[Draft], load_id: str) -> Iterator[tuple[str, int]]:
+        for draft in drafts:
+            self.table(draft.table.name).publish(draft.folder, load_id)
+            self._publish_name(draft.table.name)
+            yield draft.table.name, draft.accepted.count()
 
     def has_load(self, table: TableDefinition, load_id: str) -> bool:
         return self.table(table.name).last_written_as(load_id)
 
-    def keys_after_load(self, table: TableDefinition, rows: DataFrame) -> DataFrame:
-        return rows.select(table.primary_key)
+    def remove_superseded(self) -> list[str]:
+        """Apply :meth:`Table.remove_superseded` to every table."""
+        return [folder for name in TABLES for folder in self.table(name).remove_superseded()]
+
+    def _publish_name(self, name: str) -> None:
+        """A view is altered in one step and, unlike a table's location, is not cached by the sessions that read it."""
+        if self.namespace:
+            namespace = ".".join(f"`{part.replace('`', '``')}`" for part in self.namespace.split("."))
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+            verb = "ALTER" if self.spark.catalog.tableExists(f"{namespace}.{name}") else "CREATE"
+            self.spark.sql(f"{verb} VIEW {namespace}.{name} AS {self.table(name).as_sql()}")
 
 
 @dataclass(frozen=True)
 class DatabaseWarehouse:
-    """Tables whose constraints a database enforces. A load appends the rows that are not stored yet.
+    """Tables whose constraints a database enforces.
 
-    Appending straight from Spark would commit task by task, and a retried task would collide with its own rows.
-    So tasks fill a staging table, and one statement moves each row into the real table once.
+    Writing straight from Spark would commit task by task, and a retried task would collide with its own rows.
+    So tasks fill staging tables, and the database moves each row into the real table once.
     """
 
     database: Database
@@ -97,38 +132,51 @@ class DatabaseWarehouse:
     def read(self, name: str) -> DataFrame:
         return self.database.read(name, TABLES[name].schema.names, TABLES[name].primary_key)
 
-    def load(self, table: TableDefinition, rows: DataFrame, load_id: str | None = None) -> int:
-        columns = [column.name for column in table.supplied]
-        stored = self.read(table.name)
-        if table.has_serial_key:
-            new = rows.select(*columns).exceptAll(stored.select(*columns))
-        else:
-            new = rows.select(*columns).join(stored, table.primary_key, "left_anti")
-        new = materialize(new.withColumn(ddl.STAGED_ROW_ID, F.monotonically_increasing_id()))
-        if new.isEmpty():
-            return 0
-        with self.database.staged(new) as stage:
-            return self.database.execute(ddl.insert_staged(table, stage, self.database.is_derby))
+    def draft(self, table: TableDefinition, judged: DataFrame) -> Draft:
+        stored = materialize(judged)
+        return Draft(table, stored.where(F.isnull("reason")).drop("reason"), stored.where(F.isnotnull("reason")))
+
+    def load(self, drafts: Sequence[Draft], load_id: str) -> Iterator[tuple[str, int]]:
+        """Spark works out what differs, and one transaction applies that to all tables. Other rows stay untouched.
+
+        Rows are written parents first and then removed children first, so the constraints hold throughout.
+        """
+        derby, merges, removals, written = self.database.is_derby, [], [], {}
+        with ExitStack() as work_tables:
+            for draft in drafts:
+                table = draft.table
+                changed, gone = map(materialize, _differences(table, self.read(table.name), draft.accepted))
+                written[table.name] = changed.count()
+                if written[table.name]:
+                    merges += ddl.merge_from(table, self._deliver(table, changed, work_tables), derby)
+                if not gone.isEmpty():
+                    removals.append(ddl.delete_keys_of(table, self._deliver(table, gone, work_tables)))
+            self.database.execute(*merges, *reversed(removals))
+        yield from written.items()
 
     def has_load(self, table: TableDefinition, load_id: str) -> bool:
-        """Loads are not recorded, because repeating one adds nothing."""
+        """Loads are not recorded, because repeating one changes nothing."""
         return False
 
-    def keys_after_load(self, table: TableDefinition, rows: DataFrame) -> DataFrame:
-        keys = rows.select(table.primary_key)
-        if table.name not in self.table_names():
-            return keys
-        return keys.union(self.read(table.name).select(table.primary_key)).distinct()
-
     def append(self, table: TableDefinition, rows: DataFrame) -> writes.InsertCounts:
-        """Append to one table the rows that it takes and doesn't hold yet, and report what became of all."""
-        judged = materialize(with_refusal_reason(rows, table, lambda parent: self.read(parent.name)))
-        offered, refused = judged.agg(F.count("*"), F.count("reason")).first()
-        inserted = self.load(table, judged.where(F.isnull("reason")))
-        counts = writes.InsertCounts(inserted, offered - refused - inserted, refused)
-        log.info("%s: %d rows written, %d already stored, %d refused", table.name, inserted, counts.skipped, refused)
+        """Append to one table the rows that it takes and whose keys it doesn't hold yet, and report on all."""
+        draft = self.draft(table, with_refusal_reason(rows, table, lambda parent: self.read(parent.name)))
+        with self._staged(draft.accepted.select(*(column.name for column in table.supplied))) as stage:
+            inserted = self.database.execute(ddl.insert_staged(table, stage, self.database.is_derby))
+        counts = writes.InsertCounts(inserted, draft.accepted.count() - inserted, draft.refused.count())
+        log.info("%s: %s", table.name, counts)
         return counts
 
+    def _staged(self, rows: DataFrame) -> AbstractContextManager[str]:
+        return self.database.staged(materialize(rows.withColumn(ddl.STAGED_ROW_ID, F.monotonically_increasing_id())))
+
+    def _deliver(self, table: TableDefinition, rows: DataFrame, work_tables: ExitStack) -> str:
+        """Put each row once into a work table with the real table's column types, and return its name."""
+        name = work_tables.enter_context(self.database.work_table())
+        with self._staged(rows) as stage:
+            self.database.execute(*ddl.fill_work_table(table, rows.columns, name, stage, self.database.is_derby))
+        return name
+
 
 def register_views(warehouse: Warehouse) -> None:
     """Make the tables, as they are now, available to ``spark.sql`` under their names."""
@@ -145,3 +193,20 @@ def list_tables(warehouse: Warehouse) -> DataFrame:
         return rows.select(*names, F.count("*").alias("row_count"))
 
     return union_all(map(entry, warehouse.table_names())).orderBy("table_name")
+
+
+def _differences(table: TableDefinition, stored: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows to write and the primary keys to remove. The time of ingestion alone is no difference.
+
+    Rows with a serial key are known only by their content. Where their number changes, all copies are replaced.
+    """
+    key, columns = table.primary_key, [column.name for column in table.supplied]
+    content = F.struct(*(name for name in columns if name != "ingestion_timestamp")).alias("content")
+    stored, wanted = materialize(stored.select(key, content)), wanted.select(*columns, content)
+    if not table.has_serial_key:
+        changed, gone = wanted.join(stored, "content", "left_anti"), stored.join(wanted, key, "left_anti")
+        return changed.select(*columns), gone.select(key)
+    signed = wanted.select("content", F.lit(1).alias("sign")).union(stored.select("content", F.lit(-1)))
+    uneven = signed.groupBy("content").agg(F.sum("sign").alias("surplus")).where("surplus != 0").select("content")
+    changed, gone = (lookup(rows, uneven, "content", "left_semi") for rows in (wanted, stored))
+    return changed.select(*columns), gone.select(key)

@@ -28,13 +28,18 @@ class InsertCounts:
 
 
 def replace(table: Table, definition: TableDefinition, rows: DataFrame, load_id: str | None = None) -> None:
-    """Make the rows the table's whole content.
+    """Make the rows the table's whole content."""
+    table.overwrite(with_defaults(definition, rows), load_id)
 
-    Serial ids are unique but have gaps: each task draws from a range of its own, which saves a pass over the rows.
+
+def with_defaults(definition: TableDefinition, rows: DataFrame) -> DataFrame:
+    """All rows of a table, with its load time and serial ids.
+
+    The ids are unique but have gaps: each task draws from a range of its own, which saves a pass over the rows.
     """
     if definition.has_serial_key:
         rows = rows.select((F.monotonically_increasing_id() + 1).alias(definition.primary_key), "*")
-    table.overwrite(_with_load_time(definition, rows), load_id)
+    return _with_load_time(definition, rows)
 
 
 def append(table: Table, definition: TableDefinition, rows: DataFrame, load_id: str | None = None) -> None:

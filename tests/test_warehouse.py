@@ -9,10 +9,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from orderlake.sources.database import SETTINGS_PREFIX, Database, embedded_database
+from orderlake.sources.tables import Table
 from orderlake.warehouse import ddl
 from orderlake.warehouse.definitions import DIM_CUSTOMER, DIM_SELLER, FACT_ORDER_ITEMS, FACT_ORDERS, TABLES
 from orderlake.warehouse.load import StarLoad
-from orderlake.warehouse.targets import DatabaseWarehouse, list_tables
+from orderlake.warehouse.targets import DatabaseWarehouse, LakeWarehouse, list_tables
 from orderlake.warehouse.writes import InsertCounts
 from tests.support.frames import frame, rows_of
 from tests.support.messages import order, star
@@ -78,16 +79,72 @@ def test_refusals_cascade_and_are_kept_with_their_reasons(shop, warehouse, lake)
     assert len({line.id for line in lines}) == 3 and all(row.created_at for row in (stored, *lines))
 
 
-def test_a_stopped_load_is_finished_without_touching_completed_tables(shop, warehouse, lake, monkeypatch):
-    load_table = type(warehouse).load
+@pytest.fixture
+def next_day(spark):
+    """The good order has shipped and has a price corrected, its customer has moved, and the rest is gone or new."""
+    return star(
+        spark,
+        [order("good", "shipped", order_purchase_timestamp="2025-03-09 02:30:00"), order("good ", customer_id="c1 ")],
+        raw_customers=[("c1", "b1", "01409", None, "BB"), ("c1 ", "b2", None, None, "CC")],
+        raw_order_items=[("good", "1", "p9", "s9", price, "1") for price in ("58.9", "5.89")],
+    )
+
+
+def test_a_load_of_changed_input_leaves_exactly_its_rows(shop, next_day, warehouse, lake):
+    StarLoad(shop, warehouse, lake.quarantine_path).publish()
+    StarLoad(next_day, warehouse, lake.quarantine_path).publish()
+    orders = rows_of(warehouse.read("fact_orders"), "order_id", "order_status", "total_amount")
+    assert orders == [("good", "shipped", 64.79), ("good ", "created", None)]
+    assert rows_of(warehouse.read("fact_order_items"), "order_id", "price") == [("good", 5.89), ("good", 58.9)]
+    assert rows_of(warehouse.read("dim_customer"), "customer_city", "customer_state") == [(None, "BB"), (None, "CC")]
+    assert sizes(warehouse)["dim_seller"] == 0
+    StarLoad(shop, warehouse, lake.quarantine_path).publish()
+    assert sizes(warehouse) == LOADED
+
+
+def test_a_database_load_is_one_transaction_and_its_rerun_touches_nothing(shop, next_day, database, lake, monkeypatch):
+    def content():
+        return [rows_of(warehouse.read(name)) for name in TABLES]
+
+    warehouse = DatabaseWarehouse(database)
+    StarLoad(shop, warehouse, lake.quarantine_path).publish()
+    loaded = content()
+    with monkeypatch.context() as patch, pytest.raises(Py4JJavaError):
+        patch.setattr(ddl, "delete_keys_of", lambda *_: "a statement that fails after the merges")
+        StarLoad(next_day, warehouse, lake.quarantine_path).publish()
+    assert StarLoad(shop, warehouse, lake.quarantine_path).publish() == dict.fromkeys(TABLES, 0)
+    assert content() == loaded and database.table_names() == sorted(TABLES)
+
+
+def test_another_session_reads_the_current_load_by_name(spark, shop, next_day, lake):
+    warehouse, reader = LakeWarehouse(spark, lake.warehouse.path, namespace="shop_gold"), spark.newSession()
+    warehouse.create_tables()
+    assert [reader.table(f"shop_gold.{name}").columns for name in TABLES] == [t.schema.names for t in TABLES.values()]
+    for built, status in (shop, "created"), (next_day, "shipped"):
+        StarLoad(built, warehouse, lake.quarantine_path).publish()
+        warehouse.remove_superseded()
+        assert reader.sql("SELECT order_status FROM shop_gold.fact_orders WHERE order_id = 'good'").first()[0] == status
+    assert not any(warehouse.table(name).unused_folders() for name in TABLES)
+
+
+def test_the_files_that_were_checked_are_the_ones_published(shop, lake):
+    load = StarLoad(shop, lake.warehouse, lake.quarantine_path)
+    checked = load.accepted(FACT_ORDERS).inputFiles()
+    assert lake.warehouse.table_names() == []
+    load.publish()
+    assert lake.warehouse.read("fact_orders").inputFiles() == checked
+
+
+def test_a_stopped_load_is_finished_without_touching_completed_tables(shop, lake, monkeypatch):
+    warehouse, publish = lake.warehouse, Table.publish
 
-    def fail_at_the_orders(self, table, rows, load_id):
-        if table is FACT_ORDERS:
+    def fail_at_the_orders(table, *arguments):
+        if table.path.endswith("fact_orders"):
             raise ConnectionError
-        return load_table(self, table, rows, load_id)
+        publish(table, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(type(warehouse), "load", fail_at_the_orders)
+        patch.setattr(Table, "publish", fail_at_the_orders)
         StarLoad(shop, warehouse, lake.quarantine_path, "monday").publish()
     assert sizes(warehouse) == LOADED | {"fact_orders": 0, "fact_order_items": 0}
     customers = rows_of(warehouse.read("dim_customer"))
@@ -145,7 +202,7 @@ def test_a_large_table_is_read_whole_by_several_tasks(spark, database):
     warehouse = DatabaseWarehouse(replace(database, connections=3, rows_per_reader=10))
     warehouse.create_tables()
     ids = [f"o'{number:02d}" for number in range(50)]
-    warehouse.load(DIM_SELLER, frame(spark, DIM_SELLER.schema, [{"seller_id": seller_id} for seller_id in ids]))
+    warehouse.append(DIM_SELLER, frame(spark, DIM_SELLER.schema, [{"seller_id": seller_id} for seller_id in ids]))
     stored = warehouse.read("dim_seller")
     assert stored.rdd.getNumPartitions() == 3
     assert rows_of(stored, "seller_id") == [(seller_id,) for seller_id in ids]
