@@ -18,7 +18,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for run, options in COMMANDS.items():
         command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run, batch_limit=None)
+        command.set_defaults(run=run, batch_limit=None, namespace=None)
         for option in options:
             command.add_argument(option, **OPTIONS[option])
     args = parser.parse_args(argv)

@@ -17,9 +17,10 @@ from orderlake.sources.tables import Table
 from orderlake.streaming.ingest import BronzeIngest, DistinctIngest
 
 
-def land(spark: SparkSession, args: Namespace) -> None:
-    """Copy the six CSV exports into a lake's landing area."""
-    Lake(spark, args.lake).exports.land_all(options.exports(spark, args).read, EXPORTS)
+def land(spark: SparkSession, args: Namespace) -> int:
+    """Land the delivered CSV exports in place of earlier ones; the status is 1 if none was found."""
+    lake = Lake(spark, args.lake)
+    return int(not lake.exports.land_delivery(options.exports(spark, args), lake.quarantine_path))
 
 
 def land_snapshot(spark: SparkSession, args: Namespace) -> None:
@@ -54,12 +55,12 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 def silver(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the silver table from bronze."""
-    silver_store.build_silver(read_bronze(spark, args.bronze), args.silver, args.as_of)
+    silver_store.build_silver(read_bronze(spark, args.bronze), args.silver, args.as_of, whole=True)
 
 
 def silver_refresh(spark: SparkSession, args: Namespace) -> None:
     """Merge into silver only what has landed in bronze since it was last written."""
-    silver_store.refresh_silver(read_bronze(spark, args.bronze), args.silver)
+    silver_store.refresh_silver(spark, args.bronze, args.silver)
 
 
 def silver_rejects(spark: SparkSession, args: Namespace) -> None:
@@ -71,13 +72,20 @@ def daily(spark: SparkSession, args: Namespace) -> int:
     """Run silver, the checks and gold, each with one retry; the status is 1 unless all succeed."""
     lake = Lake(spark, args.lake)
     size = RowCount(args.min_rows, args.max_rows)
-    run = runs.DailyRun(lake, lake, options.database(spark) if args.database else None, size, args.set_aside)
+    run = runs.DailyRun(lake, lake, options.warehouse_of(lake, args), size, args.set_aside)
     return int(any(task.state != "succeeded" for task in run.run(retry_wait=args.retry_wait)))
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Take the lake's landed exports through topics, bronze and silver into the warehouse."""
-    runs.backfill(Lake(spark, args.lake), options.database(spark) if args.database else None, args.strict)
+    lake = Lake(spark, args.lake)
+    runs.backfill(lake, options.warehouse_of(lake, args), args.strict)
+
+
+def recover_orders(spark: SparkSession, args: Namespace) -> None:
+    """Send the exported orders that silver lacks through the topic and bronze into silver."""
+    lake = Lake(spark, args.lake)
+    runs.recover_lost_orders(lake, options.topic(spark, args, args.topic), lake.export("raw_orders"))
 
 
 COMMANDS = {
@@ -90,6 +98,7 @@ COMMANDS = {
     silver: ("--bronze", "--silver", "--as-of"),
     silver_refresh: ("--bronze", "--silver"),
     silver_rejects: ("--bronze", "--quarantine"),
-    daily: ("--lake", "--database", *options.ROW_BOUNDS, "--set-aside", "--retry-wait"),
-    backfill: ("--lake", "--database", "--strict"),
+    daily: ("--lake", "--database", "--namespace", *options.ROW_BOUNDS, "--set-aside", "--retry-wait"),
+    backfill: ("--lake", "--database", "--namespace", "--strict"),
+    recover_orders: ("--lake", "--topic", "--kafka"),
 }

@@ -45,6 +45,7 @@ OPTIONS: dict[str, dict] = {
     "--as-of": {"type": datetime.fromisoformat, "help": "use only the messages stamped before this UTC time"},
     "--warehouse": {"required": True, "help": f"a folder, or 'database' for the one in {SETTINGS_PREFIX}*"},
     "--database": {"action": "store_true", "help": f"publish to the database in {SETTINGS_PREFIX}*, not the lake"},
+    "--namespace": {"help": "also publish the lake's gold tables under this name in the catalog"},
     "--quarantine": {"required": True, "help": "where refused rows are kept"},
     "--load-id": {"help": "a name for the load; giving it again resumes that load"},
     "--min-rows": {"type": int, "default": USUAL_SIZE.at_least, "help": "default: %(default)s"},
@@ -76,7 +77,12 @@ def topic(spark: SparkSession, args: Namespace, name: str) -> Topic:
 
 def warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     """The warehouse named by ``--warehouse``."""
-    return database(spark) if args.warehouse == "database" else LakeWarehouse(spark, args.warehouse)
+    return database(spark) if args.warehouse == "database" else LakeWarehouse(spark, args.warehouse, args.namespace)
+
+
+def warehouse_of(lake: Lake, args: Namespace) -> Warehouse:
+    """The lake's own warehouse, unless ``--database`` is given."""
+    return database(lake.spark) if args.database else LakeWarehouse(lake.spark, lake.warehouse.path, args.namespace)
 
 
 def database(spark: SparkSession) -> DatabaseWarehouse:

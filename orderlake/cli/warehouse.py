@@ -76,8 +76,8 @@ def update_orders(spark: SparkSession, args: Namespace) -> None:
 
 
 COMMANDS = {
-    create_tables: ("--warehouse",),
-    gold: ("--silver", *options.CSV, "--warehouse", "--quarantine", "--load-id"),
+    create_tables: ("--warehouse", "--namespace"),
+    gold: ("--silver", *options.CSV, "--warehouse", "--namespace", "--quarantine", "--load-id"),
     check: ("--warehouse", "--output", *options.ROW_BOUNDS),
     sql: ("statement", "--warehouse", "--output"),
     update_customers: ("--lake",),

@@ -1,5 +1,6 @@
 """The jobs of the batch layers, each run over a snapshot in a scratch lake."""
 
+from collections.abc import Sequence
 from dataclasses import astuple
 from datetime import datetime
 
@@ -7,14 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.lake import Lake
-from orderlake.operators.frames import literal_rows
+from orderlake.operators.frames import labelled, literal_rows, union_all
 from orderlake.plans import bronze, gold, landing, replay, runs, silver, silver_store
 from orderlake.quality.checks import RowCount
 from orderlake.schemas import EXPORTS, ITEM_COLUMNS, ITEM_TOPIC, ORDER_COLUMNS, ORDER_TOPIC
 from orderlake.snapshot import FIRST_LOAD_END, ITEM_MESSAGES, Snapshot
-from orderlake.sources.scratch import materialize
+from orderlake.sources.exports import CsvExports
+from orderlake.sources.scratch import materialize, scratch_path
 from orderlake.streaming.ingest import BronzeIngest
 
+# Where the first three of four bronze batches end.
+BATCH_ENDS = (FIRST_LOAD_END, datetime(2025, 9, 1), datetime(2025, 9, 30))
+
 _TASKS = "task_no int, task_name string, state string, attempts int, rows_written bigint, failed_checks int"
 
 
@@ -47,6 +52,23 @@ def landing_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.read_landed(Snapshot(spark, data_dir).landed_lines(), quarantine)
 
 
+def landing_replace_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of all landed exports, after a second delivery has brought new products and the lines again."""
+    snapshot, lake = Snapshot(spark, data_dir), Lake.scratch(spark)
+    for export, names in (snapshot.export, EXPORTS), (snapshot.next_export, ["raw_products", "raw_order_items"]):
+        delivery = CsvExports(spark, scratch_path(spark, "delivery"))
+        delivery.land_all(export, names)
+        lake.exports.land_delivery(delivery, lake.quarantine_path)
+
+    def cells(name: str) -> DataFrame:
+        rows = lake.export(name)
+        record = F.array(*rows.columns)
+        by_place = [F.get(record, place).alias(f"cell_{place + 1}") for place in range(len(ORDER_COLUMNS))]
+        return labelled(rows.select(*by_place), export_name=name)
+
+    return union_all(map(cells, EXPORTS))
+
+
 def bronze_compaction(
     spark: SparkSession, data_dir: str, appends: int = 3, target_file_bytes: int = bronze.TARGET_FILE_BYTES
 ) -> DataFrame:
@@ -102,6 +124,34 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str, split_at: datet
     return orders.join(actions, "order_id", "left").fillna({"merge_action": "kept"})
 
 
+def silver_refresh(spark: SparkSession, data_dir: str, batch_ends: Sequence[datetime] = BATCH_ENDS) -> DataFrame:
+    """Silver after four bronze batches and four refreshes, with the refresh that brought each order's state.
+
+    The refreshes follow the first batch, the third, and twice the last.
+    """
+    lake = Lake.scratch(spark)
+    topic, batches = lake.topic(ORDER_TOPIC), [Snapshot(spark, data_dir).messages()]
+    for moment in batch_ends:
+        batches += bronze.split_by_arrival(batches.pop(), moment)
+    for arrivals, refreshes in zip(batches, (1, 0, 1, 2), strict=True):
+        topic.append(arrivals)
+        BronzeIngest(topic, lake.bronze_path, lake.bronze_progress_path).catch_up()
+        for _ in range(refreshes):
+            silver_store.refresh_silver(spark, lake.bronze_path, lake.silver_path)
+    stored = silver_store.read_silver(spark, lake.silver_path, with_refresh_no=True)
+    return stored.select(*ORDER_COLUMNS, "kafka_timestamp", "refresh_no")
+
+
+def backfill_lost_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after the exported orders that it lacked were sent again, with the messages sent for each order."""
+    snapshot, lake = Snapshot(spark, data_dir), Lake.scratch(spark)
+    topic = lake.topic(ORDER_TOPIC)
+    topic.append(snapshot.messages())
+    sent = runs.recover_lost_orders(lake, topic, snapshot.export("raw_orders"))
+    counts = sent.groupBy("order_id").agg(F.count("*").alias("messages_backfilled"))
+    return lake.silver().select(*ORDER_COLUMNS).join(counts, "order_id", "left").fillna({"messages_backfilled": 0})
+
+
 def gold_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension: one row per account."""
     return gold.dim_customer(Snapshot(spark, data_dir).export("raw_customers"))
@@ -120,7 +170,7 @@ def gold_dim_seller(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension: one row per day with a purchase."""
-    return Snapshot(spark, data_dir).star().dim_date
+    return Snapshot(spark, data_dir).star("order_purchase_timestamp").dim_date
 
 
 def gold_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,11 @@ def replay_exports(
     return left_out
 
 
+def placeable_orders(orders: DataFrame) -> DataFrame:
+    """The export rows that are replayed."""
+    return orders.where(~_is_unplaceable())
+
+
 def unplaceable_orders(orders: DataFrame) -> DataFrame:
     """The export rows that are not replayed, because their purchase time is filled but unreadable."""
     return orders.where(_is_unplaceable())
@@ -55,7 +60,7 @@ def report_unplaceable(orders: DataFrame, strict: bool = False) -> int:
 
 def order_records(orders: DataFrame, source: str = REPLAY_SOURCE) -> DataFrame:
     """One record per replayed export row, positioned by purchase time and then by its cells, nulls last."""
-    placed = orders.where(~_is_unplaceable()).withColumn("purchased_at", read_time("order_purchase_timestamp"))
+    placed = placeable_orders(orders).withColumn("purchased_at", read_time("order_purchase_timestamp"))
     return _records(placed, ORDER_TOPIC, ORDER_COLUMNS, source)
 
 
@@ -65,7 +70,7 @@ def item_records(orders: DataFrame, items: DataFrame, source: str = REPLAY_SOURC
     Repeats of an order are counted rather than joined, so the join has one partner for each line.
     """
     replayed = (
-        orders.where(~_is_unplaceable())
+        placeable_orders(orders)
         .groupBy("order_id")
         .agg(F.count("*").alias("copies"), F.min(read_time("order_purchase_timestamp")).alias("purchased_at"))
     )

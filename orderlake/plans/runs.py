@@ -9,12 +9,15 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 from orderlake.lake import Lake
+from orderlake.operators.joins import lookup
 from orderlake.plans.gold import Star
-from orderlake.plans.replay import replay_exports
-from orderlake.plans.silver_store import build_silver
+from orderlake.plans.replay import order_records, placeable_orders, replay_exports
+from orderlake.plans.silver_store import RefreshCounts, build_silver, refresh_silver
 from orderlake.quality import gate
 from orderlake.quality.checks import RowCount
 from orderlake.schemas import ITEM_TOPIC, ORDER_TOPIC
+from orderlake.sources.scratch import materialize
+from orderlake.sources.topics import Topic
 from orderlake.streaming.ingest import BronzeIngest
 from orderlake.warehouse.definitions import DIM_CUSTOMER, FACT_ORDERS
 from orderlake.warehouse.load import StarLoad
@@ -84,12 +87,16 @@ class DailyRun:
         return tasks
 
     def _silver(self, task: Task) -> None:
-        task.rows_written = build_silver(self._inputs.bronze(), self._lake.silver_path).orders
+        task.rows_written = build_silver(self._inputs.bronze(), self._lake.silver_path, whole=True).orders
+        self._load = None
 
     def _quality(self, task: Task) -> None:
-        star = Star(self._lake.silver(), self._inputs.export)
-        rules = gate.quarantine_rules() if self._set_aside else None
-        load = self._load = StarLoad(star, self._warehouse, self._lake.quarantine_path, rules=rules)
+        """A second attempt keeps what the first has screened, since it checks the same silver."""
+        if self._load is None:
+            star = Star(self._lake.silver(), self._inputs.export)
+            rules = gate.quarantine_rules() if self._set_aside else None
+            self._load = StarLoad(star, self._warehouse, self._lake.quarantine_path, rules=rules)
+        load = self._load
         if self._set_aside:
             load.set_aside()
         report = gate.gold_report(load.accepted(FACT_ORDERS), load.accepted(DIM_CUSTOMER), self._size, self._size)
@@ -108,10 +115,33 @@ def backfill(lake: Lake, warehouse: Warehouse | None = None, strict: bool = Fals
     """
     orders = lake.topic(ORDER_TOPIC)
     replay_exports(lake.export, orders, lake.topic(ITEM_TOPIC), strict)
-    build_silver(BronzeIngest(orders, lake.bronze_path, lake.bronze_progress_path).catch_up(), lake.silver_path)
+    landed = BronzeIngest(orders, lake.bronze_path, lake.bronze_progress_path).catch_up()
+    build_silver(landed, lake.silver_path, whole=True)
     return StarLoad(lake.star(), warehouse or lake.warehouse, lake.quarantine_path).publish()
 
 
+def recover_lost_orders(lake: Lake, topic: Topic, exported: DataFrame) -> DataFrame:
+    """Send the exported orders that silver lacks through the topic and bronze into silver. Returns the rows sent.
+
+    Silver first catches up with the topic, so that an order which is merely on its way is not set back by the
+    export's older state. A second run sends nothing.
+    """
+
+    def catch_up() -> RefreshCounts:
+        BronzeIngest(topic, lake.bronze_path, lake.bronze_progress_path).catch_up()
+        return refresh_silver(lake.spark, lake.bronze_path, lake.silver_path)
+
+    catch_up()
+    complete = placeable_orders(exported).dropna(subset=["order_id", "customer_id"])
+    lost = materialize(lookup(complete, lake.silver().select("order_id"), "order_id", "left_anti"))
+    sent, recovered = lost.count(), 0
+    if sent:
+        topic.publish(order_records(lost))
+        recovered = catch_up().inserted
+    log.info("Sent %d messages and recovered %d orders", sent, recovered)
+    return lost
+
+
 def _attempt(task: Task, stage: Callable[[Task], None]) -> bool:
     task.attempts += 1
     try:

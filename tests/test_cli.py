@@ -5,6 +5,7 @@ import pytest
 from orderlake.cli import main
 from orderlake.cli.choices import AUDITS, REPORTS
 from orderlake.lake import Lake
+from orderlake.schemas import EXPORTS
 from orderlake.sources.database import SETTINGS_PREFIX, embedded_database
 from orderlake.sources.tables import Table
 from orderlake.warehouse.targets import DatabaseWarehouse
@@ -66,6 +67,23 @@ def test_the_daily_run_fails_on_dirty_data_unless_bad_rows_are_set_aside(spark,
     assert rows_of(spark.read.parquet(str(tmp_path / "orphans"))) == [(0,)]
 
 
+def test_the_second_day_brings_a_new_status_and_a_corrected_price(spark, lake, tmp_path):
+    def deliver(day, **records):
+        (tmp_path / day).mkdir()
+        for name, lines in records.items():
+            (tmp_path / day / name).write_text("\n".join([",".join(EXPORTS[name].names), *lines]))
+        assert run("land", exports=tmp_path / day, lake=lake.root) == 0
+        assert run("backfill", lake=lake.root, namespace="daily_gold") == 0
+        sold = spark.sql("FROM daily_gold.fact_orders JOIN daily_gold.fact_order_items USING (order_id)")
+        return rows_of(sold, "order_status", "price", "total_amount")
+
+    monday = {"raw_orders": ["a,c1,created,,,,,"], "raw_order_items": ["a,1,p1,s1,590,1"], "raw_customers": ["c1,,,,"]}
+    assert deliver("monday", **dict.fromkeys(EXPORTS, []) | monday) == [("created", 590.0, 590.0)]
+    tuesday = {"raw_orders": ["a,c1,shipped,,,,,"], "raw_order_items": ["a,1,p1,s1,5.90,1", "a,2,p1,s1,5,90,1"]}
+    assert deliver("tuesday", **tuesday) == [("shipped", 5.9, 5.9)]
+    assert rows_of(lake.quarantine("raw_order_items").read()) == [("a,2,p1,s1,5,90,1",)]
+
+
 def test_a_database_has_to_be_configured(spark):
     with pytest.raises(SystemExit, match="No database"):
         run("create-tables", warehouse="database")

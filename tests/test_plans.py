@@ -30,6 +30,12 @@ def test_the_order_fact_reads_each_input_once_and_shuffles_each_side_once(sample
     assert "ReadSchema: struct<order_id:string,price:string,freight_value:string>" in plan
 
 
+def test_the_date_dimension_shuffles_no_other_field_of_an_order(sample):
+    plan = final_plan(QUERIES["gold_dim_date"](sample.spark, sample.folder))
+    (survivor,) = (step for step in plan.splitlines() if "partial_max(" in step)
+    assert "order_purchase_timestamp" in survivor and "customer_id" not in survivor and "approved" not in survivor
+
+
 def test_the_line_fact_needs_no_shuffle(sample):
     assert "Exchange" not in final_plan(QUERIES["gold_fact_order_items"](sample.spark, sample.folder))
 

@@ -5,11 +5,12 @@ from types import SimpleNamespace
 import pytest
 
 from orderlake.plans import runs
+from orderlake.plans.silver import current_orders
 from orderlake.quality.checks import RowCount
 from orderlake.schemas import EXPORTS
 from orderlake.snapshot import Snapshot
 from tests.support.frames import assert_same_rows, rows_of
-from tests.support.messages import bronze, exports, order
+from tests.support.messages import Sender, bronze, exports, order
 from tests.support.snapshots import sql_rows
 
 ANY_SIZE = RowCount(at_least=1)
@@ -88,3 +89,13 @@ def test_a_second_backfill_ends_with_the_same_orders(spark, lake, odd_snapshot):
     assert lake.bronze().count() == 2 * messages
     stored = lake.warehouse.read("fact_orders").drop("ingestion_timestamp", "created_at")
     assert_same_rows(stored.collect(), sql_rows("replay_to_warehouse", odd_snapshot))
+
+
+def test_only_lost_orders_are_sent_again_and_only_once(spark, lake):
+    send = Sender(lake.topic("orders"))
+    send(order("stored", "shipped"))
+    rows = [{"order_id": name, "customer_id": "c1", "order_status": "created"} for name in ("stored", "lost", "lost")]
+    exported = exports(spark, raw_orders=[*rows, {"order_id": "no customer"}])("raw_orders")
+    assert [runs.recover_lost_orders(lake, send.topic, exported).count() for _ in range(2)] == [2, 0]
+    assert rows_of(lake.silver(), "order_id", "order_status") == [("lost", "created"), ("stored", "shipped")]
+    assert rows_of(current_orders(lake.bronze())) == rows_of(lake.silver())
