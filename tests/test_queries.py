@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from orderlake import sql_files
 from orderlake.catalog import QUERIES
@@ -24,13 +25,33 @@ def cases(spark, spread_spark, data_dir, odd_snapshot, empty_snapshot):
     }
 
 
+@pytest.fixture(scope="module")
+def written_plans(spark):
+    """The plans of all Parquet writes in the main session, so that work done before a read-back is seen too."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        if writer._spark is spark:
+            plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recording)
+        yield plans
+
+
+def plan_of(rows):
+    return rows._jdf.queryExecution().sparkPlan().toString()
+
+
 @pytest.fixture(scope="module", params=WITH_SQL)
-def runs(request, cases):
+def runs(request, cases, written_plans):
     """The name of a query and its run on each case. The runs are mostly planning, so they are made side by side."""
+    written_plans.clear()
 
     def run(session, snapshot):
         result = QUERIES[request.param](session, snapshot)
-        return result.columns, result.collect(), result._jdf.queryExecution().sparkPlan().toString()
+        return result.columns, result.collect(), "\n".join([*written_plans, plan_of(result)])
 
     with ThreadPoolExecutor() as pool:
         yield request.param, {case: pool.submit(run, *arguments) for case, arguments in cases.items()}
