@@ -19,6 +19,9 @@ _PRIOR_WEIGHT = 0.1
 # In logarithms: an order that took about seven times the median weighs half as much as a usual one.
 _HALF_WEIGHT_DISTANCE = 2.0
 
+# Beyond this, the exponential function overflows a double.
+_LARGEST_EXPONENT = 709.0
+
 
 def train_delivery_time(facts: DataFrame, path: str) -> None:
     """Fit a regression on the logarithm of the days, which aims at their median, and save it to a new folder.
@@ -32,7 +35,7 @@ def train_delivery_time(facts: DataFrame, path: str) -> None:
 
 def predict_delivery_time(facts: DataFrame, path: str) -> DataFrame:
     """``predicted_days`` for the new orders from the saved model, beside ``actual_days`` where those are known."""
-    days = F.expm1(F.greatest("prediction", F.lit(0.0)))
+    days = F.expm1(F.greatest(F.least("prediction", F.lit(_LARGEST_EXPONENT)), F.lit(0.0)))
     return _predict(facts, path).select("order_id", "actual_days", days.alias("predicted_days"))
 
 
