@@ -1,12 +1,14 @@
 """Each corpus job from start to end, on a folder with the Parquet tables that it needs.
 
-The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic) and ``benchmark`` (item_id, text).
+The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic), ``benchmark`` (item_id, text) and
+``conversations`` (conv_id, turn, role, text).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import mixing
+from orderlake.llm.chat import format_windows
 from orderlake.llm.decontamination import find_leaks, flag_contaminated
 from orderlake.llm.documents import single_spaced
 from orderlake.llm.exact_dedup import ContentIndex
@@ -41,6 +43,11 @@ def pseudo_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     return train_masked_model(documents).score(documents)
 
 
+def chat_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """All conversations as training windows, with the spans of their targets."""
+    return format_windows(read_table(spark, folder, "conversations"), Encoder())
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Enter all documents into a new content index, and list for each the one that stays for its text."""
     index = ContentIndex(spark, scratch_path(spark, "content-index"))

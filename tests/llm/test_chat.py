@@ -4,8 +4,10 @@ import hashlib
 
 import pytest
 
+from orderlake.llm.__main__ import main
 from orderlake.llm.chat import ChatTemplate, conversation_digests, format_windows, read_turns
 from orderlake.llm.chat.template import unescape
+from orderlake.llm.queries import read_table
 from orderlake.sources.scratch import materialize
 from tests.llm.support import Prose, with_clashing_columns
 from tests.support.frames import evaluate, frame, rows_of
@@ -77,3 +79,9 @@ def test_odd_turns_have_a_place_and_a_long_one_is_flagged_but_whole(spread_spark
 
 def test_an_empty_table_gives_no_windows(spark, encoder):
     assert conversation_digests(format_windows(frame(spark, TURNS, []), encoder)).collect() == []
+
+
+def test_the_command_writes_windows_that_hold_the_sample(spark, sample, tmp_path):
+    main(["chat-windows", sample, str(tmp_path / "windows")])
+    written = spark.read.parquet(str(tmp_path / "windows"))
+    assert rows_of(read_turns(written)) == rows_of(read_table(spark, sample, "conversations"))
