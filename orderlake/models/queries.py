@@ -49,7 +49,7 @@ def buyer_segments(spark: SparkSession, data_dir: str, report_date: date = REPOR
 
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_END) -> DataFrame:
     """The stored table of ten new products for each buyer who bought something before the cut-off."""
-    recommender = Recommender(Snapshot(spark, data_dir).star(), cutoff)
+    recommender = Recommender(Snapshot(spark, data_dir).star("customer_id", "order_purchase_timestamp"), cutoff)
     table = Lake.scratch(spark).table("recommendations")
     table.overwrite(recommender.recommend())
     recommender.measure(table.read()).report()

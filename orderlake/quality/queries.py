@@ -101,7 +101,7 @@ def order_timeline_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's orders, flagged if under half or over twice those of the same weekday in recent weeks."""
-    return plausibility.volume_check(Snapshot(spark, data_dir).star().orders)
+    return plausibility.volume_check(Snapshot(spark, data_dir).star("order_purchase_timestamp").orders)
 
 
 def item_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_state_and_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by customer state and product category, with subtotals and a grand total."""
-    return revenue.revenue_by_state_and_category(Snapshot(spark, data_dir).star())
+    return revenue.revenue_by_state_and_category(Snapshot(spark, data_dir).star("customer_id"))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def freight_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost of freight on each route from seller state to customer state."""
-    return fulfilment.freight_lanes(Snapshot(spark, data_dir).star())
+    return fulfilment.freight_lanes(Snapshot(spark, data_dir).star("customer_id"))
 
 
 def silver_open_orders(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
@@ -64,7 +64,7 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many buyers return in the months after their first purchase."""
-    return buyers.cohort_retention(Snapshot(spark, data_dir).star())
+    return buyers.cohort_retention(Snapshot(spark, data_dir).star("customer_id", "order_purchase_timestamp"))
 
 
 def buyer_value_scores(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
@@ -91,7 +91,8 @@ def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct buyers per month and state and at every coarser level, from stored sketches."""
     sketches = Lake.scratch(spark).table("summaries/buyers")
-    sketches.overwrite(estimates.buyer_sketches(Snapshot(spark, data_dir).star()))
+    star = Snapshot(spark, data_dir).star("customer_id", "order_purchase_timestamp")
+    sketches.overwrite(estimates.buyer_sketches(star))
     return estimates.distinct_buyers(sketches.read())
 
 
