@@ -81,6 +81,8 @@ class ContentIndex:
             content=[*self._state["content"], *content],
             filters=[self._write("filters", self._filters().adding(added, self._read("keys").union(added)))],
         )
+        for name in self._state["content"]:
+            self._spark.sql(f"DROP TABLE IF EXISTS {self._table_of(name)[0]}")
 
     def delete(self, doc_ids: DataFrame) -> None:
         """Take the documents with these ``doc_id`` out. Unknown, null and repeated ids do no harm.
@@ -146,7 +148,7 @@ class ContentIndex:
         return name
 
     def _content(self, name: str) -> DataFrame:
-        """Spark knows of buckets only through its catalog, so the folder is declared there as an external table."""
+        """Spark knows of buckets only through its catalog, so during an insert the folder is an external table."""
         table, path = self._table_of(name)
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({_SCHEMAS['content']}) USING parquet "

@@ -51,8 +51,7 @@ def test_odd_rows_and_long_texts_that_differ_at_the_end(spread_spark, tmp_path):
 
 def test_documents_enter_and_leave_a_reopened_index(spark, tmp_path):
     def reopened():
-        for table in spark.catalog.listTables(pattern="indexed_content_*"):
-            spark.sql(f"DROP TABLE {table.name}")
+        assert not spark.catalog.listTables(pattern="indexed_content_*")
         return ContentIndex(spark, str(tmp_path), buckets=1)
 
     reopened().insert(frame(spark, DOCUMENTS, [(5, "a"), (6, "a"), (7, "b")]))
