@@ -23,6 +23,10 @@ from orderlake.sources.scratch import scratch_path
 SLICE_BYTES = 2**20
 _ROW_OVERHEAD_BYTES = 64
 
+# Spark's batches of 10,000 documents are held several times over, off the heap and in Python, and gain no speed.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 * SLICE_BYTES
+
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
@@ -32,7 +36,7 @@ _equipping = Lock()
 
 def map_columns(rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """Apply a function to the batches of each partition. It yields the columns of batches, in the schema's order."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = arrow_schema(schema)
     return rows.mapInArrow(lambda batches: (_batch(columns, fields) for columns in function(batches)), schema)
 
@@ -56,7 +60,7 @@ def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tup
 
 def text_function(spark: SparkSession, function: Callable[[pa.Array], Columns], schema: str) -> Callable[..., Column]:
     """A column function that gives a struct for each text. Only the texts travel to Python, and none comes back."""
-    ship_library(spark)
+    prepare_workers(spark)
     fields = arrow_schema(schema)
 
     def apply(texts: pa.Array) -> pa.Array:
@@ -66,10 +70,10 @@ def text_function(spark: SparkSession, function: Callable[[pa.Array], Columns],
     return F.arrow_udf(apply, StructType.fromDDL(schema))
 
 
-def text_slices(batches: Batches, size: int = SLICE_BYTES) -> Batches:
-    """The batches cut between rows, into slices with about ``size`` bytes in the column ``text``."""
+def text_slices(batches: Batches) -> Batches:
+    """The batches cut between rows, into slices with about :data:`SLICE_BYTES` in the column ``text``."""
     for batch in batches:
-        for start, stop in _cuts(batch["text"], size):
+        for start, stop in _cuts(batch["text"]):
             yield batch[start:stop]
 
 
@@ -77,8 +81,10 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in the application's Python workers, whether or not it is installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable in the Python workers, and bound their batches unless the session has done so."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     application = spark.sparkContext.applicationId
     root = Path(orderlake.__file__).parent
     with _equipping:
@@ -94,9 +100,9 @@ def ship_library(spark: SparkSession) -> None:
         _equipped_applications.add(application)
 
 
-def _cuts(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+def _cuts(texts: pa.Array) -> Iterator[tuple[int, int]]:
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_OVERHEAD_BYTES
-    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // size, prepend=-1))
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES, prepend=-1))
     return pairwise([*starts.tolist(), len(texts)])
 
 

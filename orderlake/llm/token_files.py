@@ -30,7 +30,6 @@ from orderlake.sources.files import Location
 
 _MANIFEST = "shard int, file string, n_documents bigint, n_tokens bigint, n_sequences bigint"
 _TOKENS_PER_BATCH = 2**19
-_ENCODED_BYTES_AT_ONCE = 4 * 2**20
 
 
 def write_token_files(
@@ -52,7 +51,7 @@ def write_token_files(
     shared = spark.sparkContext.broadcast(encoder)
 
     def write_shard(batches: Batches) -> Iterator[Columns]:
-        slices = text_slices(batches, _ENCODED_BYTES_AT_ONCE)
+        slices = text_slices(batches)
         first = next(slices, None)
         if first is None:
             return

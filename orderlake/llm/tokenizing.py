@@ -4,6 +4,7 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 
@@ -14,11 +15,11 @@ from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
 from orderlake.llm.tasks import text_function
-from orderlake.llm.words import in_range, is_ascii_alphanumeric, text_bytes
+from orderlake.llm.words import Words, in_range, is_ascii_alphanumeric, text_bytes
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-_REMEMBERED_PIECES = 1_000_000
+_REMEMBERED_PIECES = 750_000
 _REMEMBERED_BYTES = 32
 
 # What a byte-level pre-tokenizer certainly leaves in one piece: Latin letters after at most one space.
@@ -43,12 +44,11 @@ class Encoder:
         self._definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
         self._special_as_text = special_as_text
         self._in_pieces = _can_be_cut(json.loads(self._definition))
-        self._remembered: dict[bytes, bytes] = {}
         self.vocabulary_size = max(Tokenizer.from_str(self._definition).get_vocab().values()) + 1
         self.id_type = np.dtype(np.uint16 if self.vocabulary_size <= 2**16 else np.uint32)
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_tokenizer"} | {"_remembered": {}}
+        return {name: value for name, value in vars(self).items() if name not in ("_tokenizer", "_memory")}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and how many each text has. Null is empty."""
@@ -58,10 +58,7 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-
-        recall = self._remembered.get
-        distinct = [recall(piece) or self._encode_piece(piece) for piece in pieces.dictionary.to_numpy(False)]
-        encoded = pa.array(distinct, pa.large_binary()).take(pieces.indices)
+        encoded = self._memory.recall(pieces.dictionary, self._encode_piece).take(pieces.indices)
         ids_before = np.append(0, np.cumsum(pc.binary_length(encoded).to_numpy())) // self.id_type.itemsize
         ids = np.frombuffer(encoded.buffers()[2] or b"", self.id_type, ids_before[-1])
         return ids, np.diff(ids_before[np.searchsorted(cuts, offsets)])
@@ -71,6 +68,10 @@ class Encoder:
         shared = spark.sparkContext.broadcast(self)
         return text_function(spark, lambda texts: [shared.value.encode(texts)[1]], "count bigint")(text)["count"]
 
+    @cached_property
+    def _memory(self) -> "_PieceMemory":
+        return _PieceMemory()
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
@@ -85,17 +86,47 @@ class Encoder:
             ids = [token.id for token in self._tokenizer.model.tokenize(spelt)]
         else:
             ids = self._tokenizer.encode(piece.decode(errors="replace"), add_special_tokens=False).ids
-        packed = array(self.id_type.char, ids).tobytes()
-        if len(piece) <= _REMEMBERED_BYTES:
-            if len(self._remembered) >= _REMEMBERED_PIECES:
-                self._forget_newer_half()
-            self._remembered[piece] = packed
-        return packed
-
-    def _forget_newer_half(self) -> None:
-        """Frequent pieces are met early, so those that came last are the least worth keeping."""
-        for _ in range(len(self._remembered) // 2):
-            self._remembered.popitem()
+        return array(self.id_type.char, ids).tobytes()
+
+
+class _PieceMemory:
+    """The packed ids of short pieces, found by hash and checked by their bytes.
+
+    These arrays take a quarter of the memory of a dictionary. When they are full the newer half is forgotten, since
+    frequent pieces are met early.
+    """
+
+    def __init__(self) -> None:
+        self._pieces = self._ids = pa.array([], pa.large_binary())
+        self._hashes, self._rows = np.empty(0, np.uint64), np.empty(0, np.int32)
+
+    def __len__(self) -> int:
+        return len(self._pieces)
+
+    def recall(self, pieces: pa.Array, encode: Callable[[bytes], bytes]) -> pa.Array:
+        """The packed ids of distinct pieces. Those that aren't known yet are encoded and remembered."""
+        hashes = Words.whole(pieces).hashes()
+        order = np.argsort(hashes)
+        hashes, pieces = hashes[order], pieces.take(order)
+        places = np.searchsorted(self._hashes, hashes)
+        rows = pa.array(self._rows).take(pa.array(places, mask=places == len(self)))
+        is_new = pc.not_equal(self._pieces.take(rows), pieces).fill_null(True)
+        new_ids = pa.array(map(encode, pieces.filter(is_new).to_numpy(False)), pa.large_binary())
+        ids = pc.replace_with_mask(self._ids.take(rows), is_new, new_ids)
+
+        kept = np.flatnonzero(pc.and_(is_new, pc.less_equal(pc.binary_length(pieces), _REMEMBERED_BYTES)))
+        self._hashes = np.insert(self._hashes, places[kept], hashes[kept])
+        self._rows = np.insert(self._rows, places[kept], np.arange(len(self), len(self) + len(kept)))
+        self._pieces = pa.concat_arrays([self._pieces, pieces.take(kept)])
+        self._ids = pa.concat_arrays([self._ids, ids.take(kept)])
+        if len(self) > _REMEMBERED_PIECES:
+            self._keep_first(_REMEMBERED_PIECES // 2)
+        return ids.take(np.argsort(order))
+
+    def _keep_first(self, count: int) -> None:
+        stays = self._rows < count
+        self._hashes, self._rows = self._hashes[stays], self._rows[stays]
+        self._pieces, self._ids = self._pieces[:count], self._ids[:count]
 
 
 def _can_be_cut(definition: dict) -> bool:

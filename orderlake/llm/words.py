@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _BASE = 0x9E3779B97F4A7C15
 
+_PADDING = np.zeros(8, np.uint8)
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -45,10 +46,16 @@ class Words:
         """The :meth:`alphanumeric` words in lower case."""
         return cls.alphanumeric(pc.utf8_lower(texts))
 
+    @classmethod
+    def whole(cls, texts: pa.Array) -> "Words":
+        """Each text as one word."""
+        data, offsets = text_bytes(texts)
+        return cls(np.append(data, _PADDING), offsets[:-1], offsets[1:], np.arange(len(offsets)))
+
     @classmethod
     def _of(cls, data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> "Words":
         starts, ends = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T.copy()
-        return cls(np.append(data, np.zeros(8, np.uint8)), starts, ends, np.searchsorted(starts, offsets))
+        return cls(np.append(data, _PADDING), starts, ends, np.searchsorted(starts, offsets))
 
     @property
     def counts(self) -> np.ndarray:

@@ -82,8 +82,9 @@ def test_special_strings_can_be_read_as_text(encoder):
 def test_the_memory_of_pieces_is_bounded_and_not_shipped(encoder, tokenizer, monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_PIECES", 10)
     fresh, text = pickle.loads(pickle.dumps(encoder)), " ".join(f"w{number}" for number in range(100))
-    assert each_text(fresh, [text]) == [tokenizer.encode(text).ids]
-    assert len(fresh._remembered) <= 10
+    for _ in range(2):
+        assert each_text(fresh, [text]) == [tokenizer.encode(text).ids]
+        assert 0 < len(fresh._memory) <= 10
 
 
 def test_logistic_regression_recovers_the_odds_of_soft_labels():
