@@ -7,6 +7,7 @@ import pytest
 
 from orderlake.llm.near_dedup import Similarity, components, drop_near_duplicates, groups, near_duplicate_groups
 from orderlake.llm.queries import near_duplicates
+from orderlake.operators import joins
 from tests.llm.support import DOCUMENTS, Prose, documents, odd_documents
 from tests.support.frames import frame, rows_of
 
@@ -41,7 +42,8 @@ def test_the_query_matches_brute_force(spark, sample):
     assert rows_of(near_duplicates(spark, sample)) == brute_force(texts)
 
 
-def test_links_that_no_leader_has_are_found_too(spread_spark, compared):
+def test_links_that_no_leader_has_are_found_too_with_nothing_broadcast(spread_spark, compared, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ENTRIES", -1)
     prose = Prose()
     blocks, long = [prose.text(25) for _ in range(11)], prose.words(900)
     collages = [" ".join(blocks[n] for n in sorted(prose.sample(range(11), prose.randint(4, 7)))) for _ in range(90)]

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from orderlake.llm.queries import repeated_passages
 from orderlake.llm.substring_dedup import matching, remove_repeated_spans, repeated_spans
 from orderlake.llm.substring_dedup.automaton import SuffixAutomaton
+from orderlake.operators import joins
 from orderlake.sql_files import statement
 from tests.llm.support import DOCUMENTS, Prose, documents, odd_documents, sql_rows
 from tests.support.frames import assert_same_rows, frame, rows_of
@@ -47,6 +48,7 @@ def test_the_query_matches_its_sql(spark, sample):
 @pytest.mark.parametrize("broadcast_bytes", [0, 600, 2**18])
 def test_dense_repeats_are_found_however_the_shards_are_shipped(spread_spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(matching, "VISITING_BYTES_PER_TASK", 2_000)
+    monkeypatch.setattr(joins, "BROADCAST_ENTRIES", broadcast_bytes)
     prose = Prose()
     texts = [" ".join(prose.choices("abc", k=prose.randrange(150))) for _ in range(60)]
     texts += ["x " * 10, "y " * 9, "p q " * 20, texts[3]]
