@@ -10,7 +10,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.operators import running
+from orderlake.operators import joins, running
 from orderlake.operators.calendar import every_day_of
 from orderlake.operators.changes import apply_changes, changes_between
 from orderlake.operators.components import connected_components
@@ -19,7 +19,7 @@ from orderlake.operators.heavy_hitters import heavy_hitters
 from orderlake.operators.joins import lookup, lookup_as_of
 from orderlake.operators.numbering import count_up_to, number_in_order, number_rows
 from orderlake.operators.quantiles import exact_percentiles
-from tests.support.frames import frame, in_order, rows_of
+from tests.support.frames import final_plan, frame, in_order, rows_of
 
 
 @pytest.fixture
@@ -164,3 +164,11 @@ def test_heavy_hitters_are_found_and_counted_exactly(spark, dice):
 def test_heavy_hitters_refuse_a_share_that_would_leave_the_broadcast_unbounded(table):
     with pytest.raises(ValueError):
         heavy_hitters(table, "key", Decimal("0.00001"))
+
+
+def test_only_a_table_within_the_limit_is_broadcast(spread_spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ENTRIES", 10)
+    table, rows = spread_spark.range(10), spread_spark.range(100)
+    for entries, is_broadcast in (None, True), (F.lit(2), False):
+        joined = rows.join(joins.broadcast_if_small(table, entries), "id")
+        assert ("BroadcastHashJoin" in final_plan(joined)) == is_broadcast and joined.count() == 10
