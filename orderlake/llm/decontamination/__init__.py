@@ -1,5 +1,5 @@
 """Finding benchmark items in documents, also where their numbers, names and units have been exchanged."""
 
-from orderlake.llm.decontamination.leaks import drop_contaminated, find_leaks, flag_contaminated
+from orderlake.llm.decontamination.leaks import Leaks, drop_contaminated, find_leaks, flag_contaminated
 
-__all__ = ["drop_contaminated", "find_leaks", "flag_contaminated"]
+__all__ = ["Leaks", "drop_contaminated", "find_leaks", "flag_contaminated"]

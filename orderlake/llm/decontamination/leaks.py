@@ -1,9 +1,15 @@
-"""Joining the windows of documents to those of a benchmark, and judging the matches."""
+"""Joining the windows of documents to those of a benchmark, and judging the matches.
+
+A document's *footprint* is the benchmark's windows that it holds, with their distances and slot values. Nothing else
+bears on its leaks, so each footprint meets the items once. A phrase that stands in many items therefore costs no more
+for standing in many documents too.
+"""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.decontamination.templates import readings
@@ -12,12 +18,42 @@ from orderlake.llm.tasks import Batches, Columns, map_columns, text_slices
 from orderlake.operators.joins import lookup
 from orderlake.sources.scratch import materialize
 
+_KEY = ("hash", "is_template")
 _WINDOW = "hash bigint, is_template boolean, position bigint, slots array<bigint>"
 
 # The sieve is a bitmap of 8 MB. It lets one window in a hundred pass for a benchmark of 670,000 windows.
 _SIEVE_BITS = 2**26
 
 
+@dataclass(frozen=True)
+class Leaks:
+    """``members`` has the ``footprint`` of each ``doc_id`` with one, and ``items`` the leaks of each footprint."""
+
+    members: DataFrame
+    items: DataFrame
+
+    def per_document(self) -> DataFrame:
+        """Each ``doc_id`` with a leak, its ``n_items``, and the most ``matched_words`` of any."""
+        totals = F.count("*").alias("n_items"), F.max("matched_words").alias("matched_words")
+        return self._of_members(self.items.groupBy("footprint").agg(*totals))
+
+    def per_item(self) -> DataFrame:
+        """Each leaked ``item_id``, its ``n_documents``, and the most ``matched_words`` in any."""
+        sized = lookup(self.items, self.members.groupBy("footprint").count(), "footprint", "inner")
+        totals = F.sum("count").alias("n_documents"), F.max("matched_words").alias("matched_words")
+        return sized.groupBy("item_id").agg(*totals)
+
+    def pairs(self) -> DataFrame:
+        """Each ``doc_id`` with each ``item_id`` that it contains. Unlike the summaries, these can be very many.
+
+        A pair has ``item_words``, ``matched_words`` and ``changed_slots``: the most values exchanged in one alignment.
+        """
+        return self._of_members(self.items)
+
+    def _of_members(self, by_footprint: DataFrame) -> DataFrame:
+        return lookup(self.members, by_footprint, "footprint", "inner").drop("footprint")
+
+
 def find_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -26,16 +62,15 @@ def find_leaks(
     least_words: int = 13,
     shortest_item: int = 5,
     least_consistency: float = 0.75,
-) -> DataFrame:
-    """One row for each ``doc_id`` and ``item_id`` of the benchmark (``item_id``, ``text``) that it contains.
+) -> Leaks:
+    """Which documents contain which items of the benchmark (``item_id``, ``text``).
 
     Windows of ``width`` symbols are hash-joined; letter case, punctuation and spacing don't matter. Windows with the
     same offset between document and item form one alignment. Its *consistency* is 1 if the values in the item's slots
     map one to one to those in the document's, as in a question asked again with other figures and people, and falls
     as one name turns into several or several into one. Alignments below ``least_consistency`` are discarded.
 
-    A leak is where the others cover ``least_words`` of the item, or all of a shorter one. Besides the ids it has
-    ``matched_words``, ``item_words`` and ``changed_slots``: the most values exchanged in one alignment.
+    A leak is where the others cover ``least_words`` of the item, or all of a shorter one.
 
     An item shorter than a window is one window, unless it has fewer than ``shortest_item`` words, which would match
     ordinary prose. Null texts match nothing, and long ones are searched whole. In either table, rows without an id
@@ -45,10 +80,34 @@ def find_leaks(
     items = identified_texts(benchmark.select(F.col("item_id").alias("doc_id"), whole_text()))
     wanted = materialize(_item_windows(items, width, shortest_item))
     found = _sieved_windows(identified_texts(documents), wanted).toDF("doc_id", "hash", "is_template", "at", "values")
-    matches = lookup(found, wanted, ["hash", "is_template"], "inner")
+    held = materialize(_with_footprints(lookup(found, wanted.select(*_KEY).distinct(), _KEY, "left_semi")))
+    matches = lookup(held.drop("doc_id").distinct(), wanted, _KEY, "inner")
+    return Leaks(held.select("doc_id", "footprint").distinct(), _judged(matches, least_words, least_consistency))
+
+
+def flag_contaminated(documents: DataFrame, leaks: Leaks) -> DataFrame:
+    """Per document: whether it is ``contaminated``, by how many items, and the most ``matched_words`` of any."""
+    flagged = documents.select("doc_id").dropna().distinct().join(leaks.per_document(), "doc_id", "left").fillna(0)
+    return flagged.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "matched_words")
 
+
+def drop_contaminated(documents: DataFrame, leaks: Leaks) -> DataFrame:
+    """The documents without a leak, one row each, with all their columns."""
+    return join_ids(one_row_per_id(documents), leaks.per_document(), "left_anti")
+
+
+def _with_footprints(windows: DataFrame) -> DataFrame:
+    """Count ``at`` from the first window of each reading, and add a digest of all windows of the document."""
+    first = F.min("at").over(Window.partitionBy("doc_id", "is_template"))
+    shifted = windows.repartition("doc_id").withColumn("at", F.col("at") - first)
+    listed = shifted.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("at", *_KEY, "values"))).alias("all"))
+    named = listed.withColumn("footprint", F.unhex(F.sha2(F.to_json("all"), 256)))
+    return named.select("doc_id", "footprint", F.inline("all"))
+
+
+def _judged(matches: DataFrame, least_words: int, least_consistency: float) -> DataFrame:
     offset = (F.col("at") - F.col("position")).alias("offset")
-    alignments = matches.groupBy("doc_id", "item_id", "item_words", "is_template", offset).agg(
+    alignments = matches.groupBy("footprint", "item_id", "item_words", "is_template", offset).agg(
         _union(F.sequence("first", F.col("stop") - 1)).alias("words"),
         _union(F.arrays_zip("slots", "values")).alias("pairs"),
     )
@@ -56,24 +115,12 @@ def find_leaks(
     consistent = alignments.where(F.least(*distinct) >= least_consistency * F.size("pairs"))
 
     changed = F.size(F.filter("pairs", lambda pair: pair["slots"] != pair["values"]))
-    leaks = consistent.groupBy("doc_id", "item_id", "item_words").agg(
+    leaks = consistent.groupBy("footprint", "item_id", "item_words").agg(
         F.size(_union(F.col("words"))).cast("bigint").alias("matched_words"), F.max(changed).alias("changed_slots")
     )
     return leaks.where(F.col("matched_words") >= F.least("item_words", F.lit(least_words)))
 
 
-def flag_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
-    """Per document: whether it is ``contaminated``, by how many items, and the most ``matched_words`` of any."""
-    summary = leaks.groupBy("doc_id").agg(F.count("*").alias("n_items"), F.max("matched_words").alias("matched_words"))
-    flagged = documents.select("doc_id").dropna().distinct().join(summary, "doc_id", "left").fillna(0)
-    return flagged.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "matched_words")
-
-
-def drop_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
-    """The documents without a leak, one row each, with all their columns."""
-    return join_ids(one_row_per_id(documents), leaks, "left_anti")
-
-
 def _item_windows(items: DataFrame, full_width: int, shortest_item: int) -> DataFrame:
     def all_windows(batches: Batches) -> Iterator[Columns]:
         for rows in text_slices(batches):

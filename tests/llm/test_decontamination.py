@@ -37,7 +37,7 @@ def leaks(spread_spark):
     prose = Prose()
     texts = [f"{prose.text(30)} {text} {prose.text(30)}" for text, _ in CASES.values()]
     benchmark = frame(spread_spark, ITEMS, list(enumerate([ASKED, SHORT, "yes it is", FIGURES])))
-    return rows_of(find_leaks(documents(spread_spark, texts), benchmark), "doc_id", "item_id", "changed_slots")
+    return rows_of(find_leaks(documents(spread_spark, texts), benchmark).pairs(), "doc_id", "item_id", "changed_slots")
 
 
 @pytest.mark.parametrize("case", CASES)
@@ -57,9 +57,25 @@ def test_odd_rows_and_an_item_at_the_end_of_a_long_text(spread_spark):
     assert kept.columns == rows.columns and rows_of(kept, "doc_id") == [(doc_id,) for doc_id in range(5)]
 
 
+def test_an_instruction_in_all_items_and_documents_meets_each_item_once(spread_spark):
+    prose, n_items, n_documents = Prose(), 500, 3_000
+    instruction = "read the following passage with care and then choose the answer that fits it best"
+    items = [f"{instruction} question {prose.text(20)}" for _ in range(n_items)]
+    texts = [f"{prose.text(n % 40)} {instruction} although {prose.text(5)}" for n in range(n_documents)]
+    rows = documents(spread_spark, [*texts, items[7], " ".join(instruction.split()[:12])])
+    found = find_leaks(rows, frame(spread_spark, ITEMS, list(enumerate(items))))
+
+    shared, whole = len(instruction.split()), len(items[7].split())
+    assert found.items.count() == 2 * n_items
+    by_document = [(n, n_items, whole if n == n_documents else shared) for n in range(n_documents + 1)]
+    assert rows_of(found.per_document()) == by_document
+    by_item = [(n, n_documents + 1, whole if n == 7 else shared + 1) for n in range(n_items)]
+    assert rows_of(found.per_item()) == by_item
+
+
 def test_an_empty_table_on_either_side_gives_no_leaks(spark):
-    assert find_leaks(frame(spark, DOCUMENTS, []), frame(spark, ITEMS, [(0, ASKED)])).collect() == []
-    assert find_leaks(documents(spark, [ASKED]), frame(spark, ITEMS, [])).collect() == []
+    assert find_leaks(frame(spark, DOCUMENTS, []), frame(spark, ITEMS, [(0, ASKED)])).pairs().collect() == []
+    assert find_leaks(documents(spark, [ASKED]), frame(spark, ITEMS, [])).pairs().collect() == []
 
 
 def test_the_sample_is_flagged_where_it_shares_thirteen_words_with_an_item(spark, sample):
