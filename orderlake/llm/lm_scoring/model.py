@@ -15,16 +15,20 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.documents import whole_text
 from orderlake.llm.lm_scoring.network import Adam, Shape, WindowNetwork
-from orderlake.llm.lm_scoring.vocabulary import Vocabulary, tokens_of
+from orderlake.llm.lm_scoring.vocabulary import SLOTS, Vocabulary, count_words, words_of
 from orderlake.llm.tasks import Batches, Columns, map_columns, text_function, text_slices
+from orderlake.operators.joins import lookup
+from orderlake.sources.scratch import materialize
 
 _TOKENS_PER_STEP = 2_048
+_SUMS = "n bigint, masked double, gain double, others array<bigint>"
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """Its size is fixed, about 8 MB, whatever the corpus."""
+    """The ``counts`` of all words stay a table. The rest is broadcast, and takes 16 bytes per slot."""
 
+    counts: DataFrame
     vocabulary: Vocabulary
     network: WindowNetwork
 
@@ -37,26 +41,28 @@ class MaskedModel:
         also a repeated one or one without an id. Other columns are ignored; an empty table gives no rows.
         """
         spark = documents.sparkSession
-        shared = spark.sparkContext.broadcast(self)
-        sums = text_function(spark, lambda texts: shared.value._sums(texts), "n bigint, masked double, alone double")
+        shared = spark.sparkContext.broadcast((self.vocabulary, self.network))
+        sums = text_function(spark, lambda texts: _sums(texts, *shared.value), _SUMS)
         scored = documents.select("doc_id", sums(whole_text()).alias("sums")).select("doc_id", "sums.*")
-        return scored.select(
+        scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+        masked = F.col("masked") + F.zeroifnull("credit")
+        return scored.join(self._credits(scored), "row", "left").select(
             "doc_id",
             F.col("n").alias("n_tokens"),
-            F.col("masked").alias("pseudo_log_likelihood"),
-            F.exp(-F.try_divide("masked", "n")).alias("pseudo_perplexity"),
-            F.try_divide(F.col("masked") - F.col("alone"), "n").alias("context_gain"),
+            masked.alias("pseudo_log_likelihood"),
+            F.exp(-F.try_divide(masked, "n")).alias("pseudo_perplexity"),
+            F.try_divide("gain", "n").alias("context_gain"),
         )
 
-    def _sums(self, texts: pa.Array) -> Columns:
-        tokens, owners = tokens_of(texts)
-        contexts = self.network.shape.contexts(self.vocabulary.inputs[tokens], owners)
-        classes, in_class = self.vocabulary.classes[tokens], self.vocabulary.log_in_class[tokens]
-        masked = in_class.copy()
-        for step in _steps(len(tokens)):
-            masked[step] += self.network.log_probabilities(contexts[step], classes[step])
-        alone = in_class + self.vocabulary.log_class_shares[classes]
-        return [np.bincount(owners, values, len(texts)) for values in (None, masked, alone)]
+    def _credits(self, scored: DataFrame) -> DataFrame:
+        """What each ``row`` is owed for the words that its task took for unseen although they have a count.
+
+        Credits are summed as whole numbers of 2^-24 nats, so equal texts get equal scores in any order of arrival.
+        """
+        credit = F.rint(F.log(F.col("count") / self.vocabulary.unseen) * 2**24).cast("bigint").alias("credit")
+        others = scored.select("row", F.explode("others").alias("word"))
+        found = lookup(others, self.counts.select("word", credit), "word", "inner")
+        return found.groupBy("row").agg((F.sum("credit") / 2**24).alias("credit"))
 
 
 def train_masked_model(
@@ -66,6 +72,7 @@ def train_masked_model(
     epochs: int = 1,
     averagings: int = 3,
     learning_rate: float = 0.01,
+    slots: int = SLOTS,
     seed: int = 0,
 ) -> MaskedModel:
     """Count all words, then train the network on every token of every text, once per epoch.
@@ -74,16 +81,33 @@ def train_masked_model(
     and the results are averaged by a shuffle, weighted by their tokens (local SGD). A task that is run again gives
     the same result, but another partitioning gives a slightly different model. Null texts teach nothing, repeated
     rows count as often as they occur, and an empty table gives the uniform model.
+
+    Every word keeps its own count however few ``slots`` there are. With more, fewer words are shuffled for scoring.
     """
     texts = documents.select(F.xxhash64("doc_id", F.octet_length("text")).alias("lot"), whole_text())
-    vocabulary = Vocabulary.count(texts)
+    counts = count_words(texts)
+    vocabulary = Vocabulary.of(counts, slots)
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
     network = WindowNetwork.untrained(shape, vocabulary.log_class_shares, seed)
     for part in range(epochs * averagings):
         rate = learning_rate * (1 - part / (epochs * averagings))
         share = texts.where(F.pmod("lot", F.lit(averagings)) == part % averagings).select("text")
         network = _train_and_average(share, shared, network, rate, seed + part)
-    return MaskedModel(vocabulary, network)
+    return MaskedModel(counts, vocabulary, network)
+
+
+def _sums(texts: pa.Array, vocabulary: Vocabulary, network: WindowNetwork) -> Columns:
+    """Each text's sums with all words but the residents taken for unseen, and the list of those other words."""
+    words, owners = words_of(texts)
+    tokens = vocabulary.tokens(words)
+    contexts, classes = network.shape.contexts(vocabulary.inputs[tokens], owners), vocabulary.classes[tokens]
+    of_class = np.empty(len(tokens))
+    for step in _steps(len(tokens)):
+        of_class[step] = network.log_probabilities(contexts[step], classes[step])
+    masked, gain = of_class + vocabulary.log_in_class[tokens], of_class - vocabulary.log_class_shares[classes]
+    others = np.flatnonzero(tokens >= len(vocabulary.residents))
+    lists = pa.ListArray.from_arrays(np.searchsorted(owners[others], np.arange(len(texts) + 1)), words[others])
+    return [*(np.bincount(owners, values, len(texts)) for values in (None, masked, gain)), lists]
 
 
 def _train_and_average(
@@ -93,8 +117,8 @@ def _train_and_average(
         network, random, seen = WindowNetwork(start.shape, start.parameters), np.random.default_rng(seed), 0
         optimiser = Adam(network.parameters, rate)
         for rows in text_slices(batches):
-            tokens, owners = tokens_of(rows["text"])
-            order = random.permutation(len(tokens))
+            words, owners = words_of(rows["text"])
+            tokens, order = vocabulary.value.tokens(words), random.permutation(len(words))
             contexts = network.shape.contexts(vocabulary.value.inputs[tokens], owners).take(order, axis=0)
             classes = vocabulary.value.classes[tokens][order]
             for step in _steps(len(tokens)):

@@ -1,8 +1,11 @@
-"""Tokens, their classes and their corpus counts.
+"""Words, their classes and their corpus counts.
 
-A token is a lower-case word, hashed into a fixed number of slots so that the counts of any corpus take 8 MB. The most
-frequent tokens are classes of their own. The others are classed by their last two bytes, which say much about a
-word's language and part of speech.
+Every lower-case word is counted under its 64-bit hash, in a table that grows with the corpus. Tasks hold only a fixed
+number of slots, each with the most frequent word that hashes to it. Those *residents* make up most of any text, and
+the counts of the other words are joined in from the table.
+
+The most frequent residents are classes of their own. All other words are classed by their last two bytes, which say
+much about a word's language and part of speech.
 """
 
 from collections.abc import Iterator
@@ -14,53 +17,82 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.tasks import Batches, Columns, map_columns, text_slices
 from orderlake.llm.words import Words, mix
+from orderlake.sources.scratch import materialize
 
 SLOTS = 2**20
 _ENDINGS = 32
 _FREQUENT_CLASSES = 32
 _FREQUENT_INPUTS = 1_024
+_WORDS_PER_TALLY = 2**21
 
 CLASSES = _ENDINGS + _FREQUENT_CLASSES
 BOUNDARY = _ENDINGS + _FREQUENT_INPUTS
 INPUTS = BOUNDARY + 1
 
 
-def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The slot of every word of the texts, and the number of its text. A slot's low bits hash the word's ending."""
+def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word of the texts, and the number of its text. The low bits hash the word's ending alone."""
     words = Words.lower_case(texts)
-    ending = np.minimum(words.ends - words.starts, 2)
-    endings = mix(words.load(words.ends - ending, ending)) & np.uint64(_ENDINGS - 1)
-    return (words.hashes() & np.uint64(SLOTS - _ENDINGS) | endings).view(np.int64), words.owners()
+    ending, low_bits = np.minimum(words.ends - words.starts, 2), np.uint64(_ENDINGS - 1)
+    endings = mix(words.load(words.ends - ending, ending)) & low_bits
+    return (words.hashes() & ~low_bits | endings).view(np.int64), words.owners()
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """The stored ``count`` of every ``word`` of every text. Tasks tally their words before they hand them on."""
+
+    def tally(batches: Batches) -> Iterator[Columns]:
+        waiting = []
+        for rows in text_slices(batches):
+            waiting.append(words_of(rows["text"])[0])
+            if sum(map(len, waiting)) >= _WORDS_PER_TALLY:
+                yield np.unique(np.concatenate(waiting), return_counts=True)
+                waiting = []
+        if waiting:
+            yield np.unique(np.concatenate(waiting), return_counts=True)
+
+    partial = map_columns(texts.select("text"), tally, "word bigint, count bigint")
+    return materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
 
 
 class Vocabulary:
-    """For each slot: the network's ``inputs``, the ``classes`` that it predicts, and log P(token | class)."""
+    """For each token: the network's ``inputs``, the ``classes`` that it predicts, and log P(word | class).
+
+    A resident's token is its slot. Any other word has the token of its ending, which comes after the slots and is
+    as likely as a word that was never seen: as if it had been counted ``unseen`` times, which is less than once.
+    """
 
-    def __init__(self, counts: np.ndarray) -> None:
+    def __init__(self, residents: np.ndarray, counts: np.ndarray, totals: np.ndarray, singletons: int) -> None:
+        """From each slot's resident, its count and that of all the slot's words, and the number of words seen once."""
+        self.residents = residents
         frequent = np.argsort(-counts, kind="stable")
-        endings = (np.arange(SLOTS) % _ENDINGS).astype(np.int16)
+        endings = (np.arange(len(residents) + _ENDINGS) % _ENDINGS).astype(np.int16)
         self.inputs, self.classes = endings.copy(), endings
         self.inputs[frequent[:_FREQUENT_INPUTS]] = np.arange(_ENDINGS, BOUNDARY)
         self.classes[frequent[:_FREQUENT_CLASSES]] = np.arange(_ENDINGS, CLASSES)
 
         # As Good and Turing have it, unseen words are together about as likely as those that were seen once.
-        smoothed = counts + (np.count_nonzero(counts == 1) + 1) / SLOTS
-        class_counts = np.bincount(self.classes, smoothed, CLASSES)
+        self.n_unseen = singletons + SLOTS
+        self.unseen = (singletons + 1) / self.n_unseen
+        others = (totals - counts).reshape(-1, _ENDINGS).sum(axis=0) + (singletons + 1) / _ENDINGS
+        class_counts = np.maximum(np.bincount(self.classes, np.append(counts, others), CLASSES), self.unseen)
+        smoothed = np.maximum(np.pad(counts, (0, _ENDINGS)), self.unseen)
         self.log_in_class = np.log(smoothed / class_counts[self.classes]).astype(np.float32)
         self.log_class_shares = np.log(class_counts / class_counts.sum())
 
     @classmethod
-    def count(cls, texts: DataFrame) -> "Vocabulary":
-        """From every word of every text. Each task hands on one count per slot that it has met."""
-
-        def count_slots(batches: Batches) -> Iterator[Columns]:
-            counts = np.zeros(SLOTS, np.int64)
-            for rows in text_slices(batches):
-                np.add.at(counts, tokens_of(rows["text"])[0], 1)
-            yield np.flatnonzero(counts), counts[counts > 0]
-
-        partial = map_columns(texts.select("text"), count_slots, "slot int, count bigint")
-        table = partial.groupBy("slot").agg(F.sum("count").alias("count")).toArrow()
-        counts = np.zeros(SLOTS, np.int64)
-        counts[table["slot"].to_numpy()] = table["count"].to_numpy()
-        return cls(counts)
+    def of(cls, counts: DataFrame, slots: int = SLOTS) -> "Vocabulary":
+        """From the table of :func:`count_words`, of which one row per slot is collected."""
+        if slots < _FREQUENT_INPUTS or slots & (slots - 1):
+            raise ValueError(f"The number of slots must be a power of two, and at least {_FREQUENT_INPUTS}.")
+        by_slot = counts.groupBy(F.pmod("word", F.lit(slots)).alias("slot")).agg(
+            F.max(F.struct("count", "word")).alias("resident"), F.sum("count").alias("total")
+        )
+        table = by_slot.select("slot", "resident.word", "resident.count", "total").toArrow()
+        filled = np.zeros((3, slots), np.int64)
+        filled[:, table["slot"].to_numpy()] = [column.to_numpy() for column in table.columns[1:]]
+        return cls(*filled, counts.where("count = 1").count())
+
+    def tokens(self, words: np.ndarray) -> np.ndarray:
+        slots = words & (len(self.residents) - 1)
+        return np.where(self.residents[slots] == words, slots, len(self.residents) + (words & (_ENDINGS - 1)))

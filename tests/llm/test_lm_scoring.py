@@ -1,11 +1,13 @@
 """The masked window model."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from orderlake.llm.lm_scoring import Shape, train_masked_model
 from orderlake.llm.lm_scoring.network import WindowNetwork
-from orderlake.llm.lm_scoring.vocabulary import BOUNDARY, CLASSES, SLOTS, tokens_of
+from orderlake.llm.lm_scoring.vocabulary import BOUNDARY, CLASSES, SLOTS, words_of
 from orderlake.llm.queries import pseudo_likelihoods
 from orderlake.llm.words import as_texts
 from tests.llm.support import DOCUMENTS, Prose, documents, odd_documents
@@ -44,19 +46,31 @@ def test_a_window_hides_its_own_token_and_ends_with_the_text():
     assert contexts.tolist() == [[BOUNDARY, 2], [1, 3], [2, BOUNDARY], [BOUNDARY, BOUNDARY]]
 
 
-def test_a_score_is_the_sum_of_normalised_conditionals(spark, model):
-    text = f"{phrases(Prose(), 2)} unheard"
-    tokens, _ = tokens_of(as_texts([text]))
-    padded = [BOUNDARY] * 2 + model.vocabulary.inputs[tokens].tolist() + [BOUNDARY] * 2
+@pytest.mark.parametrize("slots", [SLOTS, 1_024])
+def test_a_score_is_the_sum_of_normalised_conditionals_with_every_word_counted(spread_spark, slots):
+    prose = Prose(size=8_000)
+    corpus = [prose.text(200) for _ in range(150)]
+    model = train_masked_model(documents(spread_spark, corpus), slots=slots)
+    vocabulary, counts = model.vocabulary, Counter(" ".join(corpus).split())
+    hashes = words_of(as_texts(counts))[0]
+    assert len(counts) > 4 * 1_024 and rows_of(model.counts) == sorted(zip(hashes.tolist(), counts.values()))
+
+    classes = vocabulary.classes[vocabulary.tokens(hashes)]
+    class_counts = np.bincount(classes, list(counts.values()), CLASSES)
+    open_classes = vocabulary.classes[slots:]
+    class_counts[open_classes] += vocabulary.n_unseen * vocabulary.unseen / len(open_classes)
+
+    words = [*corpus[0].split(), "unheard"]
+    tokens = vocabulary.tokens(words_of(as_texts(words))[0])
+    padded = [BOUNDARY] * 2 + vocabulary.inputs[tokens].tolist() + [BOUNDARY] * 2
     expected = 0
-    for place, token in enumerate(tokens):
+    for place, (word, kind) in enumerate(zip(words, vocabulary.classes[tokens])):
         context = padded[place : place + 2] + padded[place + 3 : place + 5]
-        by_class = model.network.log_probabilities(np.array([context] * CLASSES), np.arange(CLASSES))
-        by_token = by_class[model.vocabulary.classes] + model.vocabulary.log_in_class
-        assert np.exp(by_token.astype(float)).sum() == pytest.approx(1, abs=1e-4)
-        expected += by_token[token]
-    (row,) = model.score(documents(spark, [text])).collect()
-    assert (row.n_tokens, row.pseudo_log_likelihood) == (7, pytest.approx(expected, rel=1e-4))
+        by_class = model.network.log_probabilities(np.array([context] * CLASSES), np.arange(CLASSES)).astype(float)
+        assert np.exp(by_class).sum() == pytest.approx(1, abs=1e-4)
+        expected += by_class[kind] + np.log(counts.get(word, vocabulary.unseen) / class_counts[kind])
+    row, again = model.score(frame(spread_spark, DOCUMENTS, [(0, " ".join(words))] * 2)).collect()
+    assert row == again and (row.n_tokens, row.pseudo_log_likelihood) == (201, pytest.approx(expected, rel=1e-5))
 
 
 def test_unseen_text_in_the_learnt_order_beats_the_same_words_shuffled(spark, model):
