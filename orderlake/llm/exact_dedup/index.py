@@ -13,6 +13,7 @@ has one writer at a time.
 
 import hashlib
 import json
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -34,6 +35,7 @@ _SCHEMAS = {
     "content": "digest binary, doc_id bigint, text binary, hit boolean",
     "filters": FILTERS,
 }
+_TABLE_NAME = re.compile(f"({'|'.join(_SCHEMAS)})-[0-9a-f]{{32}}")
 _REMEMBERED_DIGESTS = 500_000
 
 
@@ -81,14 +83,13 @@ class ContentIndex:
             content=[*self._state["content"], *content],
             filters=[self._write("filters", self._filters().adding(added, self._read("keys").union(added)))],
         )
-        for name in self._state["content"]:
-            self._spark.sql(f"DROP TABLE IF EXISTS {self._table_of(name)[0]}")
+        self._unregister(self._state["content"])
 
     def delete(self, doc_ids: DataFrame) -> None:
         """Take the documents with these ``doc_id`` out. Unknown, null and repeated ids do no harm.
 
         If the one that stayed goes, the smallest id among its copies takes over. With its last document a digest
-        leaves the keys and the filter, and its text is new again, although the content's files still hold it.
+        leaves the keys and the filter, and its text is new again. The content holds it until :meth:`compact`.
         """
         gone = doc_ids.select(doc_id())
         members = self._write("members", self._read("members").join(gone, "doc_id", "left_anti"))
@@ -102,6 +103,30 @@ class ContentIndex:
             filters=[self._write("filters", self._filters().removing(orphaned.join(heirs, "digest", "left_anti")))],
         )
 
+    def compact(self) -> None:
+        """Merge the tables of all batches into one of each kind, with every live text once and no deleted one.
+
+        An insert verifies its hits against each table of content, so this keeps it cheap after many batches. No
+        group changes, and an empty index stays as it is. The former tables become :meth:`unused_folders`.
+        """
+        former = self._state["content"]
+        if not former:
+            return
+        held = union_all(map(self._content, former)).where("NOT hit")
+        live = held.join(self._read("keys"), "digest", "left_semi").repartition(self._state["buckets"], "digest")
+        self._commit(
+            members=[self._write("members", self._read("members"))],
+            keys=[self._write("keys", self._read("keys"))],
+            content=[self._write_content(live.dropDuplicates(["digest"]))],
+        )
+        self._unregister([*former, *self._state["content"]])
+
+    def unused_folders(self) -> list[str]:
+        """The tables that earlier versions and failed changes have left, which the index's owner may remove."""
+        current = {name for kind in _SCHEMAS for name in self._state[kind]}
+        tables = [name for name in Location(self._spark, self._folder).names() if _TABLE_NAME.fullmatch(name)]
+        return [f"{self._folder}/{name}" for name in tables if name not in current]
+
     def groups(self) -> DataFrame:
         """Per document: ``doc_id``, ``keep_id`` of the one that stays, ``group_size``, ``kept`` and ``text_sha256``."""
         members = self._read("members")
@@ -148,7 +173,7 @@ class ContentIndex:
         return name
 
     def _content(self, name: str) -> DataFrame:
-        """Spark knows of buckets only through its catalog, so during an insert the folder is an external table."""
+        """Spark knows of buckets only through its catalog, so during a change the folder is an external table."""
         table, path = self._table_of(name)
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({_SCHEMAS['content']}) USING parquet "
@@ -164,6 +189,10 @@ class ContentIndex:
         writer.saveAsTable(table, format="parquet", path=path, compression="zstd")
         return name
 
+    def _unregister(self, names: list[str]) -> None:
+        for name in names:
+            self._spark.sql(f"DROP TABLE IF EXISTS {self._table_of(name)[0]}")
+
     def _table_of(self, name: str) -> tuple[str, str]:
         path = f"{self._folder}/{name}"
         return f"indexed_content_{hashlib.sha256(path.encode()).hexdigest()[:24]}", path

@@ -95,3 +95,23 @@ def test_an_empty_table_changes_nothing(spark, tmp_path):
     index.insert(frame(spark, DOCUMENTS, []))
     index.delete(frame(spark, DOCUMENTS, []))
     assert keepers(index) == []
+
+
+def test_compaction_keeps_each_live_text_once_and_the_index_goes_on(spread_spark, tmp_path):
+    index = ContentIndex(spread_spark, str(tmp_path))
+    index.compact()
+    index.insert(frame(spread_spark, DOCUMENTS, [(1, "stays"), (2, "stays"), (3, "withdrawn"), (4, "returns")]))
+    index.delete(frame(spread_spark, "doc_id bigint", [(1,), (3,), (4,)]))
+    index.insert(frame(spread_spark, DOCUMENTS, [(5, "returns"), (6, None)]))
+    before = rows_of(index.groups())
+    index.compact()
+    assert rows_of(index.groups()) == before
+
+    unused = {folder.rpartition("/")[2] for folder in index.unused_folders()}
+    content, *others = sorted(path for path in tmp_path.iterdir() if path.is_dir() and path.name not in unused)
+    assert len(others) == 3
+    assert sorted(row.text for row in spread_spark.read.parquet(str(content)).collect()) == [b"", b"returns", b"stays"]
+
+    reopened = ContentIndex(spread_spark, str(tmp_path))
+    reopened.insert(frame(spread_spark, DOCUMENTS, [(7, "stays"), (8, "withdrawn"), (9, "")]))
+    assert rows_of(reopened.groups(), "doc_id", "keep_id") == [(2, 2), (5, 5), (6, 6), (7, 2), (8, 8), (9, 6)]
