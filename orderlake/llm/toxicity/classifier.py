@@ -26,7 +26,9 @@ from orderlake.sources.scratch import materialize
 
 THRESHOLD = 0.7
 
-_MINED_LEXICONS = 8
+# Few enough that a kind of abuse with only one or two known terms isn't outvoted by the silence of the other lexicons.
+_MINED_LEXICONS = 4
+_MINING_PASSES = 3
 _LEAST_DOCUMENTS = 3
 _LEAST_TOXIC_SHARE = 0.7
 _FALSE_DISCOVERY_RATE = 0.05
@@ -89,7 +91,7 @@ def train_toxicity(
     texts = texts.join(broadcast_if_small(known), "doc_id", "left")
     sample = _sample(texts, sample_size)
 
-    mined = _telling_terms(sample.dropna(subset="label"), most_terms)
+    mined = _mine_terms(sample.dropna(subset="label"), most_terms)
     lexicons = {name: lexicon(words) for name, words in lexicons.items()}
     lexicons |= {f"mined_{n}": mined[n::_MINED_LEXICONS] for n in range(min(_MINED_LEXICONS, len(mined)))}
     voters = Voters(lexicons, patterns)
@@ -126,6 +128,29 @@ def _least_shingles(texts: pa.Array, width: int = 5) -> Columns:
     return [pa.array(least, mask=words.counts < width)]
 
 
+def _mine_terms(labelled: DataFrame, most: int) -> np.ndarray:
+    """Telling terms, found pass by pass among the clean texts and the toxic ones that no term explains yet.
+
+    The terms of a rare kind of abuse, such as that of a small language, stand out once the common kind is set aside.
+    """
+    mined = found = _telling_terms(labelled, most)
+    for _ in range(_MINING_PASSES - 1):
+        if not found.size or len(mined) == most:
+            break
+        explained = _holds_any(labelled.sparkSession, HashIndex(mined))
+        rest = labelled.where("label < 0.5").union(labelled.where("label >= 0.5").where(~explained))
+        found = _telling_terms(rest, most - len(mined))
+        mined = np.append(mined, found)
+    return mined
+
+
+def _holds_any(spark: SparkSession, terms: HashIndex) -> Column:
+    def holds(texts: pa.Array) -> Columns:
+        return [np.diff(_features(texts, terms).bounds()) > 0]
+
+    return text_function(spark, holds, "holds boolean")("text")["holds"]
+
+
 def _telling_terms(rows: DataFrame, most: int) -> np.ndarray:
     """The hashes of terms that occur mostly in toxic texts, more so than chance explains, surest first.
 

@@ -32,17 +32,26 @@ PATTERNS = {
 # The beginnings of a word, of so many bytes, are terms too. They carry what is learnt over to its other forms.
 _STEM_BYTES = (4, 5)
 
+# A stem *recurs* if another of its words follows so closely. A long text holds many stems by chance, but few so.
+_RECURRENCE_WORDS = 50
+_PLACE_BITS = np.uint64(2**32 - 1)
+
 
 class Terms:
-    """The lower-case words of some texts and their stems, as ``hashes``, each with the number of its text."""
+    """The lower-case words of some texts, their stems and recurring stems, as ``hashes`` with their texts' numbers."""
 
     def __init__(self, texts: pa.Array) -> None:
         words = Words.lower_case(texts)
-        hashes, owners = [words.hashes()], [words.owners()]
+        whole, owner = words.hashes(), words.owners()
+        hashes, owners = [whole], [owner]
         for size in _STEM_BYTES:
             longer = np.flatnonzero(words.ends - words.starts > size)
-            hashes.append(mix(words.load(words.starts[longer], size)))
-            owners.append(owners[0][longer])
+            stems = mix(words.load(words.starts[longer], size))
+            earlier, later = _next_occurrences(stems)
+            a, b = longer[earlier], longer[later]
+            recurs = later[(b - a <= _RECURRENCE_WORDS) & (owner[a] == owner[b]) & (whole[a] != whole[b])]
+            hashes += [stems, mix(~stems[recurs])]
+            owners += [owner[longer], owner[longer[recurs]]]
         self.texts, self.hashes, self.owners = texts, np.concatenate(hashes), np.concatenate(owners)
 
 
@@ -72,3 +81,11 @@ class Voters:
 def lexicon(words: str) -> np.ndarray:
     """The term hashes of words that are separated by spaces."""
     return Words.lower_case(as_texts([words])).hashes()
+
+
+def _next_occurrences(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the hashes that occur again, and where they next do."""
+    keys = np.sort(hashes & ~_PLACE_BITS | np.arange(len(hashes), dtype=np.uint64))
+    order = (keys & _PLACE_BITS).view(np.int64)
+    again = np.flatnonzero(np.diff(hashes[order]) == 0)
+    return order[again], order[again + 1]

@@ -72,6 +72,25 @@ def test_a_few_labels_carry_over_to_other_forms_in_an_unknown_language(spark):
     assert rows_of(scores, "doc_id", "predicted") == [(n, n % 5 == 0) for n in range(50)]
 
 
+def test_a_stem_recurs_only_in_another_word_nearby_and_in_the_same_text():
+    def n_terms(*texts):
+        return len(Terms(as_texts(texts)).hashes)
+
+    apart = n_terms("grumpfa", "grumpfen")
+    assert n_terms("grumpfa grumpfa") == apart
+    assert n_terms(f"grumpfa {'a ' * 49}Grumpfen") == apart + 49 + 2
+    assert n_terms(f"grumpfa {'a ' * 50}grumpfen") == apart + 50
+
+
+def test_a_rare_language_is_learnt_from_four_labels_beside_many_of_a_common_one(spark):
+    prose, forms = Prose(), [f"grumpf{vowel}{ending}" for vowel in "aeiou" for ending in "klmnrst"]
+    rare = [" ".join(prose.words(40) + prose.sample(forms, 3)) for _ in range(420)][-12:]
+    labels = frame(spark, LABELS, [(n, int(n % 5 == 0 or n >= 400)) for n in range(404)])
+    rows = documents(spark, [*rude_corpus(INSULTS), *rare])
+    flagged = train_toxicity(rows, labels).score(rows).where("predicted = 1")
+    assert rows_of(flagged, "doc_id") == [(n,) for n in range(412) if n % 5 == 0 or n >= 400]
+
+
 def test_odd_rows_are_scored_one_by_one_and_a_long_text_to_its_end(spark, model):
     long = Prose().text(300_000)
     rows = odd_documents(spark, long, f"{long} pathetic idiot scum")
