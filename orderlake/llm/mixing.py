@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.documents import doc_id, one_row_per_id, whole_text
+from orderlake.llm.documents import doc_id, identified_texts, one_row_per_id, whole_text
 from orderlake.llm.tokenizing import Encoder
 from orderlake.operators.joins import lookup
 from orderlake.operators.running import in_even_slices, sum_before, with_running
@@ -102,6 +102,15 @@ def draw(sizes: DataFrame, mixture: Mixture, *, block_tokens: int = 65_536, seed
     return draws.select("doc_id", "key.source", "n_tokens", "epoch", "block", progress)
 
 
+def drawn_texts(documents: DataFrame, draws: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``progress`` of each reading, with the text that :func:`measure` has counted.
+
+    Token files written in the order of ``progress`` hold the sources at their weights from start to end, and the
+    readings of a repeated document in different epochs rather than side by side.
+    """
+    return identified_texts(documents).join(draws.select("doc_id", "progress"), "doc_id")
+
+
 def _bisect(holds: Callable[[float], bool]) -> float:
     """Where between 0 and 1 a condition stops holding that holds for the small exponents."""
     low, high = 0.0, 1.0

@@ -33,7 +33,12 @@ _TOKENS_PER_BATCH = 2**19
 
 
 def write_token_files(
-    documents: DataFrame, folder: str, encoder: Encoder, end_id: int, sequence_length: int = 2_048
+    documents: DataFrame,
+    folder: str,
+    encoder: Encoder,
+    end_id: int,
+    sequence_length: int = 2_048,
+    order_by: str | None = None,
 ) -> "TokenFiles":
     """Encode every text, append ``end_id`` to each, and pack the ids into sequences in ascending ``doc_id`` order.
 
@@ -41,6 +46,8 @@ def write_token_files(
     hash of their text, and rows without an id come last. A null or empty text is just the end id, and a long one
     runs on over as many sequences as it needs. An empty table gives a manifest without shards. Other columns are
     ignored. There is one shard per shuffle partition; a folder that already has a manifest is refused.
+
+    A column named as ``order_by``, such as a mixture's ``progress``, comes before the id in the order, nulls last.
     """
     if sequence_length < 1 or not 0 <= end_id < encoder.vocabulary_size:
         raise ValueError("The sequence length must be positive, and the end id one of the tokenizer's ids.")
@@ -63,9 +70,10 @@ def write_token_files(
                 writer.add(rows["doc_id"], np.insert(ids, np.cumsum(counts), end_id), counts + 1)
         yield [shard], [name], [writer.n_documents], [writer.n_tokens], [-(-writer.n_tokens // sequence_length)]
 
-    order = F.col("doc_id").asc_nulls_last(), F.col("tie")
-    texts = documents.select(doc_id(), whole_text()).withColumn("tie", F.xxhash64("text"))
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).drop("tie")
+    rank = [F.col(order_by).alias("rank")] if order_by else []
+    texts = documents.select(*rank, doc_id(), whole_text()).withColumn("tie", F.xxhash64("text"))
+    order = [F.col(name).asc_nulls_last() for name in texts.columns if name != "text"]
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
     map_columns(ordered, write_shard, _MANIFEST).write.parquet(f"{folder}/manifest")
     return TokenFiles(spark, folder)
 

@@ -6,8 +6,10 @@ from itertools import groupby
 import numpy as np
 import pytest
 
-from orderlake.llm.mixing import choose_exponent, draw, measure, temper
-from orderlake.llm.queries import tempered_mixture
+from orderlake.llm.mixing import choose_exponent, draw, drawn_texts, measure, temper
+from orderlake.llm.queries import END_ID, tempered_mixture
+from orderlake.llm.token_files import write_token_files
+from orderlake.sources.scratch import materialize
 from tests.llm.support import Prose, odd_documents
 from tests.support.frames import frame, rows_of
 
@@ -63,6 +65,22 @@ def test_a_draw_depends_on_the_seed_and_not_on_the_partitioning(sizes):
     assert {row[0] for row in rows_of(draw(sizes, mixture, block_tokens=300, seed=1))} != {row[0] for row in first}
 
 
+def test_token_files_in_reading_order_hold_the_weights_in_each_half(spread_spark, encoder, tmp_path):
+    prose = Prose()
+    given = [(n, prose.text(8), "web" if n < 360 else "books", -n) for n in range(400)]
+    rows = frame(spread_spark, "doc_id bigint, text string, source string, progress int", given)
+    measured = measure(rows, encoder)
+    mixture = temper(measured, entropy=0.8)
+    draws = materialize(draw(measured, mixture, block_tokens=200))
+    files = write_token_files(drawn_texts(rows, draws), str(tmp_path), encoder, END_ID, order_by="progress")
+
+    written = [row[1:] for row in rows_of(files.documents(), "start", "doc_id", "n_tokens")]
+    assert written == [row[1:] for row in sorted(draws.select("progress", "doc_id", "n_tokens").collect())]
+    weight = mixture.weights.where("source = 'books'").first().weight
+    for ids, counts in np.array_split(np.array(written).T, 2, axis=1):
+        assert counts[ids >= 360].sum() / counts.sum() == pytest.approx(weight, abs=0.01)
+
+
 def test_a_budget_beyond_the_repetition_limit_is_refused(sizes):
     with pytest.raises(ValueError, match="can't be drawn"):
         temper(sizes, budget=10**9)
