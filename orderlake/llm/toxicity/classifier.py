@@ -6,8 +6,9 @@
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -133,31 +134,23 @@ def _mine_terms(labelled: DataFrame, most: int) -> np.ndarray:
 
     The terms of a rare kind of abuse, such as that of a small language, stand out once the common kind is set aside.
     """
-    mined = found = _telling_terms(labelled, most)
-    for _ in range(_MINING_PASSES - 1):
+    mined = np.empty(0, np.uint64)
+    for _ in range(_MINING_PASSES):
+        found = _telling_terms(labelled, most - len(mined), mined)
+        mined = np.append(mined, found)
         if not found.size or len(mined) == most:
             break
-        explained = _holds_any(labelled.sparkSession, HashIndex(mined))
-        rest = labelled.where("label < 0.5").union(labelled.where("label >= 0.5").where(~explained))
-        found = _telling_terms(rest, most - len(mined))
-        mined = np.append(mined, found)
     return mined
 
 
-def _holds_any(spark: SparkSession, terms: HashIndex) -> Column:
-    def holds(texts: pa.Array) -> Columns:
-        return [np.diff(_features(texts, terms).bounds()) > 0]
-
-    return text_function(spark, holds, "holds boolean")("text")["holds"]
-
-
-def _telling_terms(rows: DataFrame, most: int) -> np.ndarray:
+def _telling_terms(rows: DataFrame, most: int, known: Sequence[int] = ()) -> np.ndarray:
     """The hashes of terms that occur mostly in toxic texts, more so than chance explains, surest first.
 
     A term's evidence is the Chernoff exponent of its toxic share against that of all terms. The list ends where the
-    Benjamini-Hochberg rule says.
+    Benjamini-Hochberg rule says. Toxic texts with a ``known`` term are not counted.
     """
-    counted = map_columns(rows.select("text", "label"), _count_terms, "term bigint, texts bigint, toxic double")
+    count_terms = partial(_count_terms, HashIndex(known))
+    counted = map_columns(rows.select("text", "label"), count_terms, "term bigint, texts bigint, toxic double")
     counts = counted.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     counts = materialize(counts.where(F.col("texts") >= _LEAST_DOCUMENTS))
     n_terms, usual = counts.agg(F.count("*"), F.sum("toxic") / F.sum("texts")).first()
@@ -173,13 +166,14 @@ def _telling_terms(rows: DataFrame, most: int) -> np.ndarray:
     return best["term"].to_numpy()[:accepted].view(np.uint64)
 
 
-def _count_terms(batches: Batches) -> Iterator[Columns]:
+def _count_terms(known: HashIndex, batches: Batches) -> Iterator[Columns]:
     for rows in text_slices(batches):
-        terms = Terms(rows["text"])
-        coded = pa.array(terms.hashes.view(np.int64)).dictionary_encode()
-        present = SparseRows.of(len(rows), terms.owners, coded.indices.to_numpy())
-        toxic = np.bincount(present.features, rows["label"].to_numpy()[present.rows])
-        yield coded.dictionary, np.bincount(present.features), toxic
+        terms, labels = Terms(rows["text"]), rows["label"].to_numpy()
+        holds_known = np.bincount(terms.owners[known.find(terms.hashes)[0]], minlength=len(rows)) > 0
+        counted = ~(holds_known & (labels >= 0.5))[terms.owners]
+        coded = pa.array(terms.hashes[counted].view(np.int64)).dictionary_encode()
+        present = SparseRows.of(len(rows), terms.owners[counted], coded.indices.to_numpy())
+        yield coded.dictionary, np.bincount(present.features), np.bincount(present.features, labels[present.rows])
 
 
 def _fit_label_model(texts: DataFrame, voters: Voters) -> LabelModel:
