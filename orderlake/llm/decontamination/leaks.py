@@ -70,7 +70,11 @@ def find_leaks(
     map one to one to those in the document's, as in a question asked again with other figures and people, and falls
     as one name turns into several or several into one. Alignments below ``least_consistency`` are discarded.
 
-    A leak is where the others cover ``least_words`` of the item, or all of a shorter one.
+    Any table of figures has the template of any other. So an alignment of templates also needs plain words: as many
+    as half a window, or just one if at most a quarter of its values are exchanged. Where an alignment fails as a
+    whole, its windows of at least half plain words are judged alone, so other figures beside a question don't hide it.
+
+    A leak is where the remaining alignments cover ``least_words`` of the item, or all of a shorter one.
 
     An item shorter than a window is one window, unless it has fewer than ``shortest_item`` words, which would match
     ordinary prose. Null texts match nothing, and long ones are searched whole. In either table, rows without an id
@@ -81,7 +85,7 @@ def find_leaks(
     wanted = materialize(_item_windows(items, width, shortest_item))
     found = _sieved_windows(identified_texts(documents), wanted).toDF("doc_id", "hash", "is_template", "at", "values")
     held = materialize(_with_footprints(lookup(found, wanted.select(*_KEY).distinct(), _KEY, "left_semi")))
-    matches = lookup(held.drop("doc_id").distinct(), wanted, _KEY, "inner")
+    matches = _matches(held.drop("doc_id").distinct(), wanted)
     return Leaks(held.select("doc_id", "footprint").distinct(), _judged(matches, least_words, least_consistency))
 
 
@@ -105,16 +109,41 @@ def _with_footprints(windows: DataFrame) -> DataFrame:
     return named.select("doc_id", "footprint", F.inline("all"))
 
 
+def _matches(held: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The footprints' windows beside the equal ones of the items, with the ``offset`` between them.
+
+    Windows of nothing but placeholders are alike in all tables of figures, and count only in an alignment that has a
+    plain word. So they are looked up at the offsets of those alignments, and tables don't meet each other row by row.
+    """
+    is_bare = F.size("plain") == 0
+    worded = lookup(held, wanted.where(~is_bare), _KEY, "inner").withColumn("offset", F.col("at") - F.col("position"))
+    aligned = worded.where("is_template").select("footprint", "item_id", "offset").distinct()
+    due = lookup(aligned, wanted.where(is_bare), "item_id", "inner")
+    bare = due.withColumn("at", F.col("position") + F.col("offset")).join(held, ["footprint", "at", *_KEY])
+    return worded.unionByName(bare)
+
+
 def _judged(matches: DataFrame, least_words: int, least_consistency: float) -> DataFrame:
-    offset = (F.col("at") - F.col("position")).alias("offset")
-    alignments = matches.groupBy("footprint", "item_id", "item_words", "is_template", offset).agg(
-        _union(F.sequence("first", F.col("stop") - 1)).alias("words"),
-        _union(F.arrays_zip("slots", "values")).alias("pairs"),
+    def is_consistent(pairs: str) -> Column:
+        distinct = [F.size(F.array_distinct(F.col(pairs)[side])) for side in ("slots", "values")]
+        return F.least(*distinct) >= least_consistency * F.size(pairs)
+
+    words, pairs = F.sequence("first", F.col("stop") - 1), F.arrays_zip("slots", "values")
+    is_prose = F.col("is_template") & (F.size("plain") >= F.size("slots"))
+    alignments = matches.groupBy("footprint", "item_id", "item_words", "is_template", "width", "offset").agg(
+        _union(words).alias("words"),
+        _union(pairs).alias("pairs"),
+        _union(F.when(is_prose, words)).alias("prose_words"),
+        _union(F.when(is_prose, pairs)).alias("prose_pairs"),
+        F.size(_union(F.when(F.col("is_template"), F.col("plain")))).alias("n_plain"),
     )
-    distinct = [F.size(F.array_distinct(F.col("pairs")[side])) for side in ("slots", "values")]
-    consistent = alignments.where(F.least(*distinct) >= least_consistency * F.size("pairs"))
-
     changed = F.size(F.filter("pairs", lambda pair: pair["slots"] != pair["values"]))
+    is_telling = (2 * F.col("n_plain") >= F.col("width")) | (4 * changed <= F.size("pairs"))
+    holds = is_telling & is_consistent("pairs")
+    consistent = alignments.where(holds | (is_consistent("prose_pairs") & (F.size("prose_words") > 0))).withColumns(
+        {name: F.when(holds, F.col(name)).otherwise(F.col(f"prose_{name}")) for name in ("words", "pairs")}
+    )
+
     leaks = consistent.groupBy("footprint", "item_id", "item_words").agg(
         F.size(_union(F.col("words"))).cast("bigint").alias("matched_words"), F.max(changed).alias("changed_slots")
     )
@@ -134,9 +163,10 @@ def _item_windows(items: DataFrame, full_width: int, shortest_item: int) -> Data
                     kind = np.full(len(at), reading.is_template)
                     window = hashes[at], kind, at - bounds[row], reading.slots(at, width)
                     words = reading.firsts[at], reading.stops[at + width - 1], reading.stops[bounds[row + 1] - 1]
-                    yield rows["doc_id"].take(row), *window, np.full(len(at), width), *words
+                    plain = reading.plain_words(at, width)
+                    yield rows["doc_id"].take(row), *window, np.full(len(at), width), *words, plain
 
-    schema = f"item_id bigint, {_WINDOW}, width int, first bigint, stop bigint, item_words bigint"
+    schema = f"item_id bigint, {_WINDOW}, width int, first bigint, stop bigint, item_words bigint, plain array<bigint>"
     return map_columns(items, all_windows, schema)
 
 

@@ -55,14 +55,12 @@ class Reading:
     def usable(self, positions: np.ndarray, width: int) -> np.ndarray:
         """Those of the windows that lie in one text and say something.
 
-        A window of a template needs a placeholder, or the literal reading has it already. It must not be more than
-        half placeholders, or any table of figures would match it.
+        A window of a template needs a placeholder, or the literal reading has it already.
         """
         positions = positions[windows_within(self.owners, width)[positions]]
         if not self.is_template:
             return positions
-        slots = np.count_nonzero(self._values_in(positions, width), axis=1)
-        return positions[(slots > 0) & (2 * slots <= width)]
+        return positions[self._values_in(positions, width).any(axis=1)]
 
     def slots(self, positions: np.ndarray, width: int) -> pa.ListArray:
         """For each window, the values of its placeholders from left to right."""
@@ -70,6 +68,12 @@ class Reading:
         bounds = np.append(0, np.cumsum(np.count_nonzero(values, axis=1)))
         return pa.ListArray.from_arrays(bounds, values[values != 0].view(np.int64))
 
+    def plain_words(self, positions: np.ndarray, width: int) -> pa.ListArray:
+        """For each window, the places in its text of the words that no placeholder replaced."""
+        plain = self._values_in(positions, width) == 0
+        bounds = np.append(0, np.cumsum(plain.sum(axis=1)))
+        return pa.ListArray.from_arrays(bounds, self.firsts[positions[:, None] + np.arange(width)][plain])
+
     def _values_in(self, positions: np.ndarray, width: int) -> np.ndarray:
         return self.values[positions[:, None] + np.arange(width)]
 

@@ -15,6 +15,14 @@ QUESTION = "{a} walks {n} {u} to meet {b}, and then {a} gives {b} {m} of the pea
 ASKED = QUESTION.format(a="Ada", b="Ben", c="Ada", d="Ben", n=3, u="miles", m=12)
 SHORT = "who painted the blue ceiling first"
 FIGURES = "Ada 1 Ben 2 Cy 3 Di 4 Ed 5 Flo 6 Gus 7 Hal 8"
+OTHER_FIGURES = "Al 9 Bo 8 Cat 7 Dan 6 Eve 5 Fay 4 Gil 3 Hub 2"
+RACE = "{a} drove {n} {u} in 3 hours and {b} drove {m} {u} in 2 hours. Who was faster?"
+RACED = RACE.format(a="Tom", b="Ann", n=120, m=90, u="miles")
+SHORT_RACE = "Joe ran 12 km in 50 minutes"
+RANKING = "rank these by score: Ivy 11 Jo 12 Kit 13 Lu 14 Max 15 Ned 16 Olga 17"
+TALLY = "after {n} games of chess the club wants to know which of its {m} best players should get the cup: {table}"
+TALLIED = TALLY.format(n=20, m=30, table="Pam 21 Quin 22 Ray 23 Sue 24 Ty 25 Uma 26")
+BENCHMARK = [ASKED, SHORT, "yes it is", FIGURES, RACED, SHORT_RACE, RANKING, TALLIED]
 
 CASES = {
     "verbatim": (ASKED, (0, 0)),
@@ -27,8 +35,16 @@ CASES = {
     "a short item": (SHORT, (1, 0)),
     "part of a short item": (SHORT.removesuffix(" first"), None),
     "too short to tell": ("yes it is", None),
-    "another table of figures": ("Al 9 Bo 8 Cat 7 Dan 6 Eve 5 Fay 4 Gil 3 Hub 2", None),
+    "another table of figures": (OTHER_FIGURES, None),
     "the same table of figures": (FIGURES, (3, 0)),
+    "many values, one changed": (RACED.replace("90", "80"), (4, 1)),
+    "many values, most changed": (RACE.format(a="Raj", b="Mia Li", n=75, m="sixty", u="km"), (4, 5)),
+    "many values, inconsistent": ("Al drove 1 km in 1 km and Al drove 1 km in 1 km. Al was faster?", None),
+    "many values in a short item": (SHORT_RACE.replace("12", "10"), (5, 1)),
+    "only the shape of a short item": ("Eva ran 3 miles in 1 hour", None),
+    "a question that is mostly a table": (f"rank these by score: {OTHER_FIGURES}", (6, 14)),
+    "another table after one shared word": (f"score: {OTHER_FIGURES}", None),
+    "a question before an inconsistent table": (TALLY.format(n=40, m=50, table="Al 1 Bo 2 " * 3), (7, 6)),
 }
 
 
@@ -36,7 +52,7 @@ CASES = {
 def leaks(spread_spark):
     prose = Prose()
     texts = [f"{prose.text(30)} {text} {prose.text(30)}" for text, _ in CASES.values()]
-    benchmark = frame(spread_spark, ITEMS, list(enumerate([ASKED, SHORT, "yes it is", FIGURES])))
+    benchmark = frame(spread_spark, ITEMS, list(enumerate(BENCHMARK)))
     return rows_of(find_leaks(documents(spread_spark, texts), benchmark).pairs(), "doc_id", "item_id", "changed_slots")
 
 
