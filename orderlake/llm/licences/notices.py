@@ -83,6 +83,12 @@ NOTICES = {
     ],
 }
 
+# Phrases that name a licence. They tell a wording that has one from the others, however the rest of it is put.
+NAMES = """
+    MIT-License Apache-License Apache-2 BSD GPL GNU-General LGPL GNU-Lesser AGPL GNU-Affero MPL Mozilla-Public
+    BY-SA Attribution-ShareAlike BY-NC Attribution-NonCommercial BY-ND Attribution-NoDerivatives CC0 public-domain
+""".split()
+
 # The families by what they ask of someone who reuses a work, from the least to the most restrictive.
 TERMS = {
     "permissive": ["public-domain", "mit", "bsd", "apache", "cc-by"],

@@ -22,20 +22,26 @@ class LicenceScanner:
     """A calibrated classifier over ``families``, of which the first is :data:`UNKNOWN`.
 
     Row i of ``templates`` spreads a weight of 1 over the word pairs of a known wording of family ``kinds[i]``.
+    Row i of ``marks`` weighs the n-grams that tell that wording from those of all other families.
     """
 
     families: list[str]
     vocabulary: HashIndex
     classifier: LinearModel
     templates: np.ndarray
+    marks: np.ndarray
     kinds: np.ndarray
 
     def scan(self, documents: DataFrame, least_overlap: float = 0.6) -> DataFrame:
-        """One row for each paragraph that is more likely some known family's notice than not.
+        """One row for each family in each paragraph that is more likely some known family's notice than not.
 
-        It has ``doc_id``, the code points ``start:stop``, the likeliest ``family`` and its ``probability``. Its
+        It has ``doc_id``, the paragraph's code points ``start:stop``, the ``family`` and its ``probability``. Its
         ``overlap`` is the greatest share that it holds of the word pairs of a wording of that family, and from
-        ``least_overlap`` on it is ``confirmed``. A paragraph that names several licences gets one of them.
+        ``least_overlap`` on it is ``confirmed``.
+
+        A paragraph gets its likeliest family, and each other one with a wording of which it holds the name or most
+        of the distinctive word pairs. Only those wordings count for the overlap of such a family. The families of a
+        paragraph share a probability of 1, so go by ``confirmed`` where there are several.
 
         Null and empty texts have no paragraphs, and long ones are scanned whole. Rows without an id are left out,
         and of rows that share an id the greatest text counts. Other columns are ignored; an empty table gives no rows.
@@ -46,22 +52,29 @@ class LicenceScanner:
                 paragraphs, owners = paragraphs_of(rows["text"])
                 features = known_ngrams(paragraphs, self.vocabulary)
                 chances = np.exp(log_softmax(self.classifier.logits(features)))
-                found = np.flatnonzero(chances[:, 0] < 0.5)
-                kinds = 1 + chances[found, 1:].argmax(axis=1)
+                notices = list(self._notices(features, chances))
+                if not notices:
+                    continue
+                found, kinds, overlaps = map(np.array, zip(*notices))
                 starts, stops = code_point_spans(paragraphs, owners)
                 place = rows["doc_id"].take(owners[found]), starts[found], stops[found]
                 names = [self.families[kind] for kind in kinds]
-                yield *place, names, chances[found, kinds], list(self._overlaps(features, found, kinds))
+                yield *place, names, chances[found, kinds], overlaps
 
         schema = "doc_id bigint, start bigint, stop bigint, family string, probability double, overlap double"
         found = map_columns(identified_texts(documents), classify, schema)
         return found.withColumn("confirmed", F.col("overlap") >= least_overlap)
 
-    def _overlaps(self, features: SparseRows, paragraphs: np.ndarray, kinds: np.ndarray) -> Iterator[float]:
+    def _notices(self, features: SparseRows, chances: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """The paragraph, family and overlap of each notice."""
         bounds = features.bounds()
-        for paragraph, kind in zip(paragraphs, kinds):
-            held = self.templates[:, features.features[bounds[paragraph] : bounds[paragraph + 1]]].sum(axis=1)
-            yield round(held[self.kinds == kind].max(), 9)
+        for paragraph in np.flatnonzero(chances[:, 0] < 0.5):
+            present = features.features[bounds[paragraph] : bounds[paragraph + 1]]
+            held = self.templates[:, present].sum(axis=1)
+            likeliest = 1 + chances[paragraph, 1:].argmax()
+            meant = (self.kinds == likeliest) | (self.marks[:, present].sum(axis=1).round(9) > 0.5)
+            for kind in np.unique(self.kinds[meant]):
+                yield paragraph, kind, round(held[meant & (self.kinds == kind)].max(), 9)
 
 
 def summarise_licences(

@@ -4,12 +4,13 @@ import random
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.documents import whole_text
 from orderlake.llm.licences.features import known_ngrams, ngrams
-from orderlake.llm.licences.notices import LOOK_ALIKES, NOTICES
+from orderlake.llm.licences.notices import LOOK_ALIKES, NAMES, NOTICES
 from orderlake.llm.licences.scanner import UNKNOWN, LicenceScanner
 from orderlake.llm.linear import LinearModel, SparseRows, log_softmax, minimise
 from orderlake.llm.words import HashIndex, as_texts
@@ -50,7 +51,23 @@ def train_licence_scanner(
     held_out = len(lines) // 3
     fitted = LinearModel.fit(*examples(lines[held_out:], random.Random(seed)), len(vocabulary), penalty=1, steps=50)
     classifier = _calibrated(fitted, *examples(lines[:held_out], random.Random(seed + 1)))
-    return LicenceScanner(families, vocabulary, classifier, templates, np.array([kind for _, kind in wordings]))
+    kinds = np.array([kind for _, kind in wordings])
+    marks = _marks(texts, kinds, templates > 0, vocabulary)
+    return LicenceScanner(families, vocabulary, classifier, templates, marks, kinds)
+
+
+def _marks(wordings: pa.Array, kinds: np.ndarray, pairs: np.ndarray, vocabulary: HashIndex) -> np.ndarray:
+    """What sets each wording apart: 1 for each name in it, or else 1 spread over the pairs that only its family has."""
+    features = known_ngrams(wordings, vocabulary)
+    held = np.zeros_like(pairs)
+    held[features.rows, features.features] = True
+    own = held & ~((kinds[:, None] != kinds) @ held)
+
+    names = np.concatenate([ngrams(as_texts([name]), widths=(name.count("-") + 1,))[0] for name in NAMES])
+    named = own & np.isin(vocabulary.hashes, names)
+    own &= pairs
+    own[:, known_ngrams(as_texts(LOOK_ALIKES), vocabulary).features] = False
+    return np.where(named.any(axis=1, keepdims=True), named, own / np.maximum(own.sum(axis=1, keepdims=True), 1))
 
 
 def _sample_lines(documents: DataFrame, size: int, seed: int) -> list[str]:

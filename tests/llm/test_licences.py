@@ -1,10 +1,13 @@
-"""The licence scanner, on wordings that it wasn't trained on. They and their owners are made up for the tests."""
+"""The licence scanner, mostly on wordings that it wasn't trained on. They and their owners are made up for the tests."""
+
+from itertools import combinations
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from orderlake.llm.licences import summarise_licences, train_licence_scanner
+from orderlake.llm.licences.notices import NOTICES
 from orderlake.llm.licences.training import _calibrated
 from orderlake.llm.linear import LinearModel, SparseRows, log_softmax
 from orderlake.llm.queries import document_licences
@@ -41,6 +44,26 @@ def test_families_are_identified_and_located(spark, scanner):
     assert located == [(paragraph, family) for paragraph, family in PARAGRAPHS.items() if family]
 
 
+def test_all_notices_of_a_paragraph_count_for_its_terms(spark, scanner):
+    expected = {
+        "SPDX-License-Identifier: MIT\nSPDX-License-Identifier: GPL-3.0-or-later": (["gpl", "mit"], "share-alike"),
+        "Code is released under the MIT License, art licensed under CC BY-NC 3.0.": (["cc-by-nc", "mit"], "restricted"),
+        "Released under the GNU GPL, the GNU LGPL or the MIT License.": (["gpl", "lgpl", "mit"], "share-alike"),
+        "This project is licensed under the terms of the GNU General Public License.": (["gpl"], "share-alike"),
+        "By the Mozilla fans. Licensed under the Apache License, Version 2.0, not the MPL.": (["apache"], "permissive"),
+    }
+    rows = documents(spark, expected)
+    summary = sorted(summarise_licences(rows, scanner.scan(rows)).collect())
+    assert [(row.families, row.terms) for row in summary] == list(expected.values())
+
+
+def test_any_two_known_wordings_in_one_paragraph_give_their_families_and_no_other(spark, scanner):
+    pairs = list(combinations([(wording, family) for family in NOTICES for wording in NOTICES[family]], 2))
+    found = scanner.scan(documents(spark, [f"{first} {second}" for (first, _), (second, _) in pairs]))
+    expected = {(doc_id, family, True) for doc_id, pair in enumerate(pairs) for _, family in pair}
+    assert set(rows_of(found, "doc_id", "family", "confirmed")) == expected
+
+
 def test_the_right_words_in_the_wrong_order_are_not_confirmed(spark, scanner):
     jumbled = "charge of free granted hereby is Permission restriction without files documentation associated MIT"
     assert rows_of(scanner.scan(documents(spark, [jumbled])), "family", "confirmed") == [("mit", False)]
