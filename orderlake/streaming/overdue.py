@@ -23,6 +23,7 @@ from orderlake.streaming.job import StreamJob, batch_label, calendar_values, of_
 TIME_TO_FINISH = timedelta(days=21)
 
 _SUMMARY = ("order_id", "first_seen", "deadline", "closed_at")
+_OFFSETS_PER_SLICE = 1_000
 
 
 class OverdueOrders(StreamJob):
@@ -31,6 +32,7 @@ class OverdueOrders(StreamJob):
     The state store knows when each order was first seen and when it was closed. A batch judges the orders whose
     deadline the clock has just passed, and those that it changed after their deadline. It finds the former in a
     watch list that is sorted by deadline, and their statuses in just their days of a log that is sorted by day.
+    The log has no closing messages, because an order with one at or before its deadline is not overdue.
     """
 
     def __init__(self, topic: Topic, folder: str, time_to_finish: timedelta = TIME_TO_FINISH) -> None:
@@ -44,11 +46,14 @@ class OverdueOrders(StreamJob):
 
     def writer(self) -> DataStreamWriter:
         statuses = usable_orders(bronze_rows(self._topic.stream())).select("order_id", "order_status", *RECENCY)
+        # Both sides of the union read this one shuffle, so the topic is fetched and parsed once. Short slices of
+        # offsets keep neighbouring messages together for the aggregate, and share a busy order between tasks.
+        statuses = statuses.repartition("partition", F.floor(F.col("offset") / _OFFSETS_PER_SLICE))
         first_seen = F.min("kafka_timestamp")
         summaries = statuses.groupBy("order_id").agg(
             first_seen.alias("first_seen"),
             (first_seen + self._time_to_finish).alias("deadline"),
-            F.min(F.when(F.col("order_status").isin(*CLOSED_STATUSES), F.col("kafka_timestamp"))).alias("closed_at"),
+            F.min(F.when(_is_closing(), F.col("kafka_timestamp"))).alias("closed_at"),
         )
         self._judged.create(of_batch(summaries, 0).schema.add("status_at_deadline", "string"))
         both = summaries.unionByName(statuses, allowMissingColumns=True)
@@ -62,15 +67,17 @@ class OverdueOrders(StreamJob):
         label = batch_label(batch_id)
         with reused(rows):
             statuses = rows.where(F.isnull("deadline")).select("order_id", "order_status", *RECENCY)
-            self._log.upsert(statuses.withColumn("day", date_of("kafka_timestamp")), label)
+            self._log.upsert(statuses.where(~_is_closing()).withColumn("day", date_of("kafka_timestamp")), label)
             self._clock.upsert(of_batch(statuses.agg(F.max("kafka_timestamp").alias("time")), batch_id), label)
-            self._watch_list.upsert(of_batch(rows.dropna(subset="deadline").select(*_SUMMARY), batch_id), label)
 
-        before, now = self._clock_around(batch_id)
-        is_due = (F.col("deadline") < now) & ((F.col("deadline") >= before) | (F.col("batch_id") == batch_id))
-        # This may also find an outdated entry of an order. Its judgement loses against that of the newer entry.
-        with reused(self._watch_list.read(narrow=lambda entries: entries.where(is_due))) as due:
-            self._judged.upsert(due.join(self._statuses(due.where(_is_unfinished())), "order_id", "left"), label)
+            before, now = self._clock_around(batch_id)
+            is_past = F.col("deadline") < now
+            changed = of_batch(rows.dropna(subset="deadline").select(*_SUMMARY), batch_id)
+            self._watch_list.upsert(changed.where(~is_past), label)
+            # This may also find an outdated entry of an order. Its judgement loses against that of the newer entry.
+            passed = self._watch_list.read(lambda entries: entries.where(is_past & (F.col("deadline") >= before)))
+            with reused(_best_informed(passed.unionByName(changed.where(is_past)))) as due:
+                self._judged.upsert(due.join(self._statuses(due.where(_is_unfinished())), "order_id", "left"), label)
 
     def _clock_around(self, batch_id: int) -> list[Column]:
         times = self._clock.read().agg(F.max(F.when(F.col("batch_id") < batch_id, F.col("time"))), F.max("time"))
@@ -83,6 +90,10 @@ class OverdueOrders(StreamJob):
         return logged.where(F.col("kafka_timestamp") <= F.col("deadline")).groupBy("order_id").agg(newest)
 
 
+def _is_closing() -> Column:
+    return F.isnotnull("order_status") & F.col("order_status").isin(*CLOSED_STATUSES)
+
+
 def _is_unfinished() -> Column:
     return F.isnull("closed_at") | (F.col("closed_at") > F.col("deadline"))
 

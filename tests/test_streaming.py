@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from orderlake.snapshot import Snapshot
 from orderlake.sources.tables import Table
 from orderlake.sources.topics import FileTopic
-from orderlake.streaming import pairs
+from orderlake.streaming import overdue, pairs
 from orderlake.streaming.ingest import BronzeIngest, DistinctIngest
 from orderlake.streaming.items import LiveCategoryRevenue, LiveLines
 from orderlake.streaming.monitors import HourlyStatusCounts, QualityMonitor
@@ -139,6 +139,38 @@ def test_an_outdated_deadline_raises_no_alert_when_the_clock_reaches_it(send, la
         assert job.catch_up().collect() == []
 
 
+def test_alerts_read_each_message_once_and_store_only_what_they_may_need_again(send, lake):
+    send(order("done"), order("done", "delivered", at=1), order("silent"), order("new", at=30))
+    query = OverdueOrders(send.topic, lake.root).start()
+    query.awaitTermination()
+    assert sum(batch.numInputRows for batch in query.recentProgress) == 4
+    assert rows_of(lake.table("watch_list").read(), "order_id") == [("new",)]
+    assert rows_of(lake.table("status_log").read(), "order_status") == [("created",)] * 3
+
+
+def test_alerts_cope_with_missing_statuses_resends_and_batches_without_a_usable_message(send, lake):
+    def alerts(*messages):
+        send(*messages)
+        return rows_of(OverdueOrders(send.topic, lake.root).catch_up(), "order_id", "status_at_deadline", "closed_at")
+
+    assert alerts(order(None), order("no customer", customer_id=None)) == []
+    assert alerts(order("a"), order("a", None, at=1), order("b", ""), order("c"), order("c", at=21)) == []
+    assert alerts(order("c"), order("c", "delivered", at=22)) == [
+        ("a", None, None),
+        ("b", None, None),
+        ("c", "created", day(22)),
+    ]
+
+
+def test_the_messages_of_a_busy_order_are_logged_by_several_tasks(send, lake, monkeypatch):
+    monkeypatch.setattr(overdue, "_OFFSETS_PER_SLICE", 10)
+    send(*[order("busy")] * 200, order("busy", "shipped"), order("other", at=22))
+    alerts = OverdueOrders(send.topic, lake.root).catch_up()
+    assert rows_of(alerts, "order_id", "status_at_deadline") == [("busy", "shipped")]
+    per_file = lake.table("status_log").read().groupBy("_metadata.file_path").count()
+    assert max(count for _, count in per_file.collect()) < 100
+
+
 def test_a_late_line_replaces_the_stored_row_of_its_lonely_order(send, lake):
     def stored():
         OrderItemPairs(send.topic, send_item.topic, lake.root).catch_up()
