gold_load_resume: keep finished drafts on resume

Symptom: A resumed load rebuilt every unpublished table, even those that the stopped load had already screened and stored in full.
Evidence: Both facts were joined and written twice. The job read 5,964,341 rows in 43 Parquet and CSV scans, ran 65 stages and 6 sort-merge joins, shuffled 267 MB and took 42.3 CPU seconds.
Fix: A named load notes each draft once its write has ended, and a load of the same name publishes it instead of building it again. A draft that is unfinished or removed, or whose input files, parents or rules have changed, is rebuilt.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 907 -> 965 s, shuffle 2.67 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 2.09 GB, longest task 18 -> 32 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3181 -> 2962 s, shuffle 15.99 -> 10.18 GB, spill 0.00 -> 0.00 GB, read 18.51 -> 12.39 GB, longest task 33 -> 36 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 915 -> 856 s, shuffle 2.63 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 2.09 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -41,6 +41,11 @@ class Location:
         """When the file, or any entry of the folder, was last changed, in milliseconds."""
         return max((entry.getModificationTime() for entry in self._files.listStatus(self._path)), default=0)
 
+    def listing(self) -> list[tuple[str, int, int]]:
+        """The name, bytes and time of last change of each of the folder's entries, in name order."""
+        entries = self._files.listStatus(self._path)
+        return sorted((entry.getPath().getName(), entry.getLen(), entry.getModificationTime()) for entry in entries)
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 

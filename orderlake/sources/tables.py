@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderlake.operators.frames import literal_rows
-from orderlake.sources.files import Location
+from orderlake.sources.files import Location, Logbook
 
 
 class _Folder(NamedTuple):
@@ -117,11 +117,19 @@ class Table:
             written = [_Folder(f"{name}/{entry}") for entry in self._data(name).names() if entry in replaced]
             self._commit(latest, label, latest.schema, kept + written)
 
-    def stage(self, rows: DataFrame, is_chosen: Column) -> tuple[str, DataFrame, DataFrame]:
-        """Store rows unseen. Returns the folder of the chosen ones for :meth:`publish`, those rows, and the others."""
-        marked = rows.withColumn("chosen", is_chosen)
-        name = self._write(marked, marked.schema, ["chosen"])
-        folders = [_Folder(f"{name}/chosen={answer}") for answer in ("true", "false")]
+    def stage(self, rows: DataFrame, is_chosen: Column, label: str | None = None) -> tuple[str, DataFrame, DataFrame]:
+        """Store rows unseen. Returns the folder of the chosen ones for :meth:`publish`, those rows, and the others.
+
+        Repeating the latest label returns what was stored under it, if that write ended and its folder is still there.
+        """
+        stagings = Logbook(self.spark, f"{self.path}/staged")
+        staged = stagings.latest() if label else {}
+        if not (staged and staged["label"] == label and self._data(staged["folder"]).exists()):
+            marked = rows.withColumn("chosen", is_chosen)
+            staged = {"label": label, "folder": self._write(marked, marked.schema, ["chosen"])}
+            if label:
+                stagings.add(staged)
+        folders = [_Folder(f"{staged['folder']}/chosen={answer}") for answer in ("true", "false")]
         stored = [self._scan(rows.schema, [folder] if self._data(folder.name).exists() else []) for folder in folders]
         return folders[0].name, *stored
 

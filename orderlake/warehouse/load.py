@@ -1,9 +1,12 @@
 """Loading the whole star schema into a warehouse under its constraints."""
 
+import hashlib
 import logging
+import posixpath
 import uuid
 from collections.abc import Iterable, Mapping
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +15,7 @@ from orderlake.functions.money import money_sum
 from orderlake.operators.frames import literal_rows, union_all
 from orderlake.plans.gold import Star
 from orderlake.session import side_by_side
+from orderlake.sources.files import Location
 from orderlake.sources.tables import Table
 from orderlake.warehouse.constraints import with_refusal_reason
 from orderlake.warehouse.definitions import TABLES, TableDefinition
@@ -27,7 +31,9 @@ class StarLoad:
 
     A refused row takes its children with it. Screened rows are stored as a draft, so that checks see exactly
     what will be published. A load that stopped is resumed by making another with the same ``load_id``, which leaves
-    completed tables alone. ``rules`` are further grounds for refusal: by table name, from reason to condition.
+    completed tables alone. It must be given the same star: in a lake it takes over each finished draft, unless the
+    files or rules behind that have changed. ``rules`` are further grounds for refusal: by table name, from reason to
+    condition.
     """
 
     def __init__(
@@ -43,6 +49,7 @@ class StarLoad:
         self._warehouse = warehouse
         self._quarantine_path = quarantine_path
         self._load_id = load_id or uuid.uuid4().hex
+        self._is_named = bool(load_id)
         self._rules = rules or {}
         self._screened: dict[str, Draft] = {}
         self._written: dict[str, int] = {}
@@ -95,9 +102,17 @@ class StarLoad:
         if table.name not in self._screened:
             built = self._star.table(table.name)
             judged = with_refusal_reason(built, table, self._parent_keys, self._rules.get(table.name))
-            self._screened[table.name] = self._warehouse.draft(table, judged)
+            label = self._draft_label(table, judged) if self._is_named and built.inputFiles() else None
+            self._screened[table.name] = self._warehouse.draft(table, judged, label)
         return self._screened[table.name]
 
+    def _draft_label(self, table: TableDefinition, judged: DataFrame) -> str:
+        """Changes with the load, the table's rules and the files behind its rows, which include its parents' drafts."""
+        files = sorted(map(unquote, judged.inputFiles()))
+        listings = [Location(self._spark, folder).listing() for folder in sorted(set(map(posixpath.dirname, files)))]
+        origin = repr((files, listings, self._rules.get(table.name)))
+        return f"{self._load_id}-{hashlib.sha256(origin.encode()).hexdigest()}"
+
     def _screen_all(self, tables: Iterable[TableDefinition]) -> None:
         """Screening a table screens its parents first, so the tables without children can be started together."""
         tables = [table for table in tables if table.name not in self._screened]

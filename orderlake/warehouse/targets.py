@@ -44,8 +44,11 @@ class Warehouse(Protocol):
     def read(self, name: str) -> DataFrame:
         """The stored rows of a table."""
 
-    def draft(self, table: TableDefinition, judged: DataFrame) -> Draft:
-        """Store rows whose ``reason`` says why the table refuses them, if it does. No reader sees them yet."""
+    def draft(self, table: TableDefinition, judged: DataFrame, label: str | None = None) -> Draft:
+        """Store rows whose ``reason`` says why the table refuses them, if it does. No reader sees them yet.
+
+        The same ``label`` stands for the same rows, so a draft that is already stored under it may be returned.
+        """
 
     def load(self, drafts: Sequence[Draft], load_id: str) -> Iterator[tuple[str, int]]:
         """Make the accepted rows the whole content of their tables, yielding each name and the rows written."""
@@ -81,10 +84,10 @@ class LakeWarehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def draft(self, table: TableDefinition, judged: DataFrame) -> Draft:
+    def draft(self, table: TableDefinition, judged: DataFrame, label: str | None = None) -> Draft:
         """The rows are written once, in their final form, so that publishing them only has to name their folder."""
         complete = writes.with_defaults(table, judged)
-        folder, accepted, refused = self.table(table.name).stage(complete, F.isnull("reason"))
+        folder, accepted, refused = self.table(table.name).stage(complete, F.isnull("reason"), label)
         return Draft(table, accepted.select(*judged.columns).drop("reason"), refused.select(*judged.columns), folder)
 
     def load(self, drafts: Sequence[Draft], load_id: str) -> Iterator[tuple[str, int]]:
@@ -132,7 +135,7 @@ class DatabaseWarehouse:
     def read(self, name: str) -> DataFrame:
         return self.database.read(name, TABLES[name].schema.names, TABLES[name].primary_key)
 
-    def draft(self, table: TableDefinition, judged: DataFrame) -> Draft:
+    def draft(self, table: TableDefinition, judged: DataFrame, label: str | None = None) -> Draft:
         stored = materialize(judged)
         return Draft(table, stored.where(F.isnull("reason")).drop("reason"), stored.where(F.isnotnull("reason")))
 

@@ -3,12 +3,16 @@
 from collections import Counter
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from orderlake.plans.gold import Star
+from orderlake.schemas import EXPORTS
 from orderlake.sources.database import SETTINGS_PREFIX, Database, embedded_database
+from orderlake.sources.scratch import materialize
 from orderlake.sources.tables import Table
 from orderlake.warehouse import ddl
 from orderlake.warehouse.definitions import DIM_CUSTOMER, DIM_SELLER, FACT_ORDER_ITEMS, FACT_ORDERS, TABLES
@@ -18,6 +22,7 @@ from orderlake.warehouse.writes import InsertCounts
 from tests.support.frames import frame, rows_of
 from tests.support.messages import order, star
 
+CUSTOMER_HEADER = "customer_id,customer_unique_id,customer_zip_code_prefix,customer_city,customer_state"
 LONG_ID = "x" * 51
 LOADED = {"dim_customer": 1, "dim_product": 1, "dim_seller": 1, "dim_date": 2, "fact_orders": 1, "fact_order_items": 3}
 
@@ -157,6 +162,55 @@ def test_a_stopped_load_is_finished_without_touching_completed_tables(shop, lake
     assert sizes(warehouse) == LOADED
 
 
+@pytest.fixture
+def resume(shop, lake, monkeypatch):
+    """Stops a load from files while it stores its last draft. Calling this loads again and names the tables built."""
+    orders, write = materialize(shop.orders), Table._write
+    lake.exports.land_all(shop.export, EXPORTS.keys() - {"raw_orders", "raw_customers"})
+    Path(lake.exports.folder, "raw_customers").write_text(f"{CUSTOMER_HEADER}\nc1,,,,\nc1,,,,\n,no id,,,\n")
+
+    def run(load_id="monday", stop_at=None, rules=None):
+        written = set()
+
+        def note_drafts(table, *arguments):
+            folder, path = write(table, *arguments), Path(table.path)
+            if path.parent == Path(lake.warehouse.path):
+                if path.name == stop_at:
+                    raise ConnectionError
+                written.add(path.name)
+            return folder
+
+        monkeypatch.setattr(Table, "_write", note_drafts)
+        StarLoad(Star(orders, lake.export), lake.warehouse, lake.quarantine_path, load_id, rules).publish()
+        return written
+
+    with pytest.raises(ConnectionError):
+        run(stop_at="fact_order_items")
+    return run
+
+
+def test_a_resumed_load_builds_only_the_drafts_that_were_not_finished(resume, lake):
+    assert sizes(lake.warehouse) == dict.fromkeys(TABLES, 0)
+    assert resume() == {"fact_order_items"}
+    assert sizes(lake.warehouse) == LOADED
+    assert rows_of(lake.warehouse.read("fact_order_items"), "order_id") == [("good",), ("good",), (None,)]
+    assert lake.quarantine("fact_orders").read().count() == 3
+
+
+def test_a_file_corrected_before_resuming_reaches_its_table_and_the_children(resume, lake):
+    Path(lake.exports.folder, "raw_customers").write_text(f"{CUSTOMER_HEADER}\nc1,,,,\nc2,,,,\n")
+    assert resume() == {"dim_customer", "fact_orders", "fact_order_items"}
+    assert rows_of(lake.warehouse.read("fact_orders"), "order_id") == [("good",), ("refused customer",)]
+
+
+def test_drafts_that_were_removed_or_screened_by_other_rules_are_built_again(resume, lake):
+    lake.warehouse.table("dim_date").remove_superseded()
+    rules = {"dim_seller": {"no_city": F.isnull("seller_city")}}
+    assert resume(rules=rules) == {"dim_date", "dim_seller", "fact_order_items"}
+    assert sizes(lake.warehouse) == LOADED | {"dim_seller": 0}
+    assert resume("tuesday", rules=rules) == set(TABLES)
+
+
 @pytest.mark.parametrize(
     "insert",
     [
