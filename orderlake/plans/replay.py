@@ -14,6 +14,7 @@ from orderlake.operators.numbering import count_up_to, number_in_order
 from orderlake.schemas import ITEM_COLUMNS, ITEM_TOPIC, ORDER_COLUMNS, ORDER_TOPIC, REPLAY_SOURCE, text_schema
 from orderlake.session import side_by_side
 from orderlake.sources.exports import ExportReader
+from orderlake.sources.scratch import read_once
 from orderlake.sources.topics import Topic
 
 log = logging.getLogger(__name__)
@@ -29,12 +30,13 @@ def replay_exports(
     """Publish both topics and return how many order rows were left out. If ``strict``, any such row stops the run."""
     orders = export("raw_orders")
     items = export("raw_order_items")
-    left_out = report_unplaceable(orders, strict)
     publications = [
         lambda: order_topic.publish(order_records(orders, source)),
         lambda: item_topic.publish(item_records(orders, items, source)),
     ]
-    side_by_side(orders.sparkSession, publications)
+    with read_once(orders):
+        left_out = report_unplaceable(orders, strict)
+        side_by_side(orders.sparkSession, publications)
     return left_out
 
 

@@ -16,7 +16,7 @@ from orderlake.plans.silver_store import RefreshCounts, build_silver, refresh_si
 from orderlake.quality import gate
 from orderlake.quality.checks import RowCount
 from orderlake.schemas import ITEM_TOPIC, ORDER_TOPIC
-from orderlake.sources.scratch import materialize
+from orderlake.sources.scratch import materialize, read_once
 from orderlake.sources.topics import Topic
 from orderlake.streaming.ingest import BronzeIngest
 from orderlake.warehouse.definitions import DIM_CUSTOMER, FACT_ORDERS
@@ -114,10 +114,12 @@ def backfill(lake: Lake, warehouse: Warehouse | None = None, strict: bool = Fals
     Running it again replays the orders again and ends with the same rows. Returns the rows written per table.
     """
     orders = lake.topic(ORDER_TOPIC)
-    replay_exports(lake.export, orders, lake.topic(ITEM_TOPIC), strict)
-    landed = BronzeIngest(orders, lake.bronze_path, lake.bronze_progress_path).catch_up()
-    build_silver(landed, lake.silver_path, whole=True)
-    return StarLoad(lake.star(), warehouse or lake.warehouse, lake.quarantine_path).publish()
+    # The lines go into the item topic, the order totals and the line fact.
+    with read_once(lake.export("raw_order_items")):
+        replay_exports(lake.export, orders, lake.topic(ITEM_TOPIC), strict)
+        landed = BronzeIngest(orders, lake.bronze_path, lake.bronze_progress_path).catch_up()
+        build_silver(landed, lake.silver_path, whole=True)
+        return StarLoad(lake.star(), warehouse or lake.warehouse, lake.quarantine_path).publish()
 
 
 def recover_lost_orders(lake: Lake, topic: Topic, exported: DataFrame) -> DataFrame:

@@ -6,9 +6,13 @@ this application creates for itself and that is removed when it ends.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.session import default_settings
 from orderlake.sources.files import Location
 
 # A file is split between tasks by row group. Small ones let many tasks share what one task happened to write.
@@ -50,3 +54,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "rows")
     rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def read_once(rows: DataFrame) -> Iterator[None]:
+    """Within the block, all plans that contain these rows share one read of them, which suits a source such as CSV.
+
+    They are kept on the executors' disks like shuffle files, not in memory. Blocks of a lost executor are read again
+    from the source. Rows that are cached already stay as they are.
+    """
+    if rows.storageLevel != StorageLevel.NONE:
+        yield
+        return
+    # Choosing an encoding for each column of text would cost more than the parsing that is saved.
+    with default_settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield
+    finally:
+        rows.unpersist()

@@ -12,7 +12,8 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.operators.frames import literal_rows
@@ -34,6 +35,15 @@ class _Commit(NamedTuple):
 _NO_COMMIT = _Commit(0, None, StructType(), [])
 
 
+class Staged(NamedTuple):
+    """Rows that are stored but unseen. ``folder`` holds the chosen ones, for :meth:`Table.publish`."""
+
+    folder: str
+    chosen_count: int
+    chosen: DataFrame
+    others: DataFrame
+
+
 class Table:
     """A table that is replaced or appended to as a whole.
 
@@ -117,21 +127,23 @@ class Table:
             written = [_Folder(f"{name}/{entry}") for entry in self._data(name).names() if entry in replaced]
             self._commit(latest, label, latest.schema, kept + written)
 
-    def stage(self, rows: DataFrame, is_chosen: Column, label: str | None = None) -> tuple[str, DataFrame, DataFrame]:
-        """Store rows unseen. Returns the folder of the chosen ones for :meth:`publish`, those rows, and the others.
+    def stage(self, rows: DataFrame, is_chosen: Column, label: str | None = None) -> Staged:
+        """Store rows unseen, the chosen ones apart from the others and counted on their way into the write.
 
         Repeating the latest label returns what was stored under it, if that write ended and its folder is still there.
         """
         stagings = Logbook(self.spark, f"{self.path}/staged")
         staged = stagings.latest() if label else {}
         if not (staged and staged["label"] == label and self._data(staged["folder"]).exists()):
-            marked = rows.withColumn("chosen", is_chosen)
-            staged = {"label": label, "folder": self._write(marked, marked.schema, ["chosen"])}
+            seen = Observation()
+            marked = rows.withColumn("chosen", is_chosen).observe(seen, F.count_if("chosen").alias("chosen"))
+            name = self._write(marked, marked.schema, ["chosen"])
+            staged = {"label": label, "folder": name, "chosen": seen.get["chosen"]}
             if label:
                 stagings.add(staged)
         folders = [_Folder(f"{staged['folder']}/chosen={answer}") for answer in ("true", "false")]
         stored = [self._scan(rows.schema, [folder] if self._data(folder.name).exists() else []) for folder in folders]
-        return folders[0].name, *stored
+        return Staged(folders[0].name, staged["chosen"], *stored)
 
     def publish(self, staged: str, label: str | None = None) -> None:
         """Replace all rows by those of a staged folder."""

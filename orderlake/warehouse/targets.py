@@ -24,12 +24,13 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Draft:
-    """The screened rows of a table, stored but not published. In a lake, ``folder`` holds the accepted ones."""
+    """The screened rows of a table, stored but not published. A lake adds the accepted ones' folder and number."""
 
     table: TableDefinition
     accepted: DataFrame
     refused: DataFrame
     folder: str | None = None
+    accepted_count: int | None = None
 
 
 class Warehouse(Protocol):
@@ -87,14 +88,15 @@ class LakeWarehouse:
     def draft(self, table: TableDefinition, judged: DataFrame, label: str | None = None) -> Draft:
         """The rows are written once, in their final form, so that publishing them only has to name their folder."""
         complete = writes.with_defaults(table, judged)
-        folder, accepted, refused = self.table(table.name).stage(complete, F.isnull("reason"), label)
-        return Draft(table, accepted.select(*judged.columns).drop("reason"), refused.select(*judged.columns), folder)
+        staged = self.table(table.name).stage(complete, F.isnull("reason"), label)
+        accepted, refused = (rows.select(*judged.columns) for rows in (staged.chosen, staged.others))
+        return Draft(table, accepted.drop("reason"), refused, staged.folder, staged.chosen_count)
 
     def load(self, drafts: Sequence[Draft], load_id: str) -> Iterator[tuple[str, int]]:
         for draft in drafts:
             self.table(draft.table.name).publish(draft.folder, load_id)
             self._publish_name(draft.table.name)
-            yield draft.table.name, draft.accepted.count()
+            yield draft.table.name, draft.accepted_count
 
     def has_load(self, table: TableDefinition, load_id: str) -> bool:
         return self.table(table.name).last_written_as(load_id)

@@ -4,6 +4,7 @@ import json
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark import StorageLevel
 
 from orderlake.plans.replay import UnreadablePurchaseTime, replay_exports
 from orderlake.schemas import ITEM_TOPIC, ORDER_COLUMNS, ORDER_TOPIC, SENDER_FIELDS
@@ -52,3 +53,13 @@ def test_a_strict_replay_stops_before_it_publishes_anything(spark, export, lake)
     with pytest.raises(UnreadablePurchaseTime):
         replay_exports(export, lake.topic(ORDER_TOPIC), lake.topic(ITEM_TOPIC), strict=True)
     assert not Location(spark, lake.root).exists()
+
+
+@pytest.mark.parametrize("cached", [False, True])
+def test_a_stopped_replay_leaves_the_orders_cached_only_if_they_were(export, lake, cached):
+    orders = export("raw_orders").cache() if cached else export("raw_orders")
+    tables = {"raw_orders": orders, "raw_order_items": export("raw_order_items")}
+    with pytest.raises(UnreadablePurchaseTime):
+        replay_exports(tables.get, lake.topic(ORDER_TOPIC), lake.topic(ITEM_TOPIC), strict=True)
+    assert (orders.storageLevel != StorageLevel.NONE) == cached
+    orders.unpersist()

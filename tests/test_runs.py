@@ -1,8 +1,11 @@
 """The daily chain and the backfill."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark import StorageLevel
+from pyspark.sql import DataFrameWriter
 
 from orderlake.plans import runs
 from orderlake.plans.silver import current_orders
@@ -91,6 +94,28 @@ def test_a_second_backfill_ends_with_the_same_orders(spark, lake, odd_snapshot):
     assert_same_rows(stored.collect(), sql_rows("replay_to_warehouse", odd_snapshot))
 
 
+def test_a_backfill_parses_orders_and_lines_once_and_keeps_their_odd_rows(spark, lake, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_plan(writer, path):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, path)
+
+    purchases = [("twice", "2025-01-02"), ("twice", "2025-01-02"), ("undated", None), ("odd", "soon"), (None, None)]
+    orders = [{"order_id": name, "customer_id": "c1", "order_purchase_timestamp": time} for name, time in purchases]
+    lines = [{"order_id": name, "price": "5"} for name in ("twice", "twice", "odd", None)]
+    export = exports(spark, raw_orders=orders, raw_order_items=lines, raw_customers=[{"customer_id": "c1"}])
+    lake.exports.land_all(export, EXPORTS)
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan)
+    written = runs.backfill(lake)
+
+    assert (written["fact_orders"], written["fact_order_items"], written["dim_seller"]) == (2, 3, 0)
+    assert rows_of(lake.warehouse.read("fact_orders"), "order_id", "total_items") == [("twice", 2), ("undated", None)]
+    first_columns_of_csv_scans = set(re.findall(r" Relation \[(\w+)#.* csv", "".join(plans)))
+    assert first_columns_of_csv_scans == {"customer_id", "product_id", "product_category_name", "seller_id"}
+    assert all(lake.export(name).storageLevel == StorageLevel.NONE for name in EXPORTS)
+
+
 def test_only_lost_orders_are_sent_again_and_only_once(spark, lake):
     send = Sender(lake.topic("orders"))
     send(order("stored", "shipped"))

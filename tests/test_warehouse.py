@@ -140,6 +140,15 @@ def test_the_files_that_were_checked_are_the_ones_published(shop, lake):
     assert lake.warehouse.read("fact_orders").inputFiles() == checked
 
 
+def test_publishing_screened_tables_reports_their_sizes_without_a_job(spark, shop, lake):
+    load = StarLoad(shop, lake.warehouse, lake.quarantine_path)
+    load.set_aside()
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    jobs = scheduler.numTotalJobs()
+    assert load.publish() == LOADED
+    assert scheduler.numTotalJobs() == jobs
+
+
 def test_a_stopped_load_is_finished_without_touching_completed_tables(shop, lake, monkeypatch):
     warehouse, publish = lake.warehouse, Table.publish
 
